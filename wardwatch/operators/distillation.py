@@ -1,0 +1,107 @@
+"""A sentence encoder learnt from a collection, for when the collection's own is not at hand.
+
+Every stored point is a sentence together with the vector that a pretrained model gave it. Ridge
+regression from words to those vectors recovers a table of word vectors in the same space. Each
+point is also shown in today's wording, which teaches that 'SpO2' and 'oxygen level' are alike.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardwatch.functions.clock import parse_utc_text
+from wardwatch.functions.narrative import sentence
+from wardwatch.functions.vectors import DIMENSIONS, sum_vectors, to_lists, usable_rows
+from wardwatch.functions.vitals import CHANNELS
+from wardwatch.operators.encoders import BatchEncoder, split_words
+
+VOCABULARY_SIZE = 1024
+RIDGE = 3.0
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Words, and for each whole number also its tens, so that close values share a term."""
+    owners, words = split_words(texts)
+    is_number = pc.utf8_is_digit(words)
+    tens = pc.replace_substring_regex(words.filter(is_number), ".$", "_")
+    number_owners = owners[is_number.to_numpy(zero_copy_only=False)]
+    return np.concatenate([owners, number_owners]), pa.concat_arrays([words, tens])
+
+
+def _presence(texts: pa.Array, vocabulary: list[str]) -> np.ndarray:
+    """Per text, a 1 for each known term in it, and a constant 1 in the last column."""
+    owners, terms = _terms(texts)
+    columns = pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(-1).to_numpy()
+    presence = np.zeros((len(texts), len(vocabulary) + 1))
+    presence[owners, columns] = presence[:, -1] = 1
+    return presence
+
+
+@dataclass(frozen=True, eq=False)
+class DistilledEncoder:
+    """Encodes a text as the sum of its terms' vectors; `weights` has a row for each."""
+
+    vocabulary: list[str]
+    weights: np.ndarray
+    name: str = "distilled-from-collection"
+
+    def load(self) -> BatchEncoder:
+        return lambda texts: _presence(texts, self.vocabulary) @ self.weights
+
+
+def _examples(points: DataFrame) -> DataFrame:
+    """Each point's `embedding` with its stored sentence, and again with the current wording."""
+    codes = F.create_map(*(F.lit(v) for c in CHANNELS for v in (c.anomaly_type, c.loinc_code)))
+    reworded = F.when(F.isnotnull("loinc_code"), sentence())
+    return (
+        points.select("embedding", "payload.*")
+        .withColumn("loinc_code", F.try_element_at(codes, F.col("anomaly_type")))
+        .withColumn("event_time", parse_utc_text(F.col("event_time")))
+        .select("embedding", F.explode(F.array("context", reworded)).alias("text"))
+        .dropna(subset=["text"])
+    )
+
+
+def _common_terms(examples: DataFrame, size: int) -> list[str]:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = _terms(batch["text"])[1].value_counts()
+            yield pa.record_batch({"term": counts.field("values"), "uses": counts.field("counts")})
+
+    # Dates and times say nothing about meaning and would crowd out the words.
+    common = (
+        examples.select("text")
+        .mapInArrow(count_terms, "term string, uses bigint")
+        .where(~F.col("term").rlike(r"\d[-:]\d"))
+        .groupBy("term")
+        .agg(F.sum("uses").alias("uses"))
+        .orderBy(F.desc("uses"), "term")
+    )
+    return [row.term for row in common.take(size)]
+
+
+def distil_encoder(points: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DistilledEncoder:
+    """Fit an encoder to `points`. Tasks add up the normal equations, which are of fixed size."""
+    examples = _examples(points)
+    vocabulary = _common_terms(examples, vocabulary_size)
+    width = len(vocabulary) + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width + DIMENSIONS))
+        for batch in batches:
+            rows, vectors = usable_rows(batch)
+            presence = _presence(rows["text"].combine_chunks(), vocabulary)
+            sums += presence.T @ np.hstack([presence, vectors])
+        yield pa.record_batch({"term_no": np.arange(width), "sums": to_lists(sums)})
+
+    partial = examples.mapInArrow(add_up, "term_no bigint, sums array<double>")
+    equations = np.zeros((width, width + DIMENSIONS))
+    for term_no, sums in partial.groupBy("term_no").agg(sum_vectors("sums")).collect():
+        equations[term_no] = sums
+    weights = np.linalg.solve(equations[:, :width] + RIDGE * np.eye(width), equations[:, width:])
+    return DistilledEncoder(vocabulary, weights)

@@ -1,0 +1,27 @@
+"""Adding the anomalies that a stream skipped because it went live at the newest message."""
+
+import dataclasses
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardwatch.functions.clock import utc_date
+from wardwatch.operators.decode import FIELDS, detect_anomalies
+from wardwatch.operators.joins import absent_from
+from wardwatch.sources.tables import AppendTable
+from wardwatch.streaming.anomalies import ANOMALIES
+
+AUDITED_ANOMALIES = dataclasses.replace(
+    ANOMALIES, name="audited_anomalies_v1", schema=f"{ANOMALIES.schema}, backfilled boolean"
+)
+
+
+def backfill(messages: DataFrame, table: AppendTable) -> None:
+    """Insert, once, each critical reading of `messages` that `table` lacks; null equals null.
+
+    Stored rows are never touched, and a second run finds nothing to add. A table that has a
+    `backfilled` or an `event_date` column gets it filled.
+    """
+    missing = absent_from(detect_anomalies(messages).distinct(), table.read(), FIELDS)
+    extras = {"backfilled": F.lit(True), "event_date": utc_date("event_time")}
+    table.append(missing.withColumns(extras))

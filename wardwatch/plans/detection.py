@@ -15,6 +15,7 @@ from wardwatch.functions.vitals import (
 from wardwatch.operators.decode import FIELDS, decode, detect_anomalies, with_document
 from wardwatch.operators.encode import SUBJECT_PREFIX
 from wardwatch.operators.windows import nearest_in_time
+from wardwatch.sources.console import print_rows
 from wardwatch.sources.datasets import MESSAGES
 from wardwatch.sources.scratch import materialize
 
@@ -23,19 +24,11 @@ PAIRING_TOLERANCE = SECOND // 2
 
 
 def show_detection(messages: DataFrame) -> None:
-    """Print every decoded message and then the critical ones, with no row or value cut off.
-
-    The lines are fetched one partition at a time.
-    """
-    listings = {
-        "All telemetry": decode(messages).select(FIELDS),
-        "Critical readings": detect_anomalies(messages),
-    }
-    cells = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in FIELDS]
-    for title, rows in listings.items():
-        print(title, "\t".join(FIELDS), sep="\n")
-        for (line,) in rows.select(F.concat_ws("\t", *cells)).toLocalIterator():
-            print(line)
+    """Print every decoded message and then the critical ones, with no row or value cut off."""
+    print("All telemetry")
+    print_rows(decode(messages).select(FIELDS))
+    print("\nCritical readings")
+    print_rows(detect_anomalies(messages))
 
 
 def flatten_observations(messages: DataFrame) -> DataFrame:
@@ -50,6 +43,7 @@ def flatten_observations(messages: DataFrame) -> DataFrame:
     codings = F.posexplode_outer("document.code.coding").alias("index", "coding")
     return (
         with_document(messages)
+        .where(document.isNotNull())
         .select(*POSITION, document, codings)
         .select(
             *POSITION,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.operators.encoders import Encoder, HashingEncoder
 from wardwatch.plans.publishing import publish
-from wardwatch.plans.vectorize import load_collection
+from wardwatch.plans.vectorize import COLLECTION, load_collection
 from wardwatch.sources.collection import Collection, PointSink
 from wardwatch.sources.datasets import METRIC_CODES, READINGS
 from wardwatch.sources.lakehouse import Lakehouse
@@ -32,7 +32,7 @@ def run_all_stages(
 def readings_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads and vector sizes that all readings leave in a new collection."""
     lakehouse = Lakehouse.scratch(spark)
-    collection = Collection(lakehouse)
+    collection = Collection(lakehouse, COLLECTION)
     run_all_stages(
         READINGS.read(spark, data_dir),
         METRIC_CODES.read(spark, data_dir),

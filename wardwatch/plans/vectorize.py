@@ -12,13 +12,14 @@ from wardwatch.operators.decode import FIELDS
 from wardwatch.operators.encoders import Encoder, HashingEncoder, embed
 from wardwatch.operators.joins import absent_from
 from wardwatch.operators.numbering import number_rows
-from wardwatch.sources.collection import Collection, PointSink
+from wardwatch.sources.collection import Collection, PointSink, collection_spec
 from wardwatch.sources.datasets import POINT_WRITES, POINTS, STORED_ANOMALIES
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
+COLLECTION = collection_spec("anomaly_vectors")
 PAYLOADS = TableSpec(
     "point_payloads", f"point_id string, payload {PAYLOAD_TYPE}, copies bigint", key=("point_id",)
 )
@@ -151,7 +152,7 @@ def reconcile(anomalies: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _copy_of_points(lakehouse: Lakehouse, data_dir: str) -> Collection:
-    collection = Collection(lakehouse)
+    collection = Collection(lakehouse, COLLECTION)
     collection.adopt(POINTS.read(lakehouse.spark, data_dir))
     return collection
 
@@ -159,7 +160,7 @@ def _copy_of_points(lakehouse: Lakehouse, data_dir: str) -> Collection:
 def anomalies_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new collection with a sentence, an embedding and a payload for every stored anomaly."""
     lakehouse = Lakehouse.scratch(spark)
-    collection = Collection(lakehouse)
+    collection = Collection(lakehouse, COLLECTION)
     load_collection(spark, lakehouse.mount(STORED_ANOMALIES, data_dir), collection, HashingEncoder())
     return collection.read().select("point_id", "embedding", "payload.*")
 

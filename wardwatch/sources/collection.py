@@ -14,7 +14,6 @@ from wardwatch.functions.vectors import DIMENSIONS
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.tables import TableSpec
 
-DEFAULT_COLLECTION = "clinical_anomalies"
 POINTS_PER_REQUEST = 256
 REQUEST_TIMEOUT_SECONDS = 60
 
@@ -34,22 +33,21 @@ def _size_checked(points: DataFrame) -> DataFrame:
     return points.withColumn("embedding", fitting.otherwise(F.raise_error(complaint)))
 
 
+def collection_spec(name: str, id_type: str = "bigint") -> TableSpec:
+    """A point's `upsert_no` is the number of the queued write that last set it, if one did."""
+    return TableSpec(
+        name,
+        f"point_id {id_type}, upsert_no bigint, embedding array<float>, payload {PAYLOAD_TYPE}",
+        key=("point_id",),
+        properties={"vector.dimensions": str(DIMENSIONS), "vector.distance": "cosine"},
+    )
+
+
 class Collection:
-    """A collection kept as a lakehouse table, created if absent.
-
-    A point's `upsert_no` is the number of the queued write that last set it, if one did.
-    """
-
-    def __init__(
-        self, lakehouse: Lakehouse, name: str = DEFAULT_COLLECTION, id_type: str = "bigint"
-    ):
-        self.spec = TableSpec(
-            name,
-            f"point_id {id_type}, upsert_no bigint, embedding array<float>, payload {PAYLOAD_TYPE}",
-            key=("point_id",),
-            properties={"vector.dimensions": str(DIMENSIONS), "vector.distance": "cosine"},
-        )
-        self._table = lakehouse.keyed_table(self.spec)
+    """A collection kept as a lakehouse table, created if absent."""
+
+    def __init__(self, lakehouse: Lakehouse, spec: TableSpec):
+        self._table = lakehouse.keyed_table(spec)
 
     def read(self) -> DataFrame:
         return self._table.read_wide()
@@ -82,7 +80,7 @@ def send_json(method: str, url: str, body: str | None) -> dict:
 class RemoteCollection:
     """A collection in a vector database that speaks Qdrant's REST protocol, created if absent."""
 
-    def __init__(self, url: str, name: str = DEFAULT_COLLECTION, send: Transport = send_json):
+    def __init__(self, url: str, name: str, send: Transport = send_json):
         self._url = f"{url.rstrip('/')}/collections/{name}"
         self._send = send
         if not send("GET", f"{self._url}/exists", None)["result"]["exists"]:

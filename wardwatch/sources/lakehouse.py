@@ -10,7 +10,7 @@ from wardwatch.sources.iceberg import IcebergTable
 from wardwatch.sources.keyed import KeyedTable, revisions_spec
 from wardwatch.sources.parquet import ParquetTable
 from wardwatch.sources.scratch import scratch_folder
-from wardwatch.sources.tables import AppendTable, TableSpec, quoted
+from wardwatch.sources.tables import AppendTable, Table, TableSpec, quoted
 
 DEFAULT_NAMESPACE = "medical"
 
@@ -65,11 +65,16 @@ class Lakehouse:
         """Open a table with one row per key, creating it if absent."""
         return KeyedTable(spec, self.table(revisions_spec(spec)))
 
+    def open(self, spec: TableSpec) -> Table:
+        """Open a table of either kind."""
+        return self.keyed_table(spec) if spec.key else self.table(spec)
+
     def mount(self, dataset: Dataset, data_dir: str) -> str:
         """Give an input data set a catalog name, without copying it, and return that name."""
         name = self.full_name(dataset.name)
         spec = TableSpec(dataset.name, dataset.schema)
-        self.spark.sql(spec.create_statement(name, "parquet", self._absolute(dataset, data_dir)))
+        location = Location(self.spark, dataset.path(data_dir))
+        self.spark.sql(spec.create_statement(name, "parquet", str(location)))
         return name
 
     def checkpoint(self, spec: TableSpec) -> str:
@@ -78,6 +83,3 @@ class Lakehouse:
         It is named after the table, so a new table version never inherits an old one's progress.
         """
         return f"{self._checkpoints}/{spec.name}"
-
-    def _absolute(self, dataset: Dataset, data_dir: str) -> str:
-        return str(Location(self.spark, dataset.path(data_dir)))

@@ -1,7 +1,5 @@
 """Spans of a patient's messages: incidents of anomalies, and the silences between activity."""
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,75 +7,57 @@ from wardwatch.functions.clock import MINUTE, SECOND, elapsed, shifted, utc_date
 from wardwatch.functions.vitals import HEART_RATE, SPO2
 from wardwatch.operators.decode import decode, decode_critical, has_credible_time
 from wardwatch.operators.spans import Totals, as_spans, merge_spans
+from wardwatch.sources.keyed import KeyedTable
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.scratch import cached
 from wardwatch.sources.tables import TableSpec
-from wardwatch.streaming.subscription import Subscription, Transform
+from wardwatch.streaming.subscription import BatchWriter, Subscription
 
+INCIDENT_GAP = 30 * SECOND
+SILENCE = MINUTE
 
-@dataclass(frozen=True)
-class SpanTable:
-    """A table of each patient's spans, which take in every message at most `gap` away.
 
-    A span is filed under its day. The few that cross midnight are filed under no day, and that
-    partition is consulted for every batch.
-    """
+def _span_table(name: str, *total_types: str) -> TableSpec:
+    """A span is filed under its day, and the few that cross midnight under no day."""
+    span_types = "patient_key string, started_at timestamp, ended_at timestamp"
+    return TableSpec(
+        name,
+        ", ".join([span_types, *total_types, "event_date date"]),
+        partition_by="event_date",
+        key=("patient_key", "started_at", "event_date"),
+    )
 
-    name: str
-    gap: int
-    total_types: tuple[str, ...] = ()
-    totals: Totals = field(default_factory=dict)
-
-    @property
-    def spec(self) -> TableSpec:
-        span_types = ("patient_key string", "started_at timestamp", "ended_at timestamp")
-        return TableSpec(
-            self.name,
-            ", ".join([*span_types, *self.total_types, "event_date date"]),
-            partition_by="event_date",
-            key=("patient_key", "started_at", "event_date"),
-        )
 
-    def track(self, subscription: Subscription, spans: Transform, lakehouse: Lakehouse) -> DataFrame:
-        """Merge each batch into the stored spans near it; a late one may join two of them."""
-        table = lakehouse.keyed_table(self.spec)
+ACTIVITY = _span_table("monitor_activity")
+INCIDENTS = _span_table(
+    "incidents",
+    "tachycardia_messages bigint, hypoxemia_messages bigint, max_heart_rate int, min_spo2 int",
+)
+_INCIDENT_TOTALS = {
+    "tachycardia_messages": F.sum,
+    "hypoxemia_messages": F.sum,
+    "max_heart_rate": F.max,
+    "min_spo2": F.min,
+}
 
-        def write(batch: DataFrame, label: str) -> None:
-            reach = F.sequence(
-                utc_date(shifted("started_at", -self.gap)), utc_date(shifted("ended_at", self.gap))
-            )
-            days = F.explode(F.array_append(reach, F.lit(None).cast("date"))).alias("event_date")
-            with cached(self._merged(batch)) as arrived:
-                near = arrived.select("patient_key", days)
-                stored = table.matching(near, ["patient_key", "event_date"])
-                table.revise(stored, self._merged(stored.unionByName(arrived)), label)
 
-        subscription.run(spans, write, lakehouse.checkpoint(self.spec))
-        return table.read().drop("event_date")
+def _merging_into(table: KeyedTable, gap: int, totals: Totals | None = None) -> BatchWriter:
+    """Merge each batch into the stored spans near it; a late message may join two of them."""
 
-    def _merged(self, spans: DataFrame) -> DataFrame:
+    def merged(spans: DataFrame) -> DataFrame:
         day = utc_date("started_at")
-        merged = merge_spans(spans, ["patient_key"], self.gap, self.totals)
-        return merged.withColumn("event_date", F.when(day == utc_date("ended_at"), day))
+        joined = merge_spans(spans, ["patient_key"], gap, totals)
+        return joined.withColumn("event_date", F.when(day == utc_date("ended_at"), day))
 
+    def write(batch: DataFrame, label: str) -> None:
+        reach = F.sequence(utc_date(shifted("started_at", -gap)), utc_date(shifted("ended_at", gap)))
+        days = F.explode(F.array_append(reach, F.lit(None).cast("date"))).alias("event_date")
+        with cached(merged(batch)) as arrived:
+            near = arrived.select("patient_key", days)
+            stored = table.matching(near, near.columns)
+            table.revise(stored, merged(stored.unionByName(arrived)), label)
 
-INCIDENTS = SpanTable(
-    "incidents",
-    gap=30 * SECOND,
-    total_types=(
-        "tachycardia_messages bigint",
-        "hypoxemia_messages bigint",
-        "max_heart_rate int",
-        "min_spo2 int",
-    ),
-    totals={
-        "tachycardia_messages": F.sum,
-        "hypoxemia_messages": F.sum,
-        "max_heart_rate": F.max,
-        "min_spo2": F.min,
-    },
-)
-ACTIVITY = SpanTable("monitor_activity", gap=MINUTE)
+    return write
 
 
 def _anomalies_as_incidents(messages: DataFrame) -> DataFrame:
@@ -95,7 +75,10 @@ def _anomalies_as_incidents(messages: DataFrame) -> DataFrame:
 
 def track_incidents(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
     """Keep each patient's incidents: anomalies of both kinds up to 30 seconds apart."""
-    return INCIDENTS.track(subscription, _anomalies_as_incidents, lakehouse)
+    table = lakehouse.keyed_table(INCIDENTS)
+    write = _merging_into(table, INCIDENT_GAP, _INCIDENT_TOTALS)
+    subscription.run(_anomalies_as_incidents, write, lakehouse.checkpoint(INCIDENTS))
+    return table.read().drop("event_date")
 
 
 def _messages_as_activity(messages: DataFrame) -> DataFrame:
@@ -114,14 +97,17 @@ def find_silences(activity: DataFrame) -> DataFrame:
         activity.select(
             "patient_key", F.col("ended_at").alias("last_seen_at"), resumed.alias("resumed_at")
         )
-        .where(elapsed("last_seen_at", clock) > ACTIVITY.gap)
+        .where(elapsed("last_seen_at", clock) > SILENCE)
         .withColumn("silent_us", elapsed("last_seen_at", "resumed_at"))
     )
 
 
 def track_silences(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
     """Keep when each patient's monitor was sending, and return the silences in between."""
-    return find_silences(ACTIVITY.track(subscription, _messages_as_activity, lakehouse))
+    table = lakehouse.keyed_table(ACTIVITY)
+    write = _merging_into(table, SILENCE)
+    subscription.run(_messages_as_activity, write, lakehouse.checkpoint(ACTIVITY))
+    return find_silences(table.read())
 
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from wardwatch.operators.joins import absent_from
 from wardwatch.operators.similarity import AtLeast, search
 from wardwatch.plans.retrieval import as_probes
 from wardwatch.plans.vectorize import distinct_payloads, with_embeddings
-from wardwatch.sources.collection import Collection
+from wardwatch.sources.collection import Collection, collection_spec
 from wardwatch.sources.datasets import POINT_WRITES, SEARCHES
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.scratch import cached
 from wardwatch.sources.tables import TableSpec
 from wardwatch.streaming.subscription import Subscription
 
-LIVE_COLLECTION = "live_anomalies"
+LIVE_COLLECTION = collection_spec("live_anomaly_vectors", id_type="string")
 MATCH_SCORE = 0.75
 
 MATCHES = TableSpec(
@@ -25,19 +25,17 @@ MATCHES = TableSpec(
 )
 
 
-def vectorize_stream(
-    subscription: Subscription, lakehouse: Lakehouse, encoder: Encoder, name: str = LIVE_COLLECTION
-) -> DataFrame:
+def vectorize_stream(subscription: Subscription, lakehouse: Lakehouse, encoder: Encoder) -> DataFrame:
     """Embed and upsert each batch's anomalies, and return the collection.
 
     Ids follow from content, so a redelivery overwrites its own point and adds none.
     """
-    collection = Collection(lakehouse, name, id_type="string")
+    collection = Collection(lakehouse, LIVE_COLLECTION)
 
     def write(batch: DataFrame, label: str) -> None:
         collection.upsert(with_embeddings(distinct_payloads(batch), encoder), label)
 
-    subscription.run(detect_anomalies, write, lakehouse.checkpoint(collection.spec))
+    subscription.run(detect_anomalies, write, lakehouse.checkpoint(LIVE_COLLECTION))
     return collection.read()
 
 

@@ -27,15 +27,23 @@ def at(seconds: float) -> datetime:
 
 
 def observation(code=HEART, value=120, time="2026-03-09T00:00:00Z", name="a", **members) -> str:
+    """A message in the published layout; `members` replace or add top-level members."""
     document = {
+        "resourceType": "Observation",
         "id": name,
-        "code": {"coding": [{"code": code}]},
-        "valueQuantity": {"value": value},
+        "status": "final",
+        "code": {"coding": [{"system": "codes", "code": code, "display": "Vital sign"}]},
+        "subject": {"reference": "Patient/P"},
         "effectiveDateTime": time.isoformat() if isinstance(time, datetime) else time,
+        "valueQuantity": quantity(value),
     }
     return json.dumps(document | members)
 
 
+def quantity(value, unit_code="/min") -> dict:
+    return {"value": value, "unit": "some unit", "system": "units", "code": unit_code}
+
+
 def as_table(schema: str, rows: list[tuple]) -> pa.Table:
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)

@@ -6,10 +6,19 @@ from datetime import UTC, datetime
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import HEART, MIDNIGHT, OXYGEN, at, messages, observation, rows_of
+from wardwatch.functions.documents import is_plain
 from wardwatch.functions.vitals import passes_gate
-from wardwatch.operators.decode import FIELDS, decode, decode_critical, detect_anomalies
+from wardwatch.operators.decode import (
+    FIELDS,
+    OBSERVATION_SCHEMA,
+    decode,
+    decode_critical,
+    detect_anomalies,
+    with_document,
+)
 from wardwatch.plans.detection import flatten_observations, show_detection
 from wardwatch.plans.quality import count_members, find_missed_readings, quarantine
 
@@ -29,6 +38,9 @@ CASES = [
     (GOOD, fields()),
     (f" \r\n\t{GOOD}\n", fields()),
     (observation(note="ü" * 70_000), fields()),
+    (observation(name='"$1\\ ü\n'), fields(name='"$1\\ ü\n')),
+    (observation(name="$1 {[~]}, :"), fields(name="$1 {[~]}, :")),
+    (observation("", 0, "", ""), fields("", "", 0, None)),
     (observation(name=12345, code=123), fields(name="12345", code="123")),
     (observation(name="", code=f" {HEART}"), fields(name="", code=f" {HEART}")),
     (observation(name=None, code=None), fields(name=None, code=None)),
@@ -72,6 +84,7 @@ CASES = [
     *((GOOD + tail, NOTHING) for tail in (" x", "}", "]", ",", GOOD, f",{GOOD}")),
     (GOOD.replace('"', "'"), NOTHING),
     (GOOD.replace("120", "NaN"), NOTHING),
+    (GOOD.replace("final", "fi\tnal"), NOTHING),
     (GOOD.replace("120", "0120"), NOTHING),
     (GOOD.encode().replace(b'"a"', b'"\xff"'), NOTHING),
 ]
@@ -110,6 +123,7 @@ def test_text_filter_loses_no_critical_message(spark):
     decoy = {"component": [{"value": 95}], "note": OXYGEN}
     bodies = [
         *(body for body, _ in CASES),
+        *(observation(code, value) for code in (HEART, OXYGEN) for value in range(-11, 1102)),
         json.dumps(decoy | json.loads(GOOD), indent="\t", separators=(",", "\r\n:\n")),
         json.dumps(decoy | json.loads(observation(OXYGEN, -(2**31))), separators=(",", ":")),
     ]
@@ -156,6 +170,19 @@ def test_damaged_messages_decode_as_a_strict_parser_would(spark, texts):
     assert found == [expected_by_python(text) for text in texts]
 
 
+def test_plain_messages_read_as_they_would_through_the_parser(spark):
+    plain = [
+        observation(OXYGEN, 999_999_999, name="$2 {x}"),
+        observation("", 0, "", "", status=""),
+        json.dumps(json.loads(GOOD), separators=(",", ":")),
+    ]
+    as_written, padded = (messages(spark, [body + tail for body in plain]) for tail in ("", "\n"))
+    takes_shortcut = is_plain(F.col("raw_value"), OBSERVATION_SCHEMA)
+    assert [rows.where(takes_shortcut).count() for rows in (as_written, padded)] == [3, 0]
+    for read in (with_document, decode, count_members):
+        assert rows_of(read(as_written).drop("raw_value")) == rows_of(read(padded).drop("raw_value"))
+
+
 def test_full_flattening_gives_a_row_per_coding(spark):
     bodies = [with_codings({"code": "W1"}, "text", {"code": 7}), with_codings(), "[]"]
     flat = flatten_observations(messages(spark, bodies))

@@ -11,7 +11,7 @@ from pathlib import Path
 
 import numpy as np
 
-from tests.support import DATASETS, HEART, OXYGEN, at, observation, write_rows
+from tests.support import DATASETS, HEART, OXYGEN, at, observation, quantity, write_rows
 from wardwatch.functions.vectors import DIMENSIONS
 from wardwatch.sources import datasets
 
@@ -75,10 +75,9 @@ def messages() -> list[tuple]:
                 resourceType=chance.choice(["Observation"] * 30 + ["observation"]),
                 status=chance.choice(["final"] * 30 + ["amended", None]),
                 subject={"reference": chance.choice([f"Patient/{patient}"] * 30 + [patient])},
-                valueQuantity={
-                    "value": chance.choice([value] * 120 + odd_values),
-                    "code": chance.choice([unit] * 30 + ["bpm"]),
-                },
+                valueQuantity=quantity(
+                    chance.choice([value] * 120 + odd_values), chance.choice([unit] * 30 + ["bpm"])
+                ),
             ).encode()
             broken = [None, b"", body[:40], b"[" + body + b"]", b"\xff\x00", body + b" x", b"{}"]
             body = chance.choice([body] * 200 + [body.replace(b", ", b",\r\n")] + broken)

@@ -1,37 +1,43 @@
 """Reading raw bytes as exactly one JSON object under a declared schema.
 
-Spark's JSON readers stop after the first value and overlook whatever follows it. A message is
-therefore parsed inside an envelope whose last member is only reached if the message ends cleanly.
+There are two ways, with the same result. `parse` takes any bytes. `split_plain` costs a fraction
+of that but takes only *plain* documents, as a program writes them: just the declared members in
+the declared order, one entry per array, ASCII strings without escapes, and short whole numbers.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "complaint",
-}
-
-
-def _envelope(raw: Column) -> Column:
-    text = F.try_validate_utf8(raw.cast("string"))
-    return F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+_PLAIN_STRING = r'"([\]-~#-\[ !]*)"'
+_PLAIN_NUMBER = r"(0|[1-9]\d{0,8})"
 
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
 
-def _envelope_fields(schema: str) -> str:
-    return f"body: array<{schema}>, closed: boolean"
 
+def json_object(**members: DataType) -> StructType:
+    """The schema of a JSON object with these members."""
+    return StructType([StructField(name, kind) for name, kind in members.items()])
 
-def parse_typed(raw: Column, schema: str) -> Column:
-    """The envelope, read in one fast pass. It can be trusted only if its `complaint` is null."""
-    envelope_type = f"struct<{_envelope_fields(schema)}, complaint: string>"
-    return F.from_json(_envelope(raw), envelope_type, _STANDARD_JSON)
 
+def parse(raw: Column, schema: DataType) -> Column:
+    """`raw` in an envelope for `body`. A member of the wrong type is null and harms no other.
 
-def parse_tolerant(raw: Column, schema: str) -> Column:
-    """The envelope, read so that a member of the wrong type is null and harms no other member."""
-    return F.try_parse_json(_envelope(raw)).try_cast(f"struct<{_envelope_fields(schema)}>")
+    Spark's JSON readers stop after the first value and overlook whatever follows it. The
+    envelope's last member is only reached if the message ends cleanly.
+    """
+    text = F.try_validate_utf8(raw.cast("string"))
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    envelope_schema = json_object(body=ArrayType(schema), closed=BooleanType())
+    return F.try_parse_json(envelope).try_cast(envelope_schema)
 
 
 def body(envelope: Column) -> Column:
@@ -40,18 +46,56 @@ def body(envelope: Column) -> Column:
     return F.when(alone, F.get(envelope["body"], 0))
 
 
+def _plain_pattern(layout: DataType) -> str:
+    if isinstance(layout, StructType):
+        members = (f'"{member.name}": ?+{_plain_pattern(member.dataType)}' for member in layout)
+        return r"\{" + ", ?+".join(members) + r"\}"
+    if isinstance(layout, ArrayType):
+        return rf"\[{_plain_pattern(layout.elementType)}\]"
+    return _PLAIN_STRING if isinstance(layout, StringType) else _PLAIN_NUMBER
+
+
+def _leaves(schema: DataType, path: str = "") -> list[str]:
+    if isinstance(schema, StructType):
+        return [leaf for m in schema for leaf in _leaves(m.dataType, f"{path}.{m.name}")]
+    return _leaves(schema.elementType, path) if isinstance(schema, ArrayType) else [path]
+
+
+def is_plain(raw: Column, layout: StructType) -> Column:
+    """Whether `raw` is a plain document of `layout`."""
+    return raw.cast("string").rlike(rf"\A{_plain_pattern(layout)}\z")
+
+
+def split_plain(raw: Column, layout: StructType, schema: StructType) -> Column:
+    """The texts that `assemble` needs for `schema`, a part of `layout`; null unless `is_plain`.
+
+    They are joined by quotes, which no plain string holds. Any other message takes the second
+    branch of the pattern and leaves only the quotes, so `schema` must include a number.
+    """
+    groups = [f"${_leaves(layout).index(leaf) + 1}" for leaf in _leaves(schema)]
+    pattern = rf"(?s)\A(?:{_plain_pattern(layout)}\z|.*)"
+    joined = F.regexp_replace(raw.cast("string"), pattern, '"'.join(groups))
+    return F.split(F.nullif(joined, F.lit('"' * (len(groups) - 1))), '"')
+
+
+def assemble(texts: Column, schema: StructType) -> Column:
+    """The document whose values `split_plain` gave as `texts`. Its numbers are of type int."""
+
+    def build(kind: DataType, values: Iterator[Column]) -> Column:
+        if isinstance(kind, StructType):
+            return F.struct(*(build(member.dataType, values).alias(member.name) for member in kind))
+        if isinstance(kind, ArrayType):
+            return F.array(build(kind.elementType, values))
+        return next(values) if isinstance(kind, StringType) else next(values).cast("int")
+
+    return build(schema, (texts[index] for index in range(len(_leaves(schema)))))
+
+
 def json_type(value: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null' for a variant."""
-    names = {
-        "OBJECT": "object",
-        "ARRAY": "array",
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-    }
-    lookup = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
+    names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
     family = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(lookup, family), F.lit("number")))
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, family), F.lit("number")))
 
 
 def as_integer(value: Column) -> Column:
@@ -65,6 +109,7 @@ def as_number(value: Column) -> Column:
 
 
 def as_quoted_number(value: Column) -> Column:
-    """A variant's value if its text is a plain decimal number, such as "145" or "-8.5"."""
+    """A variant's value if it is a string that holds a decimal number, such as "145" or "-8.5"."""
     text = value.try_cast("string")
-    return F.when(text.rlike(r"\A-?\d+(\.\d+)?\z"), text.try_cast("double"))
+    is_quoted = (F.schema_of_variant(value) == "STRING") & text.rlike(r"\A-?\d+(\.\d+)?\z")
+    return F.when(is_quoted, text.try_cast("double"))

@@ -4,54 +4,101 @@ Everything here is a narrow transformation and serves batch and streaming DataFr
 input needs a `raw_value` column; its other columns are passed through.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
 from wardwatch.functions import documents
 from wardwatch.functions.clock import MINUTE, elapsed, parse_iso
-from wardwatch.functions.vitals import HEART_RATE, SPO2, passes_gate
+from wardwatch.functions.documents import json_object
+from wardwatch.functions.vitals import HEART_RATE, SPO2, Channel, passes_gate
 
 FIELDS = ["observation_id", "loinc_code", "metric_value", "event_time"]
 FIELD_TYPES = "observation_id string, loinc_code string, metric_value int, event_time timestamp"
 
-# The members of an observation that detection reads.
-OBSERVATION_SCHEMA = """struct<
-    id: string,
-    code: struct<coding: array<struct<code: string>>>,
-    valueQuantity: struct<value: {value_type}>,
-    effectiveDateTime: string
->"""
-
-# Every member of the published observation format.
-FULL_OBSERVATION_SCHEMA = """struct<
-    resourceType: string,
-    id: string,
-    status: string,
-    code: struct<coding: array<struct<system: string, code: string, display: string>>>,
-    subject: struct<reference: string>,
-    effectiveDateTime: string,
-    valueQuantity: struct<value: variant, unit: string, system: string, code: string>
->"""
+_TEXT, _NUMBER = StringType(), VariantType()
+
+# Every member of the published observation format, in the order that publishers write them.
+OBSERVATION_SCHEMA = json_object(
+    resourceType=_TEXT,
+    id=_TEXT,
+    status=_TEXT,
+    code=json_object(coding=ArrayType(json_object(system=_TEXT, code=_TEXT, display=_TEXT))),
+    subject=json_object(reference=_TEXT),
+    effectiveDateTime=_TEXT,
+    valueQuantity=json_object(value=_NUMBER, unit=_TEXT, system=_TEXT, code=_TEXT),
+)
+
+# The members that detection reads.
+DETECTION_SCHEMA = json_object(
+    id=_TEXT,
+    code=json_object(coding=ArrayType(json_object(code=_TEXT))),
+    effectiveDateTime=_TEXT,
+    valueQuantity=json_object(value=_NUMBER),
+)
 
 CLOCK_TOLERANCE = 5 * MINUTE
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column behind a generator, which keeps Catalyst from copying it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _in_steps(messages: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
+    """Add columns one after another, each computed once per message.
+
+    A generator around each keeps Catalyst from copying it into later filters and projections.
+    """
+    # Of two equal member names the last counts. Spark has only a session setting for this.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    for name, value in steps.items():
+        messages = messages.withColumn(name, F.explode(F.array(value)))
+    return messages
+
+
+def _with_value(document: Column, integer: Column, number: Column, quoted: Column) -> Column:
+    forms = F.struct(integer.alias("integer"), number.alias("number"), quoted.alias("quoted"))
+    return document.withField("valueQuantity.value", forms)
+
+
+@cache
+def _document_steps(schema: StructType) -> Mapping[str, Column]:
+    """Plain messages are split by a pattern, and only the others meet the JSON parser."""
+    raw, is_plain = F.col("raw_value"), F.isnotnull("texts")
+    plain, parsed = documents.assemble(F.col("texts"), schema), documents.body(F.col("envelope"))
+    integer, variant = plain["valueQuantity"]["value"], parsed["valueQuantity"]["value"]
+    readers = documents.as_integer, documents.as_number, documents.as_quoted_number
+    plain = _with_value(plain, integer, integer.cast("double"), F.lit(None).cast("double"))
+    parsed = _with_value(parsed, *(read(variant) for read in readers))
+    return {
+        "texts": documents.split_plain(raw, OBSERVATION_SCHEMA, schema),
+        "envelope": F.when(~is_plain, documents.parse(raw, schema)),
+        "document": F.when(is_plain, plain).otherwise(parsed),
+    }
 
 
-def _accept_repeated_members(rows: DataFrame) -> None:
-    """Let the last of two equal member names count. Spark has only a session setting for this."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def with_document(messages: DataFrame, schema: StructType = OBSERVATION_SCHEMA) -> DataFrame:
+    """Add `document`: the message under `schema`, or null if it is not one JSON object.
+
+    Its `valueQuantity.value` comes in the three forms that senders use, each null where it does
+    not apply: a 32-bit `integer`, any `number`, and a `quoted` number.
+    """
+    return _in_steps(messages, _document_steps(schema)).drop("texts", "envelope")
+
 
+def with_irregular_members(messages: DataFrame) -> DataFrame:
+    """Keep the JSON objects and add `members`, the name and JSON type of each top-level member.
 
-def with_document(messages: DataFrame, schema: str = FULL_OBSERVATION_SCHEMA) -> DataFrame:
-    """Add `document`: the message under `schema`, or null if it is not one JSON object."""
-    _accept_repeated_members(messages)
-    envelope = documents.parse_tolerant(F.col("raw_value"), schema)
-    parsed = _computed_once(messages, "envelope", envelope)
-    return parsed.withColumn("document", documents.body(F.col("envelope"))).drop("envelope")
+    It is null for the plain messages, which have just the members of `OBSERVATION_SCHEMA`.
+    """
+    raw, is_plain = F.col("raw_value"), F.col("is_plain")
+    steps = {
+        "is_plain": documents.is_plain(raw, OBSERVATION_SCHEMA),
+        "envelope": F.when(~is_plain, documents.parse(raw, MapType(_TEXT, VariantType()))),
+    }
+    found = documents.body(F.col("envelope"))
+    types = F.transform_values(found, lambda _, member: documents.json_type(member))
+    objects = _in_steps(messages, steps).where(is_plain | found.isNotNull())
+    return objects.withColumn("members", F.map_entries(types)).drop(*steps)
 
 
 def first_code() -> Column:
@@ -60,33 +107,26 @@ def first_code() -> Column:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add the four observation fields and `is_object`. Whatever cannot be read is null.
-
-    Regular messages are parsed once, by `from_json`. The few that it complains about are parsed
-    again member by member, so that one bad member does not cost the others.
-    """
-    _accept_repeated_members(messages)
-    raw = F.col("raw_value")
-    regular = F.col("typed.complaint").isNull()
-    typed = documents.parse_typed(raw, OBSERVATION_SCHEMA.format(value_type="int"))
-    tolerant = documents.parse_tolerant(raw, OBSERVATION_SCHEMA.format(value_type="variant"))
-    parsed = _computed_once(messages, "typed", typed)
-    parsed = _computed_once(parsed, "tolerant", F.when(~regular, tolerant))
-
-    salvaged = documents.body(F.col("tolerant"))
-    value = documents.as_integer(salvaged["valueQuantity"]["value"])
-    document = F.when(regular, documents.body(F.col("typed"))).otherwise(
-        salvaged.withField("valueQuantity.value", value)
-    )
+    """Add the four observation fields and `is_object`. Whatever cannot be read is null."""
     fields = {
         "is_object": F.col("document").isNotNull(),
         "observation_id": F.col("document.id"),
         "loinc_code": first_code(),
-        "metric_value": F.col("document.valueQuantity.value"),
-        "event_time": parse_iso(F.col("document.effectiveDateTime")),
+        "metric_value": F.col("document.valueQuantity.value.integer"),
     }
-    parsed = _computed_once(parsed, "document", document)
-    return parsed.withColumns(fields).drop("typed", "tolerant", "document")
+    time = {"event_time": parse_iso(F.col("document.effectiveDateTime"))}
+    decoded = with_document(messages, DETECTION_SCHEMA).withColumns(fields)
+    return _in_steps(decoded, time).drop("document")
+
+
+def _may_breach(text: Column, channel: Channel) -> Column:
+    """Whether some member "value" could be beyond the limit, by its length and first digit."""
+    first, length = str(channel.limit)[0], len(str(channel.limit))
+    if channel.direction > 0:
+        number = rf"[{first}-9]\d{{{length - 1}}}|\d{{{length + 1}}}"
+    else:
+        number = rf"-|[0-{first}]?\d{{1,{length - 1}}}\D"
+    return text.rlike(rf'"value"\s*:\s*(?:{number})')
 
 
 def _may_be_critical(raw: Column) -> Column:
@@ -97,10 +137,9 @@ def _may_be_critical(raw: Column) -> Column:
     parsing (Palkar et al., "Filter Before You Parse", VLDB 2018).
     """
     text = raw.cast("string")
-    values = F.regexp_extract_all(text, F.lit(r'"value"\s*:\s*(-?\d{1,10})')).cast("array<bigint>")
     return (
-        (text.contains(HEART_RATE.loinc_code) & HEART_RATE.breaches(F.array_max(values)))
-        | (text.contains(SPO2.loinc_code) & SPO2.breaches(F.array_min(values)))
+        (_may_breach(text, HEART_RATE) & text.contains(HEART_RATE.loinc_code))
+        | (text.contains(SPO2.loinc_code) & _may_breach(text, SPO2))
         | text.contains("\\u00")
     )
 

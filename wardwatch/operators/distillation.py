@@ -103,5 +103,7 @@ def distil_encoder(points: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) ->
     equations = np.zeros((width, width + DIMENSIONS))
     for term_no, sums in partial.groupBy("term_no").agg(sum_vectors("sums")).collect():
         equations[term_no] = sums
-    weights = np.linalg.solve(equations[:, :width] + RIDGE * np.eye(width), equations[:, width:])
+    gram, targets = np.hsplit(equations, [width])
+    # Not `solve`: OpenBLAS's threaded LU can deadlock in a process that has forked to start a JVM.
+    weights = np.linalg.lstsq(gram + RIDGE * np.eye(width), targets)[0]
     return DistilledEncoder(vocabulary, weights)

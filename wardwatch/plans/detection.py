@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import SECOND, parse_iso
-from wardwatch.functions.documents import as_number
 from wardwatch.functions.vitals import (
     CHANNEL_CODES,
     HEART_RATE,
@@ -56,7 +55,7 @@ def flatten_observations(messages: DataFrame) -> DataFrame:
             F.col("coding.display").alias("coding_display"),
             F.when(subject.startswith(SUBJECT_PREFIX), patient_id).alias("patient_id"),
             parse_iso(document["effectiveDateTime"]).alias("event_time"),
-            as_number(quantity["value"]).alias("quantity_value"),
+            quantity["value"]["number"].alias("quantity_value"),
             quantity["unit"].alias("unit_name"),
             quantity["system"].alias("unit_system"),
             quantity["code"].alias("unit_code"),

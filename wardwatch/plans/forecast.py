@@ -31,19 +31,22 @@ def _closeness(channel: Channel) -> Column:
 
 
 def _features() -> dict[str, Column]:
-    """Per channel the level and its recent change, and how busy and critical the key just was."""
-    features = {
+    """How close to a limit a reading is, where it is heading, and what the key just sent.
+
+    Either channel makes a reading critical, so each feature takes the more extreme of the two.
+    """
+    levels = [_closeness(channel) for channel in SAFE_MARGINS]
+    changes = [
+        level - F.col(f"{channel.name}_sum") / F.col(f"{channel.name}_count")
+        for channel, level in zip(SAFE_MARGINS, levels)
+    ]
+    return {
+        "level": F.greatest(*levels),
+        "worsening": F.greatest(*changes, F.lit(0.0)),
+        "recovering": F.least(*changes, F.lit(0.0)),
         "recent_readings": F.log("readings_before"),
         "recent_alarms": F.log1p("critical_before"),
     }
-    for channel in SAFE_MARGINS:
-        level = _closeness(channel)
-        change = level - F.col(f"{channel.name}_sum") / F.col(f"{channel.name}_count")
-        features[f"{channel.name}_level"] = level
-        features[f"{channel.name}_level_squared"] = level * level
-        features[f"{channel.name}_change"] = change
-        features[f"{channel.name}_worsening"] = F.greatest(change, F.lit(0.0))
-    return features
 
 
 def build_examples(readings: DataFrame) -> DataFrame:

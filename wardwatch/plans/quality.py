@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardwatch.functions.clock import parse_iso, utc_date
-from wardwatch.functions.documents import as_integer, as_number, as_quoted_number, json_type
-from wardwatch.functions.vitals import (
-    CHANNEL_CODES,
-    HEART_RATE,
-    SPO2,
-    is_critical,
-    passes_gate,
+from wardwatch.functions.vitals import CHANNEL_CODES, HEART_RATE, SPO2, is_critical, passes_gate
+from wardwatch.operators.decode import (
+    DETECTION_SCHEMA,
+    OBSERVATION_SCHEMA,
+    decode,
+    first_code,
+    reject_reason,
+    with_document,
+    with_irregular_members,
 )
-from wardwatch.operators.decode import decode, first_code, reject_reason, with_document
 from wardwatch.operators.encode import FINAL_STATUS, RESOURCE_TYPE, subject_of
 from wardwatch.sources.datasets import MESSAGES, METRIC_CODES
 from wardwatch.sources.lakehouse import Lakehouse
@@ -24,16 +26,10 @@ QUARANTINE = TableSpec(
     " still_critical boolean, raw_value binary",
 )
 
-# The top-level members of the published observation format.
-EXPECTED_MEMBERS = [
-    "resourceType",
-    "id",
-    "status",
-    "code",
-    "subject",
-    "effectiveDateTime",
-    "valueQuantity",
-]
+PUBLISHED_MEMBERS = {
+    member.name: "object" if isinstance(member.dataType, StructType) else "string"
+    for member in OBSERVATION_SCHEMA
+}
 
 
 def quarantine(messages: DataFrame, lakehouse: Lakehouse) -> DataFrame:
@@ -63,13 +59,13 @@ def find_missed_readings(messages: DataFrame) -> DataFrame:
     """
     value = F.col("document.valueQuantity.value")
     codes = F.transform("document.code.coding", lambda coding: F.trim(coding["code"]))
-    strict = {"loinc_code": first_code(), "metric_value": as_integer(value)}
+    strict = {"loinc_code": first_code(), "metric_value": value["integer"]}
     lenient = {
         "loinc_code": F.get(F.filter(codes, lambda code: code.isin(CHANNEL_CODES)), 0),
-        "metric_value": F.coalesce(as_number(value), as_quoted_number(value)),
+        "metric_value": F.coalesce(value["number"], value["quoted"]),
     }
     return (
-        with_document(messages)
+        with_document(messages, DETECTION_SCHEMA)
         .withColumns(lenient)
         .where(passes_gate())
         .withColumnsRenamed({"loinc_code": "lenient_code", "metric_value": "lenient_value"})
@@ -115,17 +111,33 @@ def check_conformance(messages: DataFrame, metric_codes: DataFrame) -> DataFrame
 
 
 def count_members(messages: DataFrame) -> DataFrame:
-    """Per top-level member name and JSON type, how many messages held it and when."""
-    return (
-        with_document(messages, "map<string, variant>")
-        .select("logged_at", F.explode("document").alias("member_name", "member"))
-        .groupBy("member_name", json_type(F.col("member")).alias("json_type"))
+    """Per top-level member name and JSON type, how many messages held it and when.
+
+    Messages of the same shape are counted together before they are taken apart into members.
+    """
+    published = [
+        F.struct(F.lit(name).alias("key"), F.lit(json_type).alias("value"))
+        for name, json_type in PUBLISHED_MEMBERS.items()
+    ]
+    members = F.inline(F.coalesce("members", F.array(*published)))
+    shapes = (
+        with_irregular_members(messages)
+        .groupBy("members")
         .agg(
             F.count("*").alias("messages"),
             F.min("logged_at").alias("first_seen"),
             F.max("logged_at").alias("last_seen"),
         )
-        .withColumn("is_expected", F.col("member_name").isin(EXPECTED_MEMBERS))
+    )
+    return (
+        shapes.select("*", members.alias("member_name", "json_type"))
+        .groupBy("member_name", "json_type")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .withColumn("is_expected", F.col("member_name").isin(list(PUBLISHED_MEMBERS)))
     )
 
 

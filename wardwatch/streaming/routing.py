@@ -18,11 +18,15 @@ from wardwatch.streaming.subscription import Subscription
 LATE_AFTER = 10 * MINUTE
 
 _MESSAGE_TYPES = f"{ORIGIN_TYPES}, {FIELD_TYPES}"
+ROUTED_CRITICAL = TableSpec("routed_critical", _MESSAGE_TYPES)
+ROUTED_LATE = TableSpec("routed_late_critical", _MESSAGE_TYPES)
+ROUTED_REJECTS = TableSpec("routed_rejects", f"{_MESSAGE_TYPES}, reason string, raw_value binary")
+ROUTED_ROUTINE = TableSpec("routed_routine", _MESSAGE_TYPES)
 ROUTES = {
-    "critical": TableSpec("routed_critical", _MESSAGE_TYPES),
-    "late_critical": TableSpec("routed_late_critical", _MESSAGE_TYPES),
-    "reject": TableSpec("routed_rejects", f"{_MESSAGE_TYPES}, reason string, raw_value binary"),
-    "routine": TableSpec("routed_routine", _MESSAGE_TYPES),
+    "critical": ROUTED_CRITICAL,
+    "late_critical": ROUTED_LATE,
+    "reject": ROUTED_REJECTS,
+    "routine": ROUTED_ROUTINE,
 }
 ALERTS = TableSpec("alerts", f"{_MESSAGE_TYPES}, display_name string, band string")
 

@@ -43,10 +43,25 @@ def period_start(time: Column | str, length: int) -> Column:
     return F.timestamp_micros(floor_to(F.unix_micros(time), length))
 
 
+def slices_reached(time: str, before: int, after: int) -> Column:
+    """One row for each time slice that the stretch around `time` overlaps."""
+    first, last = (floor_to(F.unix_micros(time) + reach, SLICE) for reach in (-before, after))
+    if before + after <= SLICE:
+        own = F.timestamp_micros(first)
+        slices = F.when(first == last, F.array(own)).otherwise(F.array(own, shifted(own, SLICE)))
+        return F.explode(slices)
+    return F.explode(F.transform(F.sequence(first, last, F.lit(SLICE)), F.timestamp_micros))
+
+
+def in_own_slice(time: str) -> Column:
+    """Whether a row that `slices_reached` placed is in the `slice` that holds its `time`."""
+    return F.col("slice") == period_start(time, SLICE)
+
+
 def utc_clock(time: Column | str) -> Column:
-    """What a UTC wall clock shows at `time`, as a timestamp without zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
+    """What a UTC wall clock shows at `time`, in whole seconds, as a timestamp without zone."""
+    seconds = F.call_function("div", floor_to(F.unix_micros(time), SECOND), F.lit(SECOND))
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def utc_date(time: Column | str) -> Column:
@@ -57,7 +72,7 @@ def utc_date(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """`YYYY-MM-DD HH:MM:SS.ffffff`, with six fraction digits or, on a whole second, none."""
-    whole = F.substring_index(utc_clock(time).cast("string"), ".", 1)
+    whole = utc_clock(time).cast("string")
     fraction = F.pmod(F.unix_micros(time), F.lit(SECOND))
     digits = F.lpad(fraction.cast("string"), 6, "0")
     return F.concat(whole, F.when(fraction == 0, "").otherwise(F.concat(F.lit("."), digits)))

@@ -5,7 +5,7 @@ of that but takes only *plain* documents, as a program writes them: just the dec
 the declared order, one entry per array, ASCII strings without escapes, and short whole numbers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,22 +28,26 @@ def json_object(**members: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in members.items()])
 
 
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse(raw: Column, schema: DataType) -> Column:
-    """`raw` in an envelope for `body`. A member of the wrong type is null and harms no other.
+    """`raw` under `schema`, or null. A member of the wrong type is null and harms no other.
 
-    Spark's JSON readers stop after the first value and overlook whatever follows it. The
-    envelope's last member is only reached if the message ends cleanly.
+    Spark's JSON readers stop after the first value and overlook whatever follows it. The text is
+    therefore put in an envelope, whose last member is only reached if the text ends cleanly.
     """
-    text = F.try_validate_utf8(raw.cast("string"))
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    envelope_schema = json_object(body=ArrayType(schema), closed=BooleanType())
-    return F.try_parse_json(envelope).try_cast(envelope_schema)
 
+    def body(envelope: Column) -> Column:
+        is_alone = envelope["closed"] & (F.size(envelope["body"]) == 1)
+        return F.when(is_alone, envelope["body"][0])
 
-def body(envelope: Column) -> Column:
-    """The object inside a parsed envelope; null unless the message was one complete object."""
-    alone = envelope["closed"] & (F.size(envelope["body"]) == 1)
-    return F.when(alone, F.get(envelope["body"], 0))
+    text = F.try_validate_utf8(raw.cast("string"))
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    envelope_schema = json_object(body=ArrayType(schema), closed=BooleanType())
+    return using(F.try_parse_json(wrapped).try_cast(envelope_schema), body)
 
 
 def _plain_pattern(layout: DataType) -> str:

@@ -4,7 +4,7 @@ Everything here is a narrow transformation and serves batch and streaming DataFr
 input needs a `raw_value` column; its other columns are passed through.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType, Varian
 
 from wardwatch.functions import documents
 from wardwatch.functions.clock import MINUTE, elapsed, parse_iso
-from wardwatch.functions.documents import json_object
+from wardwatch.functions.documents import json_object, using
 from wardwatch.functions.vitals import HEART_RATE, SPO2, Channel, passes_gate
 
 FIELDS = ["observation_id", "loinc_code", "metric_value", "event_time"]
@@ -43,37 +43,63 @@ DETECTION_SCHEMA = json_object(
 CLOCK_TOLERANCE = 5 * MINUTE
 
 
-def _in_steps(messages: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
-    """Add columns one after another, each computed once per message.
-
-    A generator around each keeps Catalyst from copying it into later filters and projections.
-    """
-    # Of two equal member names the last counts. Spark has only a session setting for this.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    for name, value in steps.items():
-        messages = messages.withColumn(name, F.explode(F.array(value)))
-    return messages
-
-
 def _with_value(document: Column, integer: Column, number: Column, quoted: Column) -> Column:
     forms = F.struct(integer.alias("integer"), number.alias("number"), quoted.alias("quoted"))
     return document.withField("valueQuantity.value", forms)
 
 
 @cache
-def _document_steps(schema: StructType) -> Mapping[str, Column]:
-    """Plain messages are split by a pattern, and only the others meet the JSON parser."""
-    raw, is_plain = F.col("raw_value"), F.isnotnull("texts")
-    plain, parsed = documents.assemble(F.col("texts"), schema), documents.body(F.col("envelope"))
-    integer, variant = plain["valueQuantity"]["value"], parsed["valueQuantity"]["value"]
-    readers = documents.as_integer, documents.as_number, documents.as_quoted_number
-    plain = _with_value(plain, integer, integer.cast("double"), F.lit(None).cast("double"))
-    parsed = _with_value(parsed, *(read(variant) for read in readers))
-    return {
-        "texts": documents.split_plain(raw, OBSERVATION_SCHEMA, schema),
-        "envelope": F.when(~is_plain, documents.parse(raw, schema)),
-        "document": F.when(is_plain, plain).otherwise(parsed),
-    }
+def _read(schema: StructType, select: Callable[[Column], Column]) -> Column:
+    """What `select` takes from the message's document, which has the members of `schema`.
+
+    Plain messages are split by a pattern, and only the others meet the JSON parser.
+    """
+    raw = F.col("raw_value")
+
+    def from_parser(parsed: Column) -> Column:
+        value = parsed["valueQuantity"]["value"]
+        readers = documents.as_integer, documents.as_number, documents.as_quoted_number
+        return select(_with_value(parsed, *(read(value) for read in readers)))
+
+    def from_texts(texts: Column) -> Column:
+        plain = documents.assemble(texts, schema)
+        value = plain["valueQuantity"]["value"]
+        plain = _with_value(plain, value, value.cast("double"), F.lit(None).cast("double"))
+        parsed = using(documents.parse(raw, schema), from_parser)
+        return F.when(texts.isNotNull(), select(plain)).otherwise(parsed)
+
+    return using(documents.split_plain(raw, OBSERVATION_SCHEMA, schema), from_texts)
+
+
+def first_code(document: Column) -> Column:
+    """The code of a document's first coding, the only one that detection looks at."""
+    return F.get(document["code"]["coding"], 0)["code"]
+
+
+def _observation_fields(document: Column) -> Column:
+    return F.struct(
+        document.isNotNull().alias("is_object"),
+        document["id"].alias("observation_id"),
+        first_code(document).alias("loinc_code"),
+        document["valueQuantity"]["value"]["integer"].alias("metric_value"),
+        using(document["effectiveDateTime"], parse_iso).alias("event_time"),
+    )
+
+
+def _whole(document: Column) -> Column:
+    return F.struct(document.alias("document"))
+
+
+def _with_fields(messages: DataFrame, fields: Column) -> DataFrame:
+    """Add a struct's fields. The generator keeps Catalyst from copying it into later filters."""
+    # Of two equal member names the last counts. Spark has only a session setting for this.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return messages.select("*", F.inline(F.array(fields)))
+
+
+def decode(messages: DataFrame) -> DataFrame:
+    """Add the four observation fields and `is_object`. Whatever cannot be read is null."""
+    return _with_fields(messages, _read(DETECTION_SCHEMA, _observation_fields))
 
 
 def with_document(messages: DataFrame, schema: StructType = OBSERVATION_SCHEMA) -> DataFrame:
@@ -82,41 +108,22 @@ def with_document(messages: DataFrame, schema: StructType = OBSERVATION_SCHEMA)
     Its `valueQuantity.value` comes in the three forms that senders use, each null where it does
     not apply: a 32-bit `integer`, any `number`, and a `quoted` number.
     """
-    return _in_steps(messages, _document_steps(schema)).drop("texts", "envelope")
+    return _with_fields(messages, _read(schema, _whole))
 
 
-def with_irregular_members(messages: DataFrame) -> DataFrame:
-    """Keep the JSON objects and add `members`, the name and JSON type of each top-level member.
+def with_members(messages: DataFrame) -> DataFrame:
+    """Add `is_plain`, and for the other JSON objects `members`: each top-level name and type.
 
-    It is null for the plain messages, which have just the members of `OBSERVATION_SCHEMA`.
+    A plain message has just the members of `OBSERVATION_SCHEMA`.
     """
-    raw, is_plain = F.col("raw_value"), F.col("is_plain")
-    steps = {
-        "is_plain": documents.is_plain(raw, OBSERVATION_SCHEMA),
-        "envelope": F.when(~is_plain, documents.parse(raw, MapType(_TEXT, VariantType()))),
-    }
-    found = documents.body(F.col("envelope"))
-    types = F.transform_values(found, lambda _, member: documents.json_type(member))
-    objects = _in_steps(messages, steps).where(is_plain | found.isNotNull())
-    return objects.withColumn("members", F.map_entries(types)).drop(*steps)
-
+    raw = F.col("raw_value")
+    parsed = documents.parse(raw, MapType(_TEXT, VariantType()))
+    types = F.map_entries(F.transform_values(parsed, lambda _, value: documents.json_type(value)))
 
-def first_code() -> Column:
-    """The code of a `document`'s first coding, the only one that detection looks at."""
-    return F.get("document.code.coding", 0)["code"]
+    def fields(is_plain: Column) -> Column:
+        return F.struct(is_plain.alias("is_plain"), F.when(~is_plain, types).alias("members"))
 
-
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the four observation fields and `is_object`. Whatever cannot be read is null."""
-    fields = {
-        "is_object": F.col("document").isNotNull(),
-        "observation_id": F.col("document.id"),
-        "loinc_code": first_code(),
-        "metric_value": F.col("document.valueQuantity.value.integer"),
-    }
-    time = {"event_time": parse_iso(F.col("document.effectiveDateTime"))}
-    decoded = with_document(messages, DETECTION_SCHEMA).withColumns(fields)
-    return _in_steps(decoded, time).drop("document")
+    return _with_fields(messages, using(documents.is_plain(raw, OBSERVATION_SCHEMA), fields))
 
 
 def _may_breach(text: Column, channel: Channel) -> Column:

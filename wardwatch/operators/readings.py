@@ -1,11 +1,16 @@
 """Monitor readings in the two shapes that the per-patient jobs start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardwatch.functions.clock import SLICE, period_start, slices_reached
 from wardwatch.functions.vitals import CHANNELS
 
 READING_ORDER = ["taken_at", "reading_id"]
+PATIENT_SLICE = ["patient_key", "slice"]
+
+# A reading with more copies than this would burden the task of its slice.
+COPY_FLOOD = 100_000
 
 
 def attributable(readings: DataFrame) -> DataFrame:
@@ -13,9 +18,31 @@ def attributable(readings: DataFrame) -> DataFrame:
     return readings.dropna(subset=["patient_key", "taken_at"])
 
 
-def timeline(readings: DataFrame) -> DataFrame:
-    """The readings that have a patient and a time, each once however often it was sent."""
-    return attributable(readings).distinct()
+def _has_flood(readings: DataFrame, sightings: int = 50) -> bool:
+    """Whether some reading seems to have `COPY_FLOOD` copies. It only decides between plans."""
+    glimpse = readings.select("reading_id").sample(sightings / COPY_FLOOD, seed=0)
+    return not glimpse.groupBy("reading_id").count().where(F.col("count") >= sightings).isEmpty()
+
+
+def timeline(readings: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
+    """The readings that have a patient and a time, each once, with the time `slice` they fall in.
+
+    They come partitioned by `PATIENT_SLICE`, so windows within a slice need no further shuffle.
+    A slice also gets the readings within `look_back` before its start and `look_ahead` after its
+    end; `in_own_slice` tells those guests from the rest.
+
+    Copies lie next to each other after the sort. Only a flood of them is removed before it.
+    """
+    rows = attributable(readings)
+    if _has_flood(readings):
+        rows = rows.distinct()
+    if look_back or look_ahead:
+        rows = rows.withColumn("slice", slices_reached("taken_at", look_ahead, look_back))
+    else:
+        rows = rows.withColumn("slice", period_start("taken_at", SLICE))
+    previous_id = F.lag("reading_id").over(Window.partitionBy(PATIENT_SLICE).orderBy(READING_ORDER))
+    marked = rows.withColumn("is_copy", previous_id.eqNullSafe(F.col("reading_id")))
+    return marked.where(~F.col("is_copy")).drop("is_copy")
 
 
 def channel_values(readings: DataFrame) -> DataFrame:

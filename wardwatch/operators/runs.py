@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import SLICE, elapsed, period_start
+from wardwatch.functions.clock import elapsed
 from wardwatch.operators.readings import READING_ORDER
 
 
@@ -30,8 +30,7 @@ def _pieces(readings: DataFrame, keys: Sequence[str], max_gap: int | None) -> Da
     in_slice = Window.partitionBy(*keys, "slice")
     order = in_slice.orderBy(*READING_ORDER)
     return (
-        readings.withColumn("slice", period_start("taken_at", SLICE))
-        .withColumn("continues", _continues(order, "taken_at", "taken_at", max_gap))
+        readings.withColumn("continues", _continues(order, "taken_at", "taken_at", max_gap))
         .withColumn("piece", _count_starts(order))
         .groupBy(*keys, "slice", "piece", "state")
         .agg(
@@ -53,7 +52,7 @@ def find_runs(
     max_gap: int | None = None,
     peak: Column | None = None,
 ) -> DataFrame:
-    """One row per run of equal `state` within `keys` that meets the condition `keep`.
+    """In a `timeline`, the runs of equal `state` within `keys` that meet the condition `keep`.
 
     A pause longer than `max_gap` ends a run too. A run has `state`, `first_reading_id`,
     `started_at`, `ended_at`, `readings`, the greatest `peak`, and in `next` the `state` and

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from wardwatch.functions.clock import SLICE, elapsed, period_start
-from wardwatch.operators.readings import READING_ORDER
+from wardwatch.functions.clock import elapsed
+from wardwatch.operators.readings import PATIENT_SLICE, READING_ORDER
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,17 +86,18 @@ def _first_trails(effects: DataFrame, keys: Sequence[str], decay: float, max_gap
     return solved.select(*keys, "slice", F.col("trail").alias("first_trail"))
 
 
-def smooth(
-    readings: DataFrame, keys: Sequence[str], value: str, weight: float, max_gap: int
-) -> DataFrame:
-    """Add `smoothed`: `weight` times `value` plus the rest of the key's previous `smoothed`.
+def smooth(readings: DataFrame, channel: str, value: str, weight: float, max_gap: int) -> DataFrame:
+    """Add `smoothed` to a `timeline`: `weight` times `value` plus the rest of the previous one.
 
-    It starts afresh at a key's first reading and after a pause longer than `max_gap`.
+    Each `channel` of a patient starts afresh at its first value and after a pause over `max_gap`.
     """
-    decay = 1.0 - weight
-    sliced = readings.withColumn("slice", period_start("taken_at", SLICE))
-    effects = _slice_effects(_linked(sliced, keys, value, max_gap), keys, value, decay)
-    started = sliced.join(_first_trails(effects, keys, decay, max_gap), [*keys, "slice"], "left")
+    keys, decay = ["patient_key", channel], 1.0 - weight
+    effects = _slice_effects(_linked(readings, keys, value, max_gap), keys, value, decay)
+    # With one row per slice, the join can use the partitioning that the timeline already has.
+    by_channel = F.map_from_entries(F.collect_list(F.struct(channel, "first_trail")))
+    starts = _first_trails(effects, keys, decay, max_gap).groupBy(PATIENT_SLICE)
+    started = readings.join(starts.agg(by_channel.alias("first_trail")), PATIENT_SLICE, "left")
+    started = started.withColumn("first_trail", F.col("first_trail")[F.col(channel)])
 
     linked = F.col("linked")
     gain = F.when(linked, decay).otherwise(0.0)

@@ -4,12 +4,14 @@ A plain window sends all rows of a key to one task, and a sliding frame adds up
 again for every row. These variants cut a key's rows into blocks and use running frames only.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import SLICE, elapsed, floor_to, period_start, shifted
+from wardwatch.functions.clock import elapsed, floor_to, in_own_slice, slices_reached
 
 
 def _add(first: Column, second: Column) -> Column:
@@ -33,28 +35,32 @@ def trailing(
     `measures` maps each new column to 'count', 'sum', 'min' or 'max' and its input. Without
     `include_ties`, the rows at the position itself are left out.
 
-    With blocks of length `width`, a frame is the end of the previous block plus the beginning of
-    the row's own. Each row is echoed `width` ahead into the next block; there a forward pass over
-    the block's own rows and a backward pass over the echoes give the two parts.
+    With blocks of length `width`, a frame is the beginning of the row's own block plus the end of
+    the previous one. A forward pass gives the first part. For the second, the rows are echoed
+    `width` ahead into the next block, and a backward pass adds up the echoes.
     """
-    is_echo = F.col("echo") > 0
-    doubled = (
-        rows.withColumn("echo", F.explode(F.array(F.lit(0), F.lit(width))))
-        .withColumn("position", position + F.col("echo"))
-        .withColumn("block", floor_to(F.col("position"), width))
-    )
     block = Window.partitionBy(*keys, "block")
     last = Window.currentRow if include_ties else -1
     forward = block.orderBy("position").rangeBetween(Window.unboundedPreceding, last)
     backward = block.orderBy(F.desc("position"))
-    results = [
-        _COMBINE[kind](
-            F.call_function(kind, F.when(~is_echo, value)).over(forward),
-            F.call_function(kind, F.when(is_echo, value)).over(backward),
-        ).alias(name)
+    own_parts = {
+        name: F.call_function(kind, value).over(forward) for name, (kind, value) in measures.items()
+    }
+    is_echo = F.col("echo") > 0
+    wholes = {
+        name: _COMBINE[kind](F.col(name), F.call_function(kind, F.when(is_echo, value)).over(backward))
         for name, (kind, value) in measures.items()
-    ]
-    return doubled.select(*rows.columns, "echo", *results).where(~is_echo).drop("echo")
+    }
+    contributes = reduce(operator.or_, (value.isNotNull() for _, value in measures.values()))
+    return (
+        rows.withColumns({"position": position, "block": floor_to(position, width)})
+        .withColumns(own_parts)
+        .withColumn("echo", F.explode(F.when(contributes, F.lit([0, width])).otherwise(F.lit([0]))))
+        .withColumns({name: F.col(name) + F.col("echo") for name in ("position", "block")})
+        .withColumns(wholes)
+        .where(~is_echo)
+        .select(*rows.columns, *measures)
+    )
 
 
 def max_before(
@@ -79,12 +85,6 @@ def max_before(
     return blocked.join(carried, [*keys, "block"]).select(*rows.columns, greatest.alias(name))
 
 
-def slices_reached(time: str, before: Column | int, after: Column | int) -> Column:
-    """One row per time slice that the short stretch around `time` falls into: one or two."""
-    ends = (period_start(shifted(time, reach), SLICE) for reach in (-before, after))
-    return F.explode(F.array_distinct(F.array(*ends)))
-
-
 def nearest_in_time(
     moments: DataFrame, offers: DataFrame, key: str, time: str, value: str, tolerance: int
 ) -> DataFrame:
@@ -112,7 +112,7 @@ def nearest_in_time(
     )
     return (
         instants.withColumns(sides)
-        .where(F.col("asked") & (F.col("slice") == period_start(time, SLICE)))
+        .where(F.col("asked") & in_own_slice(time))
         .select(key, time, partner.alias("partner"))
         .where(F.col("partner").isNotNull())
     )

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import MINUTE, SECOND, elapsed, period_start, shifted
 from wardwatch.functions.vitals import (
+    CHANNELS,
     HEART_RATE,
     SPO2,
     Channel,
@@ -63,10 +64,10 @@ def find_stuck_sensors(
 def describe_onsets(readings: DataFrame, lead_up: int = LEAD_UP) -> DataFrame:
     """Each turn to critical, with the values of the time before it and the time of recovery.
 
-    Only readings with both values count. An onset is joined to the two periods of length
-    `lead_up` that its lead-up overlaps, so the work is in proportion to the lists returned.
+    Only readings with both values count. They are listed once per period of length `lead_up`, and
+    an onset takes its part of two such lists, so no list is much longer than those returned.
     """
-    complete = timeline(readings).dropna(subset=["heart_rate", "spo2"])
+    complete = timeline(readings.dropna(subset=["heart_rate", "spo2"]))
     periods = [period_start(shifted("started_at", -back), lead_up) for back in (lead_up, 0)]
     onsets = find_runs(complete, ["patient_key"], either_critical(), keep=F.col("state")).select(
         F.col("first_reading_id").alias("reading_id"),
@@ -75,22 +76,26 @@ def describe_onsets(readings: DataFrame, lead_up: int = LEAD_UP) -> DataFrame:
         F.col("next.started_at").alias("recovered_at"),
         F.explode(F.array(*periods)).alias("period"),
     )
-    history = complete.select(
-        "patient_key",
-        period_start("taken_at", lead_up).alias("period"),
-        F.struct(*READING_ORDER, "heart_rate", "spo2").alias("earlier"),
-    )
-    leads_up = elapsed("earlier.taken_at", "taken_at").between(1, lead_up)
+    listed = F.sort_array(F.collect_list(F.struct(*READING_ORDER, "heart_rate", "spo2")))
+    period = period_start("taken_at", lead_up).alias("period")
+    history = complete.groupBy("patient_key", period).agg(listed.alias("listed"))
+
+    def leads_up(earlier: Column) -> Column:
+        return elapsed(earlier["taken_at"], "taken_at").between(1, lead_up)
+
+    part = F.struct("period", *(F.col("before")[c.name].alias(c.name) for c in CHANNELS))
     return (
         onsets.join(history, ["patient_key", "period"])
+        .withColumn("before", F.filter("listed", leads_up))
+        .select("reading_id", "patient_key", "taken_at", "recovered_at", part.alias("part"))
         .groupBy("reading_id", "patient_key", "taken_at", "recovered_at")
-        .agg(F.sort_array(F.collect_list(F.when(leads_up, F.col("earlier")))).alias("before"))
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
         .select(
             "reading_id",
             "patient_key",
             "taken_at",
-            F.col("before.heart_rate").alias("heart_rates_before"),
-            F.col("before.spo2").alias("spo2_before"),
+            F.flatten("parts.heart_rate").alias("heart_rates_before"),
+            F.flatten("parts.spo2").alias("spo2_before"),
             "recovered_at",
         )
     )

@@ -7,9 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import SECOND, shifted
+from wardwatch.functions.clock import SECOND, in_own_slice, shifted
 from wardwatch.functions.vitals import HEART_RATE, SPO2, Channel, either_critical
-from wardwatch.operators.readings import timeline
+from wardwatch.operators.readings import PATIENT_SLICE, timeline
 from wardwatch.operators.windows import trailing
 from wardwatch.sources.datasets import READINGS
 from wardwatch.sources.scratch import materialize
@@ -17,6 +17,7 @@ from wardwatch.sources.scratch import materialize
 HORIZON = 10 * SECOND
 CRITICAL_READINGS = 3
 MEMORY = 10 * SECOND
+FEATURE_STEP = 0.025
 TRAINING_END = datetime(2026, 3, 11, tzinfo=UTC)
 
 # The distance from its limit at which a channel's value no longer says anything about risk.
@@ -54,16 +55,17 @@ def build_examples(readings: DataFrame) -> DataFrame:
 
     `turns_critical` is true if at least `CRITICAL_READINGS` follow within `HORIZON`.
     """
-    patient, time = ["patient_key"], F.unix_micros("taken_at")
+    time = F.unix_micros("taken_at")
     critical = ("count", F.when(either_critical(), 1))
     past = {"readings_before": ("count", F.lit(1)), "critical_before": critical}
     for channel in SAFE_MARGINS:
         past |= {f"{channel.name}_{kind}": (kind, _closeness(channel)) for kind in ("sum", "count")}
-    known = trailing(timeline(readings), patient, time, MEMORY, past)
-    labelled = trailing(known, patient, -time, HORIZON, {"ahead": critical}, include_ties=False)
+    rows = timeline(readings, look_back=MEMORY, look_ahead=HORIZON)
+    rows = trailing(rows, PATIENT_SLICE, -time, HORIZON, {"ahead": critical}, include_ties=False)
     return (
-        labelled.dropna(subset=["heart_rate", "spo2"])
-        .where(~either_critical())
+        trailing(rows, PATIENT_SLICE, time, MEMORY, past)
+        .dropna(subset=["heart_rate", "spo2"])
+        .where(in_own_slice("taken_at") & ~either_critical())
         .select(
             "reading_id",
             "patient_key",
@@ -77,15 +79,19 @@ def build_examples(readings: DataFrame) -> DataFrame:
 def fit_risk(examples: DataFrame) -> Column:
     """Train a logistic regression and return it as an expression over the feature columns.
 
-    If one outcome never occurs there is nothing to learn, and the risk is the smoothed base rate.
+    Examples with nearly the same features are counted together first, so the passes of the
+    training do not grow with the data. If one outcome never occurs there is nothing to learn, and
+    the risk is the smoothed base rate.
     """
-    total, positive = examples.agg(F.count("*"), F.count_if("turns_critical")).first()
-    if positive in (0, total):
-        return F.lit((positive + 1) / (total + 2))
     names = list(_features())
-    training = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-    training = training.select("features", F.col("turns_critical").cast("double").alias("label"))
-    model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(training)
+    on_grid = [(F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP).alias(name) for name in names]
+    label = F.col("turns_critical").cast("double").alias("label")
+    counted = materialize(examples.groupBy(label, *on_grid).count())
+    outcomes = dict(counted.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
+    training = VectorAssembler(inputCols=names, outputCol="features").transform(counted)
+    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(training)
     weighted = (F.col(name) * float(weight) for name, weight in zip(names, model.coefficients))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 

@@ -111,11 +111,11 @@ class VectorIndex:
         size = max(points.count(), 1)
         cells = max(math.isqrt(size), size // MAX_MEAN_CELL_SIZE)
         training_size = min(size, cells * TRAINING_POINTS_PER_CELL)
-        usable = points.where(vector_defect(F.col("embedding")).isNull())
-        with cached(usable.sample(training_size / size, seed=1)) as training:
-            centres = training.sample(cells / training_size, seed=2)
+        is_usable = vector_defect(F.col("embedding")).isNull()
+        with cached(points.sample(training_size / size, seed=1)) as training:
+            centres = training.sample(cells / training_size, seed=2).where(is_usable)
             if centres.isEmpty():
-                centres = training = usable.orderBy("point_id").limit(1)
+                centres = training = points.where(is_usable).orderBy("point_id").limit(1)
             for _ in range(TRAINING_PASSES):
                 housed = _housed(training, self._new_router(centres))
                 centres = housed.groupBy(F.col("cell").alias("point_id")).agg(

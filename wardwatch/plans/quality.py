@@ -13,7 +13,7 @@ from wardwatch.operators.decode import (
     first_code,
     reject_reason,
     with_document,
-    with_irregular_members,
+    with_members,
 )
 from wardwatch.operators.encode import FINAL_STATUS, RESOURCE_TYPE, subject_of
 from wardwatch.sources.datasets import MESSAGES, METRIC_CODES
@@ -57,9 +57,9 @@ def find_missed_readings(messages: DataFrame) -> DataFrame:
     Leniently, a value may be a decimal or a quoted number, and the code may be padded or come in
     a later coding. `cause` is 'code' if the strict code differs, and 'value' otherwise.
     """
-    value = F.col("document.valueQuantity.value")
+    value, strict_code = F.col("document.valueQuantity.value"), first_code(F.col("document"))
     codes = F.transform("document.code.coding", lambda coding: F.trim(coding["code"]))
-    strict = {"loinc_code": first_code(), "metric_value": value["integer"]}
+    strict = {"loinc_code": strict_code, "metric_value": value["integer"]}
     lenient = {
         "loinc_code": F.get(F.filter(codes, lambda code: code.isin(CHANNEL_CODES)), 0),
         "metric_value": F.coalesce(value["number"], value["quoted"]),
@@ -78,7 +78,7 @@ def find_missed_readings(messages: DataFrame) -> DataFrame:
             F.col("lenient_code").alias("loinc_code"),
             "lenient_value",
             parse_iso(F.col("document.effectiveDateTime")).alias("event_time"),
-            F.when(first_code() == F.col("lenient_code"), "value").otherwise("code").alias("cause"),
+            F.when(strict_code == F.col("lenient_code"), "value").otherwise("code").alias("cause"),
         )
     )
 
@@ -101,7 +101,7 @@ def check_conformance(messages: DataFrame, metric_codes: DataFrame) -> DataFrame
     violations = [F.count_if(is_broken).alias(rule) for rule, is_broken in broken.items()]
     return (
         with_document(messages)
-        .join(units, first_code() == F.col("loinc_code"), "left")
+        .join(units, first_code(document) == F.col("loinc_code"), "left")
         .groupBy(utc_date("logged_at").alias("log_date"))
         .agg(F.count("*").alias("messages"), *violations)
         .unpivot(["log_date", "messages"], list(broken), "rule_name", "violations")
@@ -119,10 +119,10 @@ def count_members(messages: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("key"), F.lit(json_type).alias("value"))
         for name, json_type in PUBLISHED_MEMBERS.items()
     ]
-    members = F.inline(F.coalesce("members", F.array(*published)))
+    members = F.inline(F.when(F.col("is_plain"), F.array(*published)).otherwise(F.col("members")))
     shapes = (
-        with_irregular_members(messages)
-        .groupBy("members")
+        with_members(messages)
+        .groupBy("is_plain", "members")
         .agg(
             F.count("*").alias("messages"),
             F.min("logged_at").alias("first_seen"),

@@ -9,13 +9,20 @@ from wardwatch.functions.clock import (
     SECOND,
     SLICE,
     elapsed,
+    in_own_slice,
     period_start,
     shifted,
 )
 from wardwatch.functions.vitals import CHANNELS, channel_name, either_critical
-from wardwatch.operators.readings import READING_ORDER, attributable, channel_values, timeline
+from wardwatch.operators.readings import (
+    PATIENT_SLICE,
+    READING_ORDER,
+    attributable,
+    channel_values,
+    timeline,
+)
 from wardwatch.operators.smoothing import smooth
-from wardwatch.operators.windows import slices_reached, trailing
+from wardwatch.operators.windows import trailing
 from wardwatch.sources.datasets import READINGS
 
 TREND_WIDTH = MINUTE
@@ -27,7 +34,7 @@ MAX_HOLD = 5 * SECOND
 
 
 def with_trends(readings: DataFrame, width: int = TREND_WIDTH) -> DataFrame:
-    """Add to each row of a `timeline` the figures of the `width` of time that ends with it."""
+    """Each reading with its patient's figures for the `width` of time that ends with it."""
     heart_rate, spo2 = F.col("heart_rate").cast("bigint"), F.col("spo2").cast("bigint")
     measures = {
         "window_readings": ("count", F.lit(1)),
@@ -38,8 +45,12 @@ def with_trends(readings: DataFrame, width: int = TREND_WIDTH) -> DataFrame:
         "spo2_sum": ("sum", spo2),
         "highest_spo2": ("max", spo2),
     }
-    return trailing(readings, ["patient_key"], F.unix_micros("taken_at"), width, measures).select(
-        *readings.columns,
+    rows = timeline(readings, look_back=width)
+    measured = trailing(rows, PATIENT_SLICE, F.unix_micros("taken_at"), width, measures)
+    return measured.where(in_own_slice("taken_at")).select(
+        "reading_id",
+        "patient_key",
+        "taken_at",
         "window_readings",
         F.try_divide("heart_rate_sum", "heart_rates").alias("mean_heart_rate"),
         F.try_divide("spo2_sum", "saturations").alias("mean_spo2"),
@@ -77,7 +88,7 @@ def smooth_channels(
 ) -> DataFrame:
     """Every measured value beside its exponentially smoothed one."""
     values = channel_values(timeline(readings))
-    smoothed = smooth(values, ["patient_key", "loinc_code"], "metric_value", weight, restart_after)
+    smoothed = smooth(values, "loinc_code", "metric_value", weight, restart_after)
     return smoothed.select(
         "reading_id",
         channel_name().alias("channel"),
@@ -94,20 +105,17 @@ def measure_time_in_state(readings: DataFrame, max_hold: int = MAX_HOLD) -> Data
     A reading holds until the next one, but for `max_hold` at most. One near the end of a time
     slice is repeated in the next, and each slice counts only the time that lies within it.
     """
-    following = F.lead("taken_at").over(Window.partitionBy("patient_key", "slice").orderBy("taken_at"))
+    following = F.lead("taken_at").over(Window.partitionBy(PATIENT_SLICE).orderBy(READING_ORDER))
     held_from = F.greatest("taken_at", "slice")
     held_until = F.least(following, shifted("taken_at", max_hold), shifted("slice", SLICE))
     return (
-        attributable(readings)
-        .groupBy("patient_key", "taken_at")
-        .agg(F.max_by(either_critical(), "reading_id").alias("critical"))
-        .withColumn("slice", slices_reached("taken_at", 0, max_hold))
+        timeline(readings, look_back=max_hold)
         .withColumn("held", elapsed(held_from, held_until))
         .where(F.col("held") > 0)
         .groupBy("patient_key", period_start("slice", HOUR).alias("hour_start"))
         .agg(
             F.sum("held").alias("monitored_us"),
-            F.sum(F.when(F.col("critical"), F.col("held")).otherwise(0)).alias("critical_us"),
+            F.sum(F.when(either_critical(), F.col("held")).otherwise(0)).alias("critical_us"),
         )
         .withColumn("critical_share", F.col("critical_us") / F.col("monitored_us"))
     )
@@ -115,7 +123,7 @@ def measure_time_in_state(readings: DataFrame, max_hold: int = MAX_HOLD) -> Data
 
 def rolling_vital_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's trailing minute, which shows a drift before any limit is crossed."""
-    return with_trends(timeline(READINGS.read(spark, data_dir))).drop("heart_rate", "spo2")
+    return with_trends(READINGS.read(spark, data_dir))
 
 
 def resample_vitals(spark: SparkSession, data_dir: str) -> DataFrame:

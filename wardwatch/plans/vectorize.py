@@ -3,11 +3,12 @@
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.narrative import PAYLOAD_IDENTITY, PAYLOAD_TYPE, content_id, payload
 from wardwatch.functions.vectors import vector_defect
+from wardwatch.functions.vitals import per_channel
 from wardwatch.operators.decode import FIELDS
 from wardwatch.operators.encoders import Encoder, HashingEncoder, embed
 from wardwatch.operators.joins import absent_from
@@ -89,10 +90,12 @@ def add_missing_points(anomalies: DataFrame, collection: Collection, encoder: En
     numbered_id = F.when(F.col("point_id").between(0, _NUMBERED_ID_LIMIT), F.col("point_id"))
     first_id = (known.agg(F.max(numbered_id)).first()[0] or 0) + 1
 
-    def identity(of):
+    def identity(of: Column) -> Column:
         return F.struct(*(of[name].alias(name) for name in PAYLOAD_IDENTITY)).alias("identity")
 
-    wanted = anomalies.select("*", identity(payload())).dropDuplicates(["identity"])
+    # A payload keeps only the anomaly's type, so codes of the same type are one anomaly.
+    by_type = anomalies.withColumn("loinc_code", per_channel(lambda channel: channel.loinc_code))
+    wanted = by_type.select(FIELDS).distinct().select("*", identity(payload()))
     missing = absent_from(wanted, known.select(identity(F.col("payload"))), ["identity"])
     count = _upsert_numbered(missing, first_id, collection, encoder)
     return collection.read().where(F.col("point_id").between(first_id, first_id + count - 1))

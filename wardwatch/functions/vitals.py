@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Channel:
-    """A vital sign. `direction` is 1 where high values are dangerous and -1 where low ones are."""
+    """A vital sign. `direction` is 1 where high values are dangerous and -1 where low ones are.
+
+    A value outside `measurable`, ends included, is a monitor's error code.
+    """
 
     name: str
     loinc_code: str
@@ -18,6 +21,7 @@ class Channel:
     anomaly_type: str
     limit: int
     direction: int
+    measurable: tuple[int, int]
 
     def breaches(self, value: Column) -> Column:
         """Whether `value` is at or beyond the limit; null for a null value."""
@@ -33,8 +37,26 @@ class Channel:
 
 
 # LOINC codes, id prefixes, labels and alarm limits of the two channels.
-HEART_RATE = Channel("heart_rate", "8867-4", "hr-", "Heart rate", "Tachycardia", 110, 1)
-SPO2 = Channel("spo2", "59408-5", "spo2-", "SpO2", "Hypoxemia", 89, -1)
+HEART_RATE = Channel(
+    name="heart_rate",
+    loinc_code="8867-4",
+    id_prefix="hr-",
+    measure="Heart rate",
+    anomaly_type="Tachycardia",
+    limit=110,
+    direction=1,
+    measurable=(15, 250),
+)
+SPO2 = Channel(
+    name="spo2",
+    loinc_code="59408-5",
+    id_prefix="spo2-",
+    measure="SpO2",
+    anomaly_type="Hypoxemia",
+    limit=89,
+    direction=-1,
+    measurable=(1, 100),
+)
 CHANNELS = (HEART_RATE, SPO2)
 CHANNEL_CODES = [channel.loinc_code for channel in CHANNELS]
 

@@ -15,6 +15,7 @@ from wardwatch.functions import documents
 from wardwatch.functions.clock import MINUTE, elapsed, parse_iso
 from wardwatch.functions.documents import json_object, using
 from wardwatch.functions.vitals import HEART_RATE, SPO2, Channel, passes_gate
+from wardwatch.operators.encode import SUBJECT_PREFIX
 
 FIELDS = ["observation_id", "loinc_code", "metric_value", "event_time"]
 FIELD_TYPES = "observation_id string, loinc_code string, metric_value int, event_time timestamp"
@@ -76,6 +77,13 @@ def first_code(document: Column) -> Column:
     return F.get(document["code"]["coding"], 0)["code"]
 
 
+def patient_id(document: Column) -> Column:
+    """The patient that a document names as its subject, if it names one."""
+    subject = document["subject"]["reference"]
+    unprefixed = F.substr(subject, F.lit(len(SUBJECT_PREFIX) + 1))
+    return F.when(subject.startswith(SUBJECT_PREFIX), unprefixed)
+
+
 def _observation_fields(document: Column) -> Column:
     return F.struct(
         document.isNotNull().alias("is_object"),

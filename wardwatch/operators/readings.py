@@ -7,6 +7,7 @@ from wardwatch.functions.clock import SLICE, period_start, slices_reached
 from wardwatch.functions.vitals import CHANNELS
 
 READING_ORDER = ["taken_at", "reading_id"]
+PATIENT_CHANNEL = ["patient_key", "loinc_code"]
 PATIENT_SLICE = ["patient_key", "slice"]
 
 # A reading with more copies than this would burden the task of its slice.

@@ -11,8 +11,7 @@ from wardwatch.functions.vitals import (
     either_critical,
     status_label,
 )
-from wardwatch.operators.decode import FIELDS, decode, detect_anomalies, with_document
-from wardwatch.operators.encode import SUBJECT_PREFIX
+from wardwatch.operators.decode import FIELDS, decode, detect_anomalies, patient_id, with_document
 from wardwatch.operators.windows import nearest_in_time
 from wardwatch.sources.console import print_rows
 from wardwatch.sources.datasets import MESSAGES
@@ -37,8 +36,6 @@ def flatten_observations(messages: DataFrame) -> DataFrame:
     """
     document = F.col("document")
     quantity = document["valueQuantity"]
-    subject = document["subject"]["reference"]
-    patient_id = F.substr(subject, F.lit(len(SUBJECT_PREFIX) + 1))
     codings = F.posexplode_outer("document.code.coding").alias("index", "coding")
     return (
         with_document(messages)
@@ -53,7 +50,7 @@ def flatten_observations(messages: DataFrame) -> DataFrame:
             F.col("coding.system").alias("coding_system"),
             F.col("coding.code").alias("coding_code"),
             F.col("coding.display").alias("coding_display"),
-            F.when(subject.startswith(SUBJECT_PREFIX), patient_id).alias("patient_id"),
+            patient_id(document).alias("patient_id"),
             parse_iso(document["effectiveDateTime"]).alias("event_time"),
             quantity["value"]["number"].alias("quantity_value"),
             quantity["unit"].alias("unit_name"),

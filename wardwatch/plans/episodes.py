@@ -1,32 +1,36 @@
-"""Stretches of a patient's readings: episodes, their onsets, frozen sensors and alarm counts."""
-
-from collections.abc import Mapping, Sequence
+"""Stretches of a patient's readings: episodes, their onsets, dips in oxygen and frozen sensors."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import MINUTE, SECOND, elapsed, period_start, shifted
+from wardwatch.functions.clock import MINUTE, SECOND, elapsed, in_own_slice, period_start, shifted
 from wardwatch.functions.vitals import (
     CHANNELS,
-    HEART_RATE,
     SPO2,
-    Channel,
     anomaly_type,
     either_critical,
     is_critical,
     oriented,
-    per_channel,
 )
-from wardwatch.operators.readings import READING_ORDER, channel_values, timeline
+from wardwatch.operators.readings import (
+    PATIENT_CHANNEL,
+    PATIENT_SLICE,
+    READING_ORDER,
+    channel_values,
+    timeline,
+)
 from wardwatch.operators.runs import find_runs
+from wardwatch.operators.windows import trailing
 from wardwatch.sources.datasets import READINGS
 
 MAX_PAUSE = 30 * SECOND
 STUCK_READINGS = 20
 LEAD_UP = MINUTE
-CANDIDATE_LIMITS = {HEART_RATE: range(100, 141, 5), SPO2: range(84, 95)}
 
-_PATIENT_CHANNEL = ["patient_key", "loinc_code"]
+DESATURATION_FALL = 4
+DESATURATION_DURATION = 10 * SECOND
+DESATURATION_LOOK_BACK = 2 * MINUTE
+
 _RUN = ["first_reading_id", "started_at", "ended_at", "readings"]
 
 
@@ -34,7 +38,7 @@ def find_episodes(readings: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """Runs of critical values in one channel. A normal value or a longer pause ends a run."""
     episodes = find_runs(
         channel_values(timeline(readings)),
-        _PATIENT_CHANNEL,
+        PATIENT_CHANNEL,
         state=is_critical(),
         keep=F.col("state"),
         max_gap=max_pause,
@@ -101,52 +105,31 @@ def describe_onsets(readings: DataFrame, lead_up: int = LEAD_UP) -> DataFrame:
     )
 
 
-def sweep_limits(
-    readings: DataFrame, limits: Mapping[Channel, Sequence[int]] = CANDIDATE_LIMITS
+def find_desaturations(
+    readings: DataFrame,
+    fall: int = DESATURATION_FALL,
+    min_duration: int = DESATURATION_DURATION,
+    look_back: int = DESATURATION_LOOK_BACK,
 ) -> DataFrame:
-    """For each candidate limit, the readings, alarms and patients that it would have flagged.
+    """Runs of at least `min_duration` with SpO2 `fall` points or more under its recent best.
 
-    All limits are judged in one pass. A value's level is the number of limits it breaches, and a
-    limit's alarm ends wherever the level falls below that limit's own.
+    The best is taken over the `look_back` up to each reading. Error codes are skipped.
+    `reached_limit` tells whether the fixed limit caught the run too.
     """
-    ladders = {
-        channel: sorted(candidates, reverse=channel.direction < 0)
-        for channel, candidates in limits.items()
-    }
-    candidates = [
-        F.struct(
-            F.lit(channel.loinc_code).alias("loinc_code"),
-            F.lit(level).alias("level"),
-            F.lit(limit).alias("threshold"),
-        )
-        for channel, ladder in ladders.items()
-        for level, limit in enumerate(ladder, start=1)
-    ]
-    severity = oriented(F.col("metric_value"))
-    breached = per_channel(
-        lambda channel: sum(
-            (severity >= channel.direction * limit).cast("int") for limit in ladders[channel]
-        )
-    )
-    values = channel_values(timeline(readings))
-    ends_alarm = F.coalesce("next.state", F.lit(0)) < F.col("level")
-    flagged = (
-        find_runs(values, _PATIENT_CHANNEL, state=breached, keep=F.col("state") > 0)
-        .withColumn("level", F.explode(F.sequence(F.lit(1), "state")))
-        .groupBy("loinc_code", "level")
-        .agg(
-            F.sum("readings").alias("flagged_readings"),
-            F.count_if(ends_alarm).alias("alarms"),
-            F.count_distinct("patient_key").alias("patients"),
-        )
-    )
-    counts = ["flagged_readings", "alarms", "patients"]
-    return (
-        readings.sparkSession.tvf.inline(F.array(*candidates))
-        .join(flagged, ["loinc_code", "level"], "left")
-        .select(anomaly_type().alias("anomaly_type"), "threshold", *counts)
-        .fillna(0, counts)
+    rows = timeline(readings.where(F.col("spo2").between(*SPO2.measurable)), look_back=look_back)
+    best = {"best": ("max", F.col("spo2"))}
+    measured = trailing(rows, PATIENT_SLICE, F.unix_micros("taken_at"), look_back, best)
+    runs = find_runs(
+        measured.where(in_own_slice("taken_at")),
+        ["patient_key"],
+        state=F.col("best") - F.col("spo2") >= fall,
+        keep=F.col("state") & (elapsed("started_at", "ended_at") >= min_duration),
+        max_gap=MAX_PAUSE,
+        peak=-F.col("spo2"),
     )
+    lowest = -F.col("peak")
+    reached_limit = SPO2.breaches(lowest).alias("reached_limit")
+    return runs.select("patient_key", *_RUN, lowest.alias("lowest_spo2"), reached_limit)
 
 
 def critical_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +147,6 @@ def anomaly_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_onsets(READINGS.read(spark, data_dir))
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History replayed under other alarm limits."""
-    return sweep_limits(READINGS.read(spark, data_dir))
+def desaturation_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting dips in oxygen, including those that stay above the alarm limit."""
+    return find_desaturations(READINGS.read(spark, data_dir))

@@ -12,6 +12,8 @@ from wardwatch.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RESIZE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -41,8 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""
+    """Keep `rows` on the executors for the length of a block. Lost parts are recomputed.
+
+    Small shuffle partitions are merged, so that a small batch is not written as hundreds of files.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_RESIZE_CACHE_SETTING)
+    conf.set(_RESIZE_CACHE_SETTING, "true")
     rows.persist()
+    conf.set(_RESIZE_CACHE_SETTING, before)
     try:
         yield rows
     finally:

@@ -24,7 +24,6 @@ from wardwatch.functions.vectors import (
     vector_defect,
 )
 from wardwatch.operators.clustering import cluster_vectors
-from wardwatch.operators.joins import present_in
 from wardwatch.operators.similarity import MAX_SHARED_VECTORS, Nearest, fetch_if_few, search
 from wardwatch.plans.retrieval import HITS, as_answers, as_probes
 from wardwatch.sources.datasets import POINTS, SEARCHES
@@ -40,7 +39,8 @@ TARGET_RECALL = 0.97
 SIMILAR_CASES = 5
 CLUSTERS = 16
 
-_VECTOR_TYPES = "point_id bigint, embedding array<float>"
+_MEMBER_TYPES = "cell bigint, point_id bigint, embedding array<float>"
+_CENTRE_TYPES = "point_id bigint, embedding array<float>, members bigint"
 _ROUTED_TYPES = "probe_id bigint, embedding array<float>, cells array<bigint>"
 
 # Gives each usable probe the ids of a number of nearest centres, the nearest first, as `cells`.
@@ -101,8 +101,8 @@ class VectorIndex:
         self._lakehouse = lakehouse
         self._name = name
         self._max_shared = max_shared
-        self._members = lakehouse.table(TableSpec(f"{name}_members", f"cell bigint, {_VECTOR_TYPES}"))
-        self._centres = lakehouse.table(TableSpec(f"{name}_centres", _VECTOR_TYPES))
+        self._members = lakehouse.table(TableSpec(f"{name}_members", _MEMBER_TYPES))
+        self._centres = lakehouse.table(TableSpec(f"{name}_centres", _CENTRE_TYPES))
         self._trials = lakehouse.table(TableSpec(f"{name}_trials", "hit_no int, cell_rank bigint"))
 
     def build(self, points: DataFrame) -> VectorIndex:
@@ -125,14 +125,14 @@ class VectorIndex:
 
         members = _housed(points, self._new_router(centres))
         self._members.replace(members.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        occupied = self._members.read().select(F.col("cell").alias("point_id"))
-        self._centres.replace(present_in(centres, occupied, ["point_id"]))
+        by_cell = self._members.read().groupBy(F.col("cell").alias("point_id"))
+        self._centres.replace(centres.join(by_cell.agg(F.count("*").alias("members")), "point_id"))
         self._run_trials(self._new_router(self._centres.read()), size)
         return self
 
     def search(self, probes: DataFrame, count: int) -> DataFrame:
         """About the `count` nearest members of each probe, with their true scores."""
-        routed = self._stored_router()(probes, self.cells_to_visit(count))
+        routed = self._routed(probes, count)
         return search(routed, self._members.read(), Nearest(count), max_shared=self._max_shared)
 
     def neighbours(self, count: int) -> DataFrame:
@@ -145,14 +145,22 @@ class VectorIndex:
         copies = Window.partitionBy("cell", F.xxhash64("embedding")).orderBy("point_id")
         candidates = members.withColumn("copy_no", F.row_number().over(copies))
         candidates = candidates.where(F.col("copy_no") <= count + 1).drop("copy_no")
-        routed = self._stored_router()(_as_own_probes(members), self.cells_to_visit(count))
+        routed = self._routed(_as_own_probes(members), count)
         return search(routed, candidates, Nearest(count, _is_other_point), max_shared=0)
 
     def cells_to_visit(self, count: int) -> int:
-        """Enough cells to have met the target recall in the trials, and to hold `count` others."""
+        """How many cells it took in the trials to find `count` hits with the target recall."""
         ranks = self._trials.read().where(F.col("hit_no") <= count)
-        needed = ranks.agg(F.percentile_approx("cell_rank", TARGET_RECALL)).first()[0]
-        return max(needed or 0, count + 1)
+        return ranks.agg(F.percentile_approx("cell_rank", TARGET_RECALL)).first()[0] or 1
+
+    def _routed(self, probes: DataFrame, count: int) -> DataFrame:
+        """A probe whose nearest cell is small visits more, so that it always meets `count` others."""
+        usual = self.cells_to_visit(count)
+        routed = self._stored_router()(probes, max(usual, count + 1))
+        sizes = self._centres.read().select(F.col("point_id").alias("nearest"), "members")
+        cells = F.when(F.col("members") > count, F.slice("cells", 1, usual)).otherwise(F.col("cells"))
+        sized = routed.join(sizes, F.get("cells", 0) == F.col("nearest"), "left")
+        return sized.select("probe_id", "embedding", cells.alias("cells"))
 
     def _run_trials(self, route: Router, size: int) -> None:
         """Search exactly for a few members, and note how far down each hit's cell was listed."""

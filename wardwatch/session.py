@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session and its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line of every column makes each micro-batch slower to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the INT96 default, this encoding has the statistics that time filters prune on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -24,3 +27,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """For the length of a block, apply those `settings` that the session has no value for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -8,11 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardwatch.session import by_default
 from wardwatch.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RESIZE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RESIZABLE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -47,11 +48,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     Small shuffle partitions are merged, so that a small batch is not written as hundreds of files.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_RESIZE_CACHE_SETTING)
-    conf.set(_RESIZE_CACHE_SETTING, "true")
-    rows.persist()
-    conf.set(_RESIZE_CACHE_SETTING, before)
+    with by_default(rows.sparkSession, _RESIZABLE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 A clinical message counts however late it arrives, so no job sets a watermark that would drop it.
-What a job must remember lives in day-partitioned tables instead of an ever-growing state store:
-a micro-batch reads the days that it touches and writes only the rows that change. Every write
-carries the batch's label, which makes a replay after a crash harmless.
+Spark's state store holds only small totals. What grows with the messages lives in day-partitioned
+tables: a micro-batch reads the days that it touches and writes only the rows that change. Such a
+write carries the batch's label, which makes a replay after a crash harmless.
 """

@@ -28,11 +28,10 @@ LATEST_VITALS = TableSpec(
     newest_by=("event_time", "logged_at", "partition_no", "log_offset"),
 )
 
-_LAST_VALUE = "struct<event_time: timestamp, severity: bigint, metric_value: int>"
 PATIENT_MINUTES = TableSpec(
     "patient_minutes",
-    f"patient_key string, window_start timestamp, messages bigint, heart_rate {_LAST_VALUE},"
-    f" spo2 {_LAST_VALUE}, critical boolean, event_date date",
+    "patient_key string, window_start timestamp, messages bigint, heart_rate int, spo2 int,"
+    " status string, event_date date",
     partition_by="event_date",
     key=("patient_key", "window_start", "event_date"),
 )
@@ -72,45 +71,34 @@ def track_latest_vitals(subscription: Subscription, lakehouse: Lakehouse) -> Dat
     return table.read().drop("logged_at").withColumn("is_critical", is_critical())
 
 
-def _as_patient_minutes(messages: DataFrame) -> DataFrame:
-    """Each message as a minute of its own. Of values at one instant, the worse sorts last."""
-    severity = oriented(F.col("metric_value")).alias("severity")
-    value = F.struct("event_time", severity, "metric_value")
-    return _timed_vitals(messages.dropna(subset=["patient_key"])).select(
-        "patient_key",
-        period_start("event_time", MINUTE).alias("window_start"),
-        F.lit(1).alias("messages"),
-        *(F.when(channel.matches(), value).alias(channel.name) for channel in CHANNELS),
-        is_critical().alias("critical"),
-        utc_date("event_time").alias("event_date"),
-    )
-
+def summarize_minutes(messages: DataFrame) -> DataFrame:
+    """Per patient and minute, both channels' last values and whether any value was critical.
 
-def _merge_patient_minutes(minutes: DataFrame) -> DataFrame:
-    return minutes.groupBy(*PATIENT_MINUTES.key).agg(
-        F.sum("messages").alias("messages"),
-        *(F.max(channel.name).alias(channel.name) for channel in CHANNELS),
-        F.bool_or("critical").alias("critical"),
+    Of two values at one instant, the worse counts as the last.
+    """
+    value = F.struct("event_time", oriented(F.col("metric_value")), "metric_value")
+    return (
+        _timed_vitals(messages.dropna(subset=["patient_key"]))
+        .groupBy("patient_key", period_start("event_time", MINUTE).alias("window_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            *(F.max(F.when(c.matches(), value))["metric_value"].alias(c.name) for c in CHANNELS),
+            status_label(F.bool_or(is_critical())).alias("status"),
+        )
+        .withColumn("event_date", utc_date("window_start"))
     )
 
 
 def track_patient_status(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
-    """Keep, per patient and minute, both channels' last values and whether any was critical."""
+    """Keep the status table current. Spark's state store holds one row per patient and minute."""
     table = lakehouse.keyed_table(PATIENT_MINUTES)
 
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(_merge_patient_minutes(batch)) as arrived:
-            stored = table.matching(arrived, PATIENT_MINUTES.key)
-            table.upsert(_merge_patient_minutes(stored.unionByName(arrived)), label)
-
-    subscription.run(_as_patient_minutes, write, lakehouse.checkpoint(PATIENT_MINUTES))
-    return table.read().select(
-        "patient_key",
-        "window_start",
-        "messages",
-        *(F.col(channel.name)["metric_value"].alias(channel.name) for channel in CHANNELS),
-        status_label(F.col("critical")).alias("status"),
-    )
+    def write(changed: DataFrame, label: str) -> None:
+        # No label: Spark saves state only for a batch that is read, and a repeat does no harm.
+        table.upsert(changed)
+
+    subscription.run(summarize_minutes, write, lakehouse.checkpoint(PATIENT_MINUTES), "update")
+    return table.read().drop("event_date")
 
 
 def _as_tally_marks(messages: DataFrame) -> DataFrame:

@@ -102,8 +102,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert [pair for pair in zip(found, wanted) if not all(map(_close, *pair))][:3] == []
 
 
-def assert_as_in_sql(actual: DataFrame, query, data_dir: str) -> None:
-    assert_same_rows(actual, run_sql(plain_sql(query), data_dir))
+def assert_as_in_sql(actual: DataFrame, query, data_dir: str, part: str | None = None) -> None:
+    assert_same_rows(actual, run_sql(plain_sql(query, part), data_dir))
 
 
 def unit_vectors(dataset: datasets.Dataset, data_dir: str) -> dict[int, np.ndarray]:

@@ -50,12 +50,13 @@ def test_stages_one_by_one(spark, run, storage, tmp_path, tiny_dir, caplog):
 def test_other_commands_fill_their_tables(run, storage, tmp_path, tiny_dir):
     data, topic = ("--data", tiny_dir), ("--topic", MESSAGES.path(tiny_dir))
     replay = "--catch-up", "--start", "earliest"
+    writes = "--writes", POINT_WRITES.path(tiny_dir)
     commands = {
         "anomaly_vectors": ["run-all", *data, "--topic", tmp_path / "topic"],
         "alerts": ["stream-alerts", *data, *topic, *replay],
         "routed_rejects": ["stream", "routes", *topic, *replay],
         "live_anomaly_vectors": ["stream-points", *topic, *replay],
-        "search_matches": ["stream-matches", *data, "--writes", POINT_WRITES.path(tiny_dir), *replay],
+        "search_matches": ["stream-matches", *data, *writes, *replay],
         "gold_patient_hours": ["layers", *topic],
         "daily_summary": ["summarize", *topic, "--delivery", "first"],
     }
@@ -79,3 +80,8 @@ def test_storage_options_bind_an_iceberg_catalog_without_secrets():
     assert conf["spark.sql.catalog.lake.warehouse"] == "s3a://bucket/w"
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store.example"
     assert not any("key" in name for name in conf)
+
+
+def test_spark_settings_are_passed_on():
+    args = cli.build_parser().parse_args("--conf spark.some.key=a=b detect --topic t".split())
+    assert cli.session_conf(args) == {"spark.some.key": "a=b"}

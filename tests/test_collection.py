@@ -10,11 +10,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests import ward
-from tests.support import HEART, OXYGEN, assert_same_rows, at, frame, rows_of, run_sql, unit_vectors
+from tests.support import HEART, OXYGEN, assert_as_in_sql, at, frame, rows_of, unit_vectors
 from wardwatch.functions.narrative import payload, sentence
 from wardwatch.functions.vectors import vector_defect
 from wardwatch.operators.encoders import HashingEncoder
-from wardwatch.plain_sql import with_shared_relations
 from wardwatch.plans import vectorize
 from wardwatch.sources.collection import Collection, RemoteCollection
 from wardwatch.sources.datasets import POINT_WRITES, POINTS, STORED_ANOMALIES
@@ -25,10 +24,6 @@ def collection(lakehouse):
     return Collection(lakehouse, vectorize.COLLECTION)
 
 
-def expected(statement: str, data_dir: str):
-    return run_sql(with_shared_relations(statement), data_dir)
-
-
 def assert_vectors_follow_sentences(points) -> None:
     assert points.where(vector_defect(F.col("embedding")).isNotNull()).isEmpty()
     groupings = [["context"], ["embedding"], ["context", "embedding"]]
@@ -37,7 +32,8 @@ def assert_vectors_follow_sentences(points) -> None:
 
 def test_sentence_wording(spark):
     rows = [("a", HEART, 145, at(1)), ("b", OXYGEN, 84, at(0.12)), ("c", "other", 1, None)]
-    assert [row[0] for row in frame(spark, STORED_ANOMALIES.schema, rows).select(sentence()).collect()] == [
+    sentences = frame(spark, STORED_ANOMALIES.schema, rows).select(sentence())
+    assert [row[0] for row in sentences.collect()] == [
         "Patient anomaly detected: Tachycardia. The patient's Heart rate was 145"
         " at 2026-03-09 00:00:01.",
         "Patient anomaly detected: Hypoxemia. The patient's SpO2 was 84"
@@ -50,10 +46,10 @@ def test_sentence_wording(spark):
 def test_every_stored_row_becomes_a_numbered_point(spark, request, data):
     data_dir = request.getfixturevalue(data)
     points = vectorize.anomalies_to_collection(spark, data_dir)
-    payloads = expected("FROM stored_payloads", data_dir)
-    assert_same_rows(points.drop("point_id", "embedding"), payloads)
+    payloads = points.drop("point_id", "embedding")
+    assert_as_in_sql(payloads, vectorize.anomalies_to_collection, data_dir, "all_payloads")
     ids = sorted(row.point_id for row in points.select("point_id").collect())
-    assert ids == list(range(1, len(payloads) + 1))
+    assert ids == list(range(1, len(ids) + 1))
     assert_vectors_follow_sentences(points)
 
 
@@ -91,9 +87,9 @@ def test_content_ids_are_unique_and_stay_as_the_table_grows(spark, lakehouse, wa
     assert earlier < set(rows_of(stored.select("point_id", "payload.*")))
 
     result = vectorize.stable_point_payloads(spark, ward_dir)
-    counted = expected("SELECT *, count(*) AS copies FROM stored_payloads GROUP BY ALL", ward_dir)
-    merged = result.groupBy(counted.column_names[:-1]).agg(F.sum("copies").alias("copies"))
-    assert_same_rows(merged, counted)
+    fields = result.drop("point_id", "copies").columns
+    merged = result.groupBy(fields).agg(F.sum("copies").alias("copies"))
+    assert_as_in_sql(merged, vectorize.stable_point_payloads, ward_dir, "counted_payloads")
     assert result.select("point_id").distinct().count() == len(set(ward.stored_anomalies()))
 
 
@@ -131,12 +127,9 @@ def test_writes_can_be_applied_again_and_in_any_order(spark, lakehouse, collecti
 def test_only_anomalies_without_a_point_are_added(spark, request, data):
     data_dir = request.getfixturevalue(data)
     added = vectorize.vectorize_new_anomalies(spark, data_dir)
-    missing = """
-        SELECT DISTINCT * FROM stored_payloads s ANTI JOIN (SELECT payload.* FROM anomaly_points) p
-        ON (s.observation_id, s.anomaly_type, s.metric_value, s.event_time)
-            IS NOT DISTINCT FROM (p.observation_id, p.anomaly_type, p.metric_value, p.event_time)
-    """
-    assert_same_rows(added.drop("point_id", "embedding"), expected(missing, data_dir))
+    payloads = added.drop("point_id", "embedding")
+    query = vectorize.vectorize_new_anomalies
+    assert_as_in_sql(payloads, query, data_dir, "payloads_without_point")
     new_ids = added.select("point_id").subtract(POINTS.read(spark, data_dir).select("point_id"))
     assert new_ids.count() == added.count()
     assert_vectors_follow_sentences(added)
@@ -149,12 +142,14 @@ def test_stopped_catch_up_is_resumed(spark, collection, ward_dir):
         for part in (anomalies.where("metric_value = 110"), anomalies, anomalies)
     ]
     assert counts[2] == 0
-    assert sum(counts) == collection.read().count() == anomalies.select(payload()).distinct().count()
+    distinct = anomalies.select(payload()).distinct()
+    assert sum(counts) == collection.read().count() == distinct.count()
 
 
 def test_remote_collection_is_created_and_filled(spark, lakehouse, tmp_path, ward_dir):
     def record(method, url, body):
-        (tmp_path / uuid.uuid4().hex).write_text(json.dumps([method, url, json.loads(body or "{}")]))
+        call = [method, url, json.loads(body or "{}")]
+        (tmp_path / uuid.uuid4().hex).write_text(json.dumps(call))
         return {"result": {"exists": False}}
 
     remote = RemoteCollection("http://vectors.example/", "cases", record)

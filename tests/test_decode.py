@@ -180,7 +180,8 @@ def test_plain_messages_read_as_they_would_through_the_parser(spark):
     takes_shortcut = is_plain(F.col("raw_value"), OBSERVATION_SCHEMA)
     assert [rows.where(takes_shortcut).count() for rows in (as_written, padded)] == [3, 0]
     for read in (with_document, decode, count_members):
-        assert rows_of(read(as_written).drop("raw_value")) == rows_of(read(padded).drop("raw_value"))
+        quick, parsed = (rows_of(read(rows).drop("raw_value")) for rows in (as_written, padded))
+        assert quick == parsed
 
 
 def test_full_flattening_gives_a_row_per_coding(spark):

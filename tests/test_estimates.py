@@ -8,21 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, rows_of, run_sql
-from wardwatch.plain_sql import with_shared_relations
+from tests.support import assert_as_in_sql, at, rows_of
 from wardwatch.plans import forecast, summaries
 from wardwatch.sources.datasets import READINGS
 
-OUTCOMES = """
-    SELECT reading_id, patient_key, taken_at,
-        count(*) FILTER (critical) OVER (
-            PARTITION BY patient_key ORDER BY epoch_us(taken_at)
-            RANGE BETWEEN 1 FOLLOWING AND 10000000 FOLLOWING
-        ) >= 3 AS turns_critical
-    FROM timeline
-    QUALIFY heart_rate < 110 AND spo2 > 89
-"""
-
 
 @pytest.mark.parametrize("data", ["sample_dir", "ward_dir"])
 def test_percentiles_are_within_half_a_percent_of_rank(spark, request, data):
@@ -76,9 +65,9 @@ def test_patient_counts_beyond_the_size_of_a_sketch(spark):
 
 
 def test_outcomes_equal_a_plain_window(spark, ward_dir):
-    expected = run_sql(with_shared_relations(OUTCOMES), ward_dir)
     examples = forecast.build_examples(READINGS.read(spark, ward_dir))
-    assert_same_rows(examples.select(expected.column_names), expected)
+    outcomes = examples.select("reading_id", "patient_key", "taken_at", "turns_critical")
+    assert_as_in_sql(outcomes, forecast.forecast_critical_reading, ward_dir, "forecast_outcomes")
 
 
 def test_early_warning_ranks_the_later_period_well(spark, sample_dir):

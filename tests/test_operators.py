@@ -65,7 +65,8 @@ def test_trailing_frames(spark, include_ties):
     expected = []
     for row in rows:
         places = range(row[2] - width, row[2] + include_ties)
-        seen = [v for _, key, place, v in rows if key == row[1] and place in places and v is not None]
+        framed = (value for _, key, place, value in rows if key == row[1] and place in places)
+        seen = [value for value in framed if value is not None]
         totals = (total(seen) if seen else None for total in (sum, min, max))
         expected.append((*row, len(seen), *totals))
     assert sorted(rows_of(found)) == expected
@@ -73,7 +74,8 @@ def test_trailing_frames(spark, include_ties):
 
 def test_maximum_is_carried_from_block_to_block(spark):
     rows = numbered_values(200, 500)
-    found = max_before(frame(spark, NUMBERED, rows), ["key"], "number", "place", "best", block_size=4)
+    given = frame(spark, NUMBERED, rows)
+    found = max_before(given, ["key"], "number", "place", "best", block_size=4)
     assert sorted(rows_of(found)) == [
         (*row, max((other[2] for other in rows[: row[0]] if other[1] == row[1]), default=None))
         for row in rows
@@ -83,9 +85,8 @@ def test_maximum_is_carried_from_block_to_block(spark):
 def test_nearest_offer_across_slice_ends(spark):
     moments = timed_events(400, 1300)
     offers = [row for row in timed_events(300, 1300) if row[2] is not None]
-    found = nearest_in_time(
-        frame(spark, TIMED, moments), frame(spark, TIMED, offers), "key", "time", "value", 9 * SECOND
-    )
+    sides = (frame(spark, TIMED, rows) for rows in (moments, offers))
+    found = nearest_in_time(*sides, "key", "time", "value", 9 * SECOND)
     expected = set()
     for key, time, _ in moments:
         distance, *offer = min((abs(t - time), t, value) for k, t, value in offers if k == key)
@@ -168,7 +169,7 @@ def test_percentiles_equal_the_sorted_values(spark):
     counts = frame(spark, NUMBERED, rows).groupBy("key", "place").count()
     ordered = {key: sorted(row[2] for row in rows if row[1] == key) for key in "ab"}
     assert rows_of(exact_percentiles(counts, "key", "place", percents, bucket_width=6)) == [
-        (key, *(values[math.ceil(percent * len(values) / 100) - 1] for percent in percents.values()))
+        (key, *(values[math.ceil(share * len(values) / 100) - 1] for share in percents.values()))
         for key, values in ordered.items()
     ]
 

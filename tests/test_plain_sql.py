@@ -1,5 +1,7 @@
 """Every query with an exact result gives what its plain SQL statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_as_in_sql
@@ -10,11 +12,27 @@ QUERIES = catalog.queries()
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, started together: such small jobs leave most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_as_in_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "ward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_as_in_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+def test_query_equals_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan
 from wardwatch.operators.decode import detect_anomalies
 from wardwatch.operators.readings import timeline
-from wardwatch.plans import delivery, detection, episodes, retrieval, summaries, trends, vectorize
+from wardwatch.plans import (
+    delivery,
+    detection,
+    episodes,
+    retrieval,
+    summaries,
+    trends,
+    tuning,
+    vectorize,
+)
 from wardwatch.sources.datasets import MESSAGES
 
 
@@ -38,12 +47,12 @@ def test_rolling_trends_take_one_shuffle(spark, ward_dir):
     [
         detection.pair_channels,
         episodes.anomaly_lead_up,
-        episodes.threshold_sweep,
         retrieval.similar_anomalies,
         retrieval.diverse_retrieval,
         summaries.approx_distinct_patients,
         trends.resample_vitals,
         trends.smoothed_vitals,
+        tuning.threshold_sweep,
     ],
 )
 def test_no_cross_join_single_task_or_row_wise_python(spark, ward_dir, query):

@@ -54,7 +54,8 @@ def test_each_patient_stays_in_one_partition_and_in_order(spark, tmp_path, ward_
     offsets, sequences = defaultdict(list), defaultdict(list)
     for row in decode(topic.read()).orderBy("log_offset").collect():
         offsets[row.partition_no].append(row.log_offset)
-        sequences[row.patient_key].append((row.partition_no, row.event_time, row.loinc_code != HEART))
+        place = row.partition_no, row.event_time, row.loinc_code != HEART
+        sequences[row.patient_key].append(place)
     assert all(found == list(range(len(found))) for found in offsets.values())
     assert all(sent == sorted(sent) and sent[0][0] == sent[-1][0] for sent in sequences.values())
 
@@ -64,7 +65,8 @@ def test_status_line_has_fixed_widths(spark):
     assert [row[1:] for row in rows_of(describe_readings(frame(spark, READINGS.schema, rows)))] == [
         (
             "NORMAL",
-            "[KAFKA SENT][NORMAL  ] HR:  72 bpm | SPO2: 100% | Timestamp: 2026-03-09T00:00:00+00:00",
+            "[KAFKA SENT][NORMAL  ] HR:  72 bpm | SPO2: 100% |"
+            " Timestamp: 2026-03-09T00:00:00+00:00",
         ),
         (
             "CRITICAL",
@@ -77,7 +79,8 @@ def test_status_line_has_fixed_widths(spark):
 
 def test_kafka_records_feed_the_same_jobs(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    received = from_kafka_records(frame(spark, schema, [(b"P", observation().encode(), 2, 9, at(1))]))
+    record = b"P", observation().encode(), 2, 9, at(1)
+    received = from_kafka_records(frame(spark, schema, [record]))
     assert received.dtypes == frame(spark, MESSAGES.schema, []).dtypes
     assert rows_of(detect_anomalies(received)) == [("a", HEART, 120, at(0))]
 

@@ -48,7 +48,8 @@ def recall(result, probes: dict, points: dict, count: int, own_id_excluded=False
 )
 def test_tiles_give_what_a_broadcast_gives(spark, ward_dir, selection):
     probes = as_probes(SEARCHES.read(spark, ward_dir))
-    points = POINTS.read(spark, ward_dir).select("point_id", "embedding", "payload.context").dropna()
+    points = POINTS.read(spark, ward_dir).select("point_id", "embedding", "payload.context")
+    points = points.dropna()
     shared = rows_of(search(probes, points, selection, ["context"]))
     tiled = rows_of(search(probes, points, selection, ["context"], max_shared=5, tile_side=20))
     assert shared and tiled == shared

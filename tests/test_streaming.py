@@ -20,14 +20,15 @@ from tests.support import (
     rows_of,
     write_rows,
 )
-from wardwatch.operators.decode import FIELD_TYPES, FIELDS, detect_anomalies
+from wardwatch.operators.decode import FIELD_TYPES, FIELDS, decode, detect_anomalies
 from wardwatch.operators.encoders import HashingEncoder
 from wardwatch.plans.vectorize import distinct_payloads
-from wardwatch.sources.datasets import MESSAGES, METRIC_CODES, POINT_WRITES, SEARCHES
+from wardwatch.sources.datasets import MESSAGES, METRIC_CODES, POINT_WRITES, READINGS, SEARCHES
 from wardwatch.sources.keyed import revisions_spec
 from wardwatch.sources.parquet import ParquetTable
 from wardwatch.sources.topics import FolderTopic
 from wardwatch.streaming import alarms, anomalies, archive, boards, incidents, points, routing
+from wardwatch.streaming.publishing import publish_stream
 from wardwatch.streaming.subscription import Subscription
 
 
@@ -169,11 +170,23 @@ def test_live_job_follows_the_topic_until_stopped(spark, inbox, lakehouse):
     assert rows_of(table.read().select("observation_id")) == [("live",)]
 
 
+def test_readings_are_published_as_they_arrive(spark, tmp_path, ward_dir, capsys):
+    inbox = Inbox(spark, tmp_path / "readings", READINGS)
+    topic, codes = FolderTopic(spark, str(tmp_path / "topic")), METRIC_CODES.read(spark, ward_dir)
+    for number in range(2):
+        inbox.deliver([(number, "P", at(number), 120, 98)])
+        publish_stream(inbox.subscription, codes, topic, str(tmp_path / "progress"), log=True)
+    sent = decode(topic.read()).select("log_offset", "observation_id")
+    assert rows_of(sent) == list(enumerate(["hr-0", "spo2-0", "hr-1", "spo2-1"]))
+    assert capsys.readouterr().out.count("[CRITICAL]") == 2
+
+
 def test_new_version_replays_and_leaves_the_old_table(inbox, lakehouse):
     inbox.send_at(0, 0)
     old = rows_of(anomalies.store_anomalies(inbox.subscription, lakehouse))
     new = anomalies.store_anomalies(inbox.subscription, lakehouse, anomalies.TRACEABLE_ANOMALIES)
-    assert rows_of(new.select(FIELDS)) == rows_of(lakehouse.table(anomalies.ANOMALIES).read()) == old
+    assert rows_of(new.select(FIELDS)) == old
+    assert rows_of(lakehouse.table(anomalies.ANOMALIES).read()) == old
     assert len(old) == 2
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import at, frame, messages, observation, rows_of
 from wardwatch.plans import layers
-from wardwatch.plans.backfill import backfill
+from wardwatch.plans.upkeep import backfill
 from wardwatch.sources import parquet
 from wardwatch.sources.datasets import MESSAGES
 from wardwatch.sources.files import Location
@@ -82,7 +82,8 @@ def test_stopped_compaction_leaves_the_table_whole(lakehouse, notes, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "move_to", failing_move(1))
         table.compact()
-    assert rows_of(table.read()) == rows_of(lakehouse.table(DAILY).read()) == rows_of(notes(*ROWS * 2))
+    assert rows_of(table.read()) == rows_of(notes(*ROWS * 2))
+    assert rows_of(lakehouse.table(DAILY).read()) == rows_of(notes(*ROWS * 2))
 
 
 def test_compaction_refuses_files_that_differ(lakehouse, notes, monkeypatch):
@@ -133,6 +134,21 @@ def test_keyed_table_overwrites_withdraws_and_compacts(lakehouse, notes):
     assert rows_of(table.read()) == [("a", 4, MONDAY), ("c", 3, None)]
 
 
+def test_keyed_compaction_spares_days_that_did_not_change(lakehouse, notes):
+    def monday_files():
+        return table.read().where(f"day = '{MONDAY}'").inputFiles()
+
+    table = lakehouse.keyed_table(KEYED)
+    for level in (1, 2):
+        table.upsert(notes(("a", level, MONDAY), (str(level), 0, MONDAY), ("b", level, TUESDAY)))
+    table.compact()
+    settled = monday_files()
+    table.upsert(notes(("b", 3, TUESDAY)))
+    table.compact()
+    assert monday_files() == settled
+    assert rows_of(table.read().where("level > 0")) == [("a", 2, MONDAY), ("b", 3, TUESDAY)]
+
+
 def test_backfill_adds_only_what_is_missing(spark, lakehouse):
     table = lakehouse.table(ANOMALIES)
     untimed, timed = observation(name=None, time=None), observation()

@@ -67,7 +67,7 @@ def messages() -> list[tuple]:
                 continue
             odd_codes = ["X1", "X2", "unlisted", f"{code} ", 123, None]
             odd_values = [110.0, 88.5, "145", "-3.5", "no signal", INT_MAX + 1]
-            odd_times = [None, "unknown", 1772409600, time.date().isoformat(), "2026-02-30T00:00:00"]
+            odd_times = [None, "unknown", 1772409600, str(time.date()), "2026-02-30T00:00:00"]
             body = observation(
                 chance.choice([code] * 90 + odd_codes),
                 time=chance.choice([time] * 120 + odd_times),
@@ -158,10 +158,11 @@ def searches() -> list[tuple]:
 
 def metric_codes() -> list[tuple]:
     """SpO2 is left out on purpose."""
+    systems = "codes", "units"
     return [
-        (HEART, "hr-", 'Heart "rate"', "beats/minute", "/min", 60, 100, None, 110, "codes", "units"),
-        ("X1", "x-", "Wärme", "°C", "Cel", 92, 100, 88, 120, "codes", "units"),
-        ("X2", "y-", "Unlimited", "score", "1", None, None, None, None, "codes", "units"),
+        (HEART, "hr-", 'Heart "rate"', "beats/minute", "/min", 60, 100, None, 110, *systems),
+        ("X1", "x-", "Wärme", "°C", "Cel", 92, 100, 88, 120, *systems),
+        ("X2", "y-", "Unlimited", "score", "1", None, None, None, None, *systems),
     ]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from wardwatch import catalog
 from wardwatch.operators.encoders import Encoder, HashingEncoder, OnnxEncoder
-from wardwatch.plans import backfill, detection, end_to_end, layers, publishing, questions, vectorize
+from wardwatch.plans import detection, end_to_end, layers, publishing, questions, upkeep, vectorize
 from wardwatch.session import build_session
 from wardwatch.sources.collection import Collection, PointSink, RemoteCollection, collection_spec
 from wardwatch.sources.console import print_rows
@@ -18,6 +18,7 @@ from wardwatch.sources.iceberg import catalog_conf, object_store_conf
 from wardwatch.sources.lakehouse import DEFAULT_NAMESPACE, Lakehouse
 from wardwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from wardwatch.streaming import alarms, anomalies, archive, boards, incidents, points, routing
+from wardwatch.streaming.publishing import publish_stream
 from wardwatch.streaming.subscription import LIVE_INTERVAL, Subscription
 
 STREAM_JOBS = {
@@ -36,16 +37,21 @@ STREAM_JOBS = {
 }
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _settings_option(parser: ArgumentParser, name: str, purpose: str) -> None:
+    parser.add_argument(
+        name, metavar="KEY=VALUE", type=_key_and_value, action="append", default=[], help=purpose
+    )
+
+
 def _topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, help="a Kafka topic, or a folder without --kafka")
     parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    parser.add_argument(
-        "--kafka-option",
-        metavar="KEY=VALUE",
-        action="append",
-        default=[],
-        help="a further option for the Kafka connector",
-    )
+    _settings_option(parser, "--kafka-option", "a further option for the Kafka connector")
 
 
 def _pace_options(parser: ArgumentParser) -> None:
@@ -85,11 +91,16 @@ def _data_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="the folder of input data sets")
 
 
+def _publisher_options(parser: ArgumentParser) -> None:
+    _data_options(parser)
+    _topic_options(parser)
+    parser.add_argument("--log", action="store_true", help="print a status line per reading")
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if not args.kafka:
         return FolderTopic(spark, args.topic)
-    options = dict(option.split("=", 1) for option in args.kafka_option)
-    return KafkaTopic(spark, args.kafka, args.topic, options)
+    return KafkaTopic(spark, args.kafka, args.topic, dict(args.kafka_option))
 
 
 def _subscription(topic: Topic, args: Namespace) -> Subscription:
@@ -120,7 +131,14 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     readings = READINGS.read(spark, args.data)
     publishing.publish(readings, METRIC_CODES.read(spark, args.data), _topic(spark, args))
     if args.log:
-        print_rows(publishing.describe_readings(readings).select("line").dropna(), header=False)
+        publishing.print_status(readings)
+
+
+def _stream_readings(spark: SparkSession, args: Namespace) -> None:
+    """Publish monitor readings as their files arrive."""
+    readings = _subscription(FolderTopic(spark, READINGS.path(args.data), READINGS), args)
+    metric_codes = METRIC_CODES.read(spark, args.data)
+    publish_stream(readings, metric_codes, _topic(spark, args), args.checkpoint, args.log)
 
 
 def _detect(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +171,7 @@ def _stream_matches(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Add the anomalies of a topic that the anomaly table lacks."""
-    backfill.backfill(_topic(spark, args).read(), _lakehouse(spark, args).table(anomalies.ANOMALIES))
+    upkeep.backfill(_topic(spark, args).read(), _lakehouse(spark, args).table(anomalies.ANOMALIES))
 
 
 def _load_archive(spark: SparkSession, args: Namespace) -> None:
@@ -236,6 +254,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("wardwatch", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    _settings_option(parser, "--conf", "a Spark setting, such as spark.checkpoint.dir")
     parser.set_defaults(iceberg_catalog=None, s3_endpoint=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -250,8 +269,9 @@ def build_parser() -> ArgumentParser:
         parser.add_argument("table", metavar="TABLE", choices=catalog.tables(), help="%(choices)s")
 
     streaming = _topic_options, _pace_options, _storage_options
-    publish = command("publish", _publish, _data_options, _topic_options)
-    publish.add_argument("--log", action="store_true", help="print a status line per reading")
+    command("publish", _publish, _publisher_options)
+    follow = command("stream-readings", _stream_readings, _publisher_options, _pace_options)
+    follow.add_argument("--checkpoint", required=True, help="the folder for the job's progress")
     command("detect", _detect, _topic_options)
     command("stream", _stream, *streaming).add_argument("job", choices=STREAM_JOBS)
     command("stream-alerts", _stream_alerts, *streaming, _data_options)
@@ -279,13 +299,13 @@ def build_parser() -> ArgumentParser:
 
 
 def session_conf(args: Namespace) -> dict[str, str]:
-    """The session settings that the storage options call for."""
+    """The session settings that the storage options call for, and those given outright."""
     conf = {}
     if args.iceberg_catalog:
         conf |= catalog_conf(args.iceberg_catalog, args.warehouse)
     if args.s3_endpoint:
         conf |= object_store_conf(args.s3_endpoint)
-    return conf
+    return conf | dict(args.conf)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

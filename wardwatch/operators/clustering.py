@@ -71,7 +71,8 @@ def _regroup(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tup
             _, vectors = usable_rows(batch)
             labels = _nearest(vectors, anchors)
             moved = labels != _nearest(vectors, earlier)
-            totals += _sums(np.column_stack([vectors, np.ones(len(labels)), moved]), labels, clusters)
+            summands = np.column_stack([vectors, np.ones(len(labels)), moved])
+            totals += _sums(summands, labels, clusters)
         yield pa.record_batch({"cluster_no": np.arange(clusters), "totals": to_lists(totals)})
 
     partial = points.select("embedding").mapInArrow(tally, "cluster_no long, totals array<double>")

@@ -1,65 +1,90 @@
 """Alarms with a cooldown: the earliest event that no alarm covers yet raises the next one.
 
 Each alarm depends on the one before, and under a busy key that chain never breaks. To run it in
-parallel all the same, every time slice is first reduced to its `routes`: for each way the chain
-can enter the slice, when the slice's last alarm is raised. Most entries soon fall into step, so
-routes are few. Following them from slice to slice gives each slice its true entry, and with that
-the slices find their alarms independently.
+parallel all the same, every time slice is first reduced to its *routes*. A route says that if the
+slice's first alarm comes after the previous route's `entry` and up to its own, then the last one
+is raised at `exit`. Most entries soon fall into step, so routes are far fewer than events.
+Following them gives each slice the alarm it inherits, and with that the slices are independent.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
 from wardwatch.functions.clock import SLICE, floor_to
 
 _NEVER = -(1 << 62)
-_ROUTES_TYPE = "entries array<bigint>, exits array<bigint>"
 
+Batches = Iterator[pa.RecordBatch]
 
-def _routes(times: np.ndarray, cooldown: int) -> tuple[np.ndarray, np.ndarray]:
-    """A first alarm after `entries[i - 1]` and up to `entries[i]` leads to a last at `exits[i]`."""
-    following = np.searchsorted(times, times + cooldown)
-    last = np.arange(min(following[0] + 1, len(times)))
-    while (moves := following[last] < len(times)).any():
-        last[moves] = following[last[moves]]
-    ends_route = np.append(last[1:] != last[:-1], True)
-    return times[: len(last)][ends_route], times[last[ends_route]]
 
+def _values(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
 
-def _follow_routes(slices: Iterator[pd.DataFrame], cooldown: int) -> Iterator[pd.DataFrame]:
-    """Replace the routes of sorted slices by `carried`, the time of the last alarm before each."""
+
+def _with_times(batch: pa.RecordBatch, names: Sequence[str], rows: list[tuple]) -> pa.RecordBatch:
+    for index, name in enumerate(names):
+        batch = batch.append_column(name, pa.array([row[index] for row in rows], pa.int64()))
+    return batch
+
+
+def _find_routes(latest_first: Batches, cooldown: int) -> Batches:
+    """An alarm leads to the same exit as the first event that it does not cover."""
+    routes = deque()
+    for batch in latest_first:
+        owners, found = [], []
+        for row, (time, is_earliest) in enumerate(_values(batch, "instant", "is_earliest")):
+            free_from = time + cooldown
+            while len(routes) > 1 and routes[1][0] >= free_from:
+                routes.popleft()
+            last_alarm = routes[0][1] if routes and routes[0][0] >= free_from else time
+            if not routes or routes[-1][1] != last_alarm:
+                routes.append((time, last_alarm))
+            if is_earliest:
+                owners += [row] * len(routes)
+                found += routes
+                routes.clear()
+        yield _with_times(batch.take(pa.array(owners, pa.int64())), ["entry", "exit"], found)
+
+
+def _follow_routes(earliest_first: Batches, cooldown: int) -> Batches:
     alarm = _NEVER
-    for batch in slices:
-        carried = []
-        for is_first, entries, exits in zip(batch["is_first"], batch["entries"], batch["exits"]):
-            alarm = _NEVER if is_first else alarm
-            carried.append(alarm)
-            route = np.searchsorted(entries, alarm + cooldown)
-            if route < len(entries):
-                alarm = exits[route]
-        yield batch.drop(columns=["is_first", "entries", "exits"]).assign(carried=carried)
-
-
-def _carried_alarms(slices: DataFrame, keys: Sequence[str], cooldown: int) -> DataFrame:
-    @F.pandas_udf(_ROUTES_TYPE)
-    def routes(times: pd.Series) -> pd.DataFrame:
-        found = [_routes(one_slice, cooldown) for one_slice in times]
-        return pd.DataFrame(found, columns=["entries", "exits"])
-
-    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("slice")) == 1
-    schema = slices.select(*keys, "slice").schema.add("carried", LongType())
-    return (
-        slices.select(*keys, "slice", routes("times").alias("routes"))
-        .select(*keys, "slice", "routes.*", is_first.alias("is_first"))
-        .sortWithinPartitions(*keys, "slice")
-        .mapInPandas(partial(_follow_routes, cooldown=cooldown), schema)
-    )
+    for batch in earliest_first:
+        steps, routes = [], _values(batch, "is_earliest", "alarm", "entry", "exit")
+        for is_earliest, inherited, entry, last_alarm in routes:
+            before = inherited if is_earliest else alarm
+            alarm = last_alarm if entry >= before + cooldown else before
+            steps.append((before, alarm))
+        yield _with_times(batch, ["alarm_before", "alarm_after"], steps)
+
+
+def _is_earliest(group: Sequence[str], time: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*group).orderBy(time)) == 1
+
+
+def _extended(rows: DataFrame, first: str, second: str) -> StructType:
+    return StructType(list(rows.schema)).add(first, LongType()).add(second, LongType())
+
+
+def _routes(events: DataFrame, group: Sequence[str], cooldown: int) -> DataFrame:
+    """The `entry` and `exit` of each group's routes."""
+    marked = events.select(*group, "instant", _is_earliest(group, "instant").alias("is_earliest"))
+    ordered = marked.sortWithinPartitions(*group, F.desc("instant"), "is_earliest")
+    schema = _extended(ordered, "entry", "exit")
+    return ordered.mapInArrow(partial(_find_routes, cooldown=cooldown), schema)
+
+
+def _followed(routes: DataFrame, group: Sequence[str], cooldown: int) -> DataFrame:
+    """Add the latest alarm before and after each route; a group starts from its `alarm`."""
+    marked = routes.withColumn("is_earliest", _is_earliest(group, "entry"))
+    ordered = marked.sortWithinPartitions(*group, "entry", F.desc("is_earliest"))
+    schema = _extended(ordered, "alarm_before", "alarm_after")
+    return ordered.mapInArrow(partial(_follow_routes, cooldown=cooldown), schema)
 
 
 def assign_alarms(events: DataFrame, keys: Sequence[str], time: str, cooldown: int) -> DataFrame:
@@ -67,18 +92,15 @@ def assign_alarms(events: DataFrame, keys: Sequence[str], time: str, cooldown: i
 
     An alarm covers the events of its key from its own time until less than `cooldown` later.
     """
-
-    def raise_if_free(alarms: Column, instant: Column) -> Column:
-        is_free = instant >= F.element_at(alarms, -1) + cooldown
-        return F.when(is_free, F.concat(alarms, F.array(instant))).otherwise(alarms)
-
-    instant = F.unix_micros(time)
-    sliced = events.withColumn("slice", floor_to(instant, SLICE))
-    slices = sliced.groupBy(*keys, "slice").agg(F.sort_array(F.collect_set(instant)).alias("times"))
-    alarms = slices.join(_carried_alarms(slices, keys, cooldown), [*keys, "slice"], "left").select(
-        *keys, "slice", F.aggregate("times", F.array("carried"), raise_if_free).alias("alarms")
-    )
-    covering = F.array_max(F.filter("alarms", lambda alarm: alarm <= instant))
-    return sliced.join(alarms, [*keys, "slice"], "left").select(
-        *events.columns, F.timestamp_micros(covering).alias("raised_at")
+    instant, per_slice = F.unix_micros(time), [*keys, "slice"]
+    sliced = events.withColumns({"instant": instant, "slice": floor_to(instant, SLICE)})
+    routes = _routes(sliced, per_slice, cooldown).withColumn("alarm", F.lit(_NEVER))
+    inherited = (
+        _followed(routes, keys, cooldown)
+        .groupBy(per_slice)
+        .agg(F.min("alarm_before").alias("alarm"))
     )
+    # A single event is a route too: if it raises an alarm, that alarm is also the last.
+    singles = sliced.withColumns({"entry": instant, "exit": instant})
+    covered = _followed(singles.join(inherited, per_slice, "left"), per_slice, cooldown)
+    return covered.select(*events.columns, F.timestamp_micros("alarm_after").alias("raised_at"))

@@ -52,7 +52,8 @@ class Nearest:
         falling_ids = pc.array_sort_indices(points["point_id"], order="descending").to_numpy()
         merit = scores * len(points) + np.argsort(falling_ids)
         if self.distinct_by:
-            groups = points[self.distinct_by].combine_chunks().dictionary_encode().indices.to_numpy()
+            coded = points[self.distinct_by].combine_chunks().dictionary_encode()
+            groups = coded.indices.to_numpy()
             grouped = np.argsort(groups)
             starts = np.flatnonzero(np.diff(groups[grouped], prepend=-1))
             merit = np.maximum.reduceat(merit[:, grouped], starts, axis=1)
@@ -83,7 +84,8 @@ class Nearest:
             return F.row_number().over(order)
 
         if self.distinct_by:
-            hits = hits.withColumn("hit_no", place("probe_id", self.distinct_by)).where("hit_no = 1")
+            among_equals = place("probe_id", self.distinct_by)
+            hits = hits.withColumn("hit_no", among_equals).where("hit_no = 1")
         return hits.withColumn("hit_no", place("probe_id")).where(F.col("hit_no") <= self.count)
 
 
@@ -149,7 +151,8 @@ def _compare_in_place(
             parts = [arrow_schema.empty_table()]
             for cell in visitors.keys() & set(homes.tolist()):
                 here = _subset(members, np.flatnonzero(homes == cell))
-                parts.append(_compare(_subset(askers, visitors[cell]), here, selection, arrow_schema))
+                asking = _subset(askers, visitors[cell])
+                parts.append(_compare(asking, here, selection, arrow_schema))
             return pa.concat_tables(parts)
 
         for hits in selection.condense(map(search_batch, batches)):

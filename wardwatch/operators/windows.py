@@ -43,14 +43,11 @@ def trailing(
     last = Window.currentRow if include_ties else -1
     forward = block.orderBy("position").rangeBetween(Window.unboundedPreceding, last)
     backward = block.orderBy(F.desc("position"))
-    own_parts = {
-        name: F.call_function(kind, value).over(forward) for name, (kind, value) in measures.items()
-    }
-    is_echo = F.col("echo") > 0
-    wholes = {
-        name: _COMBINE[kind](F.col(name), F.call_function(kind, F.when(is_echo, value)).over(backward))
-        for name, (kind, value) in measures.items()
-    }
+    is_echo, own_parts, wholes = F.col("echo") > 0, {}, {}
+    for name, (kind, value) in measures.items():
+        own_parts[name] = F.call_function(kind, value).over(forward)
+        echoed_part = F.call_function(kind, F.when(is_echo, value)).over(backward)
+        wholes[name] = _COMBINE[kind](F.col(name), echoed_part)
     contributes = reduce(operator.or_, (value.isNotNull() for _, value in measures.values()))
     return (
         rows.withColumns({"position": position, "block": floor_to(position, width)})

@@ -16,7 +16,7 @@ _SHARED_FOLDER = Path(__file__).parent / "operators" / "sql"
 _SHARED = ["decoded", "timeline", "channel_values", "stored_payloads", "similarities"]
 
 
-def with_shared_relations(statement: str) -> str:
+def _with_shared_relations(statement: str) -> str:
     """`statement` together with the definitions of the shared relations that it uses."""
     for name in reversed(_SHARED):
         if re.search(rf"\b(FROM|JOIN) {name}\b", statement):
@@ -25,7 +25,10 @@ def with_shared_relations(statement: str) -> str:
     return statement
 
 
-def plain_sql(query: Callable) -> str | None:
-    """The statement for a query function; `None` if its result is not fixed exactly."""
-    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return with_shared_relations(file.read_text()) if file.exists() else None
+def plain_sql(query: Callable, part: str | None = None) -> str | None:
+    """The statement for a query function; `None` if its result is not fixed exactly.
+
+    Such a result may still have an exact `part`, whose statement lies beside the others.
+    """
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{part or query.__name__}.sql"
+    return _with_shared_relations(file.read_text()) if file.exists() else None

@@ -154,11 +154,12 @@ class VectorIndex:
         return ranks.agg(F.percentile_approx("cell_rank", TARGET_RECALL)).first()[0] or 1
 
     def _routed(self, probes: DataFrame, count: int) -> DataFrame:
-        """A probe whose nearest cell is small visits more, so that it always meets `count` others."""
+        """A probe whose nearest cell is small visits more cells, to meet `count` others."""
         usual = self.cells_to_visit(count)
         routed = self._stored_router()(probes, max(usual, count + 1))
         sizes = self._centres.read().select(F.col("point_id").alias("nearest"), "members")
-        cells = F.when(F.col("members") > count, F.slice("cells", 1, usual)).otherwise(F.col("cells"))
+        is_enough = F.col("members") > count
+        cells = F.when(is_enough, F.slice("cells", 1, usual)).otherwise(F.col("cells"))
         sized = routed.join(sizes, F.get("cells", 0) == F.col("nearest"), "left")
         return sized.select("probe_id", "embedding", cells.alias("cells"))
 

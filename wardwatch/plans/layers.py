@@ -80,8 +80,8 @@ def update_daily_summary(messages: DataFrame, delivery: str, lakehouse: Lakehous
     """Fold a named delivery of messages into the daily summary, and return the summary.
 
     Distinct patients cannot be added up, so each delivery leaves tallies per day, metric and
-    patient. Only the days it touches are recomputed from those and replaced, marked with its
-    name; earlier messages are never read again. A delivery counts once, however often it is given.
+    patient. Only the days it touches are recomputed from those and replaced; they come back as
+    `refreshed`. Earlier messages are never read again, and a repeated delivery counts once.
     """
     tallies, summary = lakehouse.table(DAILY_TALLIES), lakehouse.table(DAILY_SUMMARY)
     delivered = (
@@ -104,7 +104,7 @@ def update_daily_summary(messages: DataFrame, delivery: str, lakehouse: Lakehous
             (F.sum("value_sum") / F.sum("readings")).alias("mean_value"),
         )
         summary.replace(days.withColumn("delivery", F.lit(delivery)))
-    return summary.read()
+    return summary.read().withColumn("refreshed", F.col("delivery") == delivery)
 
 
 def medallion_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from wardwatch.functions.vitals import CHANNELS, either_critical, per_channel, s
 from wardwatch.operators.decode import decode
 from wardwatch.operators.encode import observation_json
 from wardwatch.operators.readings import channel_values
+from wardwatch.sources.console import print_rows
 from wardwatch.sources.datasets import METRIC_CODES, READINGS
 from wardwatch.sources.scratch import scratch_folder
 from wardwatch.sources.topics import FolderTopic, Topic
@@ -27,7 +28,13 @@ def describe_readings(readings: DataFrame) -> DataFrame:
     status = status_label(either_critical())
     line = F.format_string(STATUS_LINE, status, "heart_rate", "spo2", iso_text("taken_at"))
     complete = F.isnotnull("heart_rate") & F.isnotnull("spo2") & F.isnotnull("taken_at")
-    return readings.select("reading_id", status.alias("status"), F.when(complete, line).alias("line"))
+    described = readings.withColumns({"status": status, "line": F.when(complete, line)})
+    return described.select("reading_id", "status", "line")
+
+
+def print_status(readings: DataFrame) -> None:
+    """Print the log line of every reading that has one."""
+    print_rows(describe_readings(readings).select("line").dropna(), header=False)
 
 
 def publish_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,11 +37,11 @@ def quarantine(messages: DataFrame, lakehouse: Lakehouse) -> DataFrame:
 
     The same pass counts the accepted messages, and the job fails unless the two add up.
     """
-    tally = Observation()
+    tally, accepted = Observation(), F.count_if(F.isnull("reason")).alias("accepted")
     judged = (
         decode(messages)
         .withColumns({"reason": reject_reason(), "still_critical": is_critical()})
-        .observe(tally, F.count("*").alias("seen"), F.count_if(F.isnull("reason")).alias("accepted"))
+        .observe(tally, F.count("*").alias("seen"), accepted)
     )
     table = lakehouse.table(QUARANTINE)
     table.replace(judged.where(F.col("reason").isNotNull()))

@@ -54,7 +54,10 @@ def rank_patients(readings: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     return (
         _dated(timeline(readings))
         .groupBy("reading_date", "patient_key")
-        .agg(F.count("*").alias("readings"), F.count_if(either_critical()).alias("critical_readings"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(either_critical()).alias("critical_readings"),
+        )
         .where(F.col("critical_readings") > 0)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= places)
@@ -90,16 +93,17 @@ def estimate_patients(readings: DataFrame) -> DataFrame:
         **{name: F.when(today, F.col(name)) for name in groups},
         **{f"{name}_{TRAILING_DAYS}d": F.col(name) for name in groups},
     }
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(name)
+        for name, sketch in unions.items()
+    ]
     return (
         _dated(attributable(readings))
         .groupBy("reading_date")
         .agg(*(F.hll_sketch_agg(keys, SKETCH_BITS).alias(name) for name, keys in groups.items()))
         .withColumn("age", F.explode(F.lit(list(range(TRAILING_DAYS)))))
         .groupBy(F.date_add("reading_date", "age").alias("reading_date"))
-        .agg(
-            F.bool_or(today).alias("has_readings"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(of)).alias(name) for name, of in unions.items()),
-        )
+        .agg(F.bool_or(today).alias("has_readings"), *estimates)
         .where("has_readings")
         .drop("has_readings")
     )

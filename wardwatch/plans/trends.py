@@ -71,7 +71,9 @@ def resample(readings: DataFrame, step: int = GRID_STEP, steps: int = CARRIED_ST
         F.max(F.when(F.isnotnull(name), F.struct(*READING_ORDER, name)))[name].alias(name)
         for name in names
     ]
-    freshest = [F.min_by(name, F.when(F.isnotnull(name), F.col("age"))).alias(name) for name in names]
+    freshest = [
+        F.min_by(name, F.when(F.isnotnull(name), F.col("age"))).alias(name) for name in names
+    ]
     return (
         attributable(readings)
         .dropna(how="all", subset=names)

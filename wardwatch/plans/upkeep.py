@@ -1,4 +1,4 @@
-"""Adding the anomalies that a stream skipped because it went live at the newest message."""
+"""Upkeep of the anomaly table: adding the backlog that a live stream skipped, and compacting."""
 
 import dataclasses
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardwatch.functions.clock import utc_date
 from wardwatch.operators.decode import FIELDS, detect_anomalies
 from wardwatch.operators.joins import absent_from
+from wardwatch.sources.parquet import ParquetTable
 from wardwatch.sources.tables import AppendTable
 from wardwatch.streaming.anomalies import ANOMALIES
 
@@ -25,3 +26,16 @@ def backfill(messages: DataFrame, table: AppendTable) -> None:
     missing = absent_from(detect_anomalies(messages).distinct(), table.read(), FIELDS)
     extras = {"backfilled": F.lit(True), "event_date": utc_date("event_time")}
     table.append(missing.withColumns(extras))
+
+
+def compact_and_report(table: ParquetTable) -> DataFrame:
+    """Compact `table`, and return its distinct rows with their `copies` and both file counts."""
+    files_before = table.file_count()
+    table.compact()
+    counts = {"files_before": files_before, "files_after": table.file_count()}
+    return (
+        table.read()
+        .groupBy(table.spec.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
+    )

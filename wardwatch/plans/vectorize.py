@@ -164,7 +164,8 @@ def anomalies_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new collection with a sentence, an embedding and a payload for every stored anomaly."""
     lakehouse = Lakehouse.scratch(spark)
     collection = Collection(lakehouse, COLLECTION)
-    load_collection(spark, lakehouse.mount(STORED_ANOMALIES, data_dir), collection, HashingEncoder())
+    table = lakehouse.mount(STORED_ANOMALIES, data_dir)
+    load_collection(spark, table, collection, HashingEncoder())
     return collection.read().select("point_id", "embedding", "payload.*")
 
 

@@ -98,6 +98,6 @@ class RemoteCollection:
                     send("PUT", url, f'{{"points":[{",".join(some)}]}}')
                 yield pa.record_batch({"sent": [len(batch)]})
 
-        point = F.struct(F.col("point_id").alias("id"), F.col("embedding").alias("vector"), "payload")
+        point = F.expr("struct(point_id AS id, embedding AS vector, payload)")
         text = F.to_json(point, {"ignoreNullFields": "false"}).alias("point")
         _size_checked(points).select(text).mapInArrow(deliver, "sent bigint").count()

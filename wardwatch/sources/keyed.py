@@ -57,19 +57,30 @@ class KeyedTable(Table):
         self._write(changes.withColumn("withdrawn", F.col("vote") < 0), label)
 
     def compact(self) -> None:
-        """Drop the overwritten rows, after which reading is a plain scan until the next write."""
-        if not self._is_settled():
-            self._revisions.replace(self._newest())
-            marker = f"settled-{self._revisions.batch_count() + 1}"
-            self._revisions.append(self._revisions.read().limit(0), marker)
+        """Drop the overwritten rows, after which reading is a plain scan until the next write.
+
+        Days that hold a single revision are left as they are.
+        """
+        if self._is_settled():
+            return
+        rows, day, latest = self._revisions.read(), self.spec.partition_by, self._latest_revision()
+        if day:
+            mixed = rows.groupBy(day).agg((F.min("revision") < F.max("revision")).alias("mixed"))
+            rows = self._revisions.on_days_of(mixed.where("mixed"))
+        newest = self._with_age(rows).where("age = 1")
+        self._revisions.replace(newest.withColumn("revision", F.lit(latest).cast("bigint")))
+        self._revisions.append(self._revisions.read().limit(0), f"settled-{latest + 1}")
+
+    def _latest_revision(self) -> int:
+        return self._revisions.batch_count()
 
     def _write(self, changes: DataFrame, label: str | None) -> None:
-        revision = F.lit(self._revisions.batch_count() + 1).cast("bigint")
+        revision = F.lit(self._latest_revision() + 1).cast("bigint")
         self._revisions.append(changes.withColumn("revision", revision), label)
 
     def _is_settled(self) -> bool:
-        batches = self._revisions.batch_count()
-        return batches <= 1 or self._revisions.has_batch(f"settled-{batches}")
+        latest = self._latest_revision()
+        return latest <= 1 or self._revisions.has_batch(f"settled-{latest}")
 
     def _newest(self) -> DataFrame:
         rows = self._revisions.read()

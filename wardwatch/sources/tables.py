@@ -74,18 +74,21 @@ class Table(ABC):
     def is_new(self) -> bool:
         """Whether the table is known to hold nothing yet. No data is read to tell."""
 
+    def on_days_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions of the days that `rows` have. Only the list of dates is collected."""
+        day = self.spec.partition_by
+        days = rows.select(day).distinct().select(F.col(day).cast("string")).collect()
+        return self.read().where(on_days(day, [row[0] for row in days]))
+
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of `rows` in the columns `on`.
 
         If the partition column is among them, only the days that `rows` have are read. `rows` is
         evaluated more than once and is best cached.
         """
-        stored, day = self.read(), self.spec.partition_by
         if self.is_new():
-            return stored.limit(0)
-        if day in on:
-            days = rows.select(day).distinct().select(F.col(day).cast("string")).collect()
-            stored = stored.where(on_days(day, [row[0] for row in days]))
+            return self.read().limit(0)
+        stored = self.on_days_of(rows) if self.spec.partition_by in on else self.read()
         return present_in(stored, rows, on)
 
     def lacking(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -61,7 +61,8 @@ def _attributable_anomalies(messages: DataFrame) -> DataFrame:
 def _in_neighbouring_periods(events: DataFrame) -> DataFrame:
     """Each event in its own period and the two beside it, where all its partners lie."""
     periods = F.array(*(shifted("period", step * COINCIDENCE) for step in (-1, 0, 1)))
-    return events.withColumn("period", F.explode(periods)).withColumn("event_date", utc_date("period"))
+    placed = events.withColumn("period", F.explode(periods))
+    return placed.withColumn("event_date", utc_date("period"))
 
 
 def _new_coincidences(events: DataFrame) -> DataFrame:

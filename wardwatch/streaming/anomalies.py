@@ -50,7 +50,8 @@ def store_anomalies(
 
 def import_history(history: DataFrame, lakehouse: Lakehouse, layout: TableSpec = ANOMALIES) -> None:
     """Copy older anomalies into the table `layout`. This happens once, however often it is run."""
-    lakehouse.table(layout).append(history.withColumn("event_date", utc_date("event_time")), "history")
+    dated = history.withColumn("event_date", utc_date("event_time"))
+    lakehouse.table(layout).append(dated, "history")
 
 
 def store_unique_anomalies(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:

@@ -50,7 +50,8 @@ def _merging_into(table: KeyedTable, gap: int, totals: Totals | None = None) ->
         return joined.withColumn("event_date", F.when(day == utc_date("ended_at"), day))
 
     def write(batch: DataFrame, label: str) -> None:
-        reach = F.sequence(utc_date(shifted("started_at", -gap)), utc_date(shifted("ended_at", gap)))
+        first, last = shifted("started_at", -gap), shifted("ended_at", gap)
+        reach = F.sequence(utc_date(first), utc_date(last))
         days = F.explode(F.array_append(reach, F.lit(None).cast("date"))).alias("event_date")
         with cached(merged(batch)) as arrived:
             near = arrived.select("patient_key", days)

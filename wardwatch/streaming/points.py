@@ -25,7 +25,9 @@ MATCHES = TableSpec(
 )
 
 
-def vectorize_stream(subscription: Subscription, lakehouse: Lakehouse, encoder: Encoder) -> DataFrame:
+def vectorize_stream(
+    subscription: Subscription, lakehouse: Lakehouse, encoder: Encoder
+) -> DataFrame:
     """Embed and upsert each batch's anomalies, and return the collection.
 
     Ids follow from content, so a redelivery overwrites its own point and adds none.
@@ -44,7 +46,8 @@ def match_writes(writes: DataFrame, requests: DataFrame, score: float = MATCH_SC
     points = writes.select("point_id", "upsert_no", "embedding", "payload.context")
     points = points.dropna(subset=["point_id"])
     hits = search(as_probes(requests), points, AtLeast(score), carry=["upsert_no", "context"])
-    return hits.dropDuplicates(["probe_id", "upsert_no"]).withColumnRenamed("probe_id", "request_id")
+    matches = hits.withColumnRenamed("probe_id", "request_id")
+    return matches.dropDuplicates(["request_id", "upsert_no"])
 
 
 def notify_searches(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import ward
-from tests.support import at, executed_plan, frame, rows_of
+from tests.support import assert_as_in_sql, at, executed_plan, frame, rows_of
 from wardwatch.functions.clock import MINUTE, SECOND
 from wardwatch.operators import readings as reading_shapes
 from wardwatch.operators.cooldown import assign_alarms
@@ -20,7 +20,7 @@ from wardwatch.operators.readings import timeline
 from wardwatch.operators.runs import find_runs
 from wardwatch.operators.spans import as_spans, merge_spans
 from wardwatch.operators.windows import max_before, nearest_in_time, trailing
-from wardwatch.plans.trends import smooth_channels, with_trends
+from wardwatch.plans import episodes, trends
 from wardwatch.sources.datasets import READINGS
 
 NUMBERED = "number bigint, key string, place bigint, value int"
@@ -111,7 +111,7 @@ def test_runs_span_any_number_of_slices(readings, histories):
 
 
 def test_trend_may_look_back_over_several_slices(readings, histories):
-    found = with_trends(readings, 25 * MINUTE).select("reading_id", "window_readings")
+    found = trends.with_trends(readings, 25 * MINUTE).select("reading_id", "window_readings")
     assert dict(rows_of(found)) == {
         row[1]: sum(0 <= (row[0] - other[0]).total_seconds() <= 25 * 60 for other in history)
         for history in histories.values()
@@ -128,12 +128,12 @@ def test_slow_smoothing_remembers_earlier_slices(readings, histories):
                 is_fresh = previous is None or time - previous > timedelta(minutes=5)
                 level = value if is_fresh else weight * value + (1 - weight) * level
                 expected[reading_id], previous = level, time
-    found = smooth_channels(readings, weight, 5 * MINUTE).where("channel = 'heart_rate'")
+    found = trends.smooth_channels(readings, weight, 5 * MINUTE).where("channel = 'heart_rate'")
     assert dict(rows_of(found.select("reading_id", "smoothed"))) == pytest.approx(expected)
 
 
 def test_flood_of_copies_is_removed_before_the_shuffle(readings, monkeypatch):
-    monkeypatch.setattr(reading_shapes, "COPY_FLOOD", 500)
+    monkeypatch.setattr(reading_shapes, "CROWD", 500)
     one = readings.dropna().orderBy("reading_id").limit(1)
     flood = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2000)))).drop("copy")
     calm, flooded = timeline(readings), timeline(readings.union(flood))
@@ -141,6 +141,29 @@ def test_flood_of_copies_is_removed_before_the_shuffle(readings, monkeypatch):
     assert ["HashAggregate" in executed_plan(rows) for rows in (calm, flooded)] == [False, True]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        episodes.critical_episodes,
+        episodes.anomaly_lead_up,
+        episodes.stuck_sensor_runs,
+        episodes.desaturation_events,
+        trends.rolling_vital_trends,
+        trends.smoothed_vitals,
+        trends.time_in_state,
+    ],
+)
+def test_short_slices_of_a_crowded_key_change_no_result(spark, ward_dir, monkeypatch, query):
+    monkeypatch.setattr(reading_shapes, "CROWD", 200)
+    assert_as_in_sql(query(spark, ward_dir), query, ward_dir)
+
+
+def test_only_the_crowded_key_gets_short_slices(readings, monkeypatch):
+    monkeypatch.setattr(reading_shapes, "CROWD", 200)
+    shortened = timeline(readings).where(F.col("slice_end") - F.col("slice") < MINUTE)
+    assert rows_of(shortened.select("patient_key").distinct()) == [("BUSY",)]
+
+
 def test_spans_merge_the_same_in_parts_as_at_once(spark):
     def merged(spans):
         return merge_spans(spans, ["key"], 10 * SECOND, {"value": F.max})

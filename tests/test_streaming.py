@@ -208,6 +208,13 @@ def test_untimed_anomalies_go_to_a_reject_table(inbox, lakehouse):
     assert rows_of(rejects.select("reason")) == [("no_event_time",)] * 2
 
 
+def test_absurd_dates_do_not_stop_a_partitioned_stream(inbox, lakehouse):
+    times = ["0000-01-01T00:00:00+05:00", "1582-10-10", "9999-12-31T23:59:59-05:00"]
+    for _ in range(2):
+        inbox.send(*(observation(time=time) for time in times))
+    assert anomalies.store_unique_anomalies(inbox.subscription, lakehouse).count() == 3
+
+
 def test_routed_rejects_keep_their_bytes(inbox, lakehouse):
     inbox.send(b"\xff made-up noise")
     routing.route_messages(inbox.subscription, lakehouse)

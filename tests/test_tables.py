@@ -48,9 +48,9 @@ def failing_move(after: int):
 def test_labelled_batch_is_added_once(lakehouse, notes, spec):
     table = lakehouse.table(spec)
     assert table.is_new()
-    for label in ("first", "first", "second"):
+    for label, batches in (("first", 1), ("first", 1), ("second", 2)):
         table.append(notes(*ROWS), label)
-    assert rows_of(lakehouse.spark.table(table.name)) == rows_of(notes(*ROWS * 2))
+        assert rows_of(lakehouse.spark.table(table.name)) == rows_of(notes(*ROWS * batches))
 
 
 @either_layout

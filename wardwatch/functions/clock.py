@@ -11,9 +11,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# Ordered work on a patient is cut into slices of this length, so that a key which many monitors
-# share is spread over many tasks. It divides an hour.
+# Ordered work on a patient is cut into time slices, so that a key which many monitors share is
+# spread over many tasks. A crowded key gets shorter ones. Each length divides an hour.
 SLICE = 10 * MINUTE
+SHORT_SLICES = (10 * SECOND, MINUTE, 2 * MINUTE)
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(?:\.\d+)?"
@@ -33,29 +34,20 @@ def shifted(time: Column | str, duration: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + duration)
 
 
-def floor_to(number: Column, step: int) -> Column:
+def floor_to(number: Column, step: Column | int) -> Column:
     """The greatest multiple of `step` that does not exceed `number`, also below zero."""
     return number - F.pmod(number, F.lit(step))
 
 
-def period_start(time: Column | str, length: int) -> Column:
+def period_start(time: Column | str, length: Column | int) -> Column:
     """Start of the period that holds `time`, with periods of `length` counted from the epoch."""
     return F.timestamp_micros(floor_to(F.unix_micros(time), length))
 
 
-def slices_reached(time: str, before: int, after: int) -> Column:
-    """One row for each time slice that the stretch around `time` overlaps."""
-    first, last = (floor_to(F.unix_micros(time) + reach, SLICE) for reach in (-before, after))
-    if before + after <= SLICE:
-        own = F.timestamp_micros(first)
-        slices = F.when(first == last, F.array(own)).otherwise(F.array(own, shifted(own, SLICE)))
-        return F.explode(slices)
-    return F.explode(F.transform(F.sequence(first, last, F.lit(SLICE)), F.timestamp_micros))
-
-
-def in_own_slice(time: str) -> Column:
-    """Whether a row that `slices_reached` placed is in the `slice` that holds its `time`."""
-    return F.col("slice") == period_start(time, SLICE)
+def slices_reached(time: str, before: int, after: int, length: Column | int) -> Column:
+    """One row for each slice that the stretch around `time` overlaps: its start, as a number."""
+    first, last = (floor_to(F.unix_micros(time) + reach, length) for reach in (-before, after))
+    return F.explode(F.sequence(first, last, F.lit(length))) if before or after else first
 
 
 def utc_clock(time: Column | str) -> Column:

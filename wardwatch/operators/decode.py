@@ -144,14 +144,15 @@ def _may_breach(text: Column, channel: Channel) -> Column:
     return text.rlike(rf'"value"\s*:\s*(?:{number})')
 
 
-def _may_be_critical(raw: Column) -> Column:
+@cache
+def _may_be_critical() -> Column:
     """A test on the unparsed text that every critical message passes and few others do.
 
     A critical message spells out its code and has a member "value" beyond that code's limit,
     unless it hides one of them behind a Unicode escape. Scanning for that costs a fraction of
     parsing (Palkar et al., "Filter Before You Parse", VLDB 2018).
     """
-    text = raw.cast("string")
+    text = F.col("raw_value").cast("string")
     return (
         (_may_breach(text, HEART_RATE) & text.contains(HEART_RATE.loinc_code))
         | (text.contains(SPO2.loinc_code) & _may_breach(text, SPO2))
@@ -161,7 +162,7 @@ def _may_be_critical(raw: Column) -> Column:
 
 def decode_critical(messages: DataFrame) -> DataFrame:
     """The decoded messages that pass the anomaly gate. Most others are never parsed."""
-    return decode(messages.where(_may_be_critical(F.col("raw_value")))).where(passes_gate())
+    return decode(messages.where(_may_be_critical())).where(passes_gate())
 
 
 def detect_anomalies(messages: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Consecutive row numbers without bringing the rows into one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.sources.scratch import materialize
@@ -11,16 +13,23 @@ from wardwatch.sources.scratch import materialize
 def number_rows(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add `name`, counting from 0 in the order that the rows have.
 
-    With `within`, by which the rows must be sorted, each group is counted on its own. Every task
-    numbers its own rows, and a running sum over one tally per task joins those numbers up. The
-    rows are stored in between, so that a recomputed task cannot number them differently.
+    With `within`, by which the rows must be sorted, each of a few groups is counted on its own.
+    Every task numbers its own rows, and one tally per task and group is collected to join those
+    numbers up. The rows are stored in between, so a recomputed task cannot number them differently.
     """
     marks = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     placed = materialize(rows.withColumns(marks))
-    tallies = placed.groupBy(*within, "task").agg(
-        F.count("*").alias("rows"), F.min("place").alias("first_place")
+    tallies = (
+        placed.groupBy(*within, "task")
+        .agg(F.count("*").alias("task_rows"), F.min("place").alias("first_place"))
+        .toArrow()
+        .sort_by("task")
     )
-    earlier = F.sum("rows").over(Window.partitionBy(*within).orderBy("task")) - F.col("rows")
-    shifts = tallies.select(*within, "task", (earlier - F.col("first_place")).alias("shift"))
-    numbered = placed.join(materialize(shifts), [*within, "task"])
+    counted, shifts = Counter(), []
+    for tally in tallies.to_pylist():
+        group = tuple(tally[column] for column in within)
+        shifts.append(counted[group] - tally["first_place"])
+        counted[group] += tally["task_rows"]
+    tallies = tallies.append_column("shift", pa.array(shifts, pa.int64()))
+    numbered = placed.join(rows.sparkSession.createDataFrame(tallies), [*within, "task"])
     return numbered.select(*rows.columns, (F.col("place") + F.col("shift")).alias(name))

@@ -1,17 +1,18 @@
-"""Monitor readings in the two shapes that the per-patient jobs start from."""
+"""Monitor readings in the shapes that the per-patient jobs start from."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import SLICE, period_start, slices_reached
+from wardwatch.functions.clock import SHORT_SLICES, SLICE, period_start, slices_reached
 from wardwatch.functions.vitals import CHANNELS
 
 READING_ORDER = ["taken_at", "reading_id"]
 PATIENT_CHANNEL = ["patient_key", "loinc_code"]
 PATIENT_SLICE = ["patient_key", "slice"]
 
-# A reading with more copies than this would burden the task of its slice.
-COPY_FLOOD = 100_000
+# So many rows in one slice of a key, or so many copies of one reading, would hold up their task.
+CROWD = 200_000
+MAX_CROWDED_KEYS = 1000
 
 
 def attributable(readings: DataFrame) -> DataFrame:
@@ -19,31 +20,56 @@ def attributable(readings: DataFrame) -> DataFrame:
     return readings.dropna(subset=["patient_key", "taken_at"])
 
 
-def _has_flood(readings: DataFrame, sightings: int = 50) -> bool:
-    """Whether some reading seems to have `COPY_FLOOD` copies. It only decides between plans."""
-    glimpse = readings.select("reading_id").sample(sightings / COPY_FLOOD, seed=0)
-    return not glimpse.groupBy("reading_id").count().where(F.col("count") >= sightings).isEmpty()
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """The readings that have a patient and a time, each once however often it was sent."""
+    return attributable(readings).distinct()
+
+
+def _find_crowds(readings: DataFrame, sightings: int = 50) -> dict[str, bool]:
+    """The most crowded keys, and for each whether copies of one reading make up a crowd.
+
+    This is estimated from a small sample. It only decides how the work is split.
+    """
+    return dict(
+        readings.select("patient_key", "reading_id", period_start("taken_at", SLICE).alias("slice"))
+        .sample(sightings / CROWD, seed=0)
+        .groupingSets([PATIENT_SLICE, [*PATIENT_SLICE, "reading_id"]], *PATIENT_SLICE, "reading_id")
+        .count()
+        .where(F.col("count") >= sightings)
+        .groupBy("patient_key")
+        .agg(F.bool_or(F.isnotnull("reading_id")), F.max("count").alias("size"))
+        .orderBy(F.desc("size"))
+        .drop("size")
+        .take(MAX_CROWDED_KEYS)
+    )
 
 
 def timeline(readings: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
-    """The readings that have a patient and a time, each once, with the time `slice` they fall in.
+    """The `distinct_readings`, cut into time slices from `slice` to `slice_end`, in microseconds.
 
     They come partitioned by `PATIENT_SLICE`, so windows within a slice need no further shuffle.
     A slice also gets the readings within `look_back` before its start and `look_ahead` after its
     end; `in_own_slice` tells those guests from the rest.
 
-    Copies lie next to each other after the sort. Only a flood of them is removed before it.
+    Copies lie next to each other after the sort. Only a crowd of them is removed before it.
     """
-    rows = attributable(readings)
-    if _has_flood(readings):
-        rows = rows.distinct()
-    if look_back or look_ahead:
-        rows = rows.withColumn("slice", slices_reached("taken_at", look_ahead, look_back))
-    else:
-        rows = rows.withColumn("slice", period_start("taken_at", SLICE))
+    crowds = _find_crowds(attributable(readings))
+    rows = distinct_readings(readings) if any(crowds.values()) else attributable(readings)
+    short = next((length for length in SHORT_SLICES if length >= look_back + look_ahead), SLICE)
+    length = F.when(F.col("patient_key").isin(list(crowds)), short).otherwise(SLICE)
     previous_id = F.lag("reading_id").over(Window.partitionBy(PATIENT_SLICE).orderBy(READING_ORDER))
-    marked = rows.withColumn("is_copy", previous_id.eqNullSafe(F.col("reading_id")))
-    return marked.where(~F.col("is_copy")).drop("is_copy")
+    return (
+        rows.withColumn("slice", slices_reached("taken_at", look_ahead, look_back, length))
+        .withColumn("is_copy", previous_id.eqNullSafe(F.col("reading_id")))
+        .where(~F.col("is_copy"))
+        .drop("is_copy")
+        .withColumn("slice_end", F.col("slice") + length)
+    )
+
+
+def in_own_slice() -> Column:
+    """Whether a row of a `timeline` lies within its slice, and is not merely a guest there."""
+    return F.unix_micros("taken_at").between(F.col("slice"), F.col("slice_end") - 1)
 
 
 def channel_values(readings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import elapsed, floor_to, in_own_slice, slices_reached
+from wardwatch.functions.clock import MINUTE, elapsed, floor_to, slices_reached
 
 
 def _add(first: Column, second: Column) -> Column:
@@ -95,7 +95,7 @@ def nearest_in_time(
         asked.unionByName(offers.select(key, time, value), allowMissingColumns=True)
         .groupBy(key, time)
         .agg(F.bool_or("asked").alias("asked"), F.min(value).alias(value))
-        .withColumn("slice", slices_reached(time, tolerance, tolerance))
+        .withColumn("slice", slices_reached(time, tolerance, tolerance, MINUTE))
     )
     offer = F.when(F.col(value).isNotNull(), F.struct(time, value))
     in_slice = Window.partitionBy(key, "slice")
@@ -109,7 +109,7 @@ def nearest_in_time(
     )
     return (
         instants.withColumns(sides)
-        .where(F.col("asked") & in_own_slice(time))
+        .where(F.col("asked") & (F.col("slice") == floor_to(F.unix_micros(time), MINUTE)))
         .select(key, time, partner.alias("partner"))
         .where(F.col("partner").isNotNull())
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import MINUTE, SECOND, elapsed, in_own_slice, period_start, shifted
+from wardwatch.functions.clock import MINUTE, SECOND, elapsed, period_start, shifted
 from wardwatch.functions.vitals import (
     CHANNELS,
     SPO2,
@@ -17,6 +17,7 @@ from wardwatch.operators.readings import (
     PATIENT_SLICE,
     READING_ORDER,
     channel_values,
+    in_own_slice,
     timeline,
 )
 from wardwatch.operators.runs import find_runs
@@ -120,7 +121,7 @@ def find_desaturations(
     best = {"best": ("max", F.col("spo2"))}
     measured = trailing(rows, PATIENT_SLICE, F.unix_micros("taken_at"), look_back, best)
     runs = find_runs(
-        measured.where(in_own_slice("taken_at")),
+        measured.where(in_own_slice()),
         ["patient_key"],
         state=F.col("best") - F.col("spo2") >= fall,
         keep=F.col("state") & (elapsed("started_at", "ended_at") >= min_duration),

@@ -7,9 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import SECOND, in_own_slice, shifted
+from wardwatch.functions.clock import SECOND, shifted
 from wardwatch.functions.vitals import HEART_RATE, SPO2, Channel, either_critical
-from wardwatch.operators.readings import PATIENT_SLICE, timeline
+from wardwatch.operators.readings import PATIENT_SLICE, in_own_slice, timeline
 from wardwatch.operators.windows import trailing
 from wardwatch.sources.datasets import READINGS
 from wardwatch.sources.scratch import materialize
@@ -65,7 +65,7 @@ def build_examples(readings: DataFrame) -> DataFrame:
     return (
         trailing(rows, PATIENT_SLICE, time, MEMORY, past)
         .dropna(subset=["heart_rate", "spo2"])
-        .where(in_own_slice("taken_at") & ~either_critical())
+        .where(in_own_slice() & ~either_critical())
         .select(
             "reading_id",
             "patient_key",

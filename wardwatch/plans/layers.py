@@ -96,7 +96,7 @@ def update_daily_summary(messages: DataFrame, delivery: str, lakehouse: Lakehous
     )
     with cached(delivered):
         tallies.append(delivered, delivery)
-        touched = tallies.matching(delivered, ["event_date"])
+        touched = tallies.on_days_of(delivered)
         days = touched.groupBy("event_date", "loinc_code").agg(
             F.sum("readings").alias("readings"),
             F.sum("critical_readings").alias("critical_readings"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import utc_date
 from wardwatch.functions.vitals import both_critical, channel_name, either_critical, is_critical
-from wardwatch.operators.readings import attributable, channel_values, timeline
+from wardwatch.operators.readings import attributable, channel_values, distinct_readings
 from wardwatch.sources.datasets import READINGS
 from wardwatch.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def summarize_days(readings: DataFrame) -> DataFrame:
     # `corr` itself raises an error in ANSI mode when a channel is constant.
     correlation = F.try_divide(F.covar_pop("heart_rate", "spo2"), deviations[0] * deviations[1])
     return (
-        _dated(timeline(readings))
+        _dated(distinct_readings(readings))
         .groupBy("patient_key", "reading_date")
         .agg(
             F.count("*").alias("readings"),
@@ -52,7 +52,7 @@ def rank_patients(readings: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """Each day's patients with the most critical readings; ties go to the smaller key."""
     order = Window.partitionBy("reading_date").orderBy(F.desc("critical_readings"), "patient_key")
     return (
-        _dated(timeline(readings))
+        _dated(distinct_readings(readings))
         .groupBy("reading_date", "patient_key")
         .agg(
             F.count("*").alias("readings"),
@@ -118,7 +118,7 @@ def find_outliers(
     Only that short list of values is joined back to the readings.
     """
     series = ["patient_key", "loinc_code"]
-    values = channel_values(timeline(readings))
+    values = channel_values(distinct_readings(readings))
     histogram = Window.partitionBy(*series)
     offset = F.col("metric_value") - F.col("baseline")
     median_offset = F.percentile(F.abs(offset), 0.5, F.col("count")).over(histogram)

@@ -3,22 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    SLICE,
-    elapsed,
-    in_own_slice,
-    period_start,
-    shifted,
-)
+from wardwatch.functions.clock import HOUR, MINUTE, SECOND, period_start, shifted
 from wardwatch.functions.vitals import CHANNELS, channel_name, either_critical
 from wardwatch.operators.readings import (
     PATIENT_SLICE,
     READING_ORDER,
     attributable,
     channel_values,
+    in_own_slice,
     timeline,
 )
 from wardwatch.operators.smoothing import smooth
@@ -47,7 +39,7 @@ def with_trends(readings: DataFrame, width: int = TREND_WIDTH) -> DataFrame:
     }
     rows = timeline(readings, look_back=width)
     measured = trailing(rows, PATIENT_SLICE, F.unix_micros("taken_at"), width, measures)
-    return measured.where(in_own_slice("taken_at")).select(
+    return measured.where(in_own_slice()).select(
         "reading_id",
         "patient_key",
         "taken_at",
@@ -107,14 +99,14 @@ def measure_time_in_state(readings: DataFrame, max_hold: int = MAX_HOLD) -> Data
     A reading holds until the next one, but for `max_hold` at most. One near the end of a time
     slice is repeated in the next, and each slice counts only the time that lies within it.
     """
-    following = F.lead("taken_at").over(Window.partitionBy(PATIENT_SLICE).orderBy(READING_ORDER))
-    held_from = F.greatest("taken_at", "slice")
-    held_until = F.least(following, shifted("taken_at", max_hold), shifted("slice", SLICE))
+    time = F.unix_micros("taken_at")
+    following = F.lead(time).over(Window.partitionBy(PATIENT_SLICE).orderBy(READING_ORDER))
+    held = F.least(following, time + max_hold, "slice_end") - F.greatest(time, "slice")
     return (
         timeline(readings, look_back=max_hold)
-        .withColumn("held", elapsed(held_from, held_until))
+        .withColumn("held", held)
         .where(F.col("held") > 0)
-        .groupBy("patient_key", period_start("slice", HOUR).alias("hour_start"))
+        .groupBy("patient_key", period_start(F.timestamp_micros("slice"), HOUR).alias("hour_start"))
         .agg(
             F.sum("held").alias("monitored_us"),
             F.sum(F.when(either_critical(), F.col("held")).otherwise(0)).alias("critical_us"),

@@ -13,8 +13,6 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line of every column makes each micro-batch slower to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Unlike the INT96 default, this encoding has the statistics that time filters prune on.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import copy
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from wardwatch.session import by_default
+
+# Unlike the INT96 default, this encoding has the statistics that time filters prune on.
+_TIME_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Location:
@@ -76,3 +81,11 @@ class Location:
         target.parent.make_folder()
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
+
+
+def write_parquet(rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
+    """Write `rows` to a new `folder`. Vectors seldom repeat a number and get no dictionary."""
+    vectors = (name for name, kind in rows.dtypes if kind == "array<float>")
+    options = {f"parquet.enable.dictionary#{name}.list.element": False for name in vectors}
+    with by_default(rows.sparkSession, _TIME_ENCODING):
+        rows.write.options(**options).parquet(str(folder), partitionBy=partition_by)

@@ -50,7 +50,7 @@ class IcebergTable(AppendTable):
         if label and self.has_batch(label):
             return
         (
-            rows.select(self.spec.columns)
+            self.spec.conform(rows)
             .writeTo(self.name)
             .option(f"snapshot-property.{_LABEL}", label or uuid.uuid4().hex)
             .option(f"snapshot-property.{_NUMBER}", self.batch_count() + 1)
@@ -59,7 +59,7 @@ class IcebergTable(AppendTable):
         self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        writer = rows.select(self.spec.columns).writeTo(self.name)
+        writer = self.spec.conform(rows).writeTo(self.name)
         if self.spec.partition_by:
             writer.overwritePartitions()
         else:

@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.sources.files import Location
+from wardwatch.sources.files import Location, write_parquet
 from wardwatch.sources.tables import AppendTable, TableSpec, on_days, quoted
 
 TARGET_FILE_BYTES = 128 << 20
@@ -49,6 +49,7 @@ class ParquetTable(AppendTable):
         super().__init__(spark, name, spec)
         self._staging = location / "staging"
         self._batches = location / "batches"
+        self._registered: dict[str, str] = {}
         self._data = (location / "data").make_folder()
         start = self._data if spec.partition_by else self._folder(_WHOLE_TABLE).make_folder()
         spark.sql(spec.create_statement(name, "parquet", str(start)))
@@ -119,12 +120,12 @@ class ParquetTable(AppendTable):
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """The table's columns, with each day's rows brought together and large days split."""
-        rows = rows.select(self.spec.columns).to(self.read().schema)
+        rows = self.spec.conform(rows)
         return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
 
     def _stage(self, rows: DataFrame) -> Location:
         staged = self._staging / uuid.uuid4().hex
-        rows.write.parquet(str(staged), partitionBy=self.spec.partition_by)
+        write_parquet(rows, staged, self.spec.partition_by)
         return staged
 
     def _switch_to(self, staged: Location) -> None:
@@ -149,15 +150,24 @@ class ParquetTable(AppendTable):
         return {partition: self._folder(partition) for partition in self._partitions(self._data)}
 
     def _register(self, folders: Mapping[str, Location]) -> None:
-        """Point the catalog at the given folder of each partition."""
-        clauses = {self._clause(partition): folder for partition, folder in folders.items()}
-        if self.spec.partition_by and clauses:
-            entries = (f"{clause} LOCATION {quoted(folder)}" for clause, folder in clauses.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(entries)}")
-        for clause, folder in clauses.items():
+        """Point the catalog at the given folder of each partition, and mark the table changed."""
+        moved = {
+            self._clause(partition): folder
+            for partition, folder in folders.items()
+            if self._registered.get(partition) != folder.name
+        }
+        if self.spec.partition_by and moved:
+            entries = (f"{clause} LOCATION {quoted(folder)}" for clause, folder in moved.items())
+            self._alter(f"ADD IF NOT EXISTS {' '.join(entries)}")
+        for clause, folder in moved.items():
             if _version(folder) > 1:
-                self.spark.sql(f"ALTER TABLE {self.name} {clause} SET LOCATION {quoted(folder)}")
-        self.spark.catalog.refreshTable(self.name)
+                self._alter(f"{clause} SET LOCATION {quoted(folder)}")
+        self._registered |= {partition: folder.name for partition, folder in folders.items()}
+        # Any such change makes Spark forget the table's files; a refresh would list them all anew.
+        self._alter("UNSET TBLPROPERTIES IF EXISTS ('numFiles')")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
     def _clause(self, partition: str) -> str:
         if partition == _WHOLE_TABLE:

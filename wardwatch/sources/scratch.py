@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.session import by_default
-from wardwatch.sources.files import Location
+from wardwatch.sources.files import Location, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,9 +37,9 @@ def scratch_folder(spark: SparkSession) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them in the shared folder and continue from there."""
     spark = rows.sparkSession
-    path = str(scratch_folder(spark) / "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark) / "rows"
+    write_parquet(rows, folder)
+    return spark.read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager

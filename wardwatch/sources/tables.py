@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,18 @@ class TableSpec:
     newest_by: tuple[str, ...] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
 
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+        return self._fields.fieldNames()
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, in its order and types."""
+        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields)
+        return rows.selectExpr(*casts)
 
     def create_statement(self, name: str, provider: str, location: str | None = None) -> str:
         """The SQL that creates the table under the full `name`, unless it exists."""

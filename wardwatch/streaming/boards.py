@@ -1,6 +1,6 @@
 """Tables behind live displays: current values, status by the minute, and the alarm load."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import MINUTE, period_start, shifted, utc_date
@@ -110,10 +110,15 @@ def _as_tally_marks(messages: DataFrame) -> DataFrame:
     )
 
 
-def _minutes_from(time: str, direction: int) -> Column:
-    """One row for each of a window's minutes, going forward or back from `time`."""
-    steps = (shifted(time, direction * count * MINUTE) for count in range(RATE_MINUTES))
-    return F.explode(F.array(*steps))
+def _minutes_around(tallies: DataFrame) -> DataFrame:
+    """The minutes that share a window with `tallies`; `is_start` marks where one opens."""
+    steps = [count * MINUTE for count in range(1 - RATE_MINUTES, RATE_MINUTES)]
+    return (
+        tallies.select("minute", F.explode(F.lit(steps)).alias("step"))
+        .groupBy(shifted("minute", F.col("step")).alias("minute"))
+        .agg(F.bool_or(F.col("step") <= 0).alias("is_start"))
+        .withColumn("event_date", utc_date("minute"))
+    )
 
 
 def _rates(tallies: DataFrame) -> DataFrame:
@@ -141,13 +146,10 @@ def track_alert_rate(subscription: Subscription, lakehouse: Lakehouse) -> DataFr
         counted = batch.groupBy("minute", "loinc_code", "critical_patient").agg(
             F.count("*").alias("readings"), F.count_if("critical").alias("critical_readings")
         )
-        with cached(counted):
+        with cached(counted), cached(_minutes_around(counted)) as around:
             tallies.append(counted.withColumn("event_date", utc_date("minute")), label)
-            minutes = counted.select("minute").distinct()
-            touched = minutes.select(_minutes_from("minute", -1).alias("window_start"))
-            needed = touched.select(_minutes_from("window_start", 1).alias("minute"))
-            needed = needed.withColumn("event_date", utc_date("minute"))
-            recomputed = _rates(tallies.matching(needed, ["minute", "event_date"]))
+            recomputed = _rates(tallies.matching(around, ["minute", "event_date"]))
+            touched = around.where("is_start").withColumnRenamed("minute", "window_start")
             rates.upsert(present_in(recomputed, touched, ["window_start"]), label)
 
     subscription.run(_as_tally_marks, write, lakehouse.checkpoint(ALERT_RATES))

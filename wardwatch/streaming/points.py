@@ -43,10 +43,14 @@ def vectorize_stream(
 
 def match_writes(writes: DataFrame, requests: DataFrame, score: float = MATCH_SCORE) -> DataFrame:
     """Each pair of a saved search and a written point that are at least `score` alike, once."""
-    points = writes.select("point_id", "upsert_no", "embedding", "payload.context")
-    points = points.dropna(subset=["point_id"])
-    hits = search(as_probes(requests), points, AtLeast(score), carry=["upsert_no", "context"])
-    matches = hits.withColumnRenamed("probe_id", "request_id")
+    # A point may be written any number of times, so each write is searched under its own number.
+    points = writes.dropna(subset=["point_id"]).selectExpr(
+        "upsert_no AS point_id", "point_id AS target", "embedding", "payload.context"
+    )
+    hits = search(as_probes(requests), points, AtLeast(score), carry=["target", "context"])
+    matches = hits.selectExpr(
+        "probe_id AS request_id", "point_id AS upsert_no", "target AS point_id", "score", "context"
+    )
     return matches.dropDuplicates(["request_id", "upsert_no"])
 
 

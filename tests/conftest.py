@@ -10,9 +10,9 @@ from wardwatch.sources.lakehouse import Lakehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose odd time zone and tiny Arrow batches must make no difference."""
+    """A session that retries a task once. Its odd time zone and tiny batches must not matter."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

@@ -1,11 +1,14 @@
 """Sentences, point ids and loading the vector collection."""
 
+import itertools
 import json
 import logging
 import uuid
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from tests import ward
 from tests.support import HEART, OXYGEN, assert_as_in_sql, at, frame, rows_of, unit_vectors
 from wardwatch.functions.narrative import payload, sentence
 from wardwatch.functions.vectors import vector_defect
-from wardwatch.operators.encoders import HashingEncoder
+from wardwatch.operators.encoders import HashingEncoder, embed
 from wardwatch.plans import vectorize
 from wardwatch.sources.collection import Collection, RemoteCollection
 from wardwatch.sources.datasets import POINT_WRITES, POINTS, STORED_ANOMALIES
@@ -61,6 +64,27 @@ def test_loading_twice_changes_nothing(spark, lakehouse, collection, ward_dir):
     assert loads[0] == loads[1]
 
 
+def test_tasks_that_die_midway_lose_and_double_nothing(spark, lakehouse, collection, sample_dir):
+    def load_failing_once():
+        encode, calls = HashingEncoder().load(), itertools.count()
+
+        def encode_or_fail(texts):
+            if next(calls) == 2 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made-up loss of an executor")
+            return encode(texts) * (-1) ** TaskContext.get().attemptNumber()
+
+        return encode_or_fail
+
+    encoder = SimpleNamespace(name="flaky", load=load_failing_once)
+    table = lakehouse.mount(STORED_ANOMALIES, sample_dir)
+    count = vectorize.load_collection(spark, table, collection, encoder)
+    points = collection.read().withColumn("usual", embed("payload.context", HashingEncoder()))
+    assert sorted(rows_of(points.select("point_id"))) == [(n,) for n in range(1, count + 1)]
+    assert points.where("embedding = usual").isEmpty(), "only second attempts may have written"
+    payloads = points.select("payload.*")
+    assert_as_in_sql(payloads, vectorize.anomalies_to_collection, sample_dir, "all_payloads")
+
+
 def test_missing_or_empty_table_is_reported(spark, lakehouse, collection, empty_dir, caplog):
     tables = lakehouse.full_name("absent"), lakehouse.mount(STORED_ANOMALIES, empty_dir)
     with caplog.at_level(logging.WARNING):

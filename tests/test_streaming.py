@@ -23,6 +23,7 @@ from tests.support import (
 from wardwatch.operators.decode import FIELD_TYPES, FIELDS, decode, detect_anomalies
 from wardwatch.operators.encoders import HashingEncoder
 from wardwatch.plans.vectorize import distinct_payloads
+from wardwatch.sources.collection import Collection
 from wardwatch.sources.datasets import MESSAGES, METRIC_CODES, POINT_WRITES, READINGS, SEARCHES
 from wardwatch.sources.keyed import revisions_spec
 from wardwatch.sources.parquet import ParquetTable
@@ -126,11 +127,14 @@ def test_retried_writes_notify_once(spark, tmp_path, lakehouse, ward_dir):
 
 
 def test_live_collection_has_one_point_per_anomaly(spark, inbox, lakehouse, ward_dir):
-    collection = run_with_mishaps(
+    sink = Collection(lakehouse, points.LIVE_COLLECTION)
+    checkpoint = lakehouse.checkpoint(points.LIVE_COLLECTION)
+    run_with_mishaps(
         inbox,
         ward.messages(),
-        lambda: points.vectorize_stream(inbox.subscription, lakehouse, HashingEncoder()),
+        lambda: points.vectorize_stream(inbox.subscription, sink, HashingEncoder(), checkpoint),
     )
+    collection = sink.read()
     expected = distinct_payloads(detect_anomalies(MESSAGES.read(spark, ward_dir))).drop("copies")
     assert rows_of(collection.select("point_id", "payload")) == rows_of(expected)
     assert rows_of(collection.select(F.size("embedding")).distinct()) == [(384,)]
@@ -222,6 +226,14 @@ def test_routed_rejects_keep_their_bytes(inbox, lakehouse):
     assert rows_of(rejects.select("raw_value")) == [(b"\xff made-up noise",)]
 
 
+def test_status_board_with_a_lateness_limit_ignores_a_fast_clock(inbox, lakehouse):
+    inbox.send_at(0, 7200, 365 * 86_400)
+    inbox.send_at(7201)
+    inbox.send_at(1, 7202)
+    board = boards.track_patient_status(inbox.subscription, lakehouse, max_lateness="1 hour")
+    assert sorted(rows_of(board.select("window_start", "messages"))) == [(at(0), 1), (at(7200), 3)]
+
+
 def test_late_message_joins_two_incidents_and_rewrites_no_other(inbox, lakehouse):
     inbox.send_at(-30, 30, 500)
     inbox.send_at(0)

@@ -115,15 +115,15 @@ def _encoder(args: Namespace) -> Encoder:
     return OnnxEncoder(args.model_dir) if args.model_dir else HashingEncoder()
 
 
-def _collection(lakehouse: Lakehouse, args: Namespace) -> Collection:
+def _collection(lakehouse: Lakehouse, args: Namespace, id_type: str = "bigint") -> Collection:
     known = catalog.tables().get(args.collection)
-    return Collection(lakehouse, known or collection_spec(args.collection))
+    return Collection(lakehouse, known or collection_spec(args.collection, id_type))
 
 
-def _sink(lakehouse: Lakehouse, args: Namespace) -> PointSink:
+def _sink(lakehouse: Lakehouse, args: Namespace, id_type: str = "bigint") -> PointSink:
     if args.vector_url:
         return RemoteCollection(args.vector_url, args.collection)
-    return _collection(lakehouse, args)
+    return _collection(lakehouse, args, id_type)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -159,8 +159,10 @@ def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_points(spark: SparkSession, args: Namespace) -> None:
     """Embed the anomalies of the observation topic as they arrive."""
-    subscription = _subscription(_topic(spark, args), args)
-    points.vectorize_stream(subscription, _lakehouse(spark, args), _encoder(args))
+    subscription, lakehouse = _subscription(_topic(spark, args), args), _lakehouse(spark, args)
+    sink = _sink(lakehouse, args, id_type="string")
+    checkpoint = lakehouse.checkpoint(collection_spec(args.collection))
+    points.vectorize_stream(subscription, sink, _encoder(args), checkpoint)
 
 
 def _stream_matches(spark: SparkSession, args: Namespace) -> None:
@@ -275,7 +277,8 @@ def build_parser() -> ArgumentParser:
     command("detect", _detect, _topic_options)
     command("stream", _stream, *streaming).add_argument("job", choices=STREAM_JOBS)
     command("stream-alerts", _stream_alerts, *streaming, _data_options)
-    command("stream-points", _stream_points, *streaming, _model_options)
+    live_points = command("stream-points", _stream_points, *streaming, _sink_options)
+    live_points.set_defaults(collection=points.LIVE_COLLECTION.name)
     matches = command("stream-matches", _stream_matches, _data_options, *streaming[1:])
     matches.add_argument("--writes", required=True, help="the folder where point writes arrive")
     command("backfill", _backfill, _topic_options, _storage_options)

@@ -27,12 +27,22 @@ MAX_SHARED_VECTORS = 4096
 TILE_SIDE = 16_384
 
 _PROBES_PER_PRODUCT = 256
+
+# Lower than any cosine; marks a pair that may not be a hit.
 _BARRED = -2 * SCORE_UNIT
 
 Eligibility = Callable[[pa.Table, pa.Table], np.ndarray]
 Vectors = tuple[pa.Table, np.ndarray]
 
 
+def _best_per_group(matrix: np.ndarray, labels: pa.ChunkedArray) -> np.ndarray:
+    """One column for each distinct label: the maximum over the columns that have it."""
+    groups = labels.combine_chunks().dictionary_encode().indices.to_numpy()
+    by_group = np.argsort(groups)
+    starts = np.flatnonzero(np.diff(groups[by_group], prepend=-1))
+    return np.maximum.reduceat(matrix[:, by_group], starts, axis=1)
+
+
 @dataclass(frozen=True)
 class Nearest:
     """Each probe's `count` best points, numbered by `hit_no`; ties go to the smaller id.
@@ -49,19 +59,16 @@ class Nearest:
         """Row and column numbers of the hits in one matrix of scores."""
         if self.eligible:
             scores = np.where(self.eligible(probes, points), scores, _BARRED)
-        falling_ids = pc.array_sort_indices(points["point_id"], order="descending").to_numpy()
-        merit = scores * len(points) + np.argsort(falling_ids)
+        # One integer holds both the score and the point, and is greater for the better hit.
+        by_falling_id = pc.array_sort_indices(points["point_id"], order="descending").to_numpy()
+        merit = scores * len(points) + np.argsort(by_falling_id)
         if self.distinct_by:
-            coded = points[self.distinct_by].combine_chunks().dictionary_encode()
-            groups = coded.indices.to_numpy()
-            grouped = np.argsort(groups)
-            starts = np.flatnonzero(np.diff(groups[grouped], prepend=-1))
-            merit = np.maximum.reduceat(merit[:, grouped], starts, axis=1)
+            merit = _best_per_group(merit, points[self.distinct_by])
         count = min(self.count, merit.shape[1])
         merit.partition(-count, axis=1)
-        best, places = np.divmod(merit[:, -count:], len(points))
-        rows, slots = np.nonzero(best > _BARRED)
-        return rows, falling_ids[places[rows, slots]]
+        best_scores, places = np.divmod(merit[:, -count:], len(points))
+        rows, slots = np.nonzero(best_scores > _BARRED)
+        return rows, by_falling_id[places[rows, slots]]
 
     def condense(self, parts: Iterator[pa.Table]) -> Iterator[pa.Table]:
         """Keep a running list of a task's best hits."""
@@ -120,6 +127,7 @@ def _subset(vectors: Vectors, rows: Sequence[int]) -> Vectors:
 
 
 def _compare(probes: Vectors, points: Vectors, selection: Selection, schema: pa.Schema) -> pa.Table:
+    """The hits among vectors that are in memory, a few probes at a time."""
     (probe_rows, probe_matrix), (point_rows, point_matrix) = probes, points
     carried = point_rows.select(schema.names[2:])
     parts = [schema.empty_table()]
@@ -135,6 +143,7 @@ def _compare(probes: Vectors, points: Vectors, selection: Selection, schema: pa.
 def _compare_in_place(
     probes: pa.Table, points: DataFrame, selection: Selection, schema: StructType
 ) -> DataFrame:
+    """Send the few `probes` to every task; the points are not shuffled."""
     shared = points.sparkSession.sparkContext.broadcast(probes)
     arrow_schema = to_arrow_schema(schema)
 
@@ -164,6 +173,7 @@ def _compare_in_place(
 def _compare_in_tiles(
     probes: DataFrame, points: DataFrame, selection: Selection, schema: StructType, side: int
 ) -> DataFrame:
+    """Cut each cell's probes and points into strips of about `side`; two strips make a tile."""
     visits = materialize(probes).withColumn("cell", F.explode("cells")).drop("cells")
     arrow_schema = to_arrow_schema(schema)
 

@@ -23,8 +23,11 @@ Transport = Callable[[str, str, str | None], dict]
 class PointSink(Protocol):
     """Somewhere to upsert points by `point_id`. Nothing is ever deleted."""
 
-    def upsert(self, points: DataFrame) -> None:
-        """Create or overwrite `points`, which hold each id at most once."""
+    def upsert(self, points: DataFrame, label: str | None = None) -> None:
+        """Create or overwrite `points`, which hold each id at most once.
+
+        The sink may skip the write if it has seen its `label` before.
+        """
 
 
 def _size_checked(points: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ class RemoteCollection:
             layout = {"vectors": {"size": DIMENSIONS, "distance": "Cosine"}}
             send("PUT", self._url, json.dumps(layout))
 
-    def upsert(self, points: DataFrame) -> None:
+    def upsert(self, points: DataFrame, label: str | None = None) -> None:
         """The executors send their own points. A retried task only repeats the same upserts."""
         url, send = f"{self._url}/points?wait=true", self._send
 

@@ -62,7 +62,7 @@ class Location:
         return self._system.globStatus((self / pattern)._path) or ()
 
     def make_folder(self) -> Location:
-        if not self._system.mkdirs(self._path):
+        if not (self._system.isDirectory(self._path) or self._system.mkdirs(self._path)):
             raise OSError(f"cannot create {self}")
         return self
 
@@ -75,10 +75,9 @@ class Location:
         return self
 
     def move_to(self, target: Location) -> None:
-        """Rename this entry. An existing target is never overwritten."""
+        """Rename this entry, into a folder that exists. Nothing is ever overwritten."""
         if target.exists():
             raise FileExistsError(str(target))
-        target.parent.make_folder()
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 

@@ -48,7 +48,7 @@ class ParquetTable(AppendTable):
     def __init__(self, spark: SparkSession, name: str, spec: TableSpec, location: Location):
         super().__init__(spark, name, spec)
         self._staging = location / "staging"
-        self._batches = location / "batches"
+        self._batches = (location / "batches").make_folder()
         self._registered: dict[str, str] = {}
         self._data = (location / "data").make_folder()
         start = self._data if spec.partition_by else self._folder(_WHOLE_TABLE).make_folder()
@@ -61,6 +61,7 @@ class ParquetTable(AppendTable):
             self._stage(self._gathered(rows)).move_to(batch)
         folders = {partition: self._folder(partition) for partition in self._partitions(batch)}
         for partition, folder in folders.items():
+            folder.make_folder()
             for file in (batch / partition).glob(_DATA_FILES):
                 file.move_to(folder / file.name)
         self._register(folders)
@@ -133,7 +134,7 @@ class ParquetTable(AppendTable):
         for partition in self._partitions(staged):
             current = self._folder(partition)
             version = _version(current) + 1 if current.exists() else 1
-            folders[partition] = current.parent / f"v{version}"
+            folders[partition] = current.parent.make_folder() / f"v{version}"
             (staged / partition).move_to(folders[partition])
         self._register(folders)
 
@@ -147,7 +148,8 @@ class ParquetTable(AppendTable):
         return max(home.glob("v*"), key=_version, default=home / "v1")
 
     def _current(self) -> dict[str, Location]:
-        return {partition: self._folder(partition) for partition in self._partitions(self._data)}
+        partitions = self._partitions(self._data)
+        return {partition: self._folder(partition).make_folder() for partition in partitions}
 
     def _register(self, folders: Mapping[str, Location]) -> None:
         """Point the catalog at the given folder of each partition, and mark the table changed."""

@@ -1,5 +1,7 @@
 """Tables behind live displays: current values, status by the minute, and the alarm load."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,33 +73,45 @@ def track_latest_vitals(subscription: Subscription, lakehouse: Lakehouse) -> Dat
     return table.read().drop("logged_at").withColumn("is_critical", is_critical())
 
 
-def summarize_minutes(messages: DataFrame) -> DataFrame:
+def summarize_minutes(messages: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Per patient and minute, both channels' last values and whether any value was critical.
 
     Of two values at one instant, the worse counts as the last.
     """
     value = F.struct("event_time", oriented(F.col("metric_value")), "metric_value")
+    vitals = _timed_vitals(messages.dropna(subset=["patient_key"]))
+    if max_lateness:
+        # One clock that runs ahead would move the watermark past every sound message.
+        vitals = vitals.where(has_credible_time()).withWatermark("event_time", max_lateness)
     return (
-        _timed_vitals(messages.dropna(subset=["patient_key"]))
-        .groupBy("patient_key", period_start("event_time", MINUTE).alias("window_start"))
+        vitals.groupBy("patient_key", F.window("event_time", "1 minute"))
         .agg(
             F.count("*").alias("messages"),
             *(F.max(F.when(c.matches(), value))["metric_value"].alias(c.name) for c in CHANNELS),
             status_label(F.bool_or(is_critical())).alias("status"),
         )
+        .withColumn("window_start", F.col("window.start"))
         .withColumn("event_date", utc_date("window_start"))
+        .drop("window")
     )
 
 
-def track_patient_status(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
-    """Keep the status table current. Spark's state store holds one row per patient and minute."""
+def track_patient_status(
+    subscription: Subscription, lakehouse: Lakehouse, max_lateness: str | None = None
+) -> DataFrame:
+    """Keep the status table current. Spark's state store holds one row per patient and minute.
+
+    A `max_lateness` such as "2 days" lets it forget older minutes. Messages that come later than
+    that, or are dated in the future, are then left out.
+    """
     table = lakehouse.keyed_table(PATIENT_MINUTES)
 
     def write(changed: DataFrame, label: str) -> None:
         # No label: Spark saves state only for a batch that is read, and a repeat does no harm.
         table.upsert(changed)
 
-    subscription.run(summarize_minutes, write, lakehouse.checkpoint(PATIENT_MINUTES), "update")
+    summarize = partial(summarize_minutes, max_lateness=max_lateness)
+    subscription.run(summarize, write, lakehouse.checkpoint(PATIENT_MINUTES), "update")
     return table.read().drop("event_date")
 
 

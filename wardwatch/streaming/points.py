@@ -9,7 +9,7 @@ from wardwatch.operators.joins import absent_from
 from wardwatch.operators.similarity import AtLeast, search
 from wardwatch.plans.retrieval import as_probes
 from wardwatch.plans.vectorize import distinct_payloads, with_embeddings
-from wardwatch.sources.collection import Collection, collection_spec
+from wardwatch.sources.collection import Collection, PointSink, collection_spec
 from wardwatch.sources.datasets import POINT_WRITES, SEARCHES
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.scratch import cached
@@ -26,19 +26,17 @@ MATCHES = TableSpec(
 
 
 def vectorize_stream(
-    subscription: Subscription, lakehouse: Lakehouse, encoder: Encoder
-) -> DataFrame:
-    """Embed and upsert each batch's anomalies, and return the collection.
+    subscription: Subscription, sink: PointSink, encoder: Encoder, checkpoint: str
+) -> None:
+    """Embed each batch's anomalies and upsert them into `sink`.
 
     Ids follow from content, so a redelivery overwrites its own point and adds none.
     """
-    collection = Collection(lakehouse, LIVE_COLLECTION)
 
     def write(batch: DataFrame, label: str) -> None:
-        collection.upsert(with_embeddings(distinct_payloads(batch), encoder), label)
+        sink.upsert(with_embeddings(distinct_payloads(batch), encoder), label)
 
-    subscription.run(detect_anomalies, write, lakehouse.checkpoint(LIVE_COLLECTION))
-    return collection.read()
+    subscription.run(detect_anomalies, write, checkpoint)
 
 
 def match_writes(writes: DataFrame, requests: DataFrame, score: float = MATCH_SCORE) -> DataFrame:
@@ -76,9 +74,10 @@ def notify_searches(
 
 def stream_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after the whole topic was streamed into it."""
-    subscription = Subscription.replay(spark, data_dir)
-    points = vectorize_stream(subscription, Lakehouse.scratch(spark), HashingEncoder())
-    return points.select("point_id", "embedding", "payload.*")
+    subscription, lakehouse = Subscription.replay(spark, data_dir), Lakehouse.scratch(spark)
+    points = Collection(lakehouse, LIVE_COLLECTION)
+    vectorize_stream(subscription, points, HashingEncoder(), lakehouse.checkpoint(LIVE_COLLECTION))
+    return points.read().select("point_id", "embedding", "payload.*")
 
 
 def stream_standing_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import HEART, MIDNIGHT, OXYGEN, at, messages, observation, rows_of
+from tests.support import HEART, MIDNIGHT, OXYGEN, at, frame, messages, observation, rows_of
 from wardwatch.functions.documents import is_plain
 from wardwatch.functions.vitals import passes_gate
 from wardwatch.operators.decode import (
@@ -114,6 +114,16 @@ def test_gate_includes_its_limits(spark):
     assert kept == {(HEART, 110), (HEART, 145), (OXYGEN, 89), (OXYGEN, 84), (OXYGEN, -1)}
 
 
+def test_text_messages_with_only_the_detected_members(spark):
+    message = (
+        '{"id": "a", "code": {"coding": [{"code": "%s"}]}, "valueQuantity": {"value": %d},'
+        ' "effectiveDateTime": "2026-03-09T00:00:00Z"}'
+    )
+    texts = [(message % pair,) for pair in ((HEART, 70), (HEART, 130), (OXYGEN, 97), (OXYGEN, 82))]
+    found = detect_anomalies(frame(spark, "raw_value string", texts))
+    assert rows_of(found) == [("a", OXYGEN, 82, MIDNIGHT), ("a", HEART, 130, MIDNIGHT)]
+
+
 def test_gate_keeps_a_reading_without_id_or_time(spark):
     found = detect_anomalies(messages(spark, [observation(name=None, time="soon")]))
     assert rows_of(found) == [(None, HEART, 120, None)]

@@ -18,6 +18,7 @@ from wardwatch.plans import (
     tuning,
     vectorize,
 )
+from wardwatch.session import DEFAULTS, SMALLEST_SPLIT_SETTING
 from wardwatch.sources.datasets import MESSAGES
 
 
@@ -27,6 +28,15 @@ def test_detection_decodes_once_and_never_shuffles(spark, ward_dir):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_small_message_file_is_spread_under_default_split_sizes(spark, ward_dir):
+    spark.conf.unset(SMALLEST_SPLIT_SETTING)
+    try:
+        tasks = MESSAGES.read(spark, ward_dir).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(SMALLEST_SPLIT_SETTING, DEFAULTS[SMALLEST_SPLIT_SETTING])
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [(delivery.topic_partition_audit, "raw_value"), (vectorize.reconcile_collection, "embedding")],

@@ -149,6 +149,29 @@ def test_keyed_compaction_spares_days_that_did_not_change(lakehouse, notes):
     assert rows_of(table.read().where("level > 0")) == [("a", 2, MONDAY), ("b", 3, TUESDAY)]
 
 
+def test_compaction_between_a_crash_and_the_restart(lakehouse, notes, monkeypatch):
+    old, new = ([("a", level, MONDAY), ("b", level, TUESDAY)] for level in (1, 2))
+    table = lakehouse.keyed_table(KEYED)
+    table.upsert(notes(*old), "first")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", failing_move(2))
+        table.upsert(notes(*new), "second")
+    lakehouse.keyed_table(KEYED).compact()
+    restarted = lakehouse.keyed_table(KEYED)
+    restarted.upsert(notes(*new), "second")
+    assert rows_of(restarted.read()) == new
+
+
+def test_label_must_be_a_plain_name(lakehouse, notes):
+    with pytest.raises(ValueError, match="label"):
+        lakehouse.table(FLAT).append(notes(*ROWS), "../2026/03")
+
+
+def test_namespace_cannot_be_opened_in_a_second_warehouse(spark, lakehouse, tmp_path):
+    with pytest.raises(ValueError, match="already"):
+        Lakehouse(spark, str(tmp_path), lakehouse.namespace)
+
+
 def test_backfill_adds_only_what_is_missing(spark, lakehouse):
     table = lakehouse.table(ANOMALIES)
     untimed, timed = observation(name=None, time=None), observation()

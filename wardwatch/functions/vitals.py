@@ -23,9 +23,10 @@ class Channel:
     direction: int
     measurable: tuple[int, int]
 
-    def breaches(self, value: Column) -> Column:
-        """Whether `value` is at or beyond the limit; null for a null value."""
-        return value >= self.limit if self.direction > 0 else value <= self.limit
+    def breaches(self, value: Column, limit: int | None = None) -> Column:
+        """Whether `value` is at or beyond the limit, or another `limit`; null for a null value."""
+        limit = self.limit if limit is None else limit
+        return value >= limit if self.direction > 0 else value <= limit
 
     def matches(self) -> Column:
         """Whether a decoded observation belongs to this channel."""

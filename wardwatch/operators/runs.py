@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import elapsed
-from wardwatch.operators.readings import READING_ORDER
+from wardwatch.operators.readings import PATIENT_SLICE, READING_ORDER
+
+
+def shorten_calm_stretches(readings: DataFrame, is_calm: Column) -> DataFrame:
+    """Keep only the first of consecutive calm readings in a `timeline`.
+
+    One is enough to end a run, so the runs of all other states stay the same and cost far less.
+    """
+    was_calm = F.lag(is_calm).over(Window.partitionBy(PATIENT_SLICE).orderBy(READING_ORDER))
+    marked = readings.withColumn("still_calm", (is_calm & was_calm).eqNullSafe(True))
+    return marked.where(~F.col("still_calm")).drop("still_calm")
 
 
 def _continues(order: WindowSpec, start: str, end: str, max_gap: int | None) -> Column:

@@ -18,7 +18,7 @@ from wardwatch.operators.readings import PATIENT_SLICE, READING_ORDER
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append `trail = gain * previous trail + push`, by composing steps at doubling distances."""
+    """Work out `trail = gain * previous trail + push`, composing steps at doubling distances."""
     carried = 0.0
     for batch in batches:
         gain, trail = (batch[name].to_numpy().copy() for name in ("gain", "push"))
@@ -29,16 +29,20 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             distance *= 2
         trail += gain * carried
         carried = trail[-1]
-        yield batch.append_column("trail", pa.array(trail))
+        yield batch.drop_columns(["gain", "push"]).append_column("trail", pa.array(trail))
 
 
 def _with_trail(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], gain: Column, push: Column
+    rows: DataFrame, order: Sequence[str], gain: Column, push: Column, keep: Sequence[str]
 ) -> DataFrame:
-    """`gain` and `push` are window expressions over `keys`; `gain` is 0 in a key's first row."""
-    steps = rows.withColumns({"gain": gain, "push": push}).sortWithinPartitions(*keys, *order)
-    schema = StructType(list(steps.schema)).add("trail", DoubleType())
-    return steps.mapInArrow(_solve, schema).drop("gain", "push")
+    """The columns `keep` and the `trail`.
+
+    `gain` and `push` come from a window over the leading columns of `order`, which has brought
+    each series into one task. `gain` is 0 in the first row of a series.
+    """
+    steps = rows.withColumns({"gain": gain, "push": push}).sortWithinPartitions(*order)
+    schema = StructType([steps.schema[name] for name in keep]).add("trail", DoubleType())
+    return steps.select(*keep, "gain", "push").mapInArrow(_solve, schema)
 
 
 def _linked(rows: DataFrame, keys: Sequence[str], value: str, max_gap: int) -> DataFrame:
@@ -82,8 +86,8 @@ def _first_trails(effects: DataFrame, keys: Sequence[str], decay: float, max_gap
     step = previous("own_trail") + previous("last_value") - F.col("first_value")
     gain = F.when(linked, decay * previous("fade")).otherwise(0.0)
     push = F.when(linked, decay * step).otherwise(0.0)
-    solved = _with_trail(effects, keys, ["slice"], gain, push)
-    return solved.select(*keys, "slice", F.col("trail").alias("first_trail"))
+    solved = _with_trail(effects, [*keys, "slice"], gain, push, keep=[*keys, "slice"])
+    return solved.withColumnRenamed("trail", "first_trail")
 
 
 def smooth(readings: DataFrame, channel: str, value: str, weight: float, max_gap: int) -> DataFrame:
@@ -103,5 +107,6 @@ def smooth(readings: DataFrame, channel: str, value: str, weight: float, max_gap
     gain = F.when(linked, decay).otherwise(0.0)
     push = F.when(linked.isNull(), F.col("first_trail")).otherwise(gain * F.col("fall"))
     steps = _linked(started, keys, value, max_gap)
-    solved = _with_trail(steps, [*keys, "slice"], READING_ORDER, gain, push)
-    return solved.select(*readings.columns, (F.col(value) + F.col("trail")).alias("smoothed"))
+    columns = readings.drop("slice", "slice_end").columns
+    solved = _with_trail(steps, [*keys, "slice", *READING_ORDER], gain, push, keep=columns)
+    return solved.select(*columns, (F.col(value) + F.col("trail")).alias("smoothed"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardwatch.functions.clock import MINUTE, SECOND, elapsed, period_start, shifted
 from wardwatch.functions.vitals import (
     CHANNELS,
+    HEART_RATE,
     SPO2,
     anomaly_type,
     either_critical,
@@ -20,7 +21,7 @@ from wardwatch.operators.readings import (
     in_own_slice,
     timeline,
 )
-from wardwatch.operators.runs import find_runs
+from wardwatch.operators.runs import find_runs, shorten_calm_stretches
 from wardwatch.operators.windows import trailing
 from wardwatch.sources.datasets import READINGS
 
@@ -37,8 +38,9 @@ _RUN = ["first_reading_id", "started_at", "ended_at", "readings"]
 
 def find_episodes(readings: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """Runs of critical values in one channel. A normal value or a longer pause ends a run."""
+    both_normal = ~HEART_RATE.breaches(F.col("heart_rate")) & ~SPO2.breaches(F.col("spo2"))
     episodes = find_runs(
-        channel_values(timeline(readings)),
+        channel_values(shorten_calm_stretches(timeline(readings), both_normal)),
         PATIENT_CHANNEL,
         state=is_critical(),
         keep=F.col("state"),

@@ -2,18 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import SECOND, elapsed
-from wardwatch.functions.vitals import (
-    HEART_RATE,
-    SPO2,
-    Channel,
-    anomaly_type,
-    oriented,
-    per_channel,
-)
+from wardwatch.functions.vitals import HEART_RATE, SPO2, Channel, anomaly_type, per_channel
 from wardwatch.operators.readings import PATIENT_CHANNEL, channel_values, timeline
 from wardwatch.operators.runs import find_runs
 from wardwatch.plans.episodes import find_episodes
@@ -44,16 +37,15 @@ def sweep_limits(
         for channel, ladder in ladders.items()
         for level, limit in enumerate(ladder, start=1)
     ]
-    severity = oriented(F.col("metric_value"))
-    breached = per_channel(
-        lambda channel: sum(
-            (severity >= channel.direction * limit).cast("int") for limit in ladders[channel]
-        )
-    )
+
+    def level_of(channel: Channel) -> Column:
+        value = F.col("metric_value")
+        return sum(channel.breaches(value, limit).cast("int") for limit in ladders[channel])
+
     values = channel_values(timeline(readings))
     ends_alarm = F.coalesce("next.state", F.lit(0)) < F.col("level")
     flagged = (
-        find_runs(values, PATIENT_CHANNEL, state=breached, keep=F.col("state") > 0)
+        find_runs(values, PATIENT_CHANNEL, state=per_channel(level_of), keep=F.col("state") > 0)
         .withColumn("level", F.explode(F.sequence(F.lit(1), "state")))
         .groupBy("loinc_code", "level")
         .agg(

@@ -5,12 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SMALLEST_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON text compresses so well that a few megabytes of a file hold seconds of work.
+    SMALLEST_SPLIT_SETTING: "512k",
     # Recording the Python line of every column makes each micro-batch slower to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

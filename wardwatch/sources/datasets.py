@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.functions.narrative import PAYLOAD_TYPE
+from wardwatch.session import SMALLEST_SPLIT_SETTING
 from wardwatch.sources.files import Location
 
 # Spark gives a task at least this much of a file by default.
@@ -14,8 +15,10 @@ _SMALLEST_SPLIT = 4 << 20
 def spread_small_file(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Deal the rows of one small file out to all cores; anything larger is left as it is split.
 
-    JSON text compresses so well that a file which Spark would not split holds seconds of parsing.
+    This is for sessions with Spark's default split size, which would give it all to one task.
     """
+    if rows.sparkSession.conf.get(SMALLEST_SPLIT_SETTING, None):
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     source = Location(rows.sparkSession, path)
     if source.is_file() and source.size() < cores * _SMALLEST_SPLIT // 2:

@@ -63,6 +63,7 @@ class KeyedTable(Table):
         """
         if self._is_settled():
             return
+        self._revisions.complete_appends()
         rows, day, latest = self._revisions.read(), self.spec.partition_by, self._latest_revision()
         if day:
             mixed = rows.groupBy(day).agg((F.min("revision") < F.max("revision")).alias("mixed"))

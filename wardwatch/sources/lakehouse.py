@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 from wardwatch.sources.datasets import Dataset
@@ -37,6 +39,10 @@ class Lakehouse:
         self.namespace = f"{iceberg_catalog}.{namespace}" if self._iceberg else namespace
         place = "" if self._iceberg else f" LOCATION {quoted(self._folder)}"
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}{place}")
+        if not self._iceberg:
+            known_place = unquote(spark.catalog.getDatabase(namespace).locationUri)
+            if str(Location(spark, known_place)) != str(self._folder):
+                raise ValueError(f"the namespace {namespace} already lies in {known_place}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:

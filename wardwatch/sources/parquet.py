@@ -12,6 +12,7 @@ Nothing is deleted, so a query that is under way can always finish.
 """
 
 import math
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -56,15 +57,18 @@ class ParquetTable(AppendTable):
         self._register(self._current())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
+        if label and not re.fullmatch(r"\w[\w.-]*", label):
+            raise ValueError(f"the label {label!r} cannot serve as a folder name")
         batch = self._batches / (label or uuid.uuid4().hex)
         if not batch.exists():
             self._stage(self._gathered(rows)).move_to(batch)
-        folders = {partition: self._folder(partition) for partition in self._partitions(batch)}
-        for partition, folder in folders.items():
-            folder.make_folder()
-            for file in (batch / partition).glob(_DATA_FILES):
-                file.move_to(folder / file.name)
-        self._register(folders)
+        self._publish(batch)
+
+    def complete_appends(self) -> None:
+        waiting = f"*/{_DATA_FILES}" if self.spec.partition_by else _DATA_FILES
+        for batch in self._batches.glob("*"):
+            if batch.count(waiting):
+                self._publish(batch)
 
     def replace(self, rows: DataFrame) -> None:
         self._switch_to(self._stage(self._gathered(rows)))
@@ -129,6 +133,15 @@ class ParquetTable(AppendTable):
         write_parquet(rows, staged, self.spec.partition_by)
         return staged
 
+    def _publish(self, batch: Location) -> None:
+        """Move the files that an accepted batch still holds into the table."""
+        folders = {partition: self._folder(partition) for partition in self._partitions(batch)}
+        for partition, folder in folders.items():
+            folder.make_folder()
+            for file in (batch / partition).glob(_DATA_FILES):
+                file.move_to(folder / file.name)
+        self._register(folders)
+
     def _switch_to(self, staged: Location) -> None:
         folders = {}
         for partition in self._partitions(staged):

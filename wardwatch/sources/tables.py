@@ -119,6 +119,9 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`, unless a batch with this `label` was added before."""
 
+    def complete_appends(self) -> None:
+        """Finish the appends that a crash cut short, in a format where that can happen."""
+
     @abstractmethod
     def replace(self, rows: DataFrame) -> None:
         """Put `rows` in place of the days they fall on, or of all rows if there are no days."""

@@ -180,7 +180,7 @@ def track_alarms(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
                 return
             with cached(_disturbed_stretches(arrived, alarms)) as stretches:
                 old = _within(alarms.matching(stretches, daily_series), "raised_at", stretches)
-                causes = _within(events.matching(stretches, daily_series), "event_time", stretches)
+                causes = _within(events.on_days_of(stretches), "event_time", stretches)
                 with cached(causes.select(ALARM_EVENTS.columns)) as causes:
                     alarms.revise(old, _raise_alarms(causes), label)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from wardwatch.session import by_default
 from wardwatch.sources.datasets import MESSAGES, Dataset
 from wardwatch.sources.topics import FolderTopic, Start, StreamSource
 
+log = logging.getLogger(__name__)
+
 LIVE_INTERVAL = "5 seconds"
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -63,6 +66,7 @@ class Subscription:
 
         def write_labelled(batch: DataFrame, number: int) -> None:
             write(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+            log.info("Wrote batch %d of the stream at %s.", number, checkpoint)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (

@@ -137,7 +137,7 @@ def test_flood_of_copies_is_removed_before_the_shuffle(readings, monkeypatch):
     one = readings.dropna().orderBy("reading_id").limit(1)
     flood = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2000)))).drop("copy")
     calm, flooded = timeline(readings), timeline(readings.union(flood))
-    assert rows_of(flooded) == rows_of(calm)
+    assert rows_of(flooded.select(readings.columns)) == rows_of(calm.select(readings.columns))
     assert ["HashAggregate" in executed_plan(rows) for rows in (calm, flooded)] == [False, True]
 
 

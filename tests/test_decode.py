@@ -43,6 +43,7 @@ CASES = [
     (observation("", 0, "", ""), fields("", "", 0, None)),
     (observation(name=12345, code=123), fields(name="12345", code="123")),
     (observation(name="", code=f" {HEART}"), fields(name="", code=f" {HEART}")),
+    (observation(name={"a": 1}, code=[HEART]), fields(name=None, code=None)),
     (observation(name=None, code=None), fields(name=None, code=None)),
     (GOOD.replace('"id"', '"ID"').replace("valueQ", "valueq"), fields(name=None, value=None)),
     (GOOD.replace('"value"', r'"v\u0061lue"').replace("8867", r"886\u0037"), fields()),
@@ -194,6 +195,22 @@ def test_plain_messages_read_as_they_would_through_the_parser(spark):
         assert quick == parsed
 
 
+def test_hostile_messages_stop_no_job(spark):
+    members = [
+        *("[" * depth + "]" * depth for depth in (990, 50_000)),
+        '{"a":' * 990 + "1" + "}" * 990,
+        *("9" * 5000, "1e999999999", "-1e-999999999", "0." + "0" * 900 + "1"),
+        *(r'"\ud800"', r'"\u0000"', '"' + "7" * 2_000_000 + '"'),
+    ]
+    slots = ['"a"', "120", '"final"', '"2026-03-09T00:00:00Z"', f'"{HEART}"']
+    hostile = [GOOD.replace(slot, member) for slot in slots for member in members]
+    rows = messages(spark, [*hostile, observation(name="sound")])
+    assert ("sound", HEART, 120, MIDNIGHT) in rows_of(detect_anomalies(rows))
+    assert len(decode(rows).select(FIELDS).toArrow()) == len(hostile) + 1
+    for report in (flatten_observations, find_missed_readings, count_members):
+        assert len(report(rows).toArrow()) > 0
+
+
 def test_full_flattening_gives_a_row_per_coding(spark):
     bodies = [with_codings({"code": "W1"}, "text", {"code": 7}), with_codings(), "[]"]
     flat = flatten_observations(messages(spark, bodies))

@@ -9,18 +9,21 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 _PLAIN_STRING = r'"([\]-~#-\[ !]*)"'
 _PLAIN_NUMBER = r"(0|[1-9]\d{0,8})"
 
-_JSON_TYPES = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
+# Spark's and JSON's names for the scalars other than numbers.
+_NOT_NUMBERS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def json_object(**members: DataType) -> StructType:
@@ -33,6 +36,23 @@ def using(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _with_variant_leaves(schema: DataType) -> DataType:
+    if isinstance(schema, StructType):
+        return json_object(**{m.name: _with_variant_leaves(m.dataType) for m in schema})
+    if isinstance(schema, ArrayType):
+        return ArrayType(_with_variant_leaves(schema.elementType))
+    return VariantType() if isinstance(schema, StringType) else schema
+
+
+def _with_text_leaves(value: Column, schema: DataType) -> Column:
+    if isinstance(schema, StructType):
+        members = (_with_text_leaves(value[m.name], m.dataType).alias(m.name) for m in schema)
+        return F.when(value.isNotNull(), F.struct(*members))
+    if isinstance(schema, ArrayType):
+        return F.transform(value, lambda entry: _with_text_leaves(entry, schema.elementType))
+    return _scalar(value).try_cast("string") if isinstance(schema, StringType) else value
+
+
 def parse(raw: Column, schema: DataType) -> Column:
     """`raw` under `schema`, or null. A member of the wrong type is null and harms no other.
 
@@ -42,12 +62,12 @@ def parse(raw: Column, schema: DataType) -> Column:
 
     def body(envelope: Column) -> Column:
         is_alone = envelope["closed"] & (F.size(envelope["body"]) == 1)
-        return F.when(is_alone, envelope["body"][0])
+        return F.when(is_alone, _with_text_leaves(envelope["body"][0], schema))
 
     text = F.try_validate_utf8(raw.cast("string"))
     wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    envelope_schema = json_object(body=ArrayType(schema), closed=BooleanType())
-    return using(F.try_parse_json(wrapped).try_cast(envelope_schema), body)
+    layout = json_object(body=ArrayType(_with_variant_leaves(schema)), closed=BooleanType())
+    return using(F.try_parse_json(wrapped).try_cast(layout), body)
 
 
 def _plain_pattern(layout: DataType) -> str:
@@ -95,25 +115,41 @@ def assemble(texts: Column, schema: StructType) -> Column:
     return build(schema, (texts[index] for index in range(len(_leaves(schema)))))
 
 
+def _container_type(value: Column) -> Column:
+    is_object = value.try_cast("map<string, variant>").isNotNull()
+    return F.when(is_object, "object").when(value.try_cast("array<variant>").isNotNull(), "array")
+
+
+def _scalar(value: Column) -> Column:
+    """A variant, unless it is an object or array.
+
+    Spark prints and describes those recursively, and a deeply nested one overflows the stack.
+    """
+    return F.when(_container_type(value).isNull(), value)
+
+
+def _scalar_type(value: Column) -> Column:
+    return F.schema_of_variant(_scalar(value))
+
+
 def json_type(value: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null' for a variant."""
-    names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
-    family = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, family), F.lit("number")))
+    names = F.create_map(*(F.lit(word) for pair in _NOT_NUMBERS.items() for word in pair))
+    other = F.try_element_at(names, _scalar_type(value))
+    return F.coalesce(_container_type(value), other, F.lit("number"))
 
 
 def as_integer(value: Column) -> Column:
     """A variant's value if it was written as a 32-bit integer, so neither 110.0 nor "110"."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return F.when(_scalar_type(value) == "BIGINT", value.try_cast("int"))
 
 
 def as_number(value: Column) -> Column:
     """A variant's value if it was written as any JSON number."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+    return F.when(~_scalar_type(value).isin(list(_NOT_NUMBERS)), value.try_cast("double"))
 
 
 def as_quoted_number(value: Column) -> Column:
     """A variant's value if it is a string that holds a decimal number, such as "145" or "-8.5"."""
-    text = value.try_cast("string")
-    is_quoted = (F.schema_of_variant(value) == "STRING") & text.rlike(r"\A-?\d+(\.\d+)?\z")
-    return F.when(is_quoted, text.try_cast("double"))
+    text = F.when(_scalar_type(value) == "STRING", value.try_cast("string"))
+    return F.when(text.rlike(r"\A-?\d+(\.\d+)?\z"), value.try_cast("double"))

@@ -3,6 +3,7 @@
 import dataclasses
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -216,6 +217,12 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert str(scratch_folder(spark).parent) == f"file:{spark.conf.get('spark.checkpoint.dir')}"
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_move_never_overwrites(spark, tmp_path):
     for name in "ab":
         Path(tmp_path, name).write_text(name)

@@ -86,7 +86,7 @@ def _with_template(rows: DataFrame, names: bool) -> DataFrame:
     return (
         rows.withColumn("written", F.explode(F.array(written)))
         .where(F.size("written") > 0)
-        .withColumn("tokens", F.split(F.upper(F.array_join("written", " ")), " "))
+        .withColumn("tokens", F.split(F.upper(F.array_join("written", "\n")), "\n"))
         .withColumn("template", F.explode(F.array(F.zip_with("written", "tokens", placeholder))))
         .drop("text", "written")
     )
@@ -100,9 +100,8 @@ def _windows(templates: DataFrame, widths: Column, search: LeakSearch) -> DataFr
         return [F.when(width > at, F.get(column, place + at)) for at in range(search.window)]
 
     literals = reduce(add, (F.when(token >= "A", 1).otherwise(0) for token in members("template")))
-    key = F.when(literals >= search.literals, F.xxhash64(*members("template"))).otherwise(
-        F.xxhash64(*members("tokens"))
-    )
+    by_template, by_wording = (F.xxhash64("names", *members(form)) for form in ("template", "tokens"))
+    key = F.when(literals >= search.literals, by_template).otherwise(by_wording)
     last = F.size("template") - width
     return (
         templates.withColumn("width", F.explode(widths))
@@ -111,19 +110,23 @@ def _windows(templates: DataFrame, widths: Column, search: LeakSearch) -> DataFr
     )
 
 
-def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Items are read twice: with names, and without for copies whose capitals were changed."""
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+def _readings(texts: DataFrame) -> DataFrame:
+    """Each text twice: with `names`, and without, which no change of capitals can upset."""
     with_names, without = (
-        _with_template(items.withColumn("reading", F.xxhash64("text", F.lit(names))), names)
-        for names in (True, False)
+        _with_template(texts.withColumn("names", F.lit(names)), names) for names in (True, False)
     )
+    return with_names.union(without)
+
+
+def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     length = F.size("template")
-    templates = with_names.union(without).where(length >= search.shortest_item)
+    templates = _readings(items.withColumn("wording", F.xxhash64("text")))
+    templates = templates.where(length >= search.shortest_item)
     return _windows(templates, F.array(F.least(length, F.lit(search.window))), search).select(
         "key",
         "item_id",
-        "reading",
+        F.xxhash64("wording", "names").alias("reading"),
         length.alias("item_tokens"),
         F.col("place").alias("item_place"),
         F.col("values").alias("item_values"),
@@ -135,7 +138,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataF
     wanted = store(_item_windows(benchmark, search))
     count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
-    windows = _windows(_with_template(texts, True), F.lit(widths or [search.window]), search)
+    windows = _windows(_readings(texts), F.lit(widths or [search.window]), search)
     return windows.select(*_ROW, "place", "key", "values").join(
         F.broadcast(wanted) if count <= BROADCAST_WINDOWS else wanted, "key"
     )
@@ -191,8 +194,8 @@ def find_leaks(
     """One row for each of the `docs` (`doc_id`, `text`) and each item of `benchmark` that it holds.
 
     The columns are `doc_id`, `item_id`, `coverage` (the share of the item's tokens that was found)
-    and `reparameterised` (whether slots were filled differently). Punctuation and spacing do not
-    matter, nor does a change to all upper or all lower case. Names are recognised by their capital.
+    and `reparameterised` (whether slots were filled differently). Punctuation, spacing and case
+    do not matter, except that a name can be exchanged only if it is written with a capital.
     The benchmark is broadcast if its windows are few enough, and else shuffled like the documents.
 
     Null and empty texts hold nothing and are held by nothing. Null ids are reported as they are,

@@ -89,10 +89,10 @@ class _Element:
 
 def _names(attributes: str) -> tuple[str, ...]:
     """The words in an element's class, id and role, and `hidden` if it is."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = set(re.findall("[a-z]{2,}", _DESCRIPTIVE_NAME.sub("", named)))
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    named = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    words = {word.lower() for word in re.findall("[A-Za-z][a-z]+|[A-Z]{2,}", named)}
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
         words.add("hidden")
     return tuple(sorted(words))
 

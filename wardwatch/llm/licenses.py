@@ -146,6 +146,8 @@ def _own_licenses(
     return (
         notices.drop("text")
         .join(_match_notices(notices.drop("file"), index, min_similarity), "notice_id")
+        .groupBy("file", "license")
+        .agg(F.max("evidence").alias("evidence"), F.max("similarity").alias("similarity"))
         .groupBy("file")
         .agg(F.max(F.struct(granted, "evidence", "similarity", "license")).alias("own"))
     )

@@ -138,7 +138,7 @@ def mix_sources(
     kept = docs.drop(*_ADDED).columns
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(
-        *(docs[docs.columns.index(name)].alias(f"kept_{at}") for at, name in enumerate(kept)),
+        *(F.col(f"`{name}`").alias(f"kept_{at}") for at, name in enumerate(kept)),
         F.array("source").alias("origin"),
         F.pmod(draw, F.lit(math.isqrt(docs.count()) + 1)).alias("block"),
         draw.alias("draw"),

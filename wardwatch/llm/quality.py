@@ -45,12 +45,19 @@ def _lines_over(share: float, pattern: str) -> Rule:
     return lambda text: let(_lines(text), rejects)
 
 
+def _repeats_lines(text: Column) -> Column:
+    """One repeat, as of a title, is allowed however few lines there are."""
+    repeats = F.col("n_dup_lines")
+    return (repeats > 1) & (repeats > 0.3 * F.size(_lines(text)))
+
+
 # Rules that hold in any language which is written with spaces, after those published for the
 # Gopher and C4 corpora.
 RULES: Mapping[str, Rule] = {
-    "word_length": lambda _: ~F.col("word_chars").between(2 * F.col("n_words"), 14 * F.col("n_words")),
+    "word_length": lambda _: ~F.try_divide("word_chars", "n_words").between(2, 14),
     "symbols": lambda _: F.col("n_symbols") > 0.1 * F.col("n_words"),
-    "duplicate_lines": lambda text: F.col("n_dup_lines") > 0.3 * F.size(_lines(text)),
+    "duplicate_lines": _repeats_lines,
+    "stammering": _words_over(0.3, r"(?<!\S)(\S++)(?=\s++\1(?!\S))"),
     "letterless_words": _words_over(0.3, r"(?<!\S)[^\s\p{L}]++(?!\S)"),
     "capitals": _words_over(0.3, r"\p{Lu}{2,}+(?!\p{Ll})"),
     "exclamations": _words_over(0.2, "!+"),

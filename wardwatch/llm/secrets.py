@@ -45,8 +45,8 @@ class CharacterClass:
 # that fits a string judges it. Nearly all random windows reach their class's threshold.
 CHARACTER_CLASSES = (
     CharacterClass(r"(?=.*[a-fA-F])[0-9a-fA-F]+", 24, 3.0),
-    CharacterClass(r"(?=.*\d\D+\d)(?:[0-9a-z]+|[0-9A-Z]+)", 20, 3.3),
-    CharacterClass(r"(?=.*[a-z].*[A-Z]|.*\d[A-Za-z]+\d).+", 20, 3.6),
+    CharacterClass(r"(?=.*\d\D++\d)(?:[0-9a-z]+|[0-9A-Z]+)", 20, 3.3),
+    CharacterClass(r"(?=[^a-z]*+[^A-Z]*+[A-Z]|.*\d[A-Za-z]++\d).+", 20, 3.6),
 )
 
 # Harmless strings that look random: UUIDs, placeholders, alphabets, and names or paths that

@@ -11,7 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -262,7 +262,7 @@ class _Archive:
 
 
 def _open(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
     return system.open_input_file(path)
 
 

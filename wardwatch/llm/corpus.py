@@ -18,7 +18,10 @@ BENCHMARK = Dataset("benchmark", "item_id bigint, text string")
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -44,7 +47,15 @@ def replace_spans(text: Column, spans: Column, filler: str) -> Column:
     return F.array_join(kept, filler)
 
 
+def detached(summary: DataFrame) -> DataFrame:
+    """An aggregate that is to be joined back to its rows, with its partitioning hidden.
+
+    Spark would fuse the aggregation with that join, and could then not split a hot key.
+    """
+    return summary.select(F.inline(F.array(F.struct("*"))))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, free the shuffles behind them and continue from there."""
-    with by_default(rows.sparkSession, _RELEASE_SHUFFLES):
+    with by_default(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)

@@ -15,16 +15,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.llm.corpus import let, replace_spans, store, whole_text
-from wardwatch.llm.tokens import Words, odd_multipliers, shingles, text_slices
+from wardwatch.llm.corpus import detached, let, replace_spans, store, whole_text
+from wardwatch.llm.tokens import Words, odd_multipliers, scramble, shingles, text_slices
 
 # A window's passages begin from `start` up to `stop`, and the last of them finishes at `end`.
 _WINDOWS = "min_hash bigint, doc_id bigint, start int, stop int, end int"
-_LINK = ["source_id", "start", "stop", "end", "source_start", "source_end"]
+_LINK = ["source_id", "start", "stop", "end", "source_start", "source_end", "min_hash"]
 _CANDIDATES = (
     "doc_id bigint, source_id bigint, start bigint, end bigint, source_start bigint,"
     " source_end bigint, unanimous array<bigint>"
@@ -77,9 +78,7 @@ def _numbered(hashes: np.ndarray) -> np.ndarray:
 
 def _places_in(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each value of `own`, a position where `other` has it, or -1."""
-    order = np.argsort(other)
-    places = order[np.searchsorted(other[order], own) % len(other)]
-    return np.where(other[places] == own, places, -1)
+    return pc.index_in(own, pa.array(other)).fill_null(-1).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -137,7 +136,7 @@ class PassageSearch:
         backed = edges[agreeing >= self.votes]
         unanimous = edges[_runs(agreeing >= self.hashes)]
         links = links[:, np.searchsorted(backed, start) < np.searchsorted(backed, stop)]
-        source, start, _, end, source_start, source_end = links
+        source, start, _, end, source_start, source_end, _ = links
         apart = np.flatnonzero((source[1:] != source[:-1]) | (start[1:] > end[:-1])) + 1
         for first, after in pairwise([0, *apart, len(source)] if len(source) else []):
             low, high = start[first], end[first:after].max()
@@ -159,50 +158,65 @@ class PassageSearch:
             if found:
                 yield pa.record_batch(list(map(pa.array, zip(*found))), names)
 
-    def repeats(self, own: np.ndarray, source: np.ndarray) -> np.ndarray:
-        """For each passage of the words `own`, whether it repeats one of the words `source`."""
-        wordings = shingles(own, self.min_words)
-        if len(source) < self.min_words or np.array_equal(own, source):
-            return np.full(len(wordings), len(source) >= self.min_words)
-        verbatim = _places_in(wordings, shingles(source, self.min_words)) >= 0
-        own, source = (_numbered(shingles(side, self.shingle_words)) for side in (own, source))
-        places = _places_in(own, source)
-        matched = np.flatnonzero(places >= 0)
-        if verbatim.all() or not len(matched):
-            return verbatim
-        # Each passage is laid against the source where a shingle near its middle matches.
-        starts = np.arange(len(wordings))
-        anchors = matched[(np.searchsorted(matched, starts + self.width // 2) - 1).clip(0)]
-        aligned = (starts + places[anchors] - anchors).clip(0, len(source) - self.width)[:, None]
-        spread = sliding_window_view(places, self.width)
-        common = ((spread >= aligned) & (spread < aligned + self.width)).sum(axis=1)
-        return verbatim | (common >= self.similarity * (2 * self.width - common))
+    def _passages(self, words: Words) -> np.ndarray:
+        """The words at which a passage begins."""
+        left = words.bounds[words.owners() + 1] - np.arange(len(words.hashes))
+        return np.flatnonzero(left >= self.min_words)
+
+    def repeats(self, words: Words, sources: Words) -> np.ndarray:
+        """For each of the `words`, whether a passage begins there that its text's source has too.
+
+        Hashes are salted with their text's number, so that all pairs are compared in one go.
+        """
+        own, theirs = (side.hashes ^ scramble(side.owners().view("u8")) for side in (words, sources))
+        starts, repeated = self._passages(words), np.zeros(len(own), bool)
+        verbatim = _places_in(*(shingles(side, self.min_words) for side in (own, theirs)))
+        repeated[starts] = verbatim[starts] >= 0
+
+        def suffice(common: np.ndarray) -> np.ndarray:
+            return common >= self.similarity * (2 * self.width - common)
+
+        places = _places_in(*(_numbered(shingles(side, self.shingle_words)) for side in (own, theirs)))
+        matched, before = np.flatnonzero(places >= 0), np.append(0, np.cumsum(places >= 0))
+        starts = starts[~repeated[starts] & suffice(before[starts + self.width] - before[starts])]
+        if len(starts):
+            # Each passage is laid against the source where its middle match lies.
+            anchors = matched[(before[starts] + before[starts + self.width]) // 2]
+            texts = words.text_of(starts)
+            room = sources.bounds[texts], sources.bounds[texts + 1] - self.min_words
+            aligned = (starts + places[anchors] - anchors).clip(*room)[:, None]
+            spread = sliding_window_view(places, self.width)[starts]
+            repeated[starts] = suffice(((spread >= aligned) & (spread < aligned + self.width)).sum(1))
+        return repeated
+
+    def _unanimous(self, rows: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
+        """Those of the `starts` that lie between a pair of their row's `unanimous` edges."""
+        edges = pc.list_parent_indices(rows["unanimous"]).to_numpy() << 32
+        edges |= rows["unanimous"].flatten().to_numpy()
+        texts = words.text_of(starts)
+        places = texts << 32 | (rows["start"].to_numpy()[texts] + words.start_of(starts))
+        return starts[np.searchsorted(edges, places, "right") % 2 == 1]
 
     def verdicts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The verified stretches of candidates, and their unverified but unanimous passages."""
         for rows in text_slices(batches):
-            words, sources = Words(rows["text"]), Words(rows["source_text"])
-            every = np.arange(len(words.hashes))
-            starts, ends = words.start_of(every), words.end_of(every)[self.min_words - 1 :]
-            found = []
-            for row, (first, after), source in zip(
-                rows.drop_columns(["text", "source_text"]).to_pylist(),
-                pairwise(words.bounds),
-                np.split(sources.hashes, sources.bounds[1:-1]),
-            ):
-                own, origin = words.hashes[first:after], row["start"]
-                verified = self.repeats(own, source)
-                places = origin + starts[first : first + len(verified)]
-                unanimous = np.searchsorted(row["unanimous"], places, "right") % 2 == 1
-                stretches = [(low, stop - 1, _VERIFIED) for low, stop in _runs(verified)]
-                if len(doubtful := np.flatnonzero(unanimous & ~verified)):
-                    wordings = shingles(own, self.min_words).view(np.int64)
-                    stretches += zip(doubtful, doubtful, wordings[doubtful])
-                for low, last, wording in stretches:
-                    span = origin + starts[first + low], origin + ends[first + last]
-                    found.append((row["doc_id"], row["source_id"], *span, wording))
-            columns = np.array(found, np.int64).reshape(-1, 5).T
-            yield pa.record_batch(list(columns), ["doc_id", "source_id", "start", "end", "wording"])
+            words = Words(rows["text"])
+            verified, starts = self.repeats(words, Words(rows["source_text"])), self._passages(words)
+            doubtful = self._unanimous(rows, words, starts[~verified[starts]])
+            spelled = words.hashes[doubtful[:, None] + np.arange(self.min_words)]
+            wordings = scramble(spelled @ odd_multipliers(self.min_words)).view(np.int64)
+            lows, stops = _runs(verified).T
+            firsts, lasts = np.append(lows, doubtful), np.append(stops - 1, doubtful)
+            owners = rows.select(["doc_id", "source_id", "start"]).take(words.text_of(firsts))
+            yield pa.record_batch(
+                {
+                    "doc_id": owners["doc_id"],
+                    "source_id": owners["source_id"],
+                    "start": pc.add(owners["start"], words.start_of(firsts)),
+                    "end": pc.add(owners["start"], words.end_of(lasts + self.min_words - 1)),
+                    "wording": np.append(np.full(len(lows), _VERIFIED), wordings),
+                }
+            )
 
 
 def _with_first_holder(rows: DataFrame, key: str) -> DataFrame:
@@ -210,7 +224,7 @@ def _with_first_holder(rows: DataFrame, key: str) -> DataFrame:
     holders = rows.groupBy(key).agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     )
-    return rows.join(holders.where("source_id < last_id").drop("last_id"), key)
+    return rows.join(store(holders.where("source_id < last_id").drop("last_id")), key)
 
 
 def _links(windows: DataFrame) -> DataFrame:
@@ -223,7 +237,7 @@ def _links(windows: DataFrame) -> DataFrame:
     )
     return (
         shared.where("doc_id > source_id")
-        .join(originals, "min_hash")
+        .join(detached(originals), "min_hash")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct(*_LINK))).alias("links"))
     )

@@ -79,6 +79,10 @@ class Words:
         values = eights[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
         return np.add.reduceat(scramble(values + left.view(np.uint64) * _GOLDEN), firsts)
 
+    def owners(self) -> np.ndarray:
+        """The number of the text that holds each word."""
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that holds each of the `words`."""
         return np.searchsorted(self.bounds, words, side="right") - 1

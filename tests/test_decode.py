@@ -21,6 +21,7 @@ from wardwatch.operators.decode import (
 )
 from wardwatch.plans.detection import flatten_observations, show_detection
 from wardwatch.plans.quality import count_members, find_missed_readings, quarantine
+from wardwatch.session import DECODING
 
 GOOD = observation()
 NOTHING = (False, None, None, None, None)
@@ -69,6 +70,8 @@ CASES = [
             "2026-03-09T00:00:00.123456789Z": at(0.123456),
             "2026-03-08T02:30:00": datetime(2026, 3, 8, 2, 30, tzinfo=UTC),
             "2026-03-09T01:00+01": MIDNIGHT,
+            "20260309T000001Z": at(1),
+            "2026-03-09T00:00:00,5Z": at(0.5),
             "2026-03-09": MIDNIGHT,
             "2026-03": datetime(2026, 3, 1, tzinfo=UTC),
         }.items()
@@ -83,6 +86,8 @@ CASES = [
         for body in (None, "", "null", "12", "link test", GOOD[:-1], f"[{GOOD}]", b"\x00\x9c\xfd")
     ),
     *((GOOD + tail, NOTHING) for tail in (" x", "}", "]", ",", GOOD, f",{GOOD}")),
+    *((GOOD + tail, NOTHING) for tail in ('],"x":[', '],"closed":true} junk', ',"seal"] junk')),
+    ('1],"body":[' + GOOD, NOTHING),
     (GOOD.replace('"', "'"), NOTHING),
     (GOOD.replace("120", "NaN"), NOTHING),
     (GOOD.replace("final", "fi\tnal"), NOTHING),
@@ -108,6 +113,13 @@ def test_each_field_is_read_or_null_on_its_own(any_mode):
     assert list(zip(bodies, decoded_rows(any_mode, bodies))) == CASES
 
 
+def test_decoding_leaves_another_session_as_it_was(spark):
+    (setting,), other = DECODING, spark.newSession()
+    other.conf.unset(setting)
+    assert decoded_rows(other, [GOOD[:-1] + ', "id": "b"}']) == [fields(name="b")]
+    assert other.conf.get(setting, None) is None
+
+
 def test_gate_includes_its_limits(spark):
     values = {HEART: [85, 109, 110, 145], OXYGEN: [98, 90, 89, 84, -1], "X1": [0, 999]}
     bodies = [observation(code, value) for code in values for value in values[code]]
@@ -264,3 +276,9 @@ def test_listing_cuts_neither_rows_nor_values(spark, capsys):
     everything, critical = capsys.readouterr().out.split("Critical readings")
     assert (everything.count(HEART), critical.count(HEART)) == (51, 1)
     assert long_id in critical
+
+
+def test_message_that_closes_an_envelope_is_quarantined(spark, lakehouse):
+    bodies = [GOOD + '],"x":[', GOOD + '],"closed":true} junk', '1],"body":[' + GOOD]
+    reasons = quarantine(messages(spark, bodies), lakehouse).select("reason")
+    assert rows_of(reasons) == [("not_json_object",)] * 3

@@ -6,6 +6,8 @@ Durations are whole microseconds.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardwatch.functions.documents import using
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -21,6 +23,7 @@ _TIME = r"\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _FULL_ISO = rf"\A{_DATE}[T ]{_TIME}(?:{_ZONE})\z"
 _ANY_ISO = rf"\A(\d{{4}}-\d\d\z|{_DATE}\z|{_DATE}[T ](?:{_TIME}|\d\d:\d\d|\d\d))({_ZONE})?\z"
+_BASIC_ISO = r"\A\d{8}T\d{6}"
 _FIRST_INSTANT = "0000-01-01T00:00:00"
 
 
@@ -81,17 +84,25 @@ def parse_utc_text(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), instant)
 
 
+def _in_extended_format(text: Column) -> Column:
+    """`text` with the separators that the basic format leaves out, and with a decimal point."""
+    separated = text
+    for place, separator in ((5, "-"), (8, "-"), (14, ":"), (17, ":")):
+        separated = F.overlay(separated, F.lit(separator), place, 0)
+    return F.translate(F.when(text.rlike(_BASIC_ISO), separated).otherwise(text), ",", ".")
+
+
+def _completed(text: Column) -> Column:
+    local, zone = (F.regexp_extract(text, _ANY_ISO, group) for group in (1, 2))
+    rest = F.substr(F.lit(_FIRST_INSTANT), F.length(local) + 1)
+    return F.when(local != "", F.concat(local, rest, F.when(zone == "", "Z").otherwise(zone)))
+
+
 def parse_iso(text: Column) -> Column:
     """Read ISO 8601 text; anything else, or an impossible date, gives null.
 
     No zone means UTC, and a shortened form such as a date or a month means its first instant.
     The shape is checked first, as a plain cast would also accept a bare number or time of day.
     """
-    local = F.regexp_extract(text, _ANY_ISO, 1)
-    zone = F.regexp_extract(text, _ANY_ISO, 2)
-    completed = F.concat(
-        local,
-        F.substr(F.lit(_FIRST_INSTANT), F.length(local) + 1),
-        F.when(zone == "", "Z").otherwise(zone),
-    )
-    return F.try_to_timestamp(F.when(text.rlike(_FULL_ISO), text).when(local != "", completed))
+    completed = using(_in_extended_format(text), _completed)
+    return F.try_to_timestamp(F.when(text.rlike(_FULL_ISO), text).otherwise(completed))

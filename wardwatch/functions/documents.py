@@ -9,15 +9,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 _PLAIN_STRING = r'"([\]-~#-\[ !]*)"'
 _PLAIN_NUMBER = r"(0|[1-9]\d{0,8})"
@@ -57,17 +49,21 @@ def parse(raw: Column, schema: DataType) -> Column:
     """`raw` under `schema`, or null. A member of the wrong type is null and harms no other.
 
     Spark's JSON readers stop after the first value and overlook whatever follows it. The text is
-    therefore put in an envelope, whose last member is only reached if the text ends cleanly.
+    therefore put in an envelope, whose seal is only reached if the text ends cleanly. The seal
+    is a hash of the text, so that no text can forge an envelope around itself.
     """
 
-    def body(envelope: Column) -> Column:
-        is_alone = envelope["closed"] & (F.size(envelope["body"]) == 1)
-        return F.when(is_alone, _with_text_leaves(envelope["body"][0], schema))
+    def unseal(text: Column, seal: Column) -> Column:
+        def body(members: Column) -> Column:
+            is_alone = (F.size(members) == 2) & (_scalar(F.get(members, 1)).try_cast("string") == seal)
+            content = F.when(is_alone, members[0].try_cast(_with_variant_leaves(schema)))
+            return using(content, lambda value: _with_text_leaves(value, schema))
+
+        envelope = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+        return using(F.try_parse_json(envelope).try_cast("array<variant>"), body)
 
     text = F.try_validate_utf8(raw.cast("string"))
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    layout = json_object(body=ArrayType(_with_variant_leaves(schema)), closed=BooleanType())
-    return using(F.try_parse_json(wrapped).try_cast(layout), body)
+    return using(F.md5(raw.cast("binary")), lambda seal: unseal(text, seal))
 
 
 def _plain_pattern(layout: DataType) -> str:

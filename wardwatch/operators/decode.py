@@ -16,6 +16,7 @@ from wardwatch.functions.clock import MINUTE, elapsed, parse_iso
 from wardwatch.functions.documents import json_object, using
 from wardwatch.functions.vitals import HEART_RATE, SPO2, Channel, passes_gate
 from wardwatch.operators.encode import SUBJECT_PREFIX
+from wardwatch.session import DECODING, by_default
 
 FIELDS = ["observation_id", "loinc_code", "metric_value", "event_time"]
 FIELD_TYPES = "observation_id string, loinc_code string, metric_value int, event_time timestamp"
@@ -100,9 +101,8 @@ def _whole(document: Column) -> Column:
 
 def _with_fields(messages: DataFrame, fields: Column) -> DataFrame:
     """Add a struct's fields. The generator keeps Catalyst from copying it into later filters."""
-    # Of two equal member names the last counts. Spark has only a session setting for this.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return messages.select("*", F.inline(F.array(fields)))
+    with by_default(messages.sparkSession, DECODING):
+        return messages.select("*", F.inline(F.array(fields)))
 
 
 def decode(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SMALLEST_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
+# Of two equal member names in a message the last counts. Spark has only a setting for this.
+DECODING = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -14,9 +15,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # JSON text compresses so well that a few megabytes of a file hold seconds of work.
-    SMALLEST_SPLIT_SETTING: "512k",
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python line of every column makes each micro-batch slower to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **DECODING,
 }
 
 

@@ -5,49 +5,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.functions.narrative import PAYLOAD_TYPE
-from wardwatch.session import SMALLEST_SPLIT_SETTING
-from wardwatch.sources.files import Location
-
-# Spark gives a task at least this much of a file by default.
-_SMALLEST_SPLIT = 4 << 20
-
-
-def spread_small_file(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Deal the rows of one small file out to all cores; anything larger is left as it is split.
-
-    This is for sessions with Spark's default split size, which would give it all to one task.
-    """
-    if rows.sparkSession.conf.get(SMALLEST_SPLIT_SETTING, None):
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    source = Location(rows.sparkSession, path)
-    if source.is_file() and source.size() < cores * _SMALLEST_SPLIT // 2:
-        return rows.repartition(cores, column)
-    return rows
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A named input with a declared schema. `spread_by` marks rows that are costly to process."""
+    """A named input with a declared schema."""
 
     name: str
     schema: str
-    spread_by: str | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        path = self.path(data_dir)
-        rows = spark.read.schema(self.schema).parquet(path)
-        return spread_small_file(rows, path, self.spread_by) if self.spread_by else rows
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
 
 MESSAGES = Dataset(
     "observation_messages",
     "log_offset bigint, partition_no bigint, logged_at timestamp, patient_key string,"
     " raw_value binary",
-    spread_by="log_offset",
 )
 READINGS = Dataset(
     "monitor_readings",

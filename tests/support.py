@@ -119,3 +119,19 @@ def unit_vectors(dataset: datasets.Dataset, data_dir: str) -> dict[int, np.ndarr
 def executed_plan(result: DataFrame) -> str:
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
+def scanned_rows(collected: DataFrame) -> int:
+    """How many rows the file scans gave while a DataFrame was collected."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())

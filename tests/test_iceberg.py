@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriterV2
 
+from wardwatch.sources.connectors import Connector
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.tables import TableSpec
 
@@ -18,6 +19,7 @@ def statements(spark, monkeypatch) -> list[str]:
         spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
         sent.append(statement)
 
+    monkeypatch.setattr(Connector, "is_present", lambda *_: True)
     monkeypatch.setattr(spark, "sql", parse)
     monkeypatch.setattr(spark.catalog, "refreshTable", lambda name: None)
     return sent
@@ -33,7 +35,7 @@ def snapshots(spark, monkeypatch) -> list[dict]:
         return option(writer, key, value)
 
     def metadata(name: str):
-        assert name == "lake.medical.notes.snapshots"
+        assert name in ("lake.medical.notes.snapshots", "lake.medical.notes_log.snapshots")
         return spark.createDataFrame([(s,) for s in summaries], "summary map<string, string>")
 
     monkeypatch.setattr(DataFrameWriterV2, "option", note_option)
@@ -66,3 +68,21 @@ def test_replayed_batch_is_not_committed_again(spark, table, snapshots):
         {"batch-label": "first", "batch-number": "1"},
         {"batch-label": "second", "batch-number": "2"},
     ]
+
+
+def test_rows_are_replaced_by_day_and_deleted_by_sql(spark, table, statements, monkeypatch):
+    writes = []
+    monkeypatch.setattr(DataFrameWriterV2, "overwritePartitions", lambda _: writes.append("days"))
+    table.replace(spark.range(1).selectExpr("id", "current_date() AS day"))
+    table.delete("id < 5")
+    assert (writes, statements[-1]) == (["days"], "DELETE FROM lake.medical.notes WHERE id < 5")
+
+
+def test_keyed_table_is_merged_from_its_log(spark, tmp_path, statements, snapshots):
+    spec = TableSpec("notes", "id bigint, day date", key=("id",), newest_by=("day",))
+    table = Lakehouse(spark, str(tmp_path), iceberg_catalog="lake").keyed_table(spec)
+    table.upsert(spark.range(1).selectExpr("id", "current_date() AS day"), "first")
+    merge, clearing = statements[-2:]
+    assert merge.startswith("MERGE INTO lake.medical.notes ") and "stored.id <=> change.id" in merge
+    assert "struct(change.day) >= struct(stored.day) THEN UPDATE" in merge
+    assert (len(snapshots), clearing) == (1, "DELETE FROM lake.medical.notes_log WHERE true")

@@ -6,8 +6,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, frame, messages, observation, rows_of
+from tests.support import at, frame, messages, observation, rows_of, scanned_rows
 from wardwatch.plans import layers
 from wardwatch.plans.upkeep import backfill
 from wardwatch.sources import parquet
@@ -15,8 +16,9 @@ from wardwatch.sources.datasets import MESSAGES
 from wardwatch.sources.files import Location
 from wardwatch.sources.keyed import revisions_spec
 from wardwatch.sources.lakehouse import Lakehouse
+from wardwatch.sources.periods import Periods
 from wardwatch.sources.scratch import scratch_folder
-from wardwatch.sources.tables import TableSpec
+from wardwatch.sources.tables import TableSpec, numbered_label
 from wardwatch.streaming.anomalies import ANOMALIES
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
@@ -34,11 +36,11 @@ def notes(spark):
 
 
 def failing_move(after: int):
-    """A stand-in for `Location.move_to` that works `after` times and then fails."""
+    """A stand-in for `Location.move_to` that moves rows `after` times and then fails."""
     move, allowed = Location.move_to, iter(range(after))
 
     def move_or_fail(source, target):
-        if next(allowed, None) is None:
+        if source.parent.name != "writes" and next(allowed, None) is None:
             raise OSError("made-up outage")
         move(source, target)
 
@@ -54,8 +56,7 @@ def test_labelled_batch_is_added_once(lakehouse, notes, spec):
         assert rows_of(lakehouse.spark.table(table.name)) == rows_of(notes(*ROWS * batches))
 
 
-@either_layout
-@pytest.mark.parametrize("moves", [0, 1, 2])
+@pytest.mark.parametrize(("spec", "moves"), [(FLAT, 0), (FLAT, 1), (DAILY, 0), (DAILY, 1), (DAILY, 2)])
 def test_interrupted_append_is_completed(lakehouse, notes, monkeypatch, spec, moves):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "move_to", failing_move(moves))
@@ -163,6 +164,61 @@ def test_compaction_between_a_crash_and_the_restart(lakehouse, notes, monkeypatc
     assert rows_of(restarted.read()) == new
 
 
+@pytest.mark.parametrize("day", [None, "day"], ids=["flat", "daily"])
+def test_keyed_table_stays_current_and_small_over_many_batches(lakehouse, notes, monkeypatch, day):
+    monkeypatch.setattr(parquet, "TIDY_PIECES", 3)
+    monkeypatch.setattr(parquet, "GRACE_SECONDS", 0)
+    spec = dataclasses.replace(KEYED, partition_by=day)
+    table = lakehouse.keyed_table(spec)
+    for number in (*range(8), 2):
+        rows = notes(("a", number, MONDAY), (str(number % 2), number, MONDAY))
+        table.upsert(rows.coalesce(1), numbered_label("job", number))
+    outsider = lakehouse.spark.newSession().table(table.name)
+    assert rows_of(outsider) == [("0", 6, MONDAY), ("1", 7, MONDAY), ("a", 7, MONDAY)]
+    log = lakehouse.table(revisions_spec(spec))
+    assert log.read().count() == 5 and len(log.superseded_folders()) == 1
+    home = log.superseded_folders()[0].removeprefix("file:").partition("/data/")[0]
+    assert [mark.name for mark in Path(home, "batches", "job").iterdir()] == ["7"]
+
+
+def test_table_without_days_gains_a_batch_of_many_files_at_once(lakehouse, notes, monkeypatch):
+    table, move, seen = lakehouse.table(FLAT), Location.move_to, set()
+
+    def move_and_look(source, target):
+        move(source, target)
+        seen.add(lakehouse.spark.newSession().table(table.name).count())
+
+    monkeypatch.setattr(Location, "move_to", move_and_look)
+    table.append(notes(*ROWS).repartition(4))
+    assert seen == {0, len(ROWS)}
+
+
+def test_rows_read_for_a_batch_stay_level_as_the_day_grows(spark, lakehouse):
+    def events(first_hour: int, hours: float):
+        seconds = spark.range(first_hour * 3600, int((first_hour + hours) * 3600))
+        return seconds.selectExpr("timestamp_seconds(id) AS time", "DATE '1970-01-01' AS day")
+
+    def rows_read() -> int:
+        found = table.matching(events(0, 0.01), spec.columns)
+        assert len(found.collect()) == 36
+        return scanned_rows(found)
+
+    spec = TableSpec("events", "time timestamp, day date", "day", ("time", "day"), timed_by=("time",))
+    table = lakehouse.keyed_table(spec)
+    table.upsert(events(0, 1))
+    at_first = rows_read()
+    for hour in (1, 4, 7):
+        table.upsert(events(hour, 3))
+    assert rows_read() == at_first == 3600
+
+
+def test_filter_of_very_many_periods_misses_none(spark):
+    minutes = spark.range(3000).select(F.timestamp_seconds(F.col("id") * 60).alias("time"), "id")
+    squares = minutes.where("sqrt(id) % 1 = 0 OR id % 31 = 0")
+    admitted = minutes.where(Periods.of(squares, "time").may_overlap("time", "time"))
+    assert squares.subtract(admitted).isEmpty() and admitted.count() < 1500
+
+
 def test_label_must_be_a_plain_name(lakehouse, notes):
     with pytest.raises(ValueError, match="label"):
         lakehouse.table(FLAT).append(notes(*ROWS), "../2026/03")

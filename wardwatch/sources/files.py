@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import copy
+import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +76,21 @@ class Location:
         self._system.deleteOnExit(self._path)
         return self
 
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create this small file, which must be new, so that it appears whole or not at all."""
+        draft = self.parent / f"_{uuid.uuid4().hex}"
+        with closing(self._system.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
+    def remove(self) -> None:
+        """Delete this entry and all below it. It is only for what the caller itself has made."""
+        self._system.delete(self._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename this entry, into a folder that exists. Nothing is ever overwritten."""
         if target.exists():
@@ -82,6 +99,20 @@ class Location:
             raise OSError(f"cannot move {self} to {target}")
 
 
+class Counter:
+    """A number from 0 that is kept as the name of an entry in `folder`; a rename advances it."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def value(self) -> int:
+        return max((int(entry.name) for entry in self._folder.glob("*")), default=0)
+
+    def advance(self) -> None:
+        value = self.value()
+        (self._folder / str(value)).make_folder().move_to(self._folder / str(value + 1))
+
+
 def write_parquet(rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
     """Write `rows` to a new `folder`. Vectors seldom repeat a number and get no dictionary."""
     vectors = (name for name, kind in rows.dtypes if kind == "array<float>")

@@ -1,6 +1,6 @@
 """Apache Iceberg tables, the choice for object stores and for several writers at once.
 
-They need the Iceberg Spark runtime on the class path, and `hadoop-aws` for `s3a://` paths.
+They need the packages that `connectors` names.
 """
 
 import uuid
@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwatch.sources.keyed import KeyedTable
 from wardwatch.sources.tables import AppendTable, TableSpec, quoted
 
 _EXTENSIONS = "org.apache.iceberg.spark.extensions.IcebergSparkSessionExtensions"
@@ -36,6 +37,11 @@ def object_store_conf(endpoint: str) -> dict[str, str]:
     }
 
 
+def _rewrite_small_files(spark: SparkSession, name: str) -> None:
+    catalog, _, table = name.partition(".")
+    spark.sql(f"CALL {catalog}.system.rewrite_data_files(table => {quoted(table)})")
+
+
 class IcebergTable(AppendTable):
     """A batch's label is committed with its rows, in the summary of their snapshot.
 
@@ -66,6 +72,9 @@ class IcebergTable(AppendTable):
             writer.overwrite(F.lit(True))
         self.spark.catalog.refreshTable(self.name)
 
+    def delete(self, condition: str) -> None:
+        self.spark.sql(f"DELETE FROM {self.name} WHERE {condition}")
+
     def is_new(self) -> bool:
         return self._snapshots().isEmpty()
 
@@ -77,8 +86,40 @@ class IcebergTable(AppendTable):
         return self._snapshots().agg(F.max(number)).first()[0] or 0
 
     def compact(self) -> None:
-        catalog, _, table = self.name.partition(".")
-        self.spark.sql(f"CALL {catalog}.system.rewrite_data_files(table => {quoted(table)})")
+        _rewrite_small_files(self.spark, self.name)
 
     def _snapshots(self) -> DataFrame:
         return self.spark.table(f"{self.name}.snapshots")
+
+
+class MergedTable(KeyedTable):
+    """A keyed table whose log holds a batch only until `MERGE INTO` has applied it.
+
+    The log accepts each batch once, and a merge that a crash makes run twice changes nothing.
+    """
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name).select(self.spec.columns)
+
+    read_wide = read
+
+    def compact(self) -> None:
+        _rewrite_small_files(self.spark, self.name)
+
+    def _expose(self) -> None:
+        self.spark.sql(self.spec.create_statement(self.name, "iceberg"))
+
+    def _absorb(self) -> None:
+        same_key = " AND ".join(f"stored.{name} <=> change.{name}" for name in self.spec.key)
+        ages = (
+            f"struct({', '.join(f'{side}.{name}' for name in self.spec.newest_by)})"
+            for side in ("change", "stored")
+        )
+        is_newer = " >= ".join(ages) if self.spec.newest_by else "true"
+        self.spark.sql(
+            f"MERGE INTO {self.name} stored USING ({self._newest_sql}) change ON {same_key}"
+            " WHEN MATCHED AND change.withdrawn THEN DELETE"
+            f" WHEN MATCHED AND {is_newer} THEN UPDATE SET *"
+            " WHEN NOT MATCHED AND NOT change.withdrawn THEN INSERT *"
+        )
+        self._revisions.delete("true")

@@ -1,34 +1,42 @@
 """Upserts on top of an append table.
 
-A write appends the changed rows under a new revision number, and a read keeps each key's newest
-row. A micro-batch therefore costs what it changes and not what the table holds.
+A write appends the changed rows to a log, `<name>_log`, under a new revision number. A micro-batch
+therefore costs what it changes and not what the table holds. The table's own name shows each key's
+newest row to any SQL reader, and the writer drops overwritten rows from the log as it goes.
 """
 
 import dataclasses
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.operators.joins import absent_from
 from wardwatch.sources.scratch import materialize
-from wardwatch.sources.tables import AppendTable, Table, TableSpec
+from wardwatch.sources.tables import AppendTable, Table, TableSpec, numbered_label
 
 
 def revisions_spec(spec: TableSpec) -> TableSpec:
-    """The layout of the append table behind the keyed table `spec`."""
+    """The layout of the log behind the keyed table `spec`."""
     schema = f"{spec.schema}, revision bigint, withdrawn boolean"
-    return dataclasses.replace(spec, schema=schema, key=(), newest_by=())
+    return dataclasses.replace(spec, name=f"{spec.name}_log", schema=schema, key=(), newest_by=())
 
 
 class KeyedTable(Table):
-    """One row per key. The key of a partitioned table includes the partition column."""
+    """One row per key. The key includes the partition column and the `timed_by` columns."""
 
-    def __init__(self, spec: TableSpec, revisions: AppendTable):
-        super().__init__(revisions.spark, revisions.name, spec)
+    def __init__(self, name: str, spec: TableSpec, revisions: AppendTable):
+        super().__init__(revisions.spark, name, spec)
         self._revisions = revisions
+        newest_first = ", ".join(f"{column} DESC" for column in (*spec.newest_by, "revision"))
+        per_key = f"PARTITION BY {', '.join(spec.key)} ORDER BY {newest_first}, withdrawn"
+        self._age = f"row_number() OVER ({per_key}) AS age"
+        self._newest_sql = f"SELECT * FROM (SELECT *, {self._age} FROM {revisions.name}) WHERE age = 1"
+        self._expose()
 
     def read(self) -> DataFrame:
-        return self._newest().where(~F.col("withdrawn")).select(self.spec.columns)
+        rows = self._revisions.read()
+        rows = rows.where(~F.col("withdrawn")) if self._is_settled() else self._current(rows)
+        return rows.select(self.spec.columns)
 
     def read_wide(self) -> DataFrame:
         """The same rows as `read`, for tables whose rows are far larger than their keys.
@@ -38,7 +46,7 @@ class KeyedTable(Table):
         rows = self._revisions.read()
         if not self._is_settled():
             identity = [*self.spec.key, "revision", "withdrawn"]
-            overwritten = self._with_age(rows).where("age > 1").select(identity)
+            overwritten = rows.selectExpr("*", self._age).where("age > 1").select(identity)
             rows = absent_from(rows, materialize(overwritten), identity)
         return rows.where(~F.col("withdrawn")).select(self.spec.columns)
 
@@ -56,6 +64,12 @@ class KeyedTable(Table):
         changes = votes.groupBy(columns).agg(F.sum("vote").alias("vote")).where("vote != 0")
         self._write(changes.withColumn("withdrawn", F.col("vote") < 0), label)
 
+    def withdraw(self, rows: DataFrame) -> None:
+        """Delete the stored `rows`, of which only the key and `newest_by` columns are read."""
+        kept = *self.spec.key, *self.spec.newest_by
+        blanks = {name: F.lit(None) for name in self.spec.columns if name not in kept}
+        self._write(rows.withColumns({**blanks, "withdrawn": F.lit(True)}), None)
+
     def compact(self) -> None:
         """Drop the overwritten rows, after which reading is a plain scan until the next write.
 
@@ -63,31 +77,36 @@ class KeyedTable(Table):
         """
         if self._is_settled():
             return
-        self._revisions.complete_appends()
-        rows, day, latest = self._revisions.read(), self.spec.partition_by, self._latest_revision()
+        log = self._revisions
+        log.complete_appends()
+        rows, day = log.read(), self.spec.partition_by
         if day:
             mixed = rows.groupBy(day).agg((F.min("revision") < F.max("revision")).alias("mixed"))
-            rows = self._revisions.on_days_of(mixed.where("mixed"))
-        newest = self._with_age(rows).where("age = 1")
-        self._revisions.replace(newest.withColumn("revision", F.lit(latest).cast("bigint")))
-        self._revisions.append(self._revisions.read().limit(0), f"settled-{latest + 1}")
-
-    def _latest_revision(self) -> int:
-        return self._revisions.batch_count()
+            rows = log.on_days_of(mixed.where("mixed"))
+        newest = rows.selectExpr("*", self._age).where("age = 1")
+        log.replace(newest.withColumn("revision", F.lit(log.batch_count())))
+        log.append(log.read().limit(0), numbered_label("settled", log.batch_count() + 1))
+
+    def _expose(self) -> None:
+        """Give the current rows their name in the catalog."""
+        shown = ", ".join(name for name in self.spec.columns if name not in self.spec.private)
+        self.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self.name} {self.spec.properties_clause}"
+            f" AS SELECT {shown} FROM ({self._newest_sql}) WHERE NOT withdrawn"
+        )
+
+    def _absorb(self) -> None:
+        """Keep the log short after a write."""
+        self._revisions.tidy(self._current)
 
     def _write(self, changes: DataFrame, label: str | None) -> None:
-        revision = F.lit(self._latest_revision() + 1).cast("bigint")
+        revision = F.lit(self._revisions.batch_count() + 1)
         self._revisions.append(changes.withColumn("revision", revision), label)
+        self._absorb()
 
     def _is_settled(self) -> bool:
-        latest = self._latest_revision()
-        return latest <= 1 or self._revisions.has_batch(f"settled-{latest}")
-
-    def _newest(self) -> DataFrame:
-        rows = self._revisions.read()
-        return rows if self._is_settled() else self._with_age(rows).where("age = 1").drop("age")
+        latest = self._revisions.batch_count()
+        return latest <= 1 or self._revisions.has_batch(numbered_label("settled", latest))
 
-    def _with_age(self, rows: DataFrame) -> DataFrame:
-        order = [F.desc(name) for name in (*self.spec.newest_by, "revision")]
-        per_key = Window.partitionBy(*self.spec.key).orderBy(*order, "withdrawn")
-        return rows.withColumn("age", F.row_number().over(per_key))
+    def _current(self, revisions: DataFrame) -> DataFrame:
+        return revisions.selectExpr("*", self._age).where("age = 1 AND NOT withdrawn").drop("age")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+from wardwatch.sources import connectors
 from wardwatch.sources.datasets import Dataset
 from wardwatch.sources.files import Location
-from wardwatch.sources.iceberg import IcebergTable
+from wardwatch.sources.iceberg import IcebergTable, MergedTable
 from wardwatch.sources.keyed import KeyedTable, revisions_spec
 from wardwatch.sources.parquet import ParquetTable
 from wardwatch.sources.scratch import scratch_folder
@@ -16,12 +17,15 @@ from wardwatch.sources.tables import AppendTable, Table, TableSpec, quoted
 
 DEFAULT_NAMESPACE = "medical"
 
+# Schemes of the stores that rename a folder by copying its files one by one.
+OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn", "swift")
+
 
 class Lakehouse:
     """Opens `namespace` under the folder `warehouse`, creating it if absent.
 
     Its tables are Iceberg tables if `iceberg_catalog` names a catalog of the session, and
-    Parquet tables otherwise.
+    Parquet tables otherwise. Those rely on atomic renames and are refused on an object store.
     """
 
     def __init__(
@@ -34,8 +38,13 @@ class Lakehouse:
     ):
         self.spark = spark
         self._iceberg = iceberg_catalog is not None
-        self._folder = Location(spark, warehouse) / namespace
         self._checkpoints = checkpoints or f"{warehouse}/checkpoints/{namespace}"
+        scheme = urlsplit(warehouse).scheme or urlsplit(str(Location(spark, warehouse))).scheme
+        if scheme in OBJECT_STORES and not self._iceberg:
+            raise ValueError(f"{warehouse} is an object store, where tables need an Iceberg catalog")
+        storage = connectors.for_paths(warehouse, self._checkpoints)
+        connectors.require(spark, [connectors.ICEBERG, *storage] if self._iceberg else storage)
+        self._folder = Location(spark, warehouse) / namespace
         self.namespace = f"{iceberg_catalog}.{namespace}" if self._iceberg else namespace
         place = "" if self._iceberg else f" LOCATION {quoted(self._folder)}"
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}{place}")
@@ -58,7 +67,7 @@ class Lakehouse:
         """Whether the table was ever created, in this session or an earlier one."""
         if self._iceberg:
             return self.spark.catalog.tableExists(self.full_name(spec.name))
-        return (self._folder / spec.name).exists()
+        return (self._folder / (revisions_spec(spec) if spec.key else spec).name).exists()
 
     def table(self, spec: TableSpec) -> AppendTable:
         """Open an append table, creating it if absent."""
@@ -69,7 +78,8 @@ class Lakehouse:
 
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
         """Open a table with one row per key, creating it if absent."""
-        return KeyedTable(spec, self.table(revisions_spec(spec)))
+        kind = MergedTable if self._iceberg else KeyedTable
+        return kind(self.full_name(spec.name), spec, self.table(revisions_spec(spec)))
 
     def open(self, spec: TableSpec) -> Table:
         """Open a table of either kind."""
@@ -83,6 +93,15 @@ class Lakehouse:
         self.spark.sql(spec.create_statement(name, "parquet", str(location)))
         return name
 
+    def note(self, name: str) -> str | None:
+        """What was noted under `name`, if anything. Notes outlive a catalog that is in memory."""
+        file = self._folder / "_notes" / name
+        return file.read_text() if file.exists() else None
+
+    def make_note(self, name: str, text: str) -> None:
+        """Note `text` under a new `name`, once and for all."""
+        (self._folder / "_notes" / name).write_text(text)
+
     def checkpoint(self, spec: TableSpec) -> str:
         """The checkpoint of the stream that fills a table.
 

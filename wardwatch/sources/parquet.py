@@ -4,27 +4,46 @@ Spark's own file sink would hide any row that a batch job put into the same tabl
 append would double a replayed batch. So Spark writes into a staging folder and renames publish
 the result, which needs a file system with atomic renames and one writer per table at a time:
 
-    <table>/staging/<random>/        being written, never read
-    <table>/batches/<label>/         an accepted batch; stays as a receipt once its files have moved
-    <table>/data/[<day>/]v<number>/  the rows; the catalog points at the greatest number
+    <table>/staging/<random>/           being written, never read
+    <table>/batches/<writer>/<number>/  an accepted batch; a writer's last stays as its mark
+    <table>/data/[<day>/]v<number>/     the rows; the catalog points at the greatest number
 
-Nothing is deleted, so a query that is under way can always finish.
+A table without days gains a batch in one rename, so that no reader sees part of it.
 """
 
 import math
 import re
+import time
 import uuid
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.sources.files import Location, write_parquet
-from wardwatch.sources.tables import AppendTable, TableSpec, on_days, quoted
+from wardwatch.sources.files import Counter, Location, write_parquet
+from wardwatch.sources.tables import (
+    AppendTable,
+    TableSpec,
+    numbered_label,
+    on_days,
+    quoted,
+    split_label,
+)
 
 TARGET_FILE_BYTES = 128 << 20
 
-_DATA_FILES = "*.parquet"
+# A stream rewrites a day that has this many pieces, unless it holds more bytes than this a core.
+TIDY_PIECES = 24
+TIDY_BYTES_PER_CORE = 256 << 20
+
+# How long rows that a stream has rewritten stay in place for the queries that are reading them.
+GRACE_SECONDS = 3600
+
+# Opening a file costs about as much as rewriting so many bytes.
+_FILE_COST_BYTES = 256 << 10
+
+_PIECES = "part-*"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
@@ -49,43 +68,71 @@ class ParquetTable(AppendTable):
     def __init__(self, spark: SparkSession, name: str, spec: TableSpec, location: Location):
         super().__init__(spark, name, spec)
         self._staging = location / "staging"
-        self._batches = (location / "batches").make_folder()
-        self._registered: dict[str, str] = {}
+        self._batches = location / "batches"
+        self._writes = Counter(location / "writes")
         self._data = (location / "data").make_folder()
-        start = self._data if spec.partition_by else self._folder(_WHOLE_TABLE).make_folder()
-        spark.sql(spec.create_statement(name, "parquet", str(start)))
+        self._registered: dict[str, str] = {}
+        self._last_appended: dict[str, Location] = {}
+        # Only folders that this object made are ever removed.
+        self._own_marks: dict[str, Location] = {}
+        self._own_versions: dict[str, Location] = {}
+        self._retired: deque[tuple[float, Location]] = deque()
+        if spec.partition_by:
+            source, start = "parquet", self._data
+        else:
+            source = "parquet OPTIONS (recursiveFileLookup true)"
+            start = self._folder(_WHOLE_TABLE).make_folder()
+        spark.sql(spec.create_statement(name, source, str(start)))
         self._register(self._current())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        if label and not re.fullmatch(r"\w[\w.-]*", label):
+        if label and not re.fullmatch(r"\w[\w.-]*(@\d+)?", label):
             raise ValueError(f"the label {label!r} cannot serve as a folder name")
-        batch = self._batches / (label or uuid.uuid4().hex)
-        if not batch.exists():
-            self._stage(self._gathered(rows)).move_to(batch)
+        label = label or numbered_label("unlabelled", self.batch_count())
+        writer, number = split_label(label)
+        batch = (self._batches / writer).make_folder() / str(number)
+        if self.has_batch(label):
+            self._publish(batch)
+            return
+        self._stage(self._gathered(rows)).move_to(batch)
         self._publish(batch)
+        if writer in self._own_marks:
+            self._own_marks[writer].remove()
+        self._own_marks[writer] = batch
 
     def complete_appends(self) -> None:
-        waiting = f"*/{_DATA_FILES}" if self.spec.partition_by else _DATA_FILES
-        for batch in self._batches.glob("*"):
-            if batch.count(waiting):
+        for batch in self._batches.glob("*/*"):
+            if batch.count("*/*.parquet"):
                 self._publish(batch)
 
     def replace(self, rows: DataFrame) -> None:
-        self._switch_to(self._stage(self._gathered(rows)))
+        staged = self._stage(self._gathered(rows))
+        self._switch_to(staged, self._partitions(staged))
+
+    def delete(self, condition: str) -> None:
+        self.complete_appends()
+        doomed, day = self.read().where(condition), self.spec.partition_by
+        if day:
+            partitions = [f"{day}={date or _NO_DAY}" for date in self._days_of(doomed)]
+        else:
+            partitions = [] if doomed.isEmpty() else [_WHOLE_TABLE]
+        if partitions:
+            rest = self._rows_of(partitions).where(f"({condition}) IS NOT TRUE")
+            self._switch_to(self._stage(self._gathered(rest)), partitions)
 
     def is_new(self) -> bool:
-        folders = map(self._folder, self._partitions(self._data))
-        return not any(folder.count(_DATA_FILES) for folder in folders)
+        return self.batch_count() == 0
 
     def has_batch(self, label: str) -> bool:
-        return (self._batches / label).exists()
+        writer, number = split_label(label)
+        return any(int(mark.name) >= number for mark in (self._batches / writer).glob("*"))
 
     def batch_count(self) -> int:
-        return self._batches.count("*")
+        return self._writes.value()
 
     def file_count(self) -> int:
         """The number of data files that make up the table now."""
-        return sum(folder.count(_DATA_FILES) for folder in self._current().values())
+        return sum(map(self._file_count, self._current().values()))
 
     def superseded_folders(self) -> list[str]:
         """Older versions of the rows, which an operator may remove once no query reads them."""
@@ -104,52 +151,91 @@ class ParquetTable(AppendTable):
         crowded = {
             partition: folder.size()
             for partition, folder in self._current().items()
-            if folder.count(_DATA_FILES) > max(1, 2 * folder.size() / target_bytes)
+            if self._file_count(folder) > max(1, 2 * folder.size() / target_bytes)
         }
         if not crowded:
             return
         files = math.ceil(sum(crowded.values()) / target_bytes)
-        day = self.spec.partition_by
-        scope = on_days(day, [_day(partition) for partition in crowded]) if day else F.lit(True)
-        rows = self.read().where(scope)
-        if day:
-            staged = self._stage(rows.repartitionByRange(files, day, F.xxhash64(*rows.columns)))
-        else:
-            staged = self._stage(rows.coalesce(files))
+        staged = self._stage(self._as_files(self._rows_of(crowded), files))
 
         self.spark.catalog.refreshTable(self.name)
-        written = self.spark.read.schema(self.spec.schema).parquet(str(staged))
-        if _fingerprint(written.select(rows.columns)) != _fingerprint(self.read().where(scope)):
+        reader = self.spark.read.schema(self.spec.schema)
+        written = reader.parquet(str(staged), recursiveFileLookup=not self.spec.partition_by)
+        if _fingerprint(written.select(self.spec.columns)) != _fingerprint(self._rows_of(crowded)):
             raise RuntimeError(f"the rewritten files differ from {self.name}, which is left as is")
-        self._switch_to(staged)
+        self._switch_to(staged, crowded)
+
+    def tidy(self, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        due = {name: folder for name, folder in self._last_appended.items() if self._is_due(folder)}
+        self._last_appended = {}
+        if due:
+            rows = condense(self._rows_of(due)) if condense else self._rows_of(due)
+            files = math.ceil(sum(folder.size() for folder in due.values()) / TARGET_FILE_BYTES)
+            versions = self._switch_to(self._stage(self._as_files(rows, files)), due)
+            for partition in due.keys() & self._own_versions.keys():
+                self._retired.append((time.monotonic(), self._own_versions[partition]))
+            self._own_versions |= versions
+        while self._retired and time.monotonic() - self._retired[0][0] >= GRACE_SECONDS:
+            self._retired.popleft()[1].remove()
+
+    def _is_due(self, folder: Location) -> bool:
+        """Whether opening the small pieces, batch after batch, has cost as much as a rewrite."""
+        pieces = folder.count(_PIECES)
+        if pieces < TIDY_PIECES:
+            return False
+        size, cores = folder.size(), self.spark.sparkContext.defaultParallelism
+        small = max(pieces - size / TARGET_FILE_BYTES, 0)
+        return size <= min(small**2 / 2 * _FILE_COST_BYTES, TIDY_BYTES_PER_CORE * cores)
+
+    def _file_count(self, folder: Location) -> int:
+        return folder.count("*.parquet" if self.spec.partition_by else "*/*.parquet")
+
+    def _rows_of(self, partitions: Collection[str]) -> DataFrame:
+        day = self.spec.partition_by
+        return self.read().where(on_days(day, list(map(_day, partitions)))) if day else self.read()
+
+    def _in_time_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.spec.partition_by, *self.spec.timed_by[-1:])
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """The table's columns, with each day's rows brought together and large days split."""
-        rows = self.spec.conform(rows)
-        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
+        rows, day = self.spec.conform(rows), self.spec.partition_by
+        return self._in_time_order(rows.hint("rebalance", day)) if day else rows
+
+    def _as_files(self, rows: DataFrame, files: int) -> DataFrame:
+        if not self.spec.partition_by:
+            return rows.coalesce(files)
+        order = self.spec.partition_by, *self.spec.timed_by[-1:], F.xxhash64(*rows.columns)
+        return self._in_time_order(rows.repartitionByRange(files, *order))
 
     def _stage(self, rows: DataFrame) -> Location:
-        staged = self._staging / uuid.uuid4().hex
-        write_parquet(rows, staged, self.spec.partition_by)
+        """Write `rows` as pieces to be moved: each day's files, or one folder of all files."""
+        self._writes.advance()
+        staged, day = self._staging / uuid.uuid4().hex, self.spec.partition_by
+        write_parquet(rows, staged if day else staged / f"part-{staged.name}", day)
         return staged
 
     def _publish(self, batch: Location) -> None:
-        """Move the files that an accepted batch still holds into the table."""
+        """Move the pieces that an accepted batch still holds into the table."""
         folders = {partition: self._folder(partition) for partition in self._partitions(batch)}
         for partition, folder in folders.items():
             folder.make_folder()
-            for file in (batch / partition).glob(_DATA_FILES):
-                file.move_to(folder / file.name)
+            for piece in (batch / partition).glob(_PIECES):
+                piece.move_to(folder / piece.name)
         self._register(folders)
+        self._last_appended = folders
 
-    def _switch_to(self, staged: Location) -> None:
+    def _switch_to(self, staged: Location, partitions: Collection[str]) -> dict[str, Location]:
+        """Make what `staged` holds of each of the `partitions`, if anything, its next version."""
         folders = {}
-        for partition in self._partitions(staged):
+        for partition in partitions:
             current = self._folder(partition)
             version = _version(current) + 1 if current.exists() else 1
             folders[partition] = current.parent.make_folder() / f"v{version}"
-            (staged / partition).move_to(folders[partition])
+            (staged / partition).make_folder().move_to(folders[partition])
         self._register(folders)
+        staged.remove()
+        return folders
 
     def _partitions(self, root: Location) -> list[str]:
         if not self.spec.partition_by:

@@ -1,7 +1,7 @@
 """What the jobs ask of a table, whichever format stores it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardwatch.operators.joins import absent_from, present_in
+from wardwatch.sources.periods import Periods
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,9 @@ class TableSpec:
     """The layout of a table.
 
     `partition_by` names a date column. `key` makes the table hold one row per key: the one with
-    the greatest `newest_by` columns, and among equals the one written last.
+    the greatest `newest_by` columns, and among equals the one written last. `timed_by` names the
+    time of a day's rows, or their start and end; files are sorted by it. `private` columns of a
+    keyed table serve its writer and are not meant for readers.
     """
 
     name: str
@@ -25,6 +28,8 @@ class TableSpec:
     partition_by: str | None = None
     key: tuple[str, ...] = ()
     newest_by: tuple[str, ...] = ()
+    timed_by: tuple[str, ...] = ()
+    private: tuple[str, ...] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
@@ -35,6 +40,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self._fields.fieldNames()
 
+    @property
+    def properties_clause(self) -> str:
+        pairs = (f"{quoted(key)} = {quoted(value)}" for key, value in self.properties.items())
+        return f"TBLPROPERTIES ({', '.join(pairs)})" if self.properties else ""
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in its order and types."""
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields)
@@ -47,10 +57,7 @@ class TableSpec:
             clauses.append(f"PARTITIONED BY ({self.partition_by})")
         if location:
             clauses.append(f"LOCATION {quoted(location)}")
-        if self.properties:
-            pairs = (f"{quoted(key)} = {quoted(value)}" for key, value in self.properties.items())
-            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-        return " ".join(clauses)
+        return " ".join([*clauses, self.properties_clause]).rstrip()
 
 
 def quoted(text: object) -> str:
@@ -58,6 +65,17 @@ def quoted(text: object) -> str:
     return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def numbered_label(writer: str, number: int) -> str:
+    """The label of a batch whose `writer` numbers its batches in rising order."""
+    return f"{writer}@{number}"
+
+
+def split_label(label: str) -> tuple[str, int]:
+    """The writer and number of a label. A plain name is a writer with a single batch."""
+    writer, _, number = label.partition("@")
+    return writer, int(number or 0)
+
+
 def on_days(column: str, days: Sequence[str | None]) -> Column:
     """A filter that Spark prunes partitions by. `None` selects the rows without a date."""
     listed = F.col(column).isin([F.lit(day).cast("date") for day in days if day is not None])
@@ -84,21 +102,33 @@ class Table(ABC):
     def is_new(self) -> bool:
         """Whether the table is known to hold nothing yet. No data is read to tell."""
 
+    def _days_of(self, rows: DataFrame) -> list[str | None]:
+        day = self.spec.partition_by
+        days = rows.select(day).distinct().select(F.col(day).cast("string"))
+        return [row[0] for row in days.collect()]
+
     def on_days_of(self, rows: DataFrame) -> DataFrame:
         """The partitions of the days that `rows` have. Only the list of dates is collected."""
-        day = self.spec.partition_by
-        days = rows.select(day).distinct().select(F.col(day).cast("string")).collect()
-        return self.read().where(on_days(day, [row[0] for row in days]))
+        return self.read().where(on_days(self.spec.partition_by, self._days_of(rows)))
+
+    def during(self, periods: Periods) -> DataFrame:
+        """At least the rows whose time overlaps the `periods`. Other files and pages are skipped."""
+        day, times = self.spec.partition_by, self.spec.timed_by
+        on_day = periods.include_day(day) | F.isnull(day)
+        return self.read().where(on_day & periods.may_overlap(times[0], times[-1]))
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of `rows` in the columns `on`.
 
-        If the partition column is among them, only the days that `rows` have are read. `rows` is
-        evaluated more than once and is best cached.
+        If the table's time is among them, only the minutes that `rows` have are read, and else if
+        its partition column is, only their days. `rows` is evaluated twice and is best cached.
         """
         if self.is_new():
             return self.read().limit(0)
-        stored = self.on_days_of(rows) if self.spec.partition_by in on else self.read()
+        if self.spec.timed_by and set(self.spec.timed_by) <= set(on):
+            stored = self.during(Periods.of(rows, *self.spec.timed_by))
+        else:
+            stored = self.on_days_of(rows) if self.spec.partition_by in on else self.read()
         return present_in(stored, rows, on)
 
     def lacking(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -126,6 +156,16 @@ class AppendTable(Table):
     def replace(self, rows: DataFrame) -> None:
         """Put `rows` in place of the days they fall on, or of all rows if there are no days."""
 
+    @abstractmethod
+    def delete(self, condition: str) -> None:
+        """Remove the rows that meet an SQL `condition`."""
+
+    def tidy(self, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Let the writer merge the small files where it last appended, if that is due.
+
+        `condense` may drop rows on the way. A format that others can compact meanwhile needs none.
+        """
+
     @abstractmethod
     def has_batch(self, label: str) -> bool:
         """Whether a batch with this `label` was added."""

@@ -226,12 +226,49 @@ def test_routed_rejects_keep_their_bytes(inbox, lakehouse):
     assert rows_of(rejects.select("raw_value")) == [(b"\xff made-up noise",)]
 
 
-def test_status_board_with_a_lateness_limit_ignores_a_fast_clock(inbox, lakehouse):
-    inbox.send_at(0, 7200, 365 * 86_400)
-    inbox.send_at(7201)
-    inbox.send_at(1, 7202)
-    board = boards.track_patient_status(inbox.subscription, lakehouse, max_lateness="1 hour")
-    assert sorted(rows_of(board.select("window_start", "messages"))) == [(at(0), 1), (at(7200), 3)]
+def test_status_board_counts_very_late_messages_without_a_state_store(inbox, lakehouse):
+    inbox.send_at(0, 365 * 86_400)
+    inbox.send_at(1)
+    board = boards.track_patient_status(inbox.subscription, lakehouse)
+    assert sorted(rows_of(board.select("window_start", "messages")))[0] == (at(0), 2)
+    checkpoint = Path(lakehouse.checkpoint(boards.PATIENT_MINUTES).removeprefix("file:"))
+    assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()
+
+
+def test_silences_open_close_and_vanish_while_the_stream_runs(spark, inbox, lakehouse):
+    deliveries = [
+        ([("P", 0), ("Q", 10)], []),
+        ([("Q", 65)], [("P", at(0), None, None)]),
+        ([("P", 30)], []),
+        ([("P", 120), ("Q", 120)], [("P", at(30), at(120), 90_000_000)]),
+        ([("P", 80)], []),
+    ]
+
+    class WatchedSubscription(Subscription):
+        def attend(self, query) -> None:
+            for heard, expected in deliveries:
+                bodies = ((key, [observation(time=at(second))]) for key, second in heard)
+                inbox.deliver([message_rows(body, patient=key)[0] for key, body in bodies])
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert rows_of(spark.newSession().table(lakehouse.full_name("silences"))) == expected
+
+    incidents.track_silences(WatchedSubscription(inbox.topic, interval="50 milliseconds"), lakehouse)
+
+
+def test_redelivery_and_reset_clock_reread_no_alarm_events(inbox, lakehouse, monkeypatch):
+    inbox.send_at(0, 30, 70)
+    inbox.send_at(30, -26 * 365 * 86_400, 130)
+    monkeypatch.setattr(alarms, "_covered_by", lambda *_: pytest.fail("stored events were read"))
+    found = alarms.track_alarms(inbox.subscription, lakehouse).select("raised_at", "messages")
+    assert sorted(rows_of(found))[1:] == [(at(0), 3), (at(70), 1), (at(130), 1)]
+
+
+def test_shift_of_alarms_is_followed_as_far_as_it_goes(inbox, lakehouse):
+    inbox.send_at(*range(0, 3000, 30))
+    inbox.send_at(-30)
+    found = alarms.track_alarms(inbox.subscription, lakehouse).select("raised_at")
+    assert sorted(rows_of(found)) == [(at(second),) for second in range(-30, 3000, 60)]
 
 
 def test_late_message_joins_two_incidents_and_rewrites_no_other(inbox, lakehouse):

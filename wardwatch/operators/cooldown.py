@@ -1,106 +1,140 @@
 """Alarms with a cooldown: the earliest event that no alarm covers yet raises the next one.
 
 Each alarm depends on the one before, and under a busy key that chain never breaks. To run it in
-parallel all the same, every time slice is first reduced to its *routes*. A route says that if the
-slice's first alarm comes after the previous route's `entry` and up to its own, then the last one
-is raised at `exit`. Most entries soon fall into step, so routes are far fewer than events.
-Following them gives each slice the alarm it inherits, and with that the slices are independent.
+parallel all the same, a time slice is reduced to its *routes*. A route says that if the slice's
+first alarm comes after the previous route's `entry` and up to its own, then the last one is raised
+at `exit`. An event is a route too, so slices are reduced into longer slices in just the same way.
+Following the few routes of the longest gives each slice, level by level, the alarm it inherits.
 """
 
-from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from wardwatch.functions.clock import SLICE, floor_to
+from wardwatch.functions.clock import DAY, HOUR, MINUTE, floor_to
+
+# With these, no task holds more of a key's events than come in about half an hour.
+NESTED_SLICES = (2 * MINUTE, HOUR, DAY)
 
 _NEVER = -(1 << 62)
+_NONE = -1
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _values(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
-
-
-def _with_times(batch: pa.RecordBatch, names: Sequence[str], rows: list[tuple]) -> pa.RecordBatch:
-    for index, name in enumerate(names):
-        batch = batch.append_column(name, pa.array([row[index] for row in rows], pa.int64()))
-    return batch
-
-
-def _find_routes(latest_first: Batches, cooldown: int) -> Batches:
-    """An alarm leads to the same exit as the first event that it does not cover."""
-    routes = deque()
-    for batch in latest_first:
-        owners, found = [], []
-        for row, (time, is_earliest) in enumerate(_values(batch, "instant", "is_earliest")):
-            free_from = time + cooldown
-            while len(routes) > 1 and routes[1][0] >= free_from:
-                routes.popleft()
-            last_alarm = routes[0][1] if routes and routes[0][0] >= free_from else time
-            if not routes or routes[-1][1] != last_alarm:
-                routes.append((time, last_alarm))
-            if is_earliest:
-                owners += [row] * len(routes)
-                found += routes
-                routes.clear()
-        yield _with_times(batch.take(pa.array(owners, pa.int64())), ["entry", "exit"], found)
-
-
-def _follow_routes(earliest_first: Batches, cooldown: int) -> Batches:
-    alarm = _NEVER
-    for batch in earliest_first:
-        steps, routes = [], _values(batch, "is_earliest", "alarm", "entry", "exit")
-        for is_earliest, inherited, entry, last_alarm in routes:
-            before = inherited if is_earliest else alarm
-            alarm = last_alarm if entry >= before + cooldown else before
-            steps.append((before, alarm))
-        yield _with_times(batch, ["alarm_before", "alarm_after"], steps)
-
-
-def _is_earliest(group: Sequence[str], time: str) -> Column:
-    return F.row_number().over(Window.partitionBy(*group).orderBy(time)) == 1
-
-
-def _extended(rows: DataFrame, first: str, second: str) -> StructType:
-    return StructType(list(rows.schema)).add(first, LongType()).add(second, LongType())
-
-
-def _routes(events: DataFrame, group: Sequence[str], cooldown: int) -> DataFrame:
-    """The `entry` and `exit` of each group's routes."""
-    marked = events.select(*group, "instant", _is_earliest(group, "instant").alias("is_earliest"))
-    ordered = marked.sortWithinPartitions(*group, F.desc("instant"), "is_earliest")
-    schema = _extended(ordered, "entry", "exit")
-    return ordered.mapInArrow(partial(_find_routes, cooldown=cooldown), schema)
-
-
-def _followed(routes: DataFrame, group: Sequence[str], cooldown: int) -> DataFrame:
-    """Add the latest alarm before and after each route; a group starts from its `alarm`."""
-    marked = routes.withColumn("is_earliest", _is_earliest(group, "entry"))
-    ordered = marked.sortWithinPartitions(*group, "entry", F.desc("is_earliest"))
-    schema = _extended(ordered, "alarm_before", "alarm_after")
+class _Groups:
+    """The routes of some whole groups, each in order of `entry`."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows, self.exits = rows, rows["exit"].to_numpy()
+        is_earliest, entries = rows["is_earliest"].to_numpy(), rows["entry"].to_numpy()
+        self.firsts, self.group = np.flatnonzero(is_earliest), np.cumsum(is_earliest) - 1
+        self._times = np.sort(entries)
+        self._places = self._place(self.group, entries)
+
+    def _place(self, groups: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """One number that orders by group and then by time."""
+        return groups * (len(self._times) + 1) + np.searchsorted(self._times, times)
+
+    def first_from(self, times: np.ndarray) -> np.ndarray:
+        """For each row, the first route of its group whose entry is not before the row's time."""
+        found = np.searchsorted(self._places, self._place(self.group, times))
+        return np.where(np.append(self.group, _NONE)[found] == self.group, found, _NONE)
+
+
+def _whole_groups(batches: Batches) -> Iterator[_Groups]:
+    held = []
+    for batch in batches:
+        firsts = np.flatnonzero(batch["is_earliest"].to_numpy(zero_copy_only=False))
+        if len(firsts) and (held or firsts[-1]):
+            yield _Groups(pa.Table.from_batches([*held, batch[: firsts[-1]]]))
+            held, batch = [], batch[firsts[-1] :]
+        held.append(batch)
+    if held:
+        yield _Groups(pa.Table.from_batches(held))
+
+
+def _reduce_slices(batches: Batches, cooldown: int) -> Batches:
+    """Lead each route to its slice's last alarm, by pointer doubling, and keep those that differ."""
+    for routes in _whole_groups(batches):
+        own = np.arange(len(routes.exits))
+        following = routes.first_from(routes.exits + cooldown)
+        last = np.where(following == _NONE, own, following)
+        while (last[last] != last).any():
+            last = last[last]
+        # An inherited alarm covers less than one cooldown of the slice.
+        latest = routes.first_from(routes.rows["slice"].to_numpy() + cooldown)
+        differs = np.diff(last, append=_NONE) != 0
+        needed = (own == latest) | (differs & ((own < latest) | (latest == _NONE)))
+        column = routes.rows.schema.get_field_index("exit")
+        led = routes.rows.set_column(column, "exit", pa.array(routes.exits[last]))
+        yield from led.filter(needed).to_batches()
+
+
+def _follow_routes(batches: Batches, cooldown: int) -> Batches:
+    """Step from alarm to alarm in all groups at once, each from the `alarm` that it inherits."""
+    for routes in _whole_groups(batches):
+        inherited = routes.rows["alarm"].to_numpy()
+        following = routes.first_from(routes.exits + cooldown)
+        taken = np.full(len(following), _NONE)
+        reached = routes.first_from(inherited + cooldown)[routes.firsts]
+        while len(reached := reached[reached != _NONE]):
+            taken[reached] = reached
+            reached = following[reached]
+        taken = np.maximum.accumulate(taken)
+        after = np.where(taken >= routes.firsts[routes.group], routes.exits[taken], inherited)
+        before = np.roll(after, 1)
+        before[routes.firsts] = inherited[routes.firsts]
+        rows = routes.rows.append_column("alarm_before", pa.array(before))
+        yield from rows.append_column("alarm_after", pa.array(after)).to_batches()
+
+
+def _in_order(routes: DataFrame, group: Sequence[str]) -> DataFrame:
+    is_earliest = F.row_number().over(Window.partitionBy(*group).orderBy("entry")) == 1
+    marked = routes.withColumn("is_earliest", is_earliest)
+    return marked.sortWithinPartitions(*group, "entry", F.desc("is_earliest"))
+
+
+def _with_alarms(
+    routes: DataFrame, keys: Sequence[str], cooldown: int, slices: Sequence[int]
+) -> DataFrame:
+    """Add the latest alarm before and after each route."""
+    if slices:
+        group = [*keys, "slice"]
+        routes = routes.withColumn("slice", floor_to(F.col("entry"), slices[0]))
+        ordered = _in_order(routes.select(*group, "entry", "exit"), group)
+        reduce = partial(_reduce_slices, cooldown=cooldown)
+        reduced = ordered.mapInArrow(reduce, ordered.schema.toNullable())
+        inherited = (
+            _with_alarms(reduced.select(*keys, "entry", "exit"), keys, cooldown, slices[1:])
+            .groupBy(*keys, floor_to(F.col("entry"), slices[0]).alias("slice"))
+            .agg(F.min("alarm_before").alias("alarm"))
+        )
+        ordered = _in_order(routes.join(inherited, group, "left"), group)
+    else:
+        ordered = _in_order(routes.withColumn("alarm", F.lit(_NEVER)), keys)
+    schema = StructType(list(ordered.schema.toNullable()))
+    schema.add("alarm_before", LongType()).add("alarm_after", LongType())
     return ordered.mapInArrow(partial(_follow_routes, cooldown=cooldown), schema)
 
 
-def assign_alarms(events: DataFrame, keys: Sequence[str], time: str, cooldown: int) -> DataFrame:
+def assign_alarms(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    cooldown: int,
+    slices: Sequence[int] = NESTED_SLICES,
+) -> DataFrame:
     """Add `raised_at`: the time of the alarm that covers each event.
 
     An alarm covers the events of its key from its own time until less than `cooldown` later.
+    `slices`, of which each length divides the next, only split the work; few events need none.
     """
-    instant, per_slice = F.unix_micros(time), [*keys, "slice"]
-    sliced = events.withColumns({"instant": instant, "slice": floor_to(instant, SLICE)})
-    routes = _routes(sliced, per_slice, cooldown).withColumn("alarm", F.lit(_NEVER))
-    inherited = (
-        _followed(routes, keys, cooldown)
-        .groupBy(per_slice)
-        .agg(F.min("alarm_before").alias("alarm"))
-    )
-    # A single event is a route too: if it raises an alarm, that alarm is also the last.
-    singles = sliced.withColumns({"entry": instant, "exit": instant})
-    covered = _followed(singles.join(inherited, per_slice, "left"), per_slice, cooldown)
+    routes = events.withColumns({"entry": F.unix_micros(time), "exit": F.unix_micros(time)})
+    covered = _with_alarms(routes, keys, cooldown, slices)
     return covered.select(*events.columns, F.timestamp_micros("alarm_after").alias("raised_at"))

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-A clinical message counts however late it arrives, so by default no job sets a watermark.
-Spark's state store holds only small totals. What grows with the messages lives in day-partitioned
-tables: a micro-batch reads the days that it touches and writes only the rows that change. Such a
-write carries the batch's label, which makes a replay after a crash harmless.
+A clinical message counts however late it arrives, so no job sets a watermark or uses Spark's state
+store. What a job remembers lies in tables that are sorted by time: a micro-batch reads the minutes
+that it touches and writes only the rows that change. Such a write carries the batch's label, which
+makes a replay after a crash harmless.
 """

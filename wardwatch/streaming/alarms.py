@@ -1,24 +1,28 @@
 """Alarms for staff: escalation when both channels are critical, and a cooldown on repeats."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import (
     MINUTE,
     SECOND,
-    SLICE,
     elapsed,
     floor_to,
     period_start,
     shifted,
+    slices_reached,
     utc_date,
 )
 from wardwatch.functions.vitals import HEART_RATE, SPO2, Channel, anomaly_type, oriented
-from wardwatch.operators.cooldown import assign_alarms
+from wardwatch.operators.cooldown import NESTED_SLICES, assign_alarms
 from wardwatch.operators.decode import decode_critical
-from wardwatch.operators.joins import absent_from
-from wardwatch.operators.spans import as_spans, merge_spans
+from wardwatch.operators.joins import absent_from, present_in
+from wardwatch.operators.readings import CROWD
+from wardwatch.sources.keyed import KeyedTable
 from wardwatch.sources.lakehouse import Lakehouse
+from wardwatch.sources.periods import Periods
 from wardwatch.sources.scratch import cached
 from wardwatch.sources.tables import Table, TableSpec
 from wardwatch.streaming.subscription import Subscription
@@ -26,6 +30,10 @@ from wardwatch.streaming.subscription import Subscription
 COINCIDENCE = 2 * SECOND
 COOLDOWN = MINUTE
 
+# How far a shift of alarms is followed at first, and the factor by which that grows if need be.
+FIRST_REACH = 10 * MINUTE
+_WIDENING = 8
+
 _SERIES = ["patient_key", "loinc_code"]
 
 CRITICAL_EVENTS = TableSpec(
@@ -33,6 +41,7 @@ CRITICAL_EVENTS = TableSpec(
     "patient_key string, loinc_code string, metric_value int, event_time timestamp,"
     " period timestamp, event_date date",
     partition_by="event_date",
+    timed_by=("period",),
 )
 ESCALATIONS = TableSpec(
     "escalations",
@@ -44,13 +53,16 @@ ALARM_EVENTS = TableSpec(
     "patient_key string, loinc_code string, event_time timestamp, messages bigint,"
     " severity bigint, event_date date",
     partition_by="event_date",
+    timed_by=("event_time",),
 )
 ALARMS = TableSpec(
     "alarms",
-    "patient_key string, loinc_code string, raised_at timestamp, last_event_at timestamp,"
-    " messages bigint, severity bigint, event_date date",
+    "patient_key string, loinc_code string, anomaly_type string, raised_at timestamp,"
+    " messages bigint, worst_value int, event_date date",
     partition_by="event_date",
     key=(*_SERIES, "raised_at", "event_date"),
+    timed_by=("raised_at",),
+    private=("loinc_code", "event_date"),
 )
 
 
@@ -104,94 +116,102 @@ def track_escalations(subscription: Subscription, lakehouse: Lakehouse) -> DataF
             # The pairs go first: once the events are stored, they no longer count as new.
             escalations.append(_new_coincidences(both), label)
             events.append(new, label)
+        events.tidy()
 
     subscription.run(_attributable_anomalies, write, lakehouse.checkpoint(ESCALATIONS))
     return escalations.read()
 
 
-def _raise_alarms(events: DataFrame) -> DataFrame:
+def _raise_alarms(events: DataFrame, standing: DataFrame) -> DataFrame:
+    """The alarms of the `events` together with the stored alarms `standing`.
+
+    A stored alarm acts as one event with the totals of all it covers. That is exact unless a new
+    alarm `displaces` it, by coming less than a cooldown earlier.
+    """
+    summaries = standing.select(
+        *_SERIES,
+        F.col("raised_at").alias("event_time"),
+        "messages",
+        oriented(F.col("worst_value")).alias("severity"),
+        F.col("raised_at").alias("stored_at"),
+    )
+    causes = summaries.unionByName(events.drop("event_date"), allowMissingColumns=True)
+    slices = NESTED_SLICES if events.count() > CROWD else ()
     return (
-        assign_alarms(events, _SERIES, "event_time", COOLDOWN)
+        assign_alarms(causes, _SERIES, "event_time", COOLDOWN, slices)
         .groupBy(*_SERIES, "raised_at")
         .agg(
-            F.max("event_time").alias("last_event_at"),
             F.sum("messages").alias("messages"),
-            F.max("severity").alias("severity"),
+            oriented(F.max("severity")).cast("int").alias("worst_value"),
+            (F.max("stored_at") > F.col("raised_at")).alias("displaces"),
         )
-        .withColumn("event_date", utc_date("raised_at"))
+        .withColumns({"anomaly_type": anomaly_type(), "event_date": utc_date("raised_at")})
     )
 
 
-def _by_slice(stretches: DataFrame) -> DataFrame:
-    """Each stretch (`started_at`, `ended_at`) once for every time slice it overlaps."""
-    first, last = (floor_to(F.unix_micros(end), SLICE) for end in ("started_at", "ended_at"))
-    sliced = stretches.withColumn("slice", F.explode(F.sequence(first, last, F.lit(SLICE))))
-    return sliced.withColumn("event_date", utc_date(F.timestamp_micros("slice")))
-
-
-def _within(rows: DataFrame, time: str, stretches: DataFrame) -> DataFrame:
-    """The rows whose `time` lies in one of the sliced stretches, joined with that stretch."""
-    sliced = rows.withColumn("slice", floor_to(F.unix_micros(time), SLICE))
-    joined = sliced.join(stretches, [*_SERIES, "slice", "event_date"]).drop("slice")
-    return joined.where(F.col(time).between(F.col("started_at"), F.col("ended_at")))
+def _covered_by(events: DataFrame, alarms: DataFrame) -> DataFrame:
+    period = floor_to(F.unix_micros("event_time"), COOLDOWN)
+    reached = slices_reached("raised_at", 0, COOLDOWN, COOLDOWN).alias("period")
+    return (
+        events.withColumn("period", period)
+        .join(alarms.select(*_SERIES, "raised_at", reached), [*_SERIES, "period"])
+        .where(elapsed("raised_at", "event_time").between(0, COOLDOWN - 1))
+        .select(events.columns)
+    )
 
 
-def _disturbed_stretches(arrived: DataFrame, alarms: Table) -> DataFrame:
-    """The sliced stretches of time in which the `arrived` events can change the alarms.
+def _revise_alarms(arrived: DataFrame, events: Table, alarms: KeyedTable, label: str) -> None:
+    """Fold the `arrived` events into the alarms within a cooldown of them.
 
-    One begins with the first new event, or with the stored alarm that covers it. It lasts until
-    a whole cooldown without events, because the event after that raises an alarm in any case.
+    Stored `events` are read only where an alarm is displaced. The alarms after that place are
+    then raised anew from their events, ever further on, until they are in step with the old ones.
     """
-    earliest = F.min(utc_date(shifted("event_time", -COOLDOWN))).cast("string")
-    since = F.lit(arrived.agg(earliest).first()[0]).cast("date")
-    later = alarms.matching(arrived, _SERIES).where(F.col("event_date") >= since)
-    covered = later.select(
-        *_SERIES, F.col("raised_at").alias("started_at"), F.col("last_event_at").alias("ended_at")
-    )
-    new = as_spans(arrived.select(*_SERIES, F.col("event_time").alias("first_new")), "first_new")
-    spans = covered.unionByName(new, allowMissingColumns=True)
-    bursts = merge_spans(spans, _SERIES, COOLDOWN - 1, {"first_new": F.min}).dropna()
-    starts = spans.select(*_SERIES, F.col("started_at").alias("start"))
-    return _by_slice(
-        _within(starts.withColumn("event_date", utc_date("start")), "start", _by_slice(bursts))
-        .where(elapsed("start", "first_new") < COOLDOWN)
-        .groupBy(*_SERIES, "ended_at")
-        .agg(F.min("start").alias("started_at"))
-    )
+    if alarms.is_new():
+        alarms.upsert(_raise_alarms(arrived, alarms.read().limit(0)), label)
+        return
+    with ExitStack() as caches:
+
+        def kept(rows: DataFrame) -> DataFrame:
+            return caches.enter_context(cached(rows))
+
+        near = Periods.of(arrived, "event_time").widened(COOLDOWN, COOLDOWN)
+        stored = present_in(alarms.during(near), arrived, _SERIES)
+        raised = kept(_raise_alarms(arrived, stored))
+        intruders, reach = raised.where("displaces"), FIRST_REACH
+        intrusions = Periods.of(intruders, "raised_at")
+        while intrusions and not raised.where("displaces").isEmpty():
+            wider = intrusions.widened(reach + COOLDOWN, 2 * (reach + COOLDOWN))
+            stored = kept(present_in(alarms.during(near | wider), arrived, _SERIES))
+            zoned = stored.withColumn("zone", floor_to(F.unix_micros("raised_at"), reach))
+            zones = intruders.withColumn("zone", slices_reached("raised_at", 0, reach, reach))
+            reopened, standing = (
+                choose(zoned, zones, [*_SERIES, "zone"]) for choose in (present_in, absent_from)
+            )
+            causes = kept(arrived.unionByName(_covered_by(events.during(wider), reopened)))
+            raised, reach = kept(_raise_alarms(causes, standing)), reach * _WIDENING
+        alarms.revise(stored, raised, label)
 
 
 def track_alarms(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
     """Keep one alarm per patient and anomaly type for each minute of cooldown.
 
-    A late message can shift every alarm after it, so the events are kept, and the alarms of the
-    stretches that a batch disturbs are raised anew from them.
+    Most messages, redeliveries among them, only raise a new alarm or add to a stored one. But a
+    late one can shift the alarms after it, so the events are kept as well.
     """
     events, alarms = lakehouse.table(ALARM_EVENTS), lakehouse.keyed_table(ALARMS)
-    daily_series = [*_SERIES, "event_date"]
 
     def write(batch: DataFrame, label: str) -> None:
         instants = batch.groupBy(*_SERIES, "event_time").agg(
             F.count("*").alias("messages"), F.max(oriented(F.col("metric_value"))).alias("severity")
         )
         with cached(instants.withColumn("event_date", utc_date("event_time"))) as arrived:
+            # The alarms go first, while the stored events are still those that they cover.
+            _revise_alarms(arrived, events, alarms, label)
             events.append(arrived, label)
-            if alarms.is_new():
-                alarms.upsert(_raise_alarms(arrived), label)
-                return
-            with cached(_disturbed_stretches(arrived, alarms)) as stretches:
-                old = _within(alarms.matching(stretches, daily_series), "raised_at", stretches)
-                causes = _within(events.on_days_of(stretches), "event_time", stretches)
-                with cached(causes.select(ALARM_EVENTS.columns)) as causes:
-                    alarms.revise(old, _raise_alarms(causes), label)
+        events.tidy()
 
     subscription.run(_attributable_anomalies, write, lakehouse.checkpoint(ALARMS))
-    return alarms.read().select(
-        "patient_key",
-        anomaly_type().alias("anomaly_type"),
-        "raised_at",
-        "messages",
-        oriented(F.col("severity")).cast("int").alias("worst_value"),
-    )
+    return alarms.read().drop(*ALARMS.private)
 
 
 def stream_both_channels_critical(spark: SparkSession, data_dir: str) -> DataFrame:

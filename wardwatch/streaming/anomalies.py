@@ -20,7 +20,10 @@ DAILY_ANOMALIES = TableSpec(
     "daily_anomalies_v1", f"{FIELD_TYPES}, event_date date", partition_by="event_date"
 )
 UNIQUE_ANOMALIES = TableSpec(
-    "unique_anomalies_v1", f"{FIELD_TYPES}, event_date date", partition_by="event_date"
+    "unique_anomalies_v1",
+    f"{FIELD_TYPES}, event_date date",
+    partition_by="event_date",
+    timed_by=("event_time",),
 )
 UNTIMED_ANOMALIES = TableSpec(
     "untimed_anomalies_v1", f"{ORIGIN_TYPES}, {FIELD_TYPES}, reason string"
@@ -57,7 +60,7 @@ def import_history(history: DataFrame, lakehouse: Lakehouse, layout: TableSpec =
 def store_unique_anomalies(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
     """Append each anomaly only on its first delivery, however much later a repeat comes.
 
-    A repeat has the same event time, so a batch is checked against just the days it falls on.
+    A repeat has the same event time, so a batch is checked against just the minutes it touches.
     Without a time, a repeat cannot be told from a new reading; those go to a reject table.
     """
     unique, untimed = lakehouse.table(UNIQUE_ANOMALIES), lakehouse.table(UNTIMED_ANOMALIES)
@@ -69,6 +72,7 @@ def store_unique_anomalies(subscription: Subscription, lakehouse: Lakehouse) ->
             untimed.append(rejects.withColumn("reason", F.lit("no_event_time")), label)
             timed = batch.where(F.isnotnull("event_time")).select(identity).distinct()
             unique.append(unique.lacking(timed, identity), label)
+        unique.tidy()
 
     subscription.run(
         lambda messages: _dated_anomalies(messages).drop("raw_value"),

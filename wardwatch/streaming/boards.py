@@ -1,23 +1,16 @@
 """Tables behind live displays: current values, status by the minute, and the alarm load."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import MINUTE, period_start, shifted, utc_date
-from wardwatch.functions.vitals import (
-    CHANNEL_CODES,
-    CHANNELS,
-    is_critical,
-    oriented,
-    status_label,
-)
+from wardwatch.functions.vitals import CHANNEL_CODES, CHANNELS, Channel, is_critical, status_label
 from wardwatch.operators.decode import decode, has_credible_time
 from wardwatch.operators.joins import present_in
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.scratch import cached
 from wardwatch.sources.tables import TableSpec
+from wardwatch.streaming.anomalies import ANOMALIES
 from wardwatch.streaming.subscription import Subscription
 
 RATE_MINUTES = 5
@@ -25,17 +18,20 @@ RATE_MINUTES = 5
 LATEST_VITALS = TableSpec(
     "latest_vitals",
     "patient_key string, loinc_code string, metric_value int, event_time timestamp,"
-    " logged_at timestamp, partition_no bigint, log_offset bigint",
+    " logged_at timestamp, partition_no bigint, log_offset bigint, is_critical boolean",
     key=("patient_key", "loinc_code"),
     newest_by=("event_time", "logged_at", "partition_no", "log_offset"),
+    private=("logged_at",),
 )
 
 PATIENT_MINUTES = TableSpec(
     "patient_minutes",
     "patient_key string, window_start timestamp, messages bigint, heart_rate int, spo2 int,"
-    " status string, event_date date",
+    " status string, heart_rate_at timestamp, spo2_at timestamp, event_date date",
     partition_by="event_date",
     key=("patient_key", "window_start", "event_date"),
+    timed_by=("window_start",),
+    private=("heart_rate_at", "spo2_at", "event_date"),
 )
 
 MINUTE_TALLIES = TableSpec(
@@ -43,6 +39,7 @@ MINUTE_TALLIES = TableSpec(
     "minute timestamp, loinc_code string, critical_patient string, readings bigint,"
     " critical_readings bigint, event_date date",
     partition_by="event_date",
+    timed_by=("minute",),
 )
 ALERT_RATES = TableSpec(
     "alert_rates",
@@ -57,62 +54,93 @@ def _timed_vitals(messages: DataFrame) -> DataFrame:
     return vitals.dropna(subset=["metric_value", "event_time"])
 
 
+def _latest_vitals(decoded: DataFrame) -> DataFrame:
+    """Each patient's latest value per metric among the `decoded` messages."""
+    key = LATEST_VITALS.key
+    return (
+        decoded.where(has_credible_time())
+        .dropna(subset=[*key, "metric_value"])
+        .groupBy(*key)
+        .agg(F.max(F.struct(*LATEST_VITALS.newest_by, "metric_value")).alias("latest"))
+        .select(*key, "latest.*")
+        .withColumn("is_critical", is_critical())
+    )
+
+
+def _without_bytes(messages: DataFrame) -> DataFrame:
+    return decode(messages).drop("raw_value")
+
+
 def track_latest_vitals(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
     """Keep each patient's current value per metric. The latest reading wins, not the last sent."""
     table = lakehouse.keyed_table(LATEST_VITALS)
 
-    def usable(messages: DataFrame) -> DataFrame:
-        return decode(messages).where(has_credible_time()).select(LATEST_VITALS.columns).dropna()
-
     def write(batch: DataFrame, label: str) -> None:
-        latest = F.max(F.struct(*LATEST_VITALS.newest_by, "metric_value")).alias("latest")
-        key = LATEST_VITALS.key
-        table.upsert(batch.groupBy(*key).agg(latest).select(*key, "latest.*"), label)
+        table.upsert(_latest_vitals(batch), label)
 
-    subscription.run(usable, write, lakehouse.checkpoint(LATEST_VITALS))
-    return table.read().drop("logged_at").withColumn("is_critical", is_critical())
+    subscription.run(_without_bytes, write, lakehouse.checkpoint(LATEST_VITALS))
+    return table.read().drop(*LATEST_VITALS.private)
 
 
-def summarize_minutes(messages: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Per patient and minute, both channels' last values and whether any value was critical.
+def track_ward(subscription: Subscription, lakehouse: Lakehouse) -> None:
+    """Keep both the anomaly table and the current values, decoding each message once.
 
-    Of two values at one instant, the worse counts as the last.
+    This takes the place of the two jobs that keep one each, and carries on the anomaly stream.
     """
-    value = F.struct("event_time", oriented(F.col("metric_value")), "metric_value")
+    anomalies, latest = lakehouse.table(ANOMALIES), lakehouse.keyed_table(LATEST_VITALS)
+
+    def write(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            anomalies.append(batch.where(is_critical()), label)
+            latest.upsert(_latest_vitals(batch), label)
+
+    subscription.run(_without_bytes, write, lakehouse.checkpoint(ANOMALIES))
+
+
+def _as_minutes(messages: DataFrame) -> DataFrame:
+    """Each message as the row that its minute would have without any other."""
     vitals = _timed_vitals(messages.dropna(subset=["patient_key"]))
-    if max_lateness:
-        # One clock that runs ahead would move the watermark past every sound message.
-        vitals = vitals.where(has_credible_time()).withWatermark("event_time", max_lateness)
-    return (
-        vitals.groupBy("patient_key", F.window("event_time", "1 minute"))
-        .agg(
-            F.count("*").alias("messages"),
-            *(F.max(F.when(c.matches(), value))["metric_value"].alias(c.name) for c in CHANNELS),
-            status_label(F.bool_or(is_critical())).alias("status"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("event_date", utc_date("window_start"))
-        .drop("window")
+    return vitals.select(
+        "patient_key",
+        period_start("event_time", MINUTE).alias("window_start"),
+        utc_date("event_time").alias("event_date"),
+        F.lit(1).alias("messages"),
+        status_label(is_critical()).alias("status"),
+        *(F.when(c.matches(), F.col("metric_value")).alias(c.name) for c in CHANNELS),
+        *(F.when(c.matches(), F.col("event_time")).alias(f"{c.name}_at") for c in CHANNELS),
     )
 
 
-def track_patient_status(
-    subscription: Subscription, lakehouse: Lakehouse, max_lateness: str | None = None
-) -> DataFrame:
-    """Keep the status table current. Spark's state store holds one row per patient and minute.
+def _merge_minutes(minutes: DataFrame) -> DataFrame:
+    """One row for each patient and minute. Of two values at one instant, the worse is the last."""
+
+    def last(channel: Channel) -> Column:
+        badness = F.col(channel.name).cast("bigint") * channel.direction
+        return F.max(F.struct(f"{channel.name}_at", badness, channel.name))[channel.name]
 
-    A `max_lateness` such as "2 days" lets it forget older minutes. Messages that come later than
-    that, or are dated in the future, are then left out.
+    critical = F.col("status") == status_label(F.lit(True))
+    return minutes.groupBy(*PATIENT_MINUTES.key).agg(
+        F.sum("messages").alias("messages"),
+        status_label(F.bool_or(critical)).alias("status"),
+        *(last(channel).alias(channel.name) for channel in CHANNELS),
+        *(F.max(f"{channel.name}_at").alias(f"{channel.name}_at") for channel in CHANNELS),
+    )
+
+
+def track_patient_status(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
+    """Keep both channels' last values per patient and minute, and whether any was critical.
+
+    A batch is merged into the stored rows of its minutes, however late it is.
     """
     table = lakehouse.keyed_table(PATIENT_MINUTES)
 
-    def write(changed: DataFrame, label: str) -> None:
-        # No label: Spark saves state only for a batch that is read, and a repeat does no harm.
-        table.upsert(changed)
+    def write(batch: DataFrame, label: str) -> None:
+        with cached(_merge_minutes(batch)) as arrived:
+            stored = table.matching(arrived, PATIENT_MINUTES.key)
+            table.upsert(_merge_minutes(stored.unionByName(arrived)), label)
 
-    summarize = partial(summarize_minutes, max_lateness=max_lateness)
-    subscription.run(summarize, write, lakehouse.checkpoint(PATIENT_MINUTES), "update")
-    return table.read().drop("event_date")
+    subscription.run(_as_minutes, write, lakehouse.checkpoint(PATIENT_MINUTES))
+    return table.read().drop(*PATIENT_MINUTES.private)
 
 
 def _as_tally_marks(messages: DataFrame) -> DataFrame:
@@ -165,6 +193,7 @@ def track_alert_rate(subscription: Subscription, lakehouse: Lakehouse) -> DataFr
             recomputed = _rates(tallies.matching(around, ["minute", "event_date"]))
             touched = around.where("is_start").withColumnRenamed("minute", "window_start")
             rates.upsert(present_in(recomputed, touched, ["window_start"]), label)
+        tallies.tidy()
 
     subscription.run(_as_tally_marks, write, lakehouse.checkpoint(ALERT_RATES))
     return rates.read()

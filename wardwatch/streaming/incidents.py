@@ -1,36 +1,39 @@
 """Spans of a patient's messages: incidents of anomalies, and the silences between activity."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import MINUTE, SECOND, elapsed, shifted, utc_date
+from wardwatch.functions.clock import MINUTE, SECOND, elapsed, utc_date
 from wardwatch.functions.vitals import HEART_RATE, SPO2
 from wardwatch.operators.decode import decode, decode_critical, has_credible_time
-from wardwatch.operators.spans import Totals, as_spans, merge_spans
-from wardwatch.sources.keyed import KeyedTable
+from wardwatch.operators.joins import present_in
+from wardwatch.operators.spans import as_spans, merge_spans
 from wardwatch.sources.lakehouse import Lakehouse
+from wardwatch.sources.periods import Periods
 from wardwatch.sources.scratch import cached
-from wardwatch.sources.tables import TableSpec
-from wardwatch.streaming.subscription import BatchWriter, Subscription
+from wardwatch.sources.tables import Table, TableSpec
+from wardwatch.streaming.subscription import Subscription
 
 INCIDENT_GAP = 30 * SECOND
 SILENCE = MINUTE
 
 
-def _span_table(name: str, *total_types: str) -> TableSpec:
-    """A span is filed under its day, and the few that cross midnight under no day."""
-    span_types = "patient_key string, started_at timestamp, ended_at timestamp"
+def _span_table(name: str, start: str, end: str, other_types: str) -> TableSpec:
+    """A span is filed under its day, and one that crosses midnight or is open under no day."""
     return TableSpec(
         name,
-        ", ".join([span_types, *total_types, "event_date date"]),
+        f"patient_key string, {start} timestamp, {end} timestamp, {other_types}, event_date date",
         partition_by="event_date",
-        key=("patient_key", "started_at", "event_date"),
+        key=("patient_key", start, end, "event_date"),
+        timed_by=(start, end),
+        private=("event_date",),
     )
 
 
-ACTIVITY = _span_table("monitor_activity")
 INCIDENTS = _span_table(
     "incidents",
+    "started_at",
+    "ended_at",
     "tachycardia_messages bigint, hypoxemia_messages bigint, max_heart_rate int, min_spo2 int",
 )
 _INCIDENT_TOTALS = {
@@ -40,25 +43,23 @@ _INCIDENT_TOTALS = {
     "min_spo2": F.min,
 }
 
+SILENCES = _span_table("silences", "last_seen_at", "resumed_at", "silent_us bigint")
+MONITORS = TableSpec(
+    "monitors", "patient_key string, started_at timestamp, ended_at timestamp", key=("patient_key",)
+)
 
-def _merging_into(table: KeyedTable, gap: int, totals: Totals | None = None) -> BatchWriter:
-    """Merge each batch into the stored spans near it; a late message may join two of them."""
 
-    def merged(spans: DataFrame) -> DataFrame:
-        day = utc_date("started_at")
-        joined = merge_spans(spans, ["patient_key"], gap, totals)
-        return joined.withColumn("event_date", F.when(day == utc_date("ended_at"), day))
+def _filed(spans: DataFrame, spec: TableSpec) -> DataFrame:
+    first_day, last_day = map(utc_date, spec.timed_by)
+    return spans.withColumn("event_date", F.when(first_day == last_day, first_day))
 
-    def write(batch: DataFrame, label: str) -> None:
-        first, last = shifted("started_at", -gap), shifted("ended_at", gap)
-        reach = F.sequence(utc_date(first), utc_date(last))
-        days = F.explode(F.array_append(reach, F.lit(None).cast("date"))).alias("event_date")
-        with cached(merged(batch)) as arrived:
-            near = arrived.select("patient_key", days)
-            stored = table.matching(near, near.columns)
-            table.revise(stored, merged(stored.unionByName(arrived)), label)
 
-    return write
+def _stored_near(table: Table, arrived: DataFrame, reach: int) -> DataFrame:
+    """The stored spans of the `arrived` spans' patients, as far as they may be within `reach`."""
+    if table.is_new():
+        return table.read().limit(0)
+    periods = Periods.of(arrived, "started_at", "ended_at").widened(reach, reach)
+    return present_in(table.during(periods), arrived, ["patient_key"])
 
 
 def _anomalies_as_incidents(messages: DataFrame) -> DataFrame:
@@ -75,40 +76,87 @@ def _anomalies_as_incidents(messages: DataFrame) -> DataFrame:
 
 
 def track_incidents(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
-    """Keep each patient's incidents: anomalies of both kinds up to 30 seconds apart."""
+    """Keep each patient's incidents: anomalies of both kinds up to 30 seconds apart.
+
+    A batch is merged into the stored incidents near it; a late message may join two of them.
+    """
     table = lakehouse.keyed_table(INCIDENTS)
-    write = _merging_into(table, INCIDENT_GAP, _INCIDENT_TOTALS)
+
+    def merged(spans: DataFrame) -> DataFrame:
+        joined = merge_spans(spans, ["patient_key"], INCIDENT_GAP, _INCIDENT_TOTALS)
+        return _filed(joined, INCIDENTS)
+
+    def write(batch: DataFrame, label: str) -> None:
+        with cached(merged(batch)) as arrived:
+            stored = _stored_near(table, arrived, INCIDENT_GAP)
+            table.revise(stored, merged(stored.unionByName(arrived)), label)
+
     subscription.run(_anomalies_as_incidents, write, lakehouse.checkpoint(INCIDENTS))
-    return table.read().drop("event_date")
+    return table.read().drop(*INCIDENTS.private)
 
 
 def _messages_as_activity(messages: DataFrame) -> DataFrame:
     timed = decode(messages.dropna(subset=["patient_key"])).where(has_credible_time())
-    return as_spans(timed, "event_time").select("patient_key", "started_at", "ended_at")
+    return as_spans(timed, "event_time").select(MONITORS.columns)
 
 
-def find_silences(activity: DataFrame) -> DataFrame:
-    """The pauses between a patient's spans of activity.
+def _ended_silences(heard: DataFrame, silences: DataFrame) -> DataFrame:
+    """The long pauses between the `heard` spans, of which the `silences` cancel one layer."""
 
-    After the last span a silence is open once other patients were heard more than a minute later.
-    """
-    clock = activity.agg(F.max("ended_at")).scalar()
-    resumed = F.lead("started_at").over(Window.partitionBy("patient_key").orderBy("started_at"))
+    def edges(spans: DataFrame, rising: str, falling: str) -> DataFrame:
+        steps = f"stack(2, {rising}, 1, {falling}, -1) AS (last_seen_at, step)"
+        return spans.selectExpr("patient_key", steps)
+
+    in_order = Window.partitionBy("patient_key").orderBy("last_seen_at")
     return (
-        activity.select(
-            "patient_key", F.col("ended_at").alias("last_seen_at"), resumed.alias("resumed_at")
-        )
-        .where(elapsed("last_seen_at", clock) > SILENCE)
+        edges(heard, "started_at", "ended_at")
+        .union(edges(silences, "resumed_at", "last_seen_at"))
+        .withColumn("layers", F.sum("step").over(in_order))
+        .withColumn("resumed_at", F.lead("last_seen_at").over(in_order))
         .withColumn("silent_us", elapsed("last_seen_at", "resumed_at"))
+        .where((F.col("layers") == 0) & (F.col("silent_us") > SILENCE))
     )
 
 
+def _with_open_silences(silences: DataFrame, monitors: DataFrame, last_seen: str, clock: Column):
+    """Add the `monitors` that were `last_seen` over a minute before the newest of all messages."""
+    overdue = monitors.where(elapsed(last_seen, clock) > SILENCE)
+    opened = overdue.select("patient_key", F.col(last_seen).alias("last_seen_at"))
+    return _filed(silences.unionByName(opened, allowMissingColumns=True), SILENCES)
+
+
 def track_silences(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
-    """Keep when each patient's monitor was sending, and return the silences in between."""
-    table = lakehouse.keyed_table(ACTIVITY)
-    write = _merging_into(table, SILENCE)
-    subscription.run(_messages_as_activity, write, lakehouse.checkpoint(ACTIVITY))
-    return find_silences(table.read())
+    """Keep the table of silences current, open ones included, while the stream runs.
+
+    A monitor was heard from its first message to its last, except in its silences. A batch is laid
+    over that, so a late message shortens, splits or withdraws just the silences that it falls in.
+    """
+    silences, monitors = lakehouse.keyed_table(SILENCES), lakehouse.keyed_table(MONITORS)
+
+    def write(batch: DataFrame, label: str) -> None:
+        with cached(merge_spans(batch, ["patient_key"], SILENCE)) as arrived:
+            known = monitors.read().withColumn("earlier_end", F.col("ended_at"))
+            heard = known.unionByName(arrived, allowMissingColumns=True)
+            extents = heard.groupBy("patient_key").agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.max("earlier_end").alias("earlier_end"),
+                F.bool_or(F.isnull("earlier_end")).alias("in_batch"),
+            )
+            newest = (F.unix_micros(F.max(end)) for end in ("earlier_end", "ended_at"))
+            clock_before, clock = (F.timestamp_micros(F.lit(at)) for at in heard.agg(*newest).first())
+            stored = _stored_near(silences, arrived, 0)
+            ended = _ended_silences(present_in(heard, arrived, ["patient_key"]), stored)
+            # The silences go first: what they were follows from the monitors as they were.
+            silences.revise(
+                _with_open_silences(stored, known, "ended_at", clock_before),
+                _with_open_silences(ended, extents, "ended_at", clock),
+                label,
+            )
+            monitors.upsert(extents.where("in_batch"), label)
+
+    subscription.run(_messages_as_activity, write, lakehouse.checkpoint(SILENCES))
+    return silences.read().drop(*SILENCES.private)
 
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from wardwatch.session import by_default
+from wardwatch.session import DECODING, by_default
 from wardwatch.sources.datasets import MESSAGES, Dataset
+from wardwatch.sources.tables import numbered_label
 from wardwatch.sources.topics import FolderTopic, Start, StreamSource
 
 log = logging.getLogger(__name__)
@@ -20,17 +22,6 @@ Transform = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, str], None]
 
 
-def _state_settings(spark: SparkSession) -> dict[str, object]:
-    """State lies on disk, in one store per core, and a batch saves only what it changed."""
-    return {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    }
-
-
 @dataclass(frozen=True)
 class Subscription:
     """A source and the way it is consumed.
@@ -53,32 +44,34 @@ class Subscription:
         """Stream a stored data set from its beginning to its end."""
         return cls(FolderTopic(spark, of.path(data_dir), of))
 
-    def run(
-        self, transform: Transform, write: BatchWriter, checkpoint: str, mode: str = "append"
-    ) -> None:
+    def run(self, transform: Transform, write: BatchWriter, checkpoint: str) -> None:
         """Pass each micro-batch of the transformed stream to `write`, resuming at `checkpoint`.
 
-        An aggregation needs the `mode` "update", in which a batch holds the totals that changed.
         `write` also gets the batch's label. It is the same when the batch is replayed after a
         crash, and differs between checkpoints because it holds the id that Spark keeps in them.
         """
         spark = self.source.spark
 
         def write_labelled(batch: DataFrame, number: int) -> None:
-            write(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            write(batch, numbered_label(stream_id, number))
             log.info("Wrote batch %d of the stream at %s.", number, checkpoint)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             transform(self.source.read_stream(self.start, checkpoint))
-            .writeStream.outputMode(mode)
+            .writeStream.outputMode("append")
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(write_labelled)
         )
-        with by_default(spark, _state_settings(spark)):
+        with by_default(spark, DECODING):
             query = writer.start()
         try:
-            query.awaitTermination()
+            self.attend(query)
         finally:
             query.stop()
+
+    def attend(self, query: StreamingQuery) -> None:
+        """Wait while the job runs. It is stopped as soon as this returns."""
+        query.awaitTermination()

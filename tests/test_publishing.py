@@ -2,13 +2,19 @@
 
 import json
 from collections import defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tests import ward
-from tests.support import HEART, OXYGEN, at, frame, observation, rows_of
+from tests.support import HEART, OXYGEN, at, frame, observation, rows_of, write_rows
 from wardwatch.operators.decode import decode, detect_anomalies
-from wardwatch.plans.publishing import describe_readings, publish, publish_observations
+from wardwatch.plans.publishing import (
+    describe_readings,
+    publish,
+    publish_and_confirm,
+    publish_observations,
+)
 from wardwatch.sources.datasets import MESSAGES, METRIC_CODES, READINGS
 from wardwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 
@@ -60,6 +66,39 @@ def test_each_patient_stays_in_one_partition_and_in_order(spark, tmp_path, ward_
     assert all(sent == sorted(sent) and sent[0][0] == sent[-1][0] for sent in sequences.values())
 
 
+def test_publishing_reads_no_earlier_message_and_leaves_no_scratch_copy(spark, tmp_path, ward_dir):
+    topic, codes = FolderTopic(spark, str(tmp_path), partitions=1), METRIC_CODES.read(spark, ward_dir)
+    reading = frame(spark, READINGS.schema, [(7, "P", at(0), 72, 98)])
+    write_rows(tmp_path / "foreign.parquet", MESSAGES, [(40, 0, at(0), "P", None)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.iterdir())
+    assert publish(reading, codes, topic) == 2
+    earlier = set(tmp_path.glob("*.parquet"))
+    for file in earlier:
+        file.write_bytes(b"made-up damage that no reader would survive")
+    assert publish(reading, codes, topic) == 2
+    latest = spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - earlier))
+    assert rows_of(latest.select("log_offset")) == [(43,), (44,)]
+    assert set(shared.iterdir()) == scratch
+
+
+def test_report_counts_what_the_topic_took_and_names_a_failure(spark, tmp_path, ward_dir):
+    class RefusingTopic(FolderTopic):
+        def publish(self, rows, *details):
+            super().publish(rows.where("metric_value > 90"), *details)
+            raise OSError("made-up refusal")
+
+    rows = [(1, "P", at(0), 72, 98), (2, "Q", None, 60, None), (3, None, at(1), 99, 97)]
+    readings, codes = frame(spark, READINGS.schema, rows), METRIC_CODES.read(spark, ward_dir)
+    sound, refused = (
+        publish_and_confirm(readings, codes, kind(spark, str(tmp_path), partitions=1))
+        for kind in (FolderTopic, RefusingTopic)
+    )
+    assert (sound.topic, sound.partitions, sound.error) == (str(tmp_path), {0: 5}, None)
+    assert (refused.partitions, refused.error) == ({0: 3}, "made-up refusal")
+    assert rows_of(refused.patients) == [("P", 0, 2, 1, 1), ("Q", None, 1, 0, 1), (None, None, 2, 2, 0)]
+
+
 def test_status_line_has_fixed_widths(spark):
     rows = [(1, "P", at(0), 72, 100), (2, "P", at(0.5), 1023, -1), (3, "P", at(1), None, 80)]
     assert [row[1:] for row in rows_of(describe_readings(frame(spark, READINGS.schema, rows)))] == [
@@ -86,7 +125,7 @@ def test_kafka_records_feed_the_same_jobs(spark):
 
 
 def test_kafka_sink_gets_each_key_from_one_task_in_order(spark):
-    rows = spark.range(60, 0, -1).withColumn("patient_key", (F.col("id") % 5).cast("string"))
+    rows = spark.range(9000, 0, -1).withColumn("patient_key", (F.col("id") % 5).cast("string"))
     records = to_kafka_records(rows, F.col("id"), ["id"]).withColumn("task", F.spark_partition_id())
     sent = defaultdict(list)
     for key, value, task in records.collect():

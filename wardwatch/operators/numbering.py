@@ -1,8 +1,6 @@
 """Consecutive row numbers without bringing the rows into one task."""
 
-from collections import Counter
-from collections.abc import Sequence
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +8,22 @@ from pyspark.sql import functions as F
 from wardwatch.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add `name`, counting from 0 in the order that the rows have.
+def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """`rows` with `name`, counting from 0 in the order that they have, and how many there are.
 
-    With `within`, by which the rows must be sorted, each of a few groups is counted on its own.
-    Every task numbers its own rows, and one tally per task and group is collected to join those
-    numbers up. The rows are stored in between, so a recomputed task cannot number them differently.
+    Every task numbers its own rows, and one tally per task is collected to join those numbers up.
+    The rows are stored in between, so a recomputed task cannot number them differently.
     """
     marks = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     placed = materialize(rows.withColumns(marks))
     tallies = (
-        placed.groupBy(*within, "task")
+        placed.groupBy("task")
         .agg(F.count("*").alias("task_rows"), F.min("place").alias("first_place"))
         .toArrow()
         .sort_by("task")
     )
-    counted, shifts = Counter(), []
-    for tally in tallies.to_pylist():
-        group = tuple(tally[column] for column in within)
-        shifts.append(counted[group] - tally["first_place"])
-        counted[group] += tally["task_rows"]
-    tallies = tallies.append_column("shift", pa.array(shifts, pa.int64()))
-    numbered = placed.join(rows.sparkSession.createDataFrame(tallies), [*within, "task"])
-    return numbered.select(*rows.columns, (F.col("place") + F.col("shift")).alias(name))
+    sizes = tallies["task_rows"].to_numpy()
+    shifts = np.cumsum(sizes) - sizes - tallies["first_place"].to_numpy()
+    by_task = rows.sparkSession.createDataFrame(pa.table({"task": tallies["task"], "shift": shifts}))
+    number = (F.col("place") + F.col("shift")).alias(name)
+    return placed.join(by_task, "task").select(*rows.columns, number), int(sizes.sum())

@@ -1,5 +1,10 @@
 """The sending side: monitor readings become keyed JSON messages and a line in the log."""
 
+import logging
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +15,70 @@ from wardwatch.operators.encode import observation_json
 from wardwatch.operators.readings import channel_values
 from wardwatch.sources.console import print_rows
 from wardwatch.sources.datasets import METRIC_CODES, READINGS
-from wardwatch.sources.scratch import scratch_folder
-from wardwatch.sources.topics import FolderTopic, Topic
+from wardwatch.sources.scratch import materialize, scratch_folder
+from wardwatch.sources.topics import FolderTopic, Run, Topic
+
+log = logging.getLogger(__name__)
 
 # The publisher's log line. Its fixed widths keep the columns of a terminal aligned.
 STATUS_LINE = "[KAFKA SENT][%-8s] HR: %3d bpm | SPO2: %3d%% | Timestamp: %s"
 
 
-def publish(readings: DataFrame, metric_codes: DataFrame, topic: Topic) -> None:
-    """Send one message per measured value: per patient in time order, heart rate before SpO2."""
+def publish(
+    readings: DataFrame, metric_codes: DataFrame, topic: Topic, run: Run | None = None
+) -> int:
+    """Send one message per measured value, and return how many the topic took.
+
+    A patient's messages go in time order, heart rate before SpO2.
+    """
     values = channel_values(readings).withColumn("channel_no", per_channel(CHANNELS.index))
-    topic.publish(values, observation_json(metric_codes), ["taken_at", "channel_no", "reading_id"])
+    order = ["taken_at", "channel_no", "reading_id"]
+    count = topic.publish(values, observation_json(metric_codes), order, run or Run())
+    log.info("Delivered %d messages to %s.", count, topic.name)
+    return count
+
+
+@dataclass(frozen=True)
+class DeliveryReport:
+    """What became of one publishing run.
+
+    `partitions` counts the messages that each partition took. `patients` has a row for each
+    `patient_key`, with its `partition_no` and the messages `sent`, `delivered` and `failed`.
+    `error` tells why the run broke off, if it did.
+    """
+
+    topic: str
+    partitions: dict[int, int]
+    patients: DataFrame
+    error: str | None
+
+
+def publish_and_confirm(
+    readings: DataFrame, metric_codes: DataFrame, topic: Topic
+) -> DeliveryReport:
+    """Publish, and count what the topic then holds of this run. A failure is reported, not raised."""
+    run, error = Run(), None
+    try:
+        publish(readings, metric_codes, topic, run)
+    except (OSError, Py4JJavaError, PySparkException) as failure:
+        error = str(failure)
+        log.error("Publishing to %s failed: %s", topic.name, error)
+
+    taken = materialize(topic.read_run(run).groupBy("patient_key", "partition_no").count())
+    partitions = dict(sorted(taken.groupBy("partition_no").sum("count").collect()))
+    log.info("The partitions of %s took %s.", topic.name, partitions)
+    offered = channel_values(readings).select("patient_key", F.lit(True).alias("offered"))
+    patients = (
+        offered.unionByName(taken, allowMissingColumns=True)
+        .groupBy("patient_key")
+        .agg(
+            F.when(F.isnotnull("patient_key"), F.max("partition_no")).alias("partition_no"),
+            F.count("offered").alias("sent"),
+            F.zeroifnull(F.sum("count")).alias("delivered"),
+        )
+        .withColumn("failed", F.greatest(F.col("sent") - F.col("delivered"), F.lit(0)))
+    )
+    return DeliveryReport(topic.name, partitions, patients, error)
 
 
 def describe_readings(readings: DataFrame) -> DataFrame:

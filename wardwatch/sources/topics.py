@@ -3,23 +3,40 @@
 Both deliver `log_offset`, `partition_no`, `logged_at`, `patient_key` and `raw_value`.
 """
 
+import json
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.operators.numbering import number_rows
-from wardwatch.sources.datasets import MESSAGES, Dataset, spread_small_file
-from wardwatch.sources.files import Location
+from wardwatch.sources.connectors import KAFKA, Connector, for_paths
+from wardwatch.sources.datasets import MESSAGES, Dataset
+from wardwatch.sources.files import Counter, Location, write_parquet
 
 Start = Literal["earliest", "latest"]
 
 # A backlog of files is worked off in micro-batches of this many bytes for each core.
 BATCH_BYTES_PER_CORE = 256 << 20
 
+# Messages are sorted and encoded in slices of so many seconds, so that tasks can share a key.
+_SLICE_SECONDS = 600
+_BUNDLE_MESSAGES = 1000
+
+_RUN_HEADER = "publishing-run"
+_CLOCK_SKEW_MS = 300_000
+
+
+@dataclass(frozen=True)
+class Run:
+    """Marks the messages of one publishing run, so that they can be found in the topic again."""
+
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    started_ms: int = field(default_factory=lambda: time.time_ns() // 1_000_000)
+
 
 class StreamSource(Protocol):
     """Anything that a streaming job can subscribe to."""
@@ -33,16 +50,28 @@ class StreamSource(Protocol):
 class Topic(StreamSource, Protocol):
     """A partitioned log of messages that are keyed by patient."""
 
+    name: str
+    connectors: Sequence[Connector]
+
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def publish(self, rows: DataFrame, value: Column, order: Sequence[str]) -> None:
-        """Send `value` for each row, keyed by `patient_key`, and return when all is delivered.
+    def read_run(self, run: Run) -> DataFrame:
+        """The messages that the topic took in `run`."""
+
+    def publish(self, rows: DataFrame, value: Column, order: Sequence[str], run: Run) -> int:
+        """Send `value` for each row, keyed by `patient_key`, and count them once all is delivered.
 
-        A patient's messages go to one partition, in the order of the columns `order`.
+        A patient's messages go to one partition, in the order of the columns `order`, of which the
+        first is a time.
         """
 
 
+def _time_slice(order: Sequence[str]) -> Column:
+    """Rows without a time come first, as they do in `order`."""
+    return F.coalesce(F.floor(F.col(order[0]).cast("bigint") / _SLICE_SECONDS), F.lit(-(1 << 62)))
+
+
 def batch_limit(spark: SparkSession, max_files: int | None = None) -> dict[str, int]:
     """File source options that keep a micro-batch in proportion to the cluster."""
     if max_files:
@@ -75,8 +104,20 @@ class FolderTopic:
     partitions: int = 64
     max_files_per_batch: int | None = None
 
+    @property
+    def name(self) -> str:
+        return self.path
+
+    @property
+    def connectors(self) -> list[Connector]:
+        return for_paths(self.path)
+
     def read(self) -> DataFrame:
-        return self._spread(self.spark.read.schema(self.dataset.schema).parquet(self.path))
+        return self.spark.read.schema(self.dataset.schema).parquet(self.path)
+
+    def read_run(self, run: Run) -> DataFrame:
+        reader = self.spark.read.schema(self.dataset.schema)
+        return reader.parquet(self.path, pathGlobFilter=f"{run.id}-*")
 
     def read_stream(self, start: Start, checkpoint: str) -> DataFrame:
         source = Location(self.spark, self.path)
@@ -86,30 +127,65 @@ class FolderTopic:
         files = self.spark.readStream.schema(self.dataset.schema).options(**limit).parquet(path)
         if start == "latest":
             skip_backlog(files, checkpoint)
-        return self._spread(files)
-
-    def publish(self, rows: DataFrame, value: Column, order: Sequence[str]) -> None:
-        """Order is carried by the offsets, so many tasks can share one patient's partition."""
-        Location(self.spark, self.path).make_folder()
-        placement = {
-            "partition_no": F.pmod(F.xxhash64("patient_key"), F.lit(self.partitions)),
-            "copy_no": F.monotonically_increasing_id(),
-        }
-        in_order = rows.withColumns(placement).orderBy("partition_no", *order, "copy_no")
-        numbered = number_rows(in_order.drop("copy_no"), "position", within=["partition_no"])
-        ends = self.read().groupBy("partition_no").agg((F.max("log_offset") + 1).alias("end"))
-        messages = numbered.join(ends, "partition_no", "left").select(
-            (F.coalesce("end", F.lit(0)) + F.col("position")).alias("log_offset"),
-            "partition_no",
-            F.current_timestamp().alias("logged_at"),
-            "patient_key",
-            value.cast("binary").alias("raw_value"),
+        return files
+
+    def publish(self, rows: DataFrame, value: Column, order: Sequence[str], run: Run) -> int:
+        """Order is carried by the offsets, so many tasks can share one patient's partition.
+
+        The partitions' end offsets are stored before the files appear, so the topic is not read
+        again, and a crash leaves a gap at worst. There may be one publisher at a time.
+        """
+        folder = Location(self.spark, self.path).make_folder()
+        runs, staged = Counter(folder / "_runs"), folder / f"_{run.id}"
+        starts = self._end_offsets(folder, runs.value())
+        try:
+            write_parquet(self._as_messages(rows, value, order, starts), staged)
+            files = staged.glob("*.parquet")
+            ends = starts | self._scan_end_offsets(files)
+            runs.advance()
+            (folder / "_ends" / str(runs.value())).write_text(json.dumps(list(ends.items())))
+            for file in files:
+                file.move_to(folder / f"{run.id}-{file.name}")
+        finally:
+            staged.remove()
+        return sum(ends.values()) - sum(starts.values())
+
+    def _as_messages(
+        self, rows: DataFrame, value: Column, order: Sequence[str], starts: Mapping[int, int]
+    ) -> DataFrame:
+        """Rows are numbered per partition and time slice, and the slices' sizes are added up."""
+        partition_no = F.pmod(F.xxhash64("patient_key"), F.lit(self.partitions))
+        placed = rows.withColumns({"partition_no": partition_no, "slice": _time_slice(order)})
+        place = ["partition_no", "slice"]
+        listed = ", ".join(f"{starts.get(number, 0)}L" for number in range(self.partitions))
+        so_far = F.sum("count").over(Window.partitionBy("partition_no").orderBy("slice"))
+        first = F.expr(f"array({listed})[int(partition_no)]") + so_far - F.col("count")
+        firsts = placed.groupBy(place).count().select(*place, first.alias("first_offset"))
+        position = F.row_number().over(Window.partitionBy(place).orderBy(*order)) - 1
+        return (
+            placed.withColumn("position", position)
+            .join(firsts, place)
+            .select(
+                (F.col("first_offset") + F.col("position")).alias("log_offset"),
+                "partition_no",
+                F.current_timestamp().alias("logged_at"),
+                "patient_key",
+                value.cast("binary").alias("raw_value"),
+            )
         )
-        messages.write.mode("append").parquet(self.path)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        column = self.dataset.spread_by
-        return spread_small_file(rows, self.path, column) if column else rows
+    def _end_offsets(self, folder: Location, runs: int) -> dict[int, int]:
+        """As the last run stored them. Only a folder that others have filled is scanned, once."""
+        for number in range(runs, 0, -1):
+            if (stored := folder / "_ends" / str(number)).exists():
+                return dict(json.loads(stored.read_text()))
+        return self._scan_end_offsets(folder.glob("*.parquet"))
+
+    def _scan_end_offsets(self, files: Sequence[Location]) -> dict[int, int]:
+        if not files:
+            return {}
+        messages = self.spark.read.schema(self.dataset.schema).parquet(*map(str, files))
+        return dict(messages.groupBy("partition_no").agg(F.max("log_offset") + 1).collect())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -126,10 +202,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(rows: DataFrame, value: Column, order: Sequence[str]) -> DataFrame:
     """Keys and values for Spark's Kafka sink.
 
-    A broker keeps the order of one producer only, so each patient's messages share a task.
+    A broker keeps the order of one producer only, so each patient's messages are sent by one task.
+    They reach it as bundles that many tasks have sorted and encoded. Keyless ones need no order.
     """
-    in_order = rows.repartition("patient_key").sortWithinPartitions(*order)
-    return in_order.select(F.col("patient_key").alias("key"), value.alias("value"))
+    in_slice = Window.partitionBy("patient_key", "slice").orderBy(*order)
+    bundle = F.floor(F.col("position") / _BUNDLE_MESSAGES).alias("bundle")
+    return (
+        rows.withColumn("slice", _time_slice(order))
+        .withColumn("position", F.row_number().over(in_slice))
+        .groupBy("patient_key", "slice", bundle)
+        .agg(F.sort_array(F.collect_list(F.struct("position", value.alias("value")))).alias("held"))
+        .repartition("patient_key", F.when(F.isnull("patient_key"), F.col("slice")))
+        .sortWithinPartitions("slice", "bundle")
+        .select(F.col("patient_key").alias("key"), F.explode("held.value").alias("value"))
+    )
 
 
 @dataclass(frozen=True)
@@ -145,6 +231,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     batch_messages_per_core: int = 1_000_000
 
+    connectors = (KAFKA,)
+
     def source_options(self, start: Start) -> dict[str, object]:
         """`minPartitions` lets several tasks share a partition that one key has made large."""
         return {
@@ -174,6 +262,28 @@ class KafkaTopic:
         options = {"maxOffsetsPerTrigger": limit, **self.source_options(start)}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, rows: DataFrame, value: Column, order: Sequence[str]) -> None:
-        records = to_kafka_records(rows, value, order)
-        records.write.format("kafka").options(**self.sink_options()).save()
+    def read_run(self, run: Run) -> DataFrame:
+        options = self.source_options("earliest") | {
+            "startingTimestamp": run.started_ms - _CLOCK_SKEW_MS,
+            "startingOffsetsByTimestampStrategy": "latest",
+            "includeHeaders": True,
+        }
+        recent = self.spark.read.format("kafka").options(**options).load()
+        return from_kafka_records(recent.where(F.array_contains("headers", _run_header(run))))
+
+    def publish(self, rows: DataFrame, value: Column, order: Sequence[str], run: Run) -> int:
+        sent = Observation()
+        (
+            to_kafka_records(rows, value, order)
+            .withColumn("headers", F.array(_run_header(run)))
+            .observe(sent, F.count("*").alias("messages"))
+            .write.format("kafka")
+            .options(**self.sink_options())
+            .mode("append")
+            .save()
+        )
+        return sent.get["messages"]
+
+
+def _run_header(run: Run) -> Column:
+    return F.struct(F.lit(_RUN_HEADER).alias("key"), F.lit(run.id.encode()).alias("value"))

@@ -99,7 +99,7 @@ def test_collection_declares_and_enforces_its_dimensions(spark, lakehouse, colle
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
     assert properties == {"vector.dimensions": "384", "vector.distance": "cosine"}
     with pytest.raises(SparkRuntimeException, match="384 dimensions"):
-        collection.upsert(POINTS.read(spark, ward_dir))
+        collection.upsert(POINTS.read(spark, ward_dir), "any")
     assert collection.read().isEmpty()
 
 
@@ -183,6 +183,7 @@ def test_remote_collection_is_created_and_filled(spark, lakehouse, tmp_path, war
     calls = [json.loads(file.read_text()) for file in tmp_path.iterdir()]
     layout = {"vectors": {"size": 384, "distance": "Cosine"}}
     assert ["PUT", "http://vectors.example/collections/cases", layout] in calls
+    assert {"metadata": {"encoder": "hashed-words"}} in [body for _, _, body in calls]
     points = [point for _, _, body in calls for point in body.get("points", [])]
     assert sorted(point["id"] for point in points) == list(range(1, 151))
     assert {(len(point["vector"]), len(point["payload"])) for point in points} == {(384, 5)}

@@ -3,15 +3,18 @@
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from tests.support import frame, unit_vectors
+from tests.support import assert_as_in_sql, frame, rows_of
 from wardwatch.functions.vectors import DIMENSIONS, to_unit_length
-from wardwatch.operators.distillation import distil_encoder
-from wardwatch.operators.encoders import HashingEncoder, OnnxEncoder, embed
-from wardwatch.plans import questions
+from wardwatch.operators.encoders import MODEL_FOLDER_SETTING, HashingEncoder, OnnxEncoder, embed
+from wardwatch.plans import end_to_end, questions, reembedding, vectorize
+from wardwatch.session import by_default
+from wardwatch.sources.collection import Collection, collection_spec, current_name
 from wardwatch.sources.datasets import POINTS, SEARCHES, STORED_ANOMALIES
+from wardwatch.streaming.points import stream_to_collection
 
 WORDS = ["[UNK]", "heart", "rate", "spo2"]
 WORD_VECTORS = np.random.default_rng(0).normal(size=(len(WORDS), DIMENSIONS)).astype("<f4")
@@ -81,11 +84,8 @@ def test_onnx_model_averages_all_tokens_of_a_text(spark, model_dir):
 
 
 def test_configured_model_serves_anomalies_and_questions(spark, model_dir, ward_dir, tmp_path):
-    spark.conf.set(questions.MODEL_FOLDER_SETTING, model_dir)
-    try:
+    with by_default(spark, {MODEL_FOLDER_SETTING: model_dir}):
         answers = questions.search_by_question(spark, ward_dir).collect()
-    finally:
-        spark.conf.unset(questions.MODEL_FOLDER_SETTING)
     assert {(row.question, row.anomaly_type, row.encoder) for row in answers} == {
         ("heart rate near 110?", "Tachycardia", tmp_path.name),
         ("SpO2 of 89", "Hypoxemia", tmp_path.name),
@@ -96,18 +96,56 @@ def test_every_stored_anomaly_is_embedded(spark, sample_dir):
     points = questions.embed_with_pretrained_encoder(spark, sample_dir).collect()
     assert sum(row.copies for row in points) == STORED_ANOMALIES.read(spark, sample_dir).count()
     assert np.allclose(np.linalg.norm([row.embedding for row in points], axis=1), 1)
-    assert {row.encoder for row in points} == {"distilled-from-collection"}
-
-
-def test_distilled_model_places_unseen_questions_near_their_true_vectors(spark, sample_dir):
-    encode = distil_encoder(POINTS.read(spark, sample_dir)).load()
-    truth = unit_vectors(SEARCHES, sample_dir)
-    asked = SEARCHES.read(spark, sample_dir).select("request_id", "question").dropna().collect()
-    ids, texts = zip(*(row for row in asked if row.request_id in truth))
-    true_vectors = np.array([truth[key] for key in ids])
-    guess = to_unit_length(true_vectors.mean(axis=0, keepdims=True))
-    predicted = to_unit_length(encode(pa.array(texts)))
-    assert (predicted * true_vectors).sum(axis=1).mean() > (true_vectors @ guess.T).mean() + 0.1
+    assert {row.encoder for row in points} == {"hashed-words"}
+    assert len({tuple(row.embedding) for row in points}) == len({row.context for row in points})
+
+
+def test_unknown_words_dates_and_word_order_change_a_vector(spark):
+    texts = ["racing heartbeat", "cyanotic, gasping", "banana", "tachycardia", "hypoxemia"]
+    texts += ["SpO2 on 2026-02-03", "SpO2 on 2026-02-04", "120 then 130", "130 then 120"]
+    vectors = encode_all(spark, texts, HashingEncoder())
+    assert len(np.unique(vectors, axis=0)) == len(texts)
+    assert ((vectors[:3] @ vectors[3:5].T) > 0.5).tolist() == [[1, 0], [0, 1], [0, 0]]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        vectorize.anomalies_to_collection,
+        vectorize.vectorize_new_anomalies,
+        end_to_end.readings_to_collection,
+        reembedding.reembed_collection,
+        stream_to_collection,
+    ],
+)
+def test_configured_model_fills_every_collection(spark, model_dir, tiny_dir, monkeypatch, query):
+    writers = []
+    monkeypatch.setattr(Collection, "upsert", lambda _, rows, name, label=None: writers.append(name))
+    with by_default(spark, {MODEL_FOLDER_SETTING: model_dir}):
+        query(spark, tiny_dir)
+    assert writers == [OnnxEncoder(model_dir).name]
+
+
+def test_stopped_move_to_another_encoder_is_completed(spark, lakehouse, ward_dir):
+    points, searches = POINTS.read(spark, ward_dir), SEARCHES.read(spark, ward_dir)
+    broken = searches.withColumn("min_value", F.raise_error(F.lit("made-up outage")).cast("int"))
+    with pytest.raises(SparkRuntimeException, match="made-up outage"):
+        reembedding.reembed("cases", points, broken, lakehouse, HashingEncoder())
+    assert current_name(lakehouse, "cases") == "cases"
+
+    moved = reembedding.reembed("cases", points, searches, lakehouse, HashingEncoder())
+    listed = moved.drop("embedding", "encoder_name")
+    assert_as_in_sql(listed, reembedding.reembed_collection, ward_dir, "texts_to_reembed")
+    expected = F.when(F.col("status") == "embedded", embed("source_text", HashingEncoder()))
+    assert moved.where(~F.col("embedding").eqNullSafe(expected)).isEmpty()
+
+    name = current_name(lakehouse, "cases")
+    saved = spark.table(lakehouse.full_name(f"{name}_searches"))
+    assert rows_of(saved.drop("embedding")) == rows_of(searches.where("question > ' '").drop("embedding"))
+    collection = Collection(lakehouse, collection_spec(name))
+    for use in (collection.read_for, lambda encoder: collection.upsert(points.limit(0), encoder)):
+        with pytest.raises(ValueError, match="hashed-words, not of another"):
+            use("another")
 
 
 def test_questions_find_anomalies_of_the_kind_and_size_they_mean(spark, sample_dir):

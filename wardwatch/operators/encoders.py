@@ -1,5 +1,6 @@
 """Sentence encoders that run inside the executors, so that no clinical text leaves the cluster."""
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -9,13 +10,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.vectors import DIMENSIONS, to_lists, to_unit_length
 
+log = logging.getLogger(__name__)
+
 BatchEncoder = Callable[[pa.Array], np.ndarray]
 
+MODEL_FOLDER_SETTING = "spark.wardwatch.model.dir"
+
+# Words by which staff speak of either anomaly, for the stand-in encoder.
+SYNONYMS = {
+    "tachycardia": "tachycardia tachycardic heart heartbeat cardiac pulse bpm hr palpitations racing",
+    "hypoxemia": "hypoxemia hypoxaemia hypoxia hypoxic spo2 oxygen o2 saturation sats desaturation"
+    " cyanosis cyanotic breathless gasping",
+}
+
 _PUNCTUATION = ".,;:?!()[]\"'"
 
 
@@ -41,30 +53,54 @@ def embed(text: Column | str, encoder: Encoder) -> Column:
     return embedding(text)
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The lower-case words of all texts in one array, and for each the number of its text."""
-    pieces = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    return pc.list_parent_indices(pieces).to_numpy(), pc.utf8_trim(pieces.flatten(), _PUNCTUATION)
+def _hashes(texts: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(texts.to_numpy(zero_copy_only=False), categorize=False)
+
+
+def _add_hashed(vectors: np.ndarray, rows: np.ndarray, hashes: np.ndarray, weight: float) -> None:
+    """Each hash adds or subtracts `weight` at four positions of its row."""
+    quarters = hashes.astype("<u8").view("<u2").reshape(-1, 4)
+    signed = np.where(quarters & 1, np.float32(weight), np.float32(-weight))
+    places = rows[:, None] * DIMENSIONS + (quarters >> 1) % DIMENSIONS
+    np.add.at(vectors.ravel(), places.ravel(), signed.ravel())
 
 
 @dataclass(frozen=True)
 class HashingEncoder:
-    """A stand-in that needs no model: each word adds a sign at four hashed positions.
+    """A stand-in that needs no model and hashes every word, number and date of a text.
 
-    Equal texts get equal vectors and shared words make them similar, but it knows no synonyms.
+    Shared words make texts similar, and so do the `SYNONYMS` and numbers that are close. A faint
+    hash of all words in order tells apart texts that differ in nothing else.
     """
 
     name: str = "hashed-words"
 
     def load(self) -> BatchEncoder:
+        meanings = {word: meaning for meaning, words in SYNONYMS.items() for word in words.split()}
+        known, meant = pa.array(meanings.keys()), pa.array(meanings.values())
+
+        def features(words: pa.Array) -> Iterator[tuple[pa.Array, float]]:
+            """Each kind of feature, null for a word that has none of it, and its weight."""
+            yield words, 1.0
+            yield meant.take(pc.index_in(words, known)), 1.5
+            is_number = pc.match_substring_regex(words, "^[0-9]{1,9}$")
+            numbers = pc.if_else(is_number, words, None).cast(pa.int64())
+            for shift in (0, 5):
+                decade_start = pc.subtract(pc.multiply(pc.divide(pc.add(numbers, shift), 10), 10), shift)
+                yield pc.utf8_lpad(decade_start.cast(pa.string()), 12, "~"), 0.75
+
         def encode(texts: pa.Array) -> np.ndarray:
-            owners, words = split_words(texts)
-            coded = words.dictionary_encode()
-            hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False))
-            quarters = hashes.astype("<u8").view("<u2").reshape(-1, 4)[coded.indices.to_numpy()]
-            signs = np.where(quarters & 1, np.float32(1), np.float32(-1))
+            lowered = pc.utf8_lower(texts)
+            pieces = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(lowered))
+            owners = pc.list_parent_indices(pieces).to_numpy()
+            words = pc.utf8_trim(pieces.flatten(), _PUNCTUATION).dictionary_encode()
+            entries = words.indices.to_numpy()
             vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
-            np.add.at(vectors, (owners[:, None], (quarters >> 1) % DIMENSIONS), signs)
+            for feature, weight in features(words.dictionary):
+                has_it = feature.is_valid().to_numpy(zero_copy_only=False)
+                hashes, found = _hashes(feature.drop_null()), has_it[entries]
+                _add_hashed(vectors, owners[found], hashes[has_it.cumsum()[entries[found]] - 1], weight)
+            _add_hashed(vectors, np.arange(len(texts)), ~_hashes(lowered), 0.125)
             return vectors
 
         return encode
@@ -126,3 +162,11 @@ class OnnxEncoder:
             return vectors
 
         return encode
+
+
+def configured_encoder(spark: SparkSession, folder: str | None = None) -> Encoder:
+    """The model in `folder` or where `spark.wardwatch.model.dir` says, and else the stand-in."""
+    folder = folder or spark.conf.get(MODEL_FOLDER_SETTING, None)
+    if not folder:
+        log.info("%s is not set; hashed words stand in for a model.", MODEL_FOLDER_SETTING)
+    return OnnxEncoder(folder) if folder else HashingEncoder()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.operators.encoders import Encoder, HashingEncoder
+from wardwatch.operators.encoders import Encoder, configured_encoder
 from wardwatch.plans.publishing import publish
 from wardwatch.plans.vectorize import COLLECTION, load_collection
 from wardwatch.sources.collection import Collection, PointSink
@@ -39,6 +39,6 @@ def readings_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
         FolderTopic(spark, str(scratch_folder(spark))),
         lakehouse,
         collection,
-        HashingEncoder(),
+        configured_encoder(spark),
     )
     return collection.read().select("payload.*", F.size("embedding").alias("dimensions"))

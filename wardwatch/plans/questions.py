@@ -1,34 +1,12 @@
 """Search by meaning: anomaly sentences and free-text questions go through the same model."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.operators.distillation import distil_encoder
-from wardwatch.operators.encoders import Encoder, HashingEncoder, OnnxEncoder, embed
+from wardwatch.operators.encoders import Encoder, configured_encoder, embed
 from wardwatch.plans.retrieval import HITS, find_similar
 from wardwatch.plans.vectorize import distinct_payloads, with_embeddings
-from wardwatch.sources.datasets import POINTS, SEARCHES, STORED_ANOMALIES
-
-log = logging.getLogger(__name__)
-
-MODEL_FOLDER_SETTING = "spark.wardwatch.model.dir"
-
-
-def sentence_model(spark: SparkSession, data_dir: str) -> Encoder:
-    """The pretrained model in the folder that `spark.wardwatch.model.dir` names.
-
-    Without that setting it is the nearest substitute: a model distilled from the stored points,
-    whose vectors a pretrained model made, or the hashing stand-in if there are no such points.
-    """
-    folder = spark.conf.get(MODEL_FOLDER_SETTING, None)
-    if folder:
-        return OnnxEncoder(folder)
-    distilled = distil_encoder(POINTS.read(spark, data_dir))
-    encoder = distilled if distilled.weights.any() else HashingEncoder()
-    log.warning("%s is not set; encoding with %s.", MODEL_FOLDER_SETTING, encoder.name)
-    return encoder
+from wardwatch.sources.datasets import SEARCHES, STORED_ANOMALIES
 
 
 def embed_anomalies(anomalies: DataFrame, encoder: Encoder) -> DataFrame:
@@ -48,7 +26,7 @@ def answer_questions(
 
 def embed_with_pretrained_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored anomaly's sentence as 384 numbers; `encoder` names the model that was used."""
-    encoder = sentence_model(spark, data_dir)
+    encoder = configured_encoder(spark)
     return embed_anomalies(STORED_ANOMALIES.read(spark, data_dir), encoder).select(
         "point_id", "embedding", "payload.*", "copies", F.lit(encoder.name).alias("encoder")
     )
@@ -56,7 +34,7 @@ def embed_with_pretrained_encoder(spark: SparkSession, data_dir: str) -> DataFra
 
 def search_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten anomalies closest in meaning to each saved question; `encoder` names the model."""
-    encoder = sentence_model(spark, data_dir)
+    encoder = configured_encoder(spark)
     points = embed_anomalies(STORED_ANOMALIES.read(spark, data_dir), encoder)
     answers = answer_questions(SEARCHES.read(spark, data_dir), points, encoder)
     return answers.withColumn("encoder", F.lit(encoder.name))

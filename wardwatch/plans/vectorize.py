@@ -10,10 +10,10 @@ from wardwatch.functions.narrative import PAYLOAD_IDENTITY, PAYLOAD_TYPE, conten
 from wardwatch.functions.vectors import vector_defect
 from wardwatch.functions.vitals import per_channel
 from wardwatch.operators.decode import FIELDS
-from wardwatch.operators.encoders import Encoder, HashingEncoder, embed
+from wardwatch.operators.encoders import Encoder, configured_encoder, embed
 from wardwatch.operators.joins import absent_from
 from wardwatch.operators.numbering import number_rows
-from wardwatch.sources.collection import Collection, PointSink, collection_spec
+from wardwatch.sources.collection import UNKNOWN_ENCODER, Collection, PointSink, collection_spec
 from wardwatch.sources.datasets import POINT_WRITES, POINTS, STORED_ANOMALIES
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.tables import TableSpec
@@ -56,12 +56,11 @@ def distinct_payloads(anomalies: DataFrame) -> DataFrame:
 
 def _upsert_numbered(anomalies: DataFrame, first_id: int, sink: PointSink, encoder: Encoder) -> int:
     """Embed `anomalies` under consecutive ids from `first_id`, and return their number."""
-    numbered = number_rows(anomalies.select(FIELDS), "position")
-    count = numbered.count()
+    numbered, count = number_rows(anomalies.select(FIELDS), "position")
     if count:
         point_id = (F.col("position") + first_id).alias("point_id")
         points = numbered.select(point_id, payload().alias("payload"))
-        sink.upsert(with_embeddings(points, encoder, count))
+        sink.upsert(with_embeddings(points, encoder, count), encoder.name)
     return count
 
 
@@ -108,8 +107,10 @@ def store_payloads(anomalies: DataFrame, lakehouse: Lakehouse) -> DataFrame:
     return table.read()
 
 
-def apply_writes(writes: DataFrame, collection: Collection, lakehouse: Lakehouse) -> None:
-    """Merge queued writes into the collection; each point takes its latest valid one.
+def apply_writes(
+    writes: DataFrame, collection: Collection, lakehouse: Lakehouse, encoder: str = UNKNOWN_ENCODER
+) -> None:
+    """Merge queued writes from `encoder` into the collection; each point takes its latest valid one.
 
     Invalid writes go to a reject table with the reason. A write that is no later than the one a
     point already has is skipped, so the queue can be applied again or in any order.
@@ -123,13 +124,14 @@ def apply_writes(writes: DataFrame, collection: Collection, lakehouse: Lakehouse
         "point_id", F.col("upsert_no").alias("applied_no")
     )
     age = F.row_number().over(Window.partitionBy("point_id").orderBy(F.desc("upsert_no")))
-    collection.upsert(
+    latest = (
         judged.where(F.isnull("reason"))
         .withColumn("age", age)
         .where("age = 1")
         .join(applied.dropna(), "point_id", "left")
         .where(F.isnull("applied_no") | (F.col("upsert_no") > F.col("applied_no")))
     )
+    collection.upsert(latest, encoder)
 
 
 def reconcile(anomalies: DataFrame, points: DataFrame) -> DataFrame:
@@ -154,7 +156,8 @@ def reconcile(anomalies: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _copy_of_points(lakehouse: Lakehouse, data_dir: str) -> Collection:
+def copy_of_points(lakehouse: Lakehouse, data_dir: str) -> Collection:
+    """A collection in `lakehouse` that starts with the points of the data folder."""
     collection = Collection(lakehouse, COLLECTION)
     collection.adopt(POINTS.read(lakehouse.spark, data_dir))
     return collection
@@ -165,14 +168,15 @@ def anomalies_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = Lakehouse.scratch(spark)
     collection = Collection(lakehouse, COLLECTION)
     table = lakehouse.mount(STORED_ANOMALIES, data_dir)
-    load_collection(spark, table, collection, HashingEncoder())
+    load_collection(spark, table, collection, configured_encoder(spark))
     return collection.read().select("point_id", "embedding", "payload.*")
 
 
 def vectorize_new_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that catch a copy of the collection up with the anomaly table."""
-    collection = _copy_of_points(Lakehouse.scratch(spark), data_dir)
-    added = add_missing_points(STORED_ANOMALIES.read(spark, data_dir), collection, HashingEncoder())
+    collection = copy_of_points(Lakehouse.scratch(spark), data_dir)
+    anomalies = STORED_ANOMALIES.read(spark, data_dir)
+    added = add_missing_points(anomalies, collection, configured_encoder(spark))
     return added.select("point_id", "embedding", "payload.*")
 
 
@@ -185,7 +189,7 @@ def stable_point_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the collection after the waiting writes were applied to it."""
     lakehouse = Lakehouse.scratch(spark)
-    collection = _copy_of_points(lakehouse, data_dir)
+    collection = copy_of_points(lakehouse, data_dir)
     apply_writes(POINT_WRITES.read(spark, data_dir), collection, lakehouse)
     return collection.read().select("point_id", "upsert_no", "embedding", "payload.*")
 

@@ -1,12 +1,13 @@
 """Vector collections: points of id, embedding and payload, compared by cosine."""
 
 import json
+import logging
 import urllib.request
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.narrative import PAYLOAD_TYPE
@@ -14,6 +15,11 @@ from wardwatch.functions.vectors import DIMENSIONS
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.tables import TableSpec
 
+log = logging.getLogger(__name__)
+
+# Stands for the encoder of vectors whose origin nobody has stated.
+UNKNOWN_ENCODER = "unknown"
+
 POINTS_PER_REQUEST = 256
 REQUEST_TIMEOUT_SECONDS = 60
 
@@ -21,15 +27,22 @@ Transport = Callable[[str, str, str | None], dict]
 
 
 class PointSink(Protocol):
-    """Somewhere to upsert points by `point_id`. Nothing is ever deleted."""
+    """Somewhere to upsert points by `point_id`. It records the encoder of the first that it gets."""
 
-    def upsert(self, points: DataFrame, label: str | None = None) -> None:
-        """Create or overwrite `points`, which hold each id at most once.
+    def upsert(self, points: DataFrame, encoder: str, label: str | None = None) -> None:
+        """Create or overwrite `points`, which hold each id at most once and come from `encoder`.
 
         The sink may skip the write if it has seen its `label` before.
         """
 
 
+def _check_encoder(collection: str, recorded: str | None, offered: str) -> None:
+    if recorded == UNKNOWN_ENCODER != offered:
+        log.warning("%s holds vectors of unknown origin, which may not fit %s.", collection, offered)
+    elif recorded not in (None, offered):
+        raise ValueError(f"{collection} holds vectors of the encoder {recorded}, not of {offered}")
+
+
 def _size_checked(points: DataFrame) -> DataFrame:
     complaint = F.lit(f"the collection takes vectors of {DIMENSIONS} dimensions")
     fitting = F.when(F.size("embedding") == DIMENSIONS, F.col("embedding"))
@@ -46,28 +59,62 @@ def collection_spec(name: str, id_type: str = "bigint") -> TableSpec:
     )
 
 
+def supersede(lakehouse: Lakehouse, name: str, successor: str) -> None:
+    """From now on, let the collection `name` stand for `successor`."""
+    if lakehouse.note(f"{name}.successor") != successor:
+        lakehouse.make_note(f"{name}.successor", successor)
+
+
+def current_name(lakehouse: Lakehouse, name: str) -> str:
+    """The collection that is in use for `name`, after any moves to other encoders."""
+    while successor := lakehouse.note(f"{name}.successor"):
+        name = successor
+    return name
+
+
 class Collection:
     """A collection kept as a lakehouse table, created if absent."""
 
     def __init__(self, lakehouse: Lakehouse, spec: TableSpec):
+        self.name = spec.name
+        self._lakehouse = lakehouse
         self._table = lakehouse.keyed_table(spec)
 
+    @property
+    def encoder(self) -> str | None:
+        """The name of the encoder that made the vectors; `None` before the first write."""
+        return self._lakehouse.note(f"{self.name}.encoder")
+
     def read(self) -> DataFrame:
         return self._table.read_wide()
 
+    def read_for(self, encoder: str) -> DataFrame:
+        """The points, to be compared with vectors from `encoder`. Any other than theirs raises."""
+        _check_encoder(self.name, self.encoder, encoder)
+        return self.read()
+
     def read_without_vectors(self) -> DataFrame:
         return self._table.read().drop("embedding")
 
-    def upsert(self, points: DataFrame, label: str | None = None) -> None:
+    def upsert(self, points: DataFrame, encoder: str, label: str | None = None) -> None:
         """Create or overwrite `points`. One vector of the wrong size fails the whole write."""
-        self.adopt(_size_checked(points), label)
+        self.adopt(_size_checked(points), encoder, label)
 
-    def adopt(self, points: DataFrame, label: str | None = None) -> None:
+    def adopt(
+        self, points: DataFrame, encoder: str = UNKNOWN_ENCODER, label: str | None = None
+    ) -> None:
         """Take over the points of an older collection just as they are."""
+        if self.encoder is None:
+            self._lakehouse.make_note(f"{self.name}.encoder", encoder)
+        _check_encoder(self.name, self.encoder, encoder)
         if "upsert_no" not in points.columns:
             points = points.withColumn("upsert_no", F.lit(None).cast("bigint"))
         self._table.upsert(points, label)
 
+    def delete(self, condition: Column) -> None:
+        """Remove the points whose id and payload meet `condition`."""
+        self._table.withdraw(self.read_without_vectors().where(condition))
+
     def compact(self) -> None:
         self._table.compact()
 
@@ -90,8 +137,13 @@ class RemoteCollection:
             layout = {"vectors": {"size": DIMENSIONS, "distance": "Cosine"}}
             send("PUT", self._url, json.dumps(layout))
 
-    def upsert(self, points: DataFrame, label: str | None = None) -> None:
+    def upsert(self, points: DataFrame, encoder: str, label: str | None = None) -> None:
         """The executors send their own points. A retried task only repeats the same upserts."""
+        settings = self._send("GET", self._url, None)["result"].get("config", {})
+        recorded = (settings.get("metadata") or {}).get("encoder")
+        _check_encoder(self._url, recorded, encoder)
+        if recorded is None:
+            self._send("PATCH", self._url, json.dumps({"metadata": {"encoder": encoder}}))
         url, send = f"{self._url}/points?wait=true", self._send
 
         def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.operators.decode import detect_anomalies
-from wardwatch.operators.encoders import Encoder, HashingEncoder
+from wardwatch.operators.encoders import Encoder, configured_encoder
 from wardwatch.operators.joins import absent_from
 from wardwatch.operators.similarity import AtLeast, search
 from wardwatch.plans.retrieval import as_probes
@@ -34,7 +34,7 @@ def vectorize_stream(
     """
 
     def write(batch: DataFrame, label: str) -> None:
-        sink.upsert(with_embeddings(distinct_payloads(batch), encoder), label)
+        sink.upsert(with_embeddings(distinct_payloads(batch), encoder), encoder.name, label)
 
     subscription.run(detect_anomalies, write, checkpoint)
 
@@ -76,7 +76,8 @@ def stream_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after the whole topic was streamed into it."""
     subscription, lakehouse = Subscription.replay(spark, data_dir), Lakehouse.scratch(spark)
     points = Collection(lakehouse, LIVE_COLLECTION)
-    vectorize_stream(subscription, points, HashingEncoder(), lakehouse.checkpoint(LIVE_COLLECTION))
+    checkpoint = lakehouse.checkpoint(LIVE_COLLECTION)
+    vectorize_stream(subscription, points, configured_encoder(spark), checkpoint)
     return points.read().select("point_id", "embedding", "payload.*")
 
 

@@ -90,13 +90,26 @@ def test_similar_cases_are_mostly_the_true_ones(spark, request, data):
     assert recall(found, points, points, 5, own_id_excluded=True) >= 0.85
 
 
-def test_too_many_centres_get_an_index_of_their_own(spark, lakehouse, sample_dir):
-    index.VectorIndex(lakehouse, max_shared=12).build(POINTS.read(spark, sample_dir))
-    assert spark.catalog.tableExists(lakehouse.full_name("point_index_centres_members"))
-    reopened = index.VectorIndex(lakehouse, max_shared=12)
-    found = as_answers(reopened.search(as_probes(SEARCHES.read(spark, sample_dir)), 10))
-    probes, points = unit_vectors(SEARCHES, sample_dir), unit_vectors(POINTS, sample_dir)
-    assert recall(found, probes, points, 10) >= 0.9
+def test_centres_in_tiles_route_as_broadcast_centres_do(spark, ward_dir):
+    probes, centres = as_probes(SEARCHES.read(spark, ward_dir)), POINTS.read(spark, ward_dir)
+    shared, tiled = (
+        rows_of(index.nearest_centres(probes, centres, 20, limit).drop("embedding"))
+        for limit in (1000, 5)
+    )
+    assert shared and tiled == shared
+
+
+def test_index_of_many_cells_meets_both_recalls_without_near_copies(spark, lakehouse):
+    chance = np.random.default_rng(0)
+    spread = chance.normal(size=(1100, 12)) @ chance.normal(size=(12, DIMENSIONS))
+    units = [vector / np.linalg.norm(vector) for vector in spread.astype(np.float32).astype(float)]
+    points, probes = dict(enumerate(units[:1000])), dict(enumerate(units[1000:]))
+    index.VectorIndex(lakehouse).build(as_points(spark, spread[:1000]), cells=200)
+    reopened = index.VectorIndex(lakehouse, max_shared=50)
+    asked = as_points(spark, spread[1000:]).withColumnRenamed("point_id", "probe_id")
+    assert reopened.cells_to_visit(10) < 50
+    assert recall(as_answers(reopened.search(asked, 10)), probes, points, 10) >= 0.9
+    assert recall(as_answers(reopened.neighbours(5)), points, points, 5, own_id_excluded=True) >= 0.85
 
 
 def test_index_looks_further_when_the_points_have_no_structure(spark, lakehouse):

@@ -5,7 +5,8 @@ usable embedding take no part. Where points have a `cell`, a probe meets only th
 `cells` it lists; otherwise it meets all of them.
 
 A few probes are broadcast and the points are searched where they lie. Beyond a checked number,
-both sides are cut into tiles of bounded size, however crowded a cell is.
+both sides are cut into tiles of bounded size, however crowded a cell is. Cells whose ids agree
+above `DISTRICT_SHIFT` bits form a district and share their tiles, so a probe is sent there once.
 """
 
 from collections import defaultdict
@@ -25,8 +26,8 @@ from wardwatch.sources.scratch import materialize
 
 MAX_SHARED_VECTORS = 4096
 TILE_SIDE = 16_384
-
-_PROBES_PER_PRODUCT = 256
+PROBES_PER_PRODUCT = 256
+DISTRICT_SHIFT = 32
 
 # Lower than any cosine; marks a pair that may not be a hit.
 _BARRED = -2 * SCORE_UNIT
@@ -131,8 +132,8 @@ def _compare(probes: Vectors, points: Vectors, selection: Selection, schema: pa.
     (probe_rows, probe_matrix), (point_rows, point_matrix) = probes, points
     carried = point_rows.select(schema.names[2:])
     parts = [schema.empty_table()]
-    for start in range(0, len(probe_rows) if len(point_rows) else 0, _PROBES_PER_PRODUCT):
-        some = slice(start, start + _PROBES_PER_PRODUCT)
+    for start in range(0, len(probe_rows) if len(point_rows) else 0, PROBES_PER_PRODUCT):
+        some = slice(start, start + PROBES_PER_PRODUCT)
         scores = scores_between(probe_matrix[some], point_matrix)
         rows, columns = selection.pick(scores, probe_rows[some], point_rows)
         found = [probe_rows["probe_id"][some].take(rows), scores[rows, columns] / SCORE_UNIT]
@@ -140,6 +141,26 @@ def _compare(probes: Vectors, points: Vectors, selection: Selection, schema: pa.
     return pa.concat_tables(parts)
 
 
+def _visitors(probes: Vectors) -> dict[int, list[int]]:
+    """For each cell, the rows of the probes that list it."""
+    visitors = defaultdict(list)
+    for row, cells in enumerate(probes[0]["cells"].to_pylist()):
+        for cell in cells:
+            visitors[cell].append(row)
+    return visitors
+
+
+def _compare_by_cell(
+    probes: Vectors, visitors: dict, points: Vectors, selection: Selection, schema: pa.Schema
+) -> pa.Table:
+    homes = points[0]["cell"].to_numpy()
+    parts = [schema.empty_table()]
+    for cell in visitors.keys() & set(homes.tolist()):
+        here = _subset(points, np.flatnonzero(homes == cell))
+        parts.append(_compare(_subset(probes, visitors[cell]), here, selection, schema))
+    return pa.concat_tables(parts)
+
+
 def _compare_in_place(
     probes: pa.Table, points: DataFrame, selection: Selection, schema: StructType
 ) -> DataFrame:
@@ -149,22 +170,12 @@ def _compare_in_place(
 
     def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         askers = usable_rows(shared.value)
-        visitors = defaultdict(list)
-        for row, cells in enumerate(askers[0]["cells"].to_pylist()):
-            for cell in cells:
-                visitors[cell].append(row)
-
-        def search_batch(batch: pa.RecordBatch) -> pa.Table:
-            members = usable_rows(batch)
-            homes = members[0]["cell"].to_numpy()
-            parts = [arrow_schema.empty_table()]
-            for cell in visitors.keys() & set(homes.tolist()):
-                here = _subset(members, np.flatnonzero(homes == cell))
-                asking = _subset(askers, visitors[cell])
-                parts.append(_compare(asking, here, selection, arrow_schema))
-            return pa.concat_tables(parts)
-
-        for hits in selection.condense(map(search_batch, batches)):
+        visitors = _visitors(askers)
+        parts = (
+            _compare_by_cell(askers, visitors, usable_rows(batch), selection, arrow_schema)
+            for batch in batches
+        )
+        for hits in selection.condense(parts):
             yield from hits.to_batches()
 
     return points.mapInArrow(search_task, schema)
@@ -173,24 +184,35 @@ def _compare_in_place(
 def _compare_in_tiles(
     probes: DataFrame, points: DataFrame, selection: Selection, schema: StructType, side: int
 ) -> DataFrame:
-    """Cut each cell's probes and points into strips of about `side`; two strips make a tile."""
-    visits = materialize(probes).withColumn("cell", F.explode("cells")).drop("cells")
+    """Cut each district's probes and points into strips of about `side`; two strips make a tile."""
+
+    def district(cell: Column) -> Column:
+        return F.shiftright(cell.cast("bigint"), DISTRICT_SHIFT)
+
+    visits = (
+        materialize(probes)
+        .withColumn("district", F.explode(F.array_distinct(F.transform("cells", district))))
+        .withColumn("cells", F.filter("cells", lambda cell: district(cell) == F.col("district")))
+    )
+    points = points.withColumn("district", district(F.col("cell")))
     arrow_schema = to_arrow_schema(schema)
 
     def strips(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / side).alias(name))
+        return rows.groupBy("district").agg(F.ceil(F.count("*") / side).alias(name))
 
-    grid = materialize(strips(visits, "across").join(strips(points, "down"), "cell"))
+    grid = materialize(strips(visits, "across").join(strips(points, "down"), "district"))
 
     def tiled(rows: DataFrame, row_id: str, own: str, other: str):
         strip_numbers = {
             own: F.pmod(F.xxhash64(row_id), F.col(own)) + 1,
             other: F.explode(F.sequence(F.lit(1), F.col(other))),
         }
-        return rows.join(grid, "cell").withColumns(strip_numbers).groupBy("cell", "across", "down")
+        return rows.join(grid, "district").withColumns(strip_numbers).groupBy(grid.columns)
 
-    def search_tile(askers: pa.Table, members: pa.Table) -> pa.Table:
-        return _compare(usable_rows(askers), usable_rows(members), selection, arrow_schema)
+    def search_tile(visiting: pa.Table, housed: pa.Table) -> pa.Table:
+        askers, members = usable_rows(visiting), usable_rows(housed)
+        hits = _compare_by_cell(askers, _visitors(askers), members, selection, arrow_schema)
+        return next(selection.condense(iter([hits])))
 
     askers = tiled(visits, "probe_id", "across", "down")
     members = tiled(points, "point_id", "down", "across")
@@ -217,7 +239,10 @@ def search(
     few = fetch_if_few(probes, max_shared) if max_shared else None
     if few is None:
         return selection.finish(_compare_in_tiles(probes, points, selection, schema, tile_side))
-    visited = pc.unique(pc.list_flatten(few["cells"])).to_pylist()
-    if 0 < len(visited) <= MAX_SHARED_VECTORS:
-        points = points.where(f"cell IN ({', '.join(map(str, visited))})")
+    visited = pc.unique(pc.list_flatten(few["cells"]))
+    if 0 < len(visited) <= max_shared:
+        points = points.where(f"cell IN ({', '.join(map(str, visited.to_pylist()))})")
+    else:
+        listed = points.sparkSession.createDataFrame(pa.table({"cell": visited}))
+        points = points.join(listed, "cell", "left_semi")
     return selection.finish(_compare_in_place(few, points, selection, schema))

@@ -1,15 +1,14 @@
 """Approximate search and grouping of the collection.
 
-The index is an inverted file: points are stored by the cell of their nearest centre, and a search
-looks only into the cells nearest to it. How many cells that takes is measured when the index is
-built. Once the centres are too many to broadcast they get an index of the same kind, so cells
-stay small and the work per point grows only with the number of such levels.
+The index is an inverted file: n points are stored in about sqrt(n) cells, each by its nearest
+centre, and a search looks only into the cells nearest to it. How many cells that takes is measured
+when the index is built. The nearest centres are always found exactly, however many there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +16,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.vectors import (
+    scores_between,
     sum_vectors,
     to_lists,
-    unit_matrix,
     usable_rows,
     vector_defect,
 )
 from wardwatch.operators.clustering import cluster_vectors
-from wardwatch.operators.similarity import MAX_SHARED_VECTORS, Nearest, fetch_if_few, search
+from wardwatch.operators.similarity import (
+    DISTRICT_SHIFT,
+    MAX_SHARED_VECTORS,
+    PROBES_PER_PRODUCT,
+    TILE_SIDE,
+    Nearest,
+    fetch_if_few,
+    search,
+)
 from wardwatch.plans.retrieval import HITS, as_answers, as_probes
 from wardwatch.sources.datasets import POINTS, SEARCHES
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.scratch import cached, materialize
 from wardwatch.sources.tables import TableSpec
 
-MAX_MEAN_CELL_SIZE = 2048
 TRAINING_POINTS_PER_CELL = 64
 TRAINING_PASSES = 3
 TRIAL_SEARCHES = 256
@@ -43,9 +49,6 @@ _MEMBER_TYPES = "cell bigint, point_id bigint, embedding array<float>"
 _CENTRE_TYPES = "point_id bigint, embedding array<float>, members bigint"
 _ROUTED_TYPES = "probe_id bigint, embedding array<float>, cells array<bigint>"
 
-# Gives each usable probe the ids of a number of nearest centres, the nearest first, as `cells`.
-Router = Callable[[DataFrame, int], DataFrame]
-
 
 def _as_own_probes(points: DataFrame) -> DataFrame:
     return points.select(F.col("point_id").alias("probe_id"), "embedding")
@@ -55,41 +58,44 @@ def _is_other_point(probes: pa.Table, points: pa.Table) -> np.ndarray:
     return probes["probe_id"].to_numpy()[:, None] != points["point_id"].to_numpy()
 
 
-def _broadcast_router(spark: SparkSession, centres: pa.Table) -> Router:
-    directions = unit_matrix(centres["embedding"]).astype(np.float32)
-    shared = spark.sparkContext.broadcast((centres["point_id"].to_numpy(), directions))
+def nearest_centres(
+    probes: DataFrame, centres: DataFrame, count: int, max_shared: int = MAX_SHARED_VECTORS
+) -> DataFrame:
+    """Each usable probe with the ids of its `count` nearest `centres`, in order, as `cells`.
 
-    def route(probes: DataFrame, count: int) -> DataFrame:
-        def route_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, matrix = shared.value
-            for batch in batches:
-                rows, vectors = usable_rows(batch)
-                distances = vectors.astype(np.float32) @ -matrix.T
-                if count == 1 and len(ids):
+    Up to `max_shared` centres are broadcast, and more meet the probes in tiles. The result is the
+    same either way.
+    """
+    probes = probes.select("probe_id", "embedding")
+    centres = centres.select("point_id", "embedding")
+    few = fetch_if_few(centres, max_shared)
+    if few is None:
+        ranked = F.sort_array(F.collect_list(F.struct("hit_no", "point_id")))["point_id"]
+        hits = search(probes, materialize(centres), Nearest(count), max_shared=0)
+        return probes.join(hits.groupBy("probe_id").agg(ranked.alias("cells")), "probe_id")
+    shared = probes.sparkSession.sparkContext.broadcast(few.sort_by("point_id"))
+
+    def route_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, directions = usable_rows(shared.value)
+        ids = known["point_id"].to_numpy()
+        for batch in batches:
+            for start in range(0, len(batch) if len(ids) else 0, PROBES_PER_PRODUCT):
+                rows, vectors = usable_rows(batch.slice(start, PROBES_PER_PRODUCT))
+                distances = -scores_between(vectors, directions)
+                if count == 1:
                     nearest = distances.argmin(axis=1, keepdims=True)
                 else:
-                    nearest = distances.argsort(axis=1)[:, :count]
+                    nearest = distances.argsort(axis=1, kind="stable")[:, :count]
                 yield from rows.append_column("cells", to_lists(ids[nearest])).to_batches()
 
-        return probes.select("probe_id", "embedding").mapInArrow(route_task, _ROUTED_TYPES)
-
-    return route
+    return probes.mapInArrow(route_task, _ROUTED_TYPES)
 
 
-def _indexed_router(centres: VectorIndex) -> Router:
-    def route(probes: DataFrame, count: int) -> DataFrame:
-        ranked = F.sort_array(F.collect_list(F.struct("hit_no", "point_id")))["point_id"]
-        cells = centres.search(probes, count).groupBy("probe_id").agg(ranked.alias("cells"))
-        return probes.select("probe_id", "embedding").join(cells, "probe_id")
-
-    return route
-
-
-def _housed(points: DataFrame, route: Router) -> DataFrame:
-    """The usable points with the `cell` that each belongs to."""
-    return route(_as_own_probes(points), 1).select(
-        F.get("cells", 0).alias("cell"), F.col("probe_id").alias("point_id"), "embedding"
-    )
+def _seeds(points: DataFrame, count: int) -> DataFrame:
+    """Up to `count` of the `points`, drawn by hash, under ids below `count`."""
+    draw = F.xxhash64("point_id")
+    lots = points.groupBy(F.pmod(draw, F.lit(count)).alias("lot"))
+    return lots.agg(F.min_by("embedding", draw)).toDF("point_id", "embedding")
 
 
 class VectorIndex:
@@ -98,36 +104,31 @@ class VectorIndex:
     def __init__(
         self, lakehouse: Lakehouse, name: str = "point_index", max_shared: int = MAX_SHARED_VECTORS
     ):
-        self._lakehouse = lakehouse
-        self._name = name
         self._max_shared = max_shared
         self._members = lakehouse.table(TableSpec(f"{name}_members", _MEMBER_TYPES))
         self._centres = lakehouse.table(TableSpec(f"{name}_centres", _CENTRE_TYPES))
         self._trials = lakehouse.table(TableSpec(f"{name}_trials", "hit_no int, cell_rank bigint"))
 
-    def build(self, points: DataFrame) -> VectorIndex:
+    def build(self, points: DataFrame, cells: int | None = None) -> VectorIndex:
         """Index all usable `points`. Only the centres are learnt from a sample, by k-means."""
         points = points.select("point_id", "embedding")
-        size = max(points.count(), 1)
-        cells = max(math.isqrt(size), size // MAX_MEAN_CELL_SIZE)
-        training_size = min(size, cells * TRAINING_POINTS_PER_CELL)
-        is_usable = vector_defect(F.col("embedding")).isNull()
-        with cached(points.sample(training_size / size, seed=1)) as training:
-            centres = training.sample(cells / training_size, seed=2).where(is_usable)
-            if centres.isEmpty():
-                centres = training = points.where(is_usable).orderBy("point_id").limit(1)
+        usable = points.where(vector_defect(F.col("embedding")).isNull())
+        size = max(usable.count(), 1)
+        cells = cells or math.isqrt(size)
+        share = min(cells * TRAINING_POINTS_PER_CELL / size, 1.0)
+        with cached(usable.sample(share, seed=1)) as training:
+            centres = _seeds(training, cells)
             for _ in range(TRAINING_PASSES):
-                housed = _housed(training, self._new_router(centres))
-                centres = housed.groupBy(F.col("cell").alias("point_id")).agg(
-                    sum_vectors("embedding").cast("array<float>").alias("embedding")
-                )
-            centres = materialize(centres)
+                centres = self._recentred(training, centres)
+            cores = points.sparkSession.sparkContext.defaultParallelism
+            with cached(centres):
+                centres = materialize(self._in_districts(centres, max(size // TILE_SIDE, cores)))
 
-        members = _housed(points, self._new_router(centres))
+        members = self._housed(points, centres)
         self._members.replace(members.hint("rebalance", "cell").sortWithinPartitions("cell"))
         by_cell = self._members.read().groupBy(F.col("cell").alias("point_id"))
         self._centres.replace(centres.join(by_cell.agg(F.count("*").alias("members")), "point_id"))
-        self._run_trials(self._new_router(self._centres.read()), size)
+        self._run_trials(size, cells)
         return self
 
     def search(self, probes: DataFrame, count: int) -> DataFrame:
@@ -153,43 +154,46 @@ class VectorIndex:
         ranks = self._trials.read().where(F.col("hit_no") <= count)
         return ranks.agg(F.percentile_approx("cell_rank", TARGET_RECALL)).first()[0] or 1
 
+    def _housed(self, points: DataFrame, centres: DataFrame) -> DataFrame:
+        """The usable points with the `cell` that each belongs to."""
+        return nearest_centres(_as_own_probes(points), centres, 1, self._max_shared).select(
+            F.get("cells", 0).alias("cell"), F.col("probe_id").alias("point_id"), "embedding"
+        )
+
+    def _recentred(self, points: DataFrame, centres: DataFrame) -> DataFrame:
+        """Each centre moved to the mean of its points, or onto one of them if they cancel out."""
+        mean = sum_vectors("embedding").cast("array<float>")
+        centre = F.when(vector_defect(mean).isNull(), mean).otherwise(F.min("embedding"))
+        return self._housed(points, centres).groupBy("cell").agg(centre).toDF("point_id", "embedding")
+
+    def _in_districts(self, centres: DataFrame, districts: int) -> DataFrame:
+        """The centres under ids that begin alike for those which lie close together."""
+        cell = F.shiftleft("cell", DISTRICT_SHIFT) + F.col("point_id")
+        grouped = self._housed(centres, _seeds(centres, districts))
+        return grouped.select(cell.alias("point_id"), "embedding")
+
     def _routed(self, probes: DataFrame, count: int) -> DataFrame:
         """A probe whose nearest cell is small visits more cells, to meet `count` others."""
-        usual = self.cells_to_visit(count)
-        routed = self._stored_router()(probes, max(usual, count + 1))
-        sizes = self._centres.read().select(F.col("point_id").alias("nearest"), "members")
+        usual, centres = self.cells_to_visit(count), self._centres.read()
+        routed = nearest_centres(probes, centres, max(usual, count + 1), self._max_shared)
+        sizes = centres.select(F.col("point_id").alias("nearest"), "members")
         is_enough = F.col("members") > count
         cells = F.when(is_enough, F.slice("cells", 1, usual)).otherwise(F.col("cells"))
         sized = routed.join(sizes, F.get("cells", 0) == F.col("nearest"), "left")
         return sized.select("probe_id", "embedding", cells.alias("cells"))
 
-    def _run_trials(self, route: Router, size: int) -> None:
+    def _run_trials(self, size: int, cells: int) -> None:
         """Search exactly for a few members, and note how far down each hit's cell was listed."""
         members = self._members.read()
         askers = _as_own_probes(members.sample(min(1.0, TRIAL_SEARCHES / size), seed=3))
-        with cached(route(askers, MAX_SHARED_VECTORS)) as routed:
+        routed = nearest_centres(askers, self._centres.read(), cells, self._max_shared)
+        with cached(routed):
             everyone = members.withColumnRenamed("cell", "home")
             selection = Nearest(HITS, _is_other_point)
             hits = search(routed.drop("cells"), everyone, selection, carry=["home"])
-            place = F.array_position("cells", F.col("home"))
-            rank = F.when(place > 0, place).otherwise(F.size("cells"))
+            rank = F.array_position("cells", F.col("home"))
             self._trials.replace(hits.join(routed, "probe_id").withColumn("cell_rank", rank))
 
-    def _centre_index(self) -> VectorIndex:
-        return VectorIndex(self._lakehouse, f"{self._name}_centres", self._max_shared)
-
-    def _new_router(self, centres: DataFrame) -> Router:
-        few = fetch_if_few(centres, self._max_shared)
-        if few is None:
-            return _indexed_router(self._centre_index().build(materialize(centres)))
-        return _broadcast_router(self._lakehouse.spark, few)
-
-    def _stored_router(self) -> Router:
-        few = fetch_if_few(self._centres.read(), self._max_shared)
-        if few is None:
-            return _indexed_router(self._centre_index())
-        return _broadcast_router(self._lakehouse.spark, few)
-
 
 def approx_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten close anomalies for each saved search, answered from a stored index."""

@@ -13,7 +13,7 @@ from tests import ward
 from tests.support import assert_as_in_sql, at, executed_plan, frame, rows_of
 from wardwatch.functions.clock import MINUTE, SECOND
 from wardwatch.operators import readings as reading_shapes
-from wardwatch.operators.cooldown import assign_alarms
+from wardwatch.operators.cooldown import NESTED_SLICES, assign_alarms
 from wardwatch.operators.numbering import number_rows
 from wardwatch.operators.percentiles import exact_percentiles
 from wardwatch.operators.readings import timeline
@@ -175,15 +175,17 @@ def test_spans_merge_the_same_in_parts_as_at_once(spark):
     assert rows_of(merged(halves)) == rows_of(merged(spans))
 
 
-@pytest.mark.parametrize("seconds", [7, 60, 1500])
-def test_alarm_chain_runs_through_all_slices(spark, seconds):
+@pytest.mark.parametrize(
+    ("seconds", "slices"), [(7, [10 * MINUTE]), (60, []), (60, NESTED_SLICES), (1500, NESTED_SLICES)]
+)
+def test_alarm_chain_runs_through_all_slices(spark, seconds, slices):
     rows = timed_events(900, 3000) + [("steady", at(second), 0) for second in range(0, 2500, 3)]
     expected, alarms = [], {}
     for key, time in sorted(row[:2] for row in rows):
         if key not in alarms or time >= alarms[key] + timedelta(seconds=seconds):
             alarms[key] = time
         expected.append((key, time, alarms[key]))
-    found = assign_alarms(frame(spark, TIMED, rows), ["key"], "time", seconds * SECOND)
+    found = assign_alarms(frame(spark, TIMED, rows), ["key"], "time", seconds * SECOND, slices)
     assert sorted(rows_of(found.drop("value"))) == expected
 
 
@@ -199,5 +201,5 @@ def test_percentiles_equal_the_sorted_values(spark):
 
 def test_numbers_continue_from_task_to_task(spark):
     rows = spark.range(0, 90, 1, 7).where("id NOT BETWEEN 10 AND 29")
-    numbered = number_rows(rows.withColumn("group", F.col("id") >= 50), "number", within=["group"])
-    assert [row[2] for row in sorted(rows_of(numbered))] == [*range(30), *range(40)]
+    numbered, count = number_rows(rows, "number")
+    assert [row[1] for row in sorted(rows_of(numbered))] == list(range(count)) == list(range(70))

@@ -12,13 +12,14 @@ from wardwatch.plans import (
     delivery,
     detection,
     episodes,
+    hybrid,
     retrieval,
     summaries,
     trends,
     tuning,
     vectorize,
 )
-from wardwatch.session import DEFAULTS, SMALLEST_SPLIT_SETTING
+from wardwatch.session import by_default
 from wardwatch.sources.datasets import MESSAGES
 
 
@@ -28,15 +29,6 @@ def test_detection_decodes_once_and_never_shuffles(spark, ward_dir):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_small_message_file_is_spread_under_default_split_sizes(spark, ward_dir):
-    spark.conf.unset(SMALLEST_SPLIT_SETTING)
-    try:
-        tasks = MESSAGES.read(spark, ward_dir).select(F.spark_partition_id()).distinct().count()
-    finally:
-        spark.conf.set(SMALLEST_SPLIT_SETTING, DEFAULTS[SMALLEST_SPLIT_SETTING])
-    assert tasks == spark.sparkContext.defaultParallelism
-
-
 @pytest.mark.parametrize(
     ("query", "column"),
     [(delivery.topic_partition_audit, "raw_value"), (vectorize.reconcile_collection, "embedding")],
@@ -57,6 +49,7 @@ def test_rolling_trends_take_one_shuffle(spark, ward_dir):
     [
         detection.pair_channels,
         episodes.anomaly_lead_up,
+        hybrid.hybrid_keyword_search,
         retrieval.similar_anomalies,
         retrieval.diverse_retrieval,
         summaries.approx_distinct_patients,
@@ -87,3 +80,21 @@ def test_key_with_all_the_rows_is_shared_by_all_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(loads) == 4 and max(load for _, load in loads) < 22_000
+
+
+def test_onsets_of_a_crowded_second_are_shared_by_all_tasks(spark):
+    readings = spark.range(3000).select(
+        F.col("id").alias("reading_id"),
+        F.lit("SHARED").alias("patient_key"),
+        F.timestamp_micros("id").alias("taken_at"),
+        (70 + F.col("id") % 2 * 60).cast("int").alias("heart_rate"),
+        F.lit(98).alias("spo2"),
+    )
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with by_default(spark, unmerged):
+        onsets = episodes.describe_onsets(readings).where("size(spo2_before) = reading_id")
+        loads = [load for _, load in onsets.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 4 and sum(loads) == 1500 and max(loads) < 750

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import SHORT_SLICES, SLICE, period_start, slices_reached
 from wardwatch.functions.vitals import CHANNELS
+from wardwatch.sources.scratch import materialize
 
 READING_ORDER = ["taken_at", "reading_id"]
 PATIENT_CHANNEL = ["patient_key", "loinc_code"]
@@ -12,7 +13,6 @@ PATIENT_SLICE = ["patient_key", "slice"]
 
 # So many rows in one slice of a key, or so many copies of one reading, would hold up their task.
 CROWD = 200_000
-MAX_CROWDED_KEYS = 1000
 
 
 def attributable(readings: DataFrame) -> DataFrame:
@@ -25,22 +25,19 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return attributable(readings).distinct()
 
 
-def _find_crowds(readings: DataFrame, sightings: int = 50) -> dict[str, bool]:
-    """The most crowded keys, and for each whether copies of one reading make up a crowd.
+def _find_crowds(readings: DataFrame, sightings: int = 50) -> DataFrame:
+    """The crowded keys, and whether each is `flooded` with copies of one reading.
 
     This is estimated from a small sample. It only decides how the work is split.
     """
-    return dict(
+    return (
         readings.select("patient_key", "reading_id", period_start("taken_at", SLICE).alias("slice"))
         .sample(sightings / CROWD, seed=0)
         .groupingSets([PATIENT_SLICE, [*PATIENT_SLICE, "reading_id"]], *PATIENT_SLICE, "reading_id")
         .count()
         .where(F.col("count") >= sightings)
         .groupBy("patient_key")
-        .agg(F.bool_or(F.isnotnull("reading_id")), F.max("count").alias("size"))
-        .orderBy(F.desc("size"))
-        .drop("size")
-        .take(MAX_CROWDED_KEYS)
+        .agg(F.bool_or(F.isnotnull("reading_id")).alias("flooded"))
     )
 
 
@@ -53,17 +50,19 @@ def timeline(readings: DataFrame, look_back: int = 0, look_ahead: int = 0) -> Da
 
     Copies lie next to each other after the sort. Only a crowd of them is removed before it.
     """
-    crowds = _find_crowds(attributable(readings))
-    rows = distinct_readings(readings) if any(crowds.values()) else attributable(readings)
-    short = next((length for length in SHORT_SLICES if length >= look_back + look_ahead), SLICE)
-    length = F.when(F.col("patient_key").isin(list(crowds)), short).otherwise(SLICE)
+    rows, length = attributable(readings), F.lit(SLICE)
+    crowds = _find_crowds(rows)
+    flooded = crowds.agg(F.bool_or("flooded")).first()[0]
+    if flooded is not None:
+        rows = (rows.distinct() if flooded else rows).join(materialize(crowds), "patient_key", "left")
+        short = next((short for short in SHORT_SLICES if short >= look_back + look_ahead), SLICE)
+        length = F.when(F.isnotnull("flooded"), short).otherwise(SLICE)
     previous_id = F.lag("reading_id").over(Window.partitionBy(PATIENT_SLICE).orderBy(READING_ORDER))
     return (
         rows.withColumn("slice", slices_reached("taken_at", look_ahead, look_back, length))
         .withColumn("is_copy", previous_id.eqNullSafe(F.col("reading_id")))
         .where(~F.col("is_copy"))
-        .drop("is_copy")
-        .withColumn("slice_end", F.col("slice") + length)
+        .select(*readings.columns, "slice", (F.col("slice") + length).alias("slice_end"))
     )
 
 

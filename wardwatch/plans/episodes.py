@@ -1,9 +1,9 @@
 """Stretches of a patient's readings: episodes, their onsets, dips in oxygen and frozen sensors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.functions.clock import MINUTE, SECOND, elapsed, period_start, shifted
+from wardwatch.functions.clock import MINUTE, SECOND, elapsed, floor_to
 from wardwatch.functions.vitals import (
     CHANNELS,
     HEART_RATE,
@@ -13,6 +13,7 @@ from wardwatch.functions.vitals import (
     is_critical,
     oriented,
 )
+from wardwatch.operators.latch import latch
 from wardwatch.operators.readings import (
     PATIENT_CHANNEL,
     PATIENT_SLICE,
@@ -24,11 +25,16 @@ from wardwatch.operators.readings import (
 from wardwatch.operators.runs import find_runs, shorten_calm_stretches
 from wardwatch.operators.windows import trailing
 from wardwatch.sources.datasets import READINGS
+from wardwatch.sources.scratch import materialize
 
 MAX_PAUSE = 30 * SECOND
 STUCK_READINGS = 20
 LEAD_UP = MINUTE
 
+# A lead-up is put together from so many periods, once for at most so many onsets.
+_PERIODS_IN_A_LEAD_UP = 6
+ONSETS_PER_LANE = 64
+
 DESATURATION_FALL = 4
 DESATURATION_DURATION = 10 * SECOND
 DESATURATION_LOOK_BACK = 2 * MINUTE
@@ -68,41 +74,63 @@ def find_stuck_sensors(
     return runs.select("patient_key", *_RUN, "state.*").withColumn("is_critical", either_critical())
 
 
+def _count_before(times: Column, limit: Column) -> Column:
+    """How many of the sorted `times` are less than `limit`, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(times, count + step - 1) < limit, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << power for power in range(29, -1, -1)]), F.lit(0), advance)
+
+
 def describe_onsets(readings: DataFrame, lead_up: int = LEAD_UP) -> DataFrame:
     """Each turn to critical, with the values of the time before it and the time of recovery.
 
-    Only readings with both values count. They are listed once per period of length `lead_up`, and
-    an onset takes its part of two such lists, so no list is much longer than those returned.
+    Only readings with both values count. A key's onsets of one short period are dealt into lanes,
+    so that tasks can share a crowded one. Each lane gets the values that its onsets need, which
+    are hardly more than one of them returns, and every onset cuts out its own.
     """
     complete = timeline(readings.dropna(subset=["heart_rate", "spo2"]))
-    periods = [period_start(shifted("started_at", -back), lead_up) for back in (lead_up, 0)]
-    onsets = find_runs(complete, ["patient_key"], either_critical(), keep=F.col("state")).select(
-        F.col("first_reading_id").alias("reading_id"),
-        "patient_key",
-        F.col("started_at").alias("taken_at"),
-        F.col("next.started_at").alias("recovered_at"),
-        F.explode(F.array(*periods)).alias("period"),
+    length, time = max(lead_up // _PERIODS_IN_A_LEAD_UP, 1), F.unix_micros("taken_at")
+    lane = ["patient_key", "period", "lane"]
+    place = F.row_number().over(Window.partitionBy("patient_key", "period").orderBy("reading_id"))
+    onsets = materialize(
+        find_runs(complete, ["patient_key"], either_critical(), keep=F.col("state"))
+        .withColumnsRenamed({"first_reading_id": "reading_id", "started_at": "taken_at"})
+        .withColumn("period", floor_to(time, length))
+        .withColumn("lane", F.ceil(place / ONSETS_PER_LANE))
+        .select("reading_id", *lane, "taken_at", F.col("next.started_at").alias("recovered_at"))
     )
-    listed = F.sort_array(F.collect_list(F.struct(*READING_ORDER, "heart_rate", "spo2")))
-    period = period_start("taken_at", lead_up).alias("period")
-    history = complete.groupBy("patient_key", period).agg(listed.alias("listed"))
 
-    def leads_up(earlier: Column) -> Column:
-        return elapsed(earlier["taken_at"], "taken_at").between(1, lead_up)
+    names = ["time", *(channel.name for channel in CHANNELS)]
+    listed = F.sort_array(F.collect_list(F.struct("time", "reading_id", *names[1:])))
+    parts = (
+        complete.withColumn("time", time)
+        .groupBy("patient_key", floor_to(time, length).alias("part"))
+        .agg(*(listed[name].alias(name) for name in names))
+    )
+    needed = F.sequence(floor_to(F.col("period") - lead_up, length), "period", F.lit(length))
+    in_order = F.sort_array(F.collect_list(F.struct("part", *names)))
+    histories = (
+        onsets.select(lane)
+        .distinct()
+        .withColumn("part", F.explode(needed))
+        .join(parts, ["patient_key", "part"])
+        .groupBy(lane)
+        .agg(*(F.flatten(in_order[name]).alias(name) for name in names))
+    )
 
-    part = F.struct("period", *(F.col("before")[c.name].alias(c.name) for c in CHANNELS))
+    cuts = {"skipped": time - lead_up, "reached": time}
+    first, count = F.col("skipped") + 1, F.col("reached") - F.col("skipped")
     return (
-        onsets.join(history, ["patient_key", "period"])
-        .withColumn("before", F.filter("listed", leads_up))
-        .select("reading_id", "patient_key", "taken_at", "recovered_at", part.alias("part"))
-        .groupBy("reading_id", "patient_key", "taken_at", "recovered_at")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        onsets.join(histories, lane)
+        .withColumns({name: _count_before(F.col("time"), cut) for name, cut in cuts.items()})
         .select(
             "reading_id",
             "patient_key",
             "taken_at",
-            F.flatten("parts.heart_rate").alias("heart_rates_before"),
-            F.flatten("parts.spo2").alias("spo2_before"),
+            F.slice("heart_rate", first, count).alias("heart_rates_before"),
+            F.slice("spo2", first, count).alias("spo2_before"),
             "recovered_at",
         )
     )
@@ -114,18 +142,22 @@ def find_desaturations(
     min_duration: int = DESATURATION_DURATION,
     look_back: int = DESATURATION_LOOK_BACK,
 ) -> DataFrame:
-    """Runs of at least `min_duration` with SpO2 `fall` points or more under its recent best.
+    """Dips of at least `min_duration` in which SpO2 stays `fall` points or more under a baseline.
 
-    The best is taken over the `look_back` up to each reading. Error codes are skipped.
-    `reached_limit` tells whether the fixed limit caught the run too.
+    The baseline is the best value in the `look_back` before the dip begins. It is held until SpO2
+    recovers or the readings pause. Error codes are skipped. `reached_limit` tells whether the
+    fixed limit caught the dip too.
     """
-    rows = timeline(readings.where(F.col("spo2").between(*SPO2.measurable)), look_back=look_back)
+    measurable = readings.where(F.col("spo2").between(*SPO2.measurable))
+    previous = F.lag("taken_at").over(Window.partitionBy(PATIENT_SLICE).orderBy(READING_ORDER))
+    paused = F.coalesce(elapsed(previous, "taken_at") > MAX_PAUSE, F.lit(True))
+    rows = timeline(measurable, look_back=max(look_back, MAX_PAUSE)).withColumn("paused", paused)
     best = {"best": ("max", F.col("spo2"))}
     measured = trailing(rows, PATIENT_SLICE, F.unix_micros("taken_at"), look_back, best)
     runs = find_runs(
-        measured.where(in_own_slice()),
+        latch(measured.where(in_own_slice()), F.col("spo2"), F.col("best") - fall, F.col("paused")),
         ["patient_key"],
-        state=F.col("best") - F.col("spo2") >= fall,
+        state=F.col("latched"),
         keep=F.col("state") & (elapsed("started_at", "ended_at") >= min_duration),
         max_gap=MAX_PAUSE,
         peak=-F.col("spo2"),

@@ -1,6 +1,8 @@
 """Work lists for those who maintain the monitors: error codes, wrong clocks and wrong keys."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import DAY, elapsed, utc_date
@@ -17,6 +19,9 @@ from wardwatch.sources.datasets import MESSAGES, STORED_ANOMALIES
 # No message takes this long to arrive, so an older time comes from a clock that was reset.
 LONGEST_DELAY = 30 * DAY
 
+# What monitors send in place of a patient's id while none is assigned to them.
+PLACEHOLDERS = ("unassigned", "PAT-00000001")
+
 
 def find_device_errors(anomalies: DataFrame) -> DataFrame:
     """The stored values that no monitor can measure, each with its share of its anomaly type."""
@@ -54,12 +59,17 @@ def find_wrong_clocks(messages: DataFrame) -> DataFrame:
     )
 
 
-def find_wrong_keys(messages: DataFrame) -> DataFrame:
+def find_wrong_keys(messages: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
     """Per patient that observations name, the other keys under which those were sent.
 
-    `fault` is 'missing' for a null or blank key, 'spelling' if only case and surrounding spaces
-    differ, and otherwise 'other_patient'.
+    `fault` is 'missing' for a null or blank key, and 'spelling' if only case and surrounding spaces
+    differ. It is 'placeholder_subject' or 'placeholder_key' if that side is one of `placeholders`
+    and so names nobody. Only where both name somebody is it 'other_patient'.
     """
+
+    def is_placeholder(name: str) -> Column:
+        return F.upper(F.trim(name)).isin([placeholder.upper() for placeholder in placeholders])
+
     document, key = F.col("document"), F.col("patient_key")
     fields = {
         "patient_id": patient_id(document),
@@ -69,6 +79,8 @@ def find_wrong_keys(messages: DataFrame) -> DataFrame:
     fault = (
         F.when(key.isNull() | (F.trim(key) == ""), "missing")
         .when(F.upper(F.trim(key)) == F.upper(F.trim("patient_id")), "spelling")
+        .when(is_placeholder("patient_id"), "placeholder_subject")
+        .when(is_placeholder("patient_key"), "placeholder_key")
         .otherwise("other_patient")
     )
     return (

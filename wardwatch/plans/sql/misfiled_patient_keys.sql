@@ -6,6 +6,8 @@ SELECT
     CASE
         WHEN coalesce(trim(patient_key), '') = '' THEN 'missing'
         WHEN upper(trim(patient_key)) = upper(trim(patient_id)) THEN 'spelling'
+        WHEN upper(trim(patient_id)) IN ('UNASSIGNED', 'PAT-00000001') THEN 'placeholder_subject'
+        WHEN upper(trim(patient_key)) IN ('UNASSIGNED', 'PAT-00000001') THEN 'placeholder_key'
         ELSE 'other_patient'
     END AS fault
 FROM (

@@ -58,13 +58,17 @@ def test_other_commands_fill_their_tables(run, storage, tmp_path, tiny_dir):
         "live_anomaly_vectors": ["stream-points", *topic, *replay],
         "search_matches": ["stream-matches", *data, *writes, *replay],
         "gold_patient_hours": ["layers", *topic],
+        "asset_lineage": ["refresh", *topic],
+        "anomalies_v1_expired": ["expire", "--keep-from", "2026-03-09"],
         "daily_summary": ["summarize", *topic, "--delivery", "first"],
     }
     for table, command in commands.items():
         run(*command, *storage)
         assert len(run("show", table, *storage)) > 1
     before = run("show", "anomaly_vectors", *storage)
-    run("apply-writes", *data, *storage)
+    with pytest.raises(ValueError, match="encoder hashed-words"):
+        run("apply-writes", *data, *storage)
+    run("apply-writes", *data, *storage, "--encoder", "hashed-words")
     assert set(run("show", "anomaly_vectors", *storage)) != set(before)
 
 
@@ -72,6 +76,14 @@ def test_query_is_printed_or_stored(spark, run, tmp_path, tiny_dir):
     lines = run("query", "anomaly_rollup", "--data", tiny_dir)
     run("query", "anomaly_rollup", "--data", tiny_dir, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(lines) - 1
+    assert len(run("query", "status_lines", "--data", tiny_dir, "--rows", 3)) == 4
+
+
+def test_missing_connectors_are_named_before_a_job_starts(run, storage):
+    with pytest.raises(RuntimeError, match="spark-sql-kafka-0-10_2.13:4.*iceberg-spark-runtime"):
+        run("refresh", *storage, "--topic", "t", "--kafka", "b.example", "--iceberg-catalog", "lake")
+    with pytest.raises(ValueError, match="object store"):
+        run("vectorize", "--warehouse", "s3a://bucket/lake")
 
 
 def test_storage_options_bind_an_iceberg_catalog_without_secrets():

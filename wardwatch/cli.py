@@ -3,15 +3,37 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from wardwatch import catalog
-from wardwatch.operators.encoders import Encoder, HashingEncoder, OnnxEncoder
-from wardwatch.plans import detection, end_to_end, layers, publishing, questions, upkeep, vectorize
+from wardwatch.operators.encoders import configured_encoder
+from wardwatch.plans import (
+    assets,
+    census,
+    detection,
+    end_to_end,
+    layers,
+    publishing,
+    questions,
+    reembedding,
+    retention,
+    upkeep,
+    vectorize,
+)
 from wardwatch.session import build_session
-from wardwatch.sources.collection import Collection, PointSink, RemoteCollection, collection_spec
+from wardwatch.sources import connectors
+from wardwatch.sources.collection import (
+    UNKNOWN_ENCODER,
+    Collection,
+    PointSink,
+    RemoteCollection,
+    collection_spec,
+    current_name,
+)
 from wardwatch.sources.console import print_rows
 from wardwatch.sources.datasets import METRIC_CODES, POINT_WRITES, READINGS, SEARCHES
 from wardwatch.sources.iceberg import catalog_conf, object_store_conf
@@ -28,6 +50,7 @@ STREAM_JOBS = {
     "unique-anomalies": anomalies.store_unique_anomalies,
     "routes": routing.route_messages,
     "latest-vitals": boards.track_latest_vitals,
+    "ward": boards.track_ward,
     "patient-status": boards.track_patient_status,
     "alert-rate": boards.track_alert_rate,
     "incidents": incidents.track_incidents,
@@ -37,6 +60,11 @@ STREAM_JOBS = {
 }
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _key_and_value(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -97,6 +125,10 @@ def _publisher_options(parser: ArgumentParser) -> None:
     parser.add_argument("--log", action="store_true", help="print a status line per reading")
 
 
+def _printing_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=10_000, help="print at most so many rows")
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if not args.kafka:
         return FolderTopic(spark, args.topic)
@@ -111,13 +143,9 @@ def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
     return Lakehouse(spark, args.warehouse, args.namespace, args.iceberg_catalog, args.checkpoints)
 
 
-def _encoder(args: Namespace) -> Encoder:
-    return OnnxEncoder(args.model_dir) if args.model_dir else HashingEncoder()
-
-
 def _collection(lakehouse: Lakehouse, args: Namespace, id_type: str = "bigint") -> Collection:
-    known = catalog.tables().get(args.collection)
-    return Collection(lakehouse, known or collection_spec(args.collection, id_type))
+    spec = catalog.tables().get(args.collection) or collection_spec(args.collection, id_type)
+    return Collection(lakehouse, replace(spec, name=current_name(lakehouse, spec.name)))
 
 
 def _sink(lakehouse: Lakehouse, args: Namespace, id_type: str = "bigint") -> PointSink:
@@ -127,9 +155,13 @@ def _sink(lakehouse: Lakehouse, args: Namespace, id_type: str = "bigint") -> Poi
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish monitor readings as JSON observations, keyed by patient."""
-    readings = READINGS.read(spark, args.data)
-    publishing.publish(readings, METRIC_CODES.read(spark, args.data), _topic(spark, args))
+    """Publish monitor readings as JSON observations, keyed by patient, and confirm delivery."""
+    readings, metric_codes = READINGS.read(spark, args.data), METRIC_CODES.read(spark, args.data)
+    report = publishing.publish_and_confirm(readings, metric_codes, _topic(spark, args))
+    if args.report:
+        report.patients.write.parquet(args.report)
+    if report.error:
+        raise SystemExit(f"not all messages reached {report.topic}")
     if args.log:
         publishing.print_status(readings)
 
@@ -162,7 +194,7 @@ def _stream_points(spark: SparkSession, args: Namespace) -> None:
     subscription, lakehouse = _subscription(_topic(spark, args), args), _lakehouse(spark, args)
     sink = _sink(lakehouse, args, id_type="string")
     checkpoint = lakehouse.checkpoint(collection_spec(args.collection))
-    points.vectorize_stream(subscription, sink, _encoder(args), checkpoint)
+    points.vectorize_stream(subscription, sink, configured_encoder(spark, args.model_dir), checkpoint)
 
 
 def _stream_matches(spark: SparkSession, args: Namespace) -> None:
@@ -200,24 +232,55 @@ def _vectorize(spark: SparkSession, args: Namespace) -> None:
     if layout and lakehouse.holds(layout):
         lakehouse.table(layout)
     table = args.table if "." in args.table else lakehouse.full_name(args.table)
+    sink, encoder = _sink(lakehouse, args), configured_encoder(spark, args.model_dir)
     if args.only_missing:
-        vectorize.add_missing_points(spark.table(table), _sink(lakehouse, args), _encoder(args))
+        vectorize.add_missing_points(spark.table(table), sink, encoder)
     else:
-        vectorize.load_collection(spark, table, _sink(lakehouse, args), _encoder(args))
+        vectorize.load_collection(spark, table, sink, encoder)
+
+
+def _reembed(spark: SparkSession, args: Namespace) -> None:
+    """Move the collection and the saved searches to another encoder."""
+    lakehouse, encoder = _lakehouse(spark, args), configured_encoder(spark, args.model_dir)
+    old = _collection(lakehouse, args)
+    if old.encoder != encoder.name:
+        reembedding.reembed(old.name, old.read(), SEARCHES.read(spark, args.data), lakehouse, encoder)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring raw messages, anomalies and points up to date, and record that in asset_lineage."""
+    lakehouse, encoder = _lakehouse(spark, args), configured_encoder(spark, args.model_dir)
+    collection = _collection(lakehouse, args, id_type="string")
+    assets.refresh_assets(_topic(spark, args), lakehouse, collection, encoder)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Archive old anomalies and delete old points."""
+    lakehouse, layout = _lakehouse(spark, args), catalog.tables()[args.table]
+    table, archive = lakehouse.table(layout), lakehouse.table(retention.archive_spec(layout))
+    retention.expire(table, archive, _collection(lakehouse, args), args.keep_from)
+
+
+def _census(spark: SparkSession, args: Namespace) -> None:
+    """Print a census of the tables that the ward stream keeps."""
+    lakehouse = _lakehouse(spark, args)
+    names = (lakehouse.open(spec).name for spec in (anomalies.ANOMALIES, boards.LATEST_VITALS))
+    print_rows(census.take_census(spark, *names))
 
 
 def _apply_writes(spark: SparkSession, args: Namespace) -> None:
     """Merge the point_upserts data set into the vector collection."""
     lakehouse = _lakehouse(spark, args)
     collection = _collection(lakehouse, args)
-    vectorize.apply_writes(POINT_WRITES.read(spark, args.data), collection, lakehouse)
+    vectorize.apply_writes(POINT_WRITES.read(spark, args.data), collection, lakehouse, args.encoder)
 
 
 def _ask(spark: SparkSession, args: Namespace) -> None:
     """Print the anomalies closest to a question. Give the model that filled the collection."""
     request = spark.createDataFrame([(1, args.question)], "request_id bigint, question string")
-    stored = _collection(_lakehouse(spark, args), args).read()
-    answers = questions.answer_questions(request, stored, _encoder(args))
+    encoder = configured_encoder(spark, args.model_dir)
+    stored = _collection(_lakehouse(spark, args), args).read_for(encoder.name)
+    answers = questions.answer_questions(request, stored, encoder)
     print_rows(answers.orderBy("hit_no").select("score", "observation_id", "context"))
 
 
@@ -230,13 +293,13 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
         _topic(spark, args),
         lakehouse,
         _sink(lakehouse, args),
-        _encoder(args),
+        configured_encoder(spark, args.model_dir),
     )
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the current rows of a table."""
-    print_rows(_lakehouse(spark, args).open(catalog.tables()[args.table]).read())
+    print_rows(_lakehouse(spark, args).open(catalog.tables()[args.table]).read(), limit=args.rows)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -250,14 +313,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        print_rows(result)
+        print_rows(result, limit=args.rows)
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("wardwatch", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     _settings_option(parser, "--conf", "a Spark setting, such as spark.checkpoint.dir")
-    parser.set_defaults(iceberg_catalog=None, s3_endpoint=None)
+    parser.set_defaults(kafka=None, iceberg_catalog=None, s3_endpoint=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *option_groups: Callable) -> ArgumentParser:
@@ -271,7 +334,8 @@ def build_parser() -> ArgumentParser:
         parser.add_argument("table", metavar="TABLE", choices=catalog.tables(), help="%(choices)s")
 
     streaming = _topic_options, _pace_options, _storage_options
-    command("publish", _publish, _publisher_options)
+    send = command("publish", _publish, _publisher_options)
+    send.add_argument("--report", help="a new folder for each patient's deliveries, as Parquet")
     follow = command("stream-readings", _stream_readings, _publisher_options, _pace_options)
     follow.add_argument("--checkpoint", required=True, help="the folder for the job's progress")
     command("detect", _detect, _topic_options)
@@ -289,13 +353,21 @@ def build_parser() -> ArgumentParser:
     load = command("vectorize", _vectorize, _storage_options, _sink_options)
     load.add_argument("--table", default=anomalies.ANOMALIES.name, help="a short or full name")
     load.add_argument("--only-missing", action="store_true", help="embed only what has no point")
-    command("apply-writes", _apply_writes, _data_options, _storage_options, _collection_options)
-    ask = command("ask", _ask, _storage_options, _collection_options, _model_options)
-    ask.add_argument("question")
+    collection = _storage_options, _collection_options
+    writes = command("apply-writes", _apply_writes, _data_options, *collection)
+    writes.add_argument("--encoder", default=UNKNOWN_ENCODER, help="what made the writes' vectors")
+    command("ask", _ask, *collection, _model_options).add_argument("question")
+    command("reembed", _reembed, _data_options, *collection, _model_options)
+    refresh = command("refresh", _refresh, _topic_options, *collection, _model_options)
+    refresh.set_defaults(collection=assets.COLLECTION.name)
+    expire = command("expire", _expire, *collection)
+    expire.add_argument("--table", default=anomalies.ANOMALIES.name, help="the anomaly table")
+    expire.add_argument("--keep-from", required=True, type=_instant, help="an ISO time, UTC if bare")
+    command("census", _census, _storage_options)
     command("run-all", _run_all, _data_options, _topic_options, _storage_options, _sink_options)
-    command("show", _show, table_argument, _storage_options)
+    command("show", _show, table_argument, _storage_options, _printing_options)
     command("compact", _compact, table_argument, _storage_options)
-    query = command("query", _query, _data_options)
+    query = command("query", _query, _data_options, _printing_options)
     query.add_argument("name", metavar="NAME", choices=catalog.queries(), help="%(choices)s")
     query.add_argument("--output", help="a new folder for the result as Parquet")
     return parser
@@ -311,8 +383,20 @@ def session_conf(args: Namespace) -> dict[str, str]:
     return conf | dict(args.conf)
 
 
+def needed_connectors(args: Namespace) -> list[connectors.Connector]:
+    """The connectors that the source, table and storage options call for."""
+    uses = {
+        connectors.KAFKA: args.kafka,
+        connectors.ICEBERG: args.iceberg_catalog,
+        connectors.S3: args.s3_endpoint,
+    }
+    return [connector for connector, option in uses.items() if option]
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.run(build_session(args.master, session_conf(args)), args)
+    spark = build_session(args.master, session_conf(args))
+    connectors.require(spark, needed_connectors(args))
+    args.run(spark, args)

@@ -1,13 +1,24 @@
 """The console as a sink."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+
+def print_rows(rows: DataFrame, header: bool = True, limit: int | None = None) -> None:
+    """Print rows, tab-separated and uncut, and warn if there are more than `limit`.
 
-def print_rows(rows: DataFrame, header: bool = True) -> None:
-    """Print all rows, tab-separated and uncut. They are fetched one partition at a time."""
+    Without a limit they are fetched one partition at a time.
+    """
     if header:
         print(*rows.columns, sep="\t")
     cells = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in rows.columns]
-    for (line,) in rows.select(F.concat_ws("\t", *cells)).toLocalIterator():
-        print(line)
+    lines = rows.select(F.concat_ws("\t", *cells))
+    for number, (line,) in enumerate(lines.take(limit + 1) if limit else lines.toLocalIterator()):
+        if limit and number == limit:
+            log.warning("There are more rows than the %d that were printed.", limit)
+        else:
+            print(line)

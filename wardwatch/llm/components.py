@@ -12,6 +12,7 @@ from wardwatch.llm.corpus import store
 
 # Arrow batches that a task contracts together; at the default size, a million links.
 _BATCHES_AT_ONCE = 100
+LINKS_PER_TASK = 500_000
 
 
 def _smallest_reachable(links: np.ndarray, count: int) -> np.ndarray:
@@ -32,9 +33,9 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": ids[ids != roots], "root": roots[ids != roots]})
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, tasks: int) -> DataFrame:
     """Replace the links that meet in a task by stars around their smallest nodes."""
-    return store(links.distinct().mapInArrow(_local_stars, "node bigint, root bigint"))
+    return store(links.repartition(tasks).mapInArrow(_local_stars, "node bigint, root bigint"))
 
 
 def _settled(stars: DataFrame) -> bool:
@@ -51,13 +52,14 @@ def _hook_and_jump(stars: DataFrame) -> DataFrame:
     return lifted.select("node", F.coalesce("grandparent", "parent").alias("root")).union(hooks)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, expected_links: int) -> DataFrame:
     """`node` and `root`, the smallest node it reaches, for every node that reaches a smaller one.
 
-    `links` has two bigint columns without nulls. The number of rounds grows with the logarithm of
-    a component's size, each round is stored, and no component is ever gathered in one place.
+    `links` has two bigint columns without nulls, and `expected_links` sets the number of tasks.
+    The number of rounds grows with the logarithm of a component's size, and each round is stored.
     """
-    stars = _contract(links.toDF("node", "root"))
+    tasks = expected_links // LINKS_PER_TASK + 1
+    stars = _contract(links.toDF("node", "root"), tasks)
     while not _settled(stars):
-        stars = _contract(_hook_and_jump(stars))
+        stars = _contract(_hook_and_jump(stars), tasks)
     return stars

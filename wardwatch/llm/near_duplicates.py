@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.llm.components import connected_components
-from wardwatch.llm.corpus import store, whole_text
+from wardwatch.llm.corpus import detached, store, whole_text
 from wardwatch.llm.setsketch import REGISTER, SetSketch
 from wardwatch.llm.tokens import Words, shingles, text_slices
 
@@ -115,13 +115,13 @@ def _shared_buckets(distinct: DataFrame, sketch: SetSketch) -> DataFrame:
     ).select(
         "doc_id", F.xxhash64(band, F.substring("registers", band * width + 1, width)).alias("bucket")
     )
-    sizes = members.groupBy("bucket").count().where("count > 1")
+    sizes = detached(members.groupBy("bucket").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
     shared = store(members.join(sizes, "bucket").select("bucket", "doc_id", centrality))
     pivots = shared.groupBy("bucket").agg(
         F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot")
     )
-    return shared.join(pivots, "bucket").where("doc_id != pivot").drop("centrality")
+    return shared.join(detached(pivots), "bucket").where("doc_id != pivot").drop("centrality")
 
 
 def _pivot_links(
@@ -150,7 +150,7 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataF
 def _spanning_components(rows: DataFrame, *key: str) -> DataFrame:
     """The `rows` whose `key` occurs in more than one component."""
     mixed = rows.groupBy(*key).agg((F.min("component") < F.max("component")).alias("mixed"))
-    return rows.join(mixed.where("mixed"), list(key), "left_semi")
+    return rows.join(detached(mixed.where("mixed")), list(key), "left_semi")
 
 
 def _unsettled_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def _within_reach(groups: DataFrame, sets: DataFrame, comparison: _Comparison) -
     shared, size = F.col("count"), F.col("size")
     reach = _spanning_components(elements, "hub", "shingle").groupBy(*groups.columns, size).count()
     reach = store(reach.where(comparison.similar(shared, size + shared)))
-    smallest = reach.groupBy("hub").agg(F.min(size).alias("smallest"))
+    smallest = detached(reach.groupBy("hub").agg(F.min(size).alias("smallest")))
     hopeful = reach.join(smallest, "hub").where(comparison.similar(shared, size + F.col("smallest")))
     return hopeful.select(*groups.columns, size)
 
@@ -192,7 +192,7 @@ def _tiles(groups: DataFrame, block_shingles: int) -> DataFrame:
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
     block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    return groups.join(layout.where(outer > 0), "hub").select(
+    return groups.join(detached(layout.where(outer > 0)), "hub").select(
         "hub", "doc_id", "component", block.alias("block"), partners.alias("partners")
     )
 
@@ -260,13 +260,14 @@ def near_duplicate_groups(
             comparison.shingle_texts, "doc_id bigint, shingles array<bigint>"
         )
     )
-    roots = connected_components(_pivot_links(members, distinct, sets, comparison))
+    count = sketches.count()
+    roots = connected_components(_pivot_links(members, distinct, sets, comparison), count)
 
     groups = _within_reach(store(_unsettled_groups(members, roots)), sets, comparison)
     further = _tile_links(_tiles(groups, block_shingles), distinct, sets, comparison)
     copies = linkable.join(firsts.select("digest", F.col("doc_id").alias("first_id")), "digest")
     copies = copies.select("doc_id", "first_id").where("doc_id != first_id")
-    roots = connected_components(roots.union(further).union(copies))
+    roots = connected_components(roots.union(further).union(copies), count)
 
     grouped = _with_root(sketches.select("doc_id", "n_shingles"), roots, "doc_id", "component_id")
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -39,8 +39,8 @@ _CAPITALISED = r"\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 _PLAIN_TOKEN = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++)*+"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}+|{_PLAIN_TOKEN}"
 
-# Benchmark windows that may be broadcast; each takes a few hundred bytes.
-BROADCAST_WINDOWS = 500_000
+# Benchmark windows whose eight-byte keys may be broadcast.
+BROADCAST_WINDOWS = 20_000_000
 
 _ROW = ["doc_id", "text_hash"]
 
@@ -100,8 +100,8 @@ def _windows(templates: DataFrame, widths: Column, search: LeakSearch) -> DataFr
         return [F.when(width > at, F.get(column, place + at)) for at in range(search.window)]
 
     literals = reduce(add, (F.when(token >= "A", 1).otherwise(0) for token in members("template")))
-    by_template, by_wording = (F.xxhash64("names", *members(form)) for form in ("template", "tokens"))
-    key = F.when(literals >= search.literals, by_template).otherwise(by_wording)
+    by_template = F.when(literals >= search.literals, F.xxhash64("names", *members("template")))
+    key = by_template.otherwise(F.xxhash64("names", *members("tokens")))
     last = F.size("template") - width
     return (
         templates.withColumn("width", F.explode(widths))
@@ -139,14 +139,15 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataF
     count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
     windows = _windows(_readings(texts), F.lit(widths or [search.window]), search)
-    return windows.select(*_ROW, "place", "key", "values").join(
-        F.broadcast(wanted) if count <= BROADCAST_WINDOWS else wanted, "key"
-    )
+    if count <= BROADCAST_WINDOWS:
+        windows = windows.join(F.broadcast(wanted.select("key").distinct()), "key")
+    return windows.select(*_ROW, "place", "key", "values").join(wanted, "key")
 
 
 def _consistency(fillings: Column) -> Column:
     def variety(pairs: Column, side: str) -> Column:
-        return F.coalesce(F.try_divide(F.size(F.array_distinct(pairs[side])), F.size(pairs)), F.lit(1))
+        different = F.size(F.array_distinct(pairs[side]))
+        return F.coalesce(F.try_divide(different, F.size(pairs)), F.lit(1))
 
     names = F.filter(fillings, lambda filling: filling["kinds"] == NAME)
     return F.least(variety(fillings, "item_values"), variety(names, "values"))
@@ -196,7 +197,7 @@ def find_leaks(
     The columns are `doc_id`, `item_id`, `coverage` (the share of the item's tokens that was found)
     and `reparameterised` (whether slots were filled differently). Punctuation, spacing and case
     do not matter, except that a name can be exchanged only if it is written with a capital.
-    The benchmark is broadcast if its windows are few enough, and else shuffled like the documents.
+    Unless the benchmark is huge, its window keys are broadcast and only matches are shuffled.
 
     Null and empty texts hold nothing and are held by nothing. Null ids are reported as they are,
     repeated rows count once, other columns are ignored, and an empty table gives no rows.

@@ -65,9 +65,9 @@ EXPECTED = {
         [("not_json_object", 1), ("status", 1), ("subject", 3), ("unit", 1), ("unknown_code", 1)],
     ),
     "message_accounting": (
-        "true",
-        "messages unreadable other_metric not_critical tachycardia hypoxemia anomalies_without_time",
-        [(8, 2, 1, 1, 3, 1, 1)],
+        "messages = 8",
+        "unreadable other_metric not_critical tachycardia hypoxemia anomalies_without_time",
+        [(2, 1, 1, 3, 1, 1)],
     ),
     "quarantine_rejects": (
         "true",
@@ -161,7 +161,11 @@ EXPECTED = {
         "reading_id smoothed",
         [(1, 100.0), (2, 104.0), (3, 109.2), (4, 110.0)],
     ),
-    "personal_baseline_outliers": ("true", "*", [(129, "heart_rate", "F", 66, 60.0, 1.0, 6.0, False)]),
+    "personal_baseline_outliers": (
+        "true",
+        "*",
+        [(129, "heart_rate", "F", 66, 60.0, 1.0, 6.0, False)],
+    ),
     "anomaly_rollup": (
         "depth != 2",
         "depth anomaly_type event_hour anomalies mean_value",

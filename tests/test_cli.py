@@ -81,7 +81,7 @@ def test_query_is_printed_or_stored(spark, run, tmp_path, tiny_dir):
 
 def test_missing_connectors_are_named_before_a_job_starts(run, storage):
     with pytest.raises(RuntimeError, match="spark-sql-kafka-0-10_2.13:4.*iceberg-spark-runtime"):
-        run("refresh", *storage, "--topic", "t", "--kafka", "b.example", "--iceberg-catalog", "lake")
+        run("refresh", *storage, *"--topic t --kafka b.example --iceberg-catalog lake".split())
     with pytest.raises(ValueError, match="object store"):
         run("vectorize", "--warehouse", "s3a://bucket/lake")
 

@@ -120,7 +120,7 @@ def test_unknown_words_dates_and_word_order_change_a_vector(spark):
 )
 def test_configured_model_fills_every_collection(spark, model_dir, tiny_dir, monkeypatch, query):
     writers = []
-    monkeypatch.setattr(Collection, "upsert", lambda _, rows, name, label=None: writers.append(name))
+    monkeypatch.setattr(Collection, "upsert", lambda _, rows, name, *label: writers.append(name))
     with by_default(spark, {MODEL_FOLDER_SETTING: model_dir}):
         query(spark, tiny_dir)
     assert writers == [OnnxEncoder(model_dir).name]
@@ -141,7 +141,8 @@ def test_stopped_move_to_another_encoder_is_completed(spark, lakehouse, ward_dir
 
     name = current_name(lakehouse, "cases")
     saved = spark.table(lakehouse.full_name(f"{name}_searches"))
-    assert rows_of(saved.drop("embedding")) == rows_of(searches.where("question > ' '").drop("embedding"))
+    asked = searches.where("question > ' '")
+    assert rows_of(saved.drop("embedding")) == rows_of(asked.drop("embedding"))
     collection = Collection(lakehouse, collection_spec(name))
     for use in (collection.read_for, lambda encoder: collection.upsert(points.limit(0), encoder)):
         with pytest.raises(ValueError, match="hashed-words, not of another"):

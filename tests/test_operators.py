@@ -176,7 +176,8 @@ def test_spans_merge_the_same_in_parts_as_at_once(spark):
 
 
 @pytest.mark.parametrize(
-    ("seconds", "slices"), [(7, [10 * MINUTE]), (60, []), (60, NESTED_SLICES), (1500, NESTED_SLICES)]
+    ("seconds", "slices"),
+    [(7, [10 * MINUTE]), (60, []), (60, NESTED_SLICES), (1500, NESTED_SLICES)],
 )
 def test_alarm_chain_runs_through_all_slices(spark, seconds, slices):
     rows = timed_events(900, 3000) + [("steady", at(second), 0) for second in range(0, 2500, 3)]

@@ -67,7 +67,8 @@ def test_each_patient_stays_in_one_partition_and_in_order(spark, tmp_path, ward_
 
 
 def test_publishing_reads_no_earlier_message_and_leaves_no_scratch_copy(spark, tmp_path, ward_dir):
-    topic, codes = FolderTopic(spark, str(tmp_path), partitions=1), METRIC_CODES.read(spark, ward_dir)
+    topic = FolderTopic(spark, str(tmp_path), partitions=1)
+    codes = METRIC_CODES.read(spark, ward_dir)
     reading = frame(spark, READINGS.schema, [(7, "P", at(0), 72, 98)])
     write_rows(tmp_path / "foreign.parquet", MESSAGES, [(40, 0, at(0), "P", None)])
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
@@ -96,7 +97,11 @@ def test_report_counts_what_the_topic_took_and_names_a_failure(spark, tmp_path,
     )
     assert (sound.topic, sound.partitions, sound.error) == (str(tmp_path), {0: 5}, None)
     assert (refused.partitions, refused.error) == ({0: 3}, "made-up refusal")
-    assert rows_of(refused.patients) == [("P", 0, 2, 1, 1), ("Q", None, 1, 0, 1), (None, None, 2, 2, 0)]
+    assert rows_of(refused.patients) == [
+        ("P", 0, 2, 1, 1),
+        ("Q", None, 1, 0, 1),
+        (None, None, 2, 2, 0),
+    ]
 
 
 def test_status_line_has_fixed_widths(spark):

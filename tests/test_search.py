@@ -109,7 +109,8 @@ def test_index_of_many_cells_meets_both_recalls_without_near_copies(spark, lakeh
     asked = as_points(spark, spread[1000:]).withColumnRenamed("point_id", "probe_id")
     assert reopened.cells_to_visit(10) < 50
     assert recall(as_answers(reopened.search(asked, 10)), probes, points, 10) >= 0.9
-    assert recall(as_answers(reopened.neighbours(5)), points, points, 5, own_id_excluded=True) >= 0.85
+    neighbours = as_answers(reopened.neighbours(5))
+    assert recall(neighbours, points, points, 5, own_id_excluded=True) >= 0.85
 
 
 def test_index_looks_further_when_the_points_have_no_structure(spark, lakehouse):

@@ -251,9 +251,11 @@ def test_silences_open_close_and_vanish_while_the_stream_runs(spark, inbox, lake
                 inbox.deliver([message_rows(body, patient=key)[0] for key, body in bodies])
                 query.processAllAvailable()
                 query.processAllAvailable()
-                assert rows_of(spark.newSession().table(lakehouse.full_name("silences"))) == expected
+                shown = spark.newSession().table(lakehouse.full_name("silences"))
+                assert rows_of(shown) == expected
 
-    incidents.track_silences(WatchedSubscription(inbox.topic, interval="50 milliseconds"), lakehouse)
+    live = WatchedSubscription(inbox.topic, interval="50 milliseconds")
+    incidents.track_silences(live, lakehouse)
 
 
 def test_redelivery_and_reset_clock_reread_no_alarm_events(inbox, lakehouse, monkeypatch):

@@ -56,7 +56,9 @@ def test_labelled_batch_is_added_once(lakehouse, notes, spec):
         assert rows_of(lakehouse.spark.table(table.name)) == rows_of(notes(*ROWS * batches))
 
 
-@pytest.mark.parametrize(("spec", "moves"), [(FLAT, 0), (FLAT, 1), (DAILY, 0), (DAILY, 1), (DAILY, 2)])
+@pytest.mark.parametrize(
+    ("spec", "moves"), [(FLAT, 0), (FLAT, 1), (DAILY, 0), (DAILY, 1), (DAILY, 2)]
+)
 def test_interrupted_append_is_completed(lakehouse, notes, monkeypatch, spec, moves):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "move_to", failing_move(moves))
@@ -203,7 +205,8 @@ def test_rows_read_for_a_batch_stay_level_as_the_day_grows(spark, lakehouse):
         assert len(found.collect()) == 36
         return scanned_rows(found)
 
-    spec = TableSpec("events", "time timestamp, day date", "day", ("time", "day"), timed_by=("time",))
+    layout = "time timestamp, day date"
+    spec = TableSpec("events", layout, "day", key=("time", "day"), timed_by=("time",))
     table = lakehouse.keyed_table(spec)
     table.upsert(events(0, 1))
     at_first = rows_read()

@@ -26,7 +26,8 @@ def stop(*_):
 
 @pytest.mark.parametrize("layout", [ANOMALIES, DAILY_ANOMALIES], ids=["flat", "daily"])
 def test_stopped_sweep_loses_and_doubles_nothing(spark, lakehouse, monkeypatch, layout):
-    old, young = [("a", HEART, 130, at(-1))] * 2, [("b", HEART, 131, at(0)), (None, HEART, 132, None)]
+    old = [("a", HEART, 130, at(-1))] * 2
+    young = [("b", HEART, 131, at(0)), (None, HEART, 132, None)]
     import_history(frame(spark, FIELD_TYPES, old + young), lakehouse, layout)
     table, archive = lakehouse.table(layout), lakehouse.table(retention.archive_spec(layout))
     stores = table, archive, Collection(lakehouse, vectorize.COLLECTION)

@@ -194,7 +194,8 @@ def _stream_points(spark: SparkSession, args: Namespace) -> None:
     subscription, lakehouse = _subscription(_topic(spark, args), args), _lakehouse(spark, args)
     sink = _sink(lakehouse, args, id_type="string")
     checkpoint = lakehouse.checkpoint(collection_spec(args.collection))
-    points.vectorize_stream(subscription, sink, configured_encoder(spark, args.model_dir), checkpoint)
+    encoder = configured_encoder(spark, args.model_dir)
+    points.vectorize_stream(subscription, sink, encoder, checkpoint)
 
 
 def _stream_matches(spark: SparkSession, args: Namespace) -> None:
@@ -242,9 +243,9 @@ def _vectorize(spark: SparkSession, args: Namespace) -> None:
 def _reembed(spark: SparkSession, args: Namespace) -> None:
     """Move the collection and the saved searches to another encoder."""
     lakehouse, encoder = _lakehouse(spark, args), configured_encoder(spark, args.model_dir)
-    old = _collection(lakehouse, args)
+    old, searches = _collection(lakehouse, args), SEARCHES.read(spark, args.data)
     if old.encoder != encoder.name:
-        reembedding.reembed(old.name, old.read(), SEARCHES.read(spark, args.data), lakehouse, encoder)
+        reembedding.reembed(old.name, old.read(), searches, lakehouse, encoder)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -362,7 +363,7 @@ def build_parser() -> ArgumentParser:
     refresh.set_defaults(collection=assets.COLLECTION.name)
     expire = command("expire", _expire, *collection)
     expire.add_argument("--table", default=anomalies.ANOMALIES.name, help="the anomaly table")
-    expire.add_argument("--keep-from", required=True, type=_instant, help="an ISO time, UTC if bare")
+    expire.add_argument("--keep-from", required=True, type=_instant, help="a time, by default UTC")
     command("census", _census, _storage_options)
     command("run-all", _run_all, _data_options, _topic_options, _storage_options, _sink_options)
     command("show", _show, table_argument, _storage_options, _printing_options)

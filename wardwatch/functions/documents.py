@@ -55,7 +55,8 @@ def parse(raw: Column, schema: DataType) -> Column:
 
     def unseal(text: Column, seal: Column) -> Column:
         def body(members: Column) -> Column:
-            is_alone = (F.size(members) == 2) & (_scalar(F.get(members, 1)).try_cast("string") == seal)
+            is_sealed = _scalar(F.get(members, 1)).try_cast("string") == seal
+            is_alone = (F.size(members) == 2) & is_sealed
             content = F.when(is_alone, members[0].try_cast(_with_variant_leaves(schema)))
             return using(content, lambda value: _with_text_leaves(value, schema))
 

@@ -60,7 +60,7 @@ def _whole_groups(batches: Batches) -> Iterator[_Groups]:
 
 
 def _reduce_slices(batches: Batches, cooldown: int) -> Batches:
-    """Lead each route to its slice's last alarm, by pointer doubling, and keep those that differ."""
+    """Lead each route to its slice's last alarm, by pointer doubling, and keep one of each."""
     for routes in _whole_groups(batches):
         own = np.arange(len(routes.exits))
         following = routes.first_from(routes.exits + cooldown)

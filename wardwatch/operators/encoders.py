@@ -23,7 +23,8 @@ MODEL_FOLDER_SETTING = "spark.wardwatch.model.dir"
 
 # Words by which staff speak of either anomaly, for the stand-in encoder.
 SYNONYMS = {
-    "tachycardia": "tachycardia tachycardic heart heartbeat cardiac pulse bpm hr palpitations racing",
+    "tachycardia": "tachycardia tachycardic heart heartbeat cardiac pulse bpm hr palpitations"
+    " racing",
     "hypoxemia": "hypoxemia hypoxaemia hypoxia hypoxic spo2 oxygen o2 saturation sats desaturation"
     " cyanosis cyanotic breathless gasping",
 }
@@ -85,9 +86,9 @@ class HashingEncoder:
             yield meant.take(pc.index_in(words, known)), 1.5
             is_number = pc.match_substring_regex(words, "^[0-9]{1,9}$")
             numbers = pc.if_else(is_number, words, None).cast(pa.int64())
-            for shift in (0, 5):
-                decade_start = pc.subtract(pc.multiply(pc.divide(pc.add(numbers, shift), 10), 10), shift)
-                yield pc.utf8_lpad(decade_start.cast(pa.string()), 12, "~"), 0.75
+            for shift, mark in ((0, "~"), (5, "^")):
+                tens = pc.divide(pc.add(numbers, shift), 10)
+                yield pc.utf8_lpad(tens.cast(pa.string()), 12, mark), 0.75
 
         def encode(texts: pa.Array) -> np.ndarray:
             lowered = pc.utf8_lower(texts)
@@ -98,8 +99,9 @@ class HashingEncoder:
             vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
             for feature, weight in features(words.dictionary):
                 has_it = feature.is_valid().to_numpy(zero_copy_only=False)
-                hashes, found = _hashes(feature.drop_null()), has_it[entries]
-                _add_hashed(vectors, owners[found], hashes[has_it.cumsum()[entries[found]] - 1], weight)
+                hashes, found = np.zeros(len(feature), np.uint64), has_it[entries]
+                hashes[has_it] = _hashes(feature.drop_null())
+                _add_hashed(vectors, owners[found], hashes[entries[found]], weight)
             _add_hashed(vectors, np.arange(len(texts)), ~_hashes(lowered), 0.125)
             return vectors
 

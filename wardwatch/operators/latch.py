@@ -29,7 +29,8 @@ def _hold_ceilings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _held(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     is_first = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
-    ordered = rows.withColumn("reset", is_first | F.col("paused")).sortWithinPartitions(*group, *order)
+    marked = rows.withColumn("reset", is_first | F.col("paused"))
+    ordered = marked.sortWithinPartitions(*group, *order)
     return ordered.mapInArrow(_hold_ceilings, ordered.schema.toNullable())
 
 

@@ -24,6 +24,6 @@ def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     )
     sizes = tallies["task_rows"].to_numpy()
     shifts = np.cumsum(sizes) - sizes - tallies["first_place"].to_numpy()
-    by_task = rows.sparkSession.createDataFrame(pa.table({"task": tallies["task"], "shift": shifts}))
+    by_task = rows.sparkSession.createDataFrame(tallies.append_column("shift", pa.array(shifts)))
     number = (F.col("place") + F.col("shift")).alias(name)
     return placed.join(by_task, "task").select(*rows.columns, number), int(sizes.sum())

@@ -54,7 +54,8 @@ def timeline(readings: DataFrame, look_back: int = 0, look_ahead: int = 0) -> Da
     crowds = _find_crowds(rows)
     flooded = crowds.agg(F.bool_or("flooded")).first()[0]
     if flooded is not None:
-        rows = (rows.distinct() if flooded else rows).join(materialize(crowds), "patient_key", "left")
+        rows = rows.distinct() if flooded else rows
+        rows = rows.join(materialize(crowds), "patient_key", "left")
         short = next((short for short in SHORT_SLICES if short >= look_back + look_ahead), SLICE)
         length = F.when(F.isnotnull("flooded"), short).otherwise(SLICE)
     previous_id = F.lag("reading_id").over(Window.partitionBy(PATIENT_SLICE).orderBy(READING_ORDER))

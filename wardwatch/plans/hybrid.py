@@ -21,7 +21,7 @@ def _terms(text: str) -> Column:
     return F.transform(words, lambda word: F.lower(word))
 
 
-def _best(rows: DataFrame, group: str, order: list[Column | str], name: str, count: int) -> DataFrame:
+def _best(rows: DataFrame, group: str, order: list, name: str, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
@@ -85,12 +85,13 @@ def find_by_words_and_meaning(
     nearest = search(as_probes(requests), points.select("point_id", "embedding"), Nearest(ranked))
     by_meaning = as_answers(nearest).withColumnRenamed("hit_no", "vector_rank").drop("score")
     ranks = ["word_rank", "vector_rank"]
+    score = sum(F.zeroifnull(1.0 / (FUSION_OFFSET + F.col(rank))) for rank in ranks)
     fused = (
         rank_by_words(requests, points, ranked)
         .unionByName(by_meaning, allowMissingColumns=True)
         .groupBy("request_id", "point_id")
         .agg(*(F.max(rank).alias(rank) for rank in ranks))
-        .withColumn("score", sum(F.zeroifnull(1.0 / (FUSION_OFFSET + F.col(rank))) for rank in ranks))
+        .withColumn("score", score)
     )
     hits = _best(fused, "request_id", [F.round("score", 12).desc(), "point_id"], "hit_no", count)
     return hits.select("request_id", "hit_no", "point_id", *ranks, "score")

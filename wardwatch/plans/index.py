@@ -164,7 +164,8 @@ class VectorIndex:
         """Each centre moved to the mean of its points, or onto one of them if they cancel out."""
         mean = sum_vectors("embedding").cast("array<float>")
         centre = F.when(vector_defect(mean).isNull(), mean).otherwise(F.min("embedding"))
-        return self._housed(points, centres).groupBy("cell").agg(centre).toDF("point_id", "embedding")
+        moved = self._housed(points, centres).groupBy("cell").agg(centre)
+        return moved.toDF("point_id", "embedding")
 
     def _in_districts(self, centres: DataFrame, districts: int) -> DataFrame:
         """The centres under ids that begin alike for those which lie close together."""

@@ -56,7 +56,7 @@ class DeliveryReport:
 def publish_and_confirm(
     readings: DataFrame, metric_codes: DataFrame, topic: Topic
 ) -> DeliveryReport:
-    """Publish, and count what the topic then holds of this run. A failure is reported, not raised."""
+    """Publish, and count what the topic holds of this run. A failure is reported, not raised."""
     run, error = Run(), None
     try:
         publish(readings, metric_codes, topic, run)

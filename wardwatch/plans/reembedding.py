@@ -59,7 +59,8 @@ def reembed(
         _items(collection.read_for(encoder.name), *point, *done)
         .union(_items(saved.read(), *request, *done))
         .union(rejects.read().select("kind", "item_id", "source_text", "reason", F.lit(None)))
-        .withColumns({"item_id": F.col("item_id").cast(id_type), "encoder_name": F.lit(encoder.name)})
+        .withColumn("item_id", F.col("item_id").cast(id_type))
+        .withColumn("encoder_name", F.lit(encoder.name))
     )
 
 

@@ -64,9 +64,13 @@ def expire_old_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = copy_of_points(lakehouse, data_dir)
     expire(table, archive, collection, KEEP_FROM)
 
-    points = collection.read_without_vectors().withColumn("event_time", _point_time())
-    points = points.select("point_id", "payload.observation_id", "payload.metric_value", "event_time")
-    held = points.withColumn("kept_in", F.lit("collection"))
+    held = collection.read_without_vectors().select(
+        F.lit("collection").alias("kept_in"),
+        "point_id",
+        "payload.observation_id",
+        "payload.metric_value",
+        _point_time().alias("event_time"),
+    )
     for place, rows in (("table", table), ("archive", archive)):
         held = held.unionByName(rows.read().withColumn("kept_in", F.lit(place)), True)
     return held.select("kept_in", "point_id", *FIELDS)

@@ -110,7 +110,7 @@ def store_payloads(anomalies: DataFrame, lakehouse: Lakehouse) -> DataFrame:
 def apply_writes(
     writes: DataFrame, collection: Collection, lakehouse: Lakehouse, encoder: str = UNKNOWN_ENCODER
 ) -> None:
-    """Merge queued writes from `encoder` into the collection; each point takes its latest valid one.
+    """Merge queued writes from `encoder` into the collection; a point takes its latest valid one.
 
     Invalid writes go to a reject table with the reason. A write that is no later than the one a
     point already has is skipped, so the queue can be applied again or in any order.

@@ -27,7 +27,7 @@ Transport = Callable[[str, str, str | None], dict]
 
 
 class PointSink(Protocol):
-    """Somewhere to upsert points by `point_id`. It records the encoder of the first that it gets."""
+    """Somewhere to upsert points by `point_id`. It records the encoder of its first points."""
 
     def upsert(self, points: DataFrame, encoder: str, label: str | None = None) -> None:
         """Create or overwrite `points`, which hold each id at most once and come from `encoder`.
@@ -38,7 +38,7 @@ class PointSink(Protocol):
 
 def _check_encoder(collection: str, recorded: str | None, offered: str) -> None:
     if recorded == UNKNOWN_ENCODER != offered:
-        log.warning("%s holds vectors of unknown origin, which may not fit %s.", collection, offered)
+        log.warning("%s has vectors of unknown origin that may not fit %s.", collection, offered)
     elif recorded not in (None, offered):
         raise ValueError(f"{collection} holds vectors of the encoder {recorded}, not of {offered}")
 

@@ -101,7 +101,7 @@ class MergedTable(KeyedTable):
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(self.spec.columns)
 
-    read_wide = read
+    read_wide = _all_stored = read
 
     def compact(self) -> None:
         _rewrite_small_files(self.spark, self.name)

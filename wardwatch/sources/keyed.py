@@ -7,7 +7,7 @@ newest row to any SQL reader, and the writer drops overwritten rows from the log
 
 import dataclasses
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.operators.joins import absent_from
@@ -30,7 +30,8 @@ class KeyedTable(Table):
         newest_first = ", ".join(f"{column} DESC" for column in (*spec.newest_by, "revision"))
         per_key = f"PARTITION BY {', '.join(spec.key)} ORDER BY {newest_first}, withdrawn"
         self._age = f"row_number() OVER ({per_key}) AS age"
-        self._newest_sql = f"SELECT * FROM (SELECT *, {self._age} FROM {revisions.name}) WHERE age = 1"
+        aged = f"SELECT *, {self._age} FROM {revisions.name}"
+        self._newest_sql = f"SELECT * FROM ({aged}) WHERE age = 1"
         self._expose()
 
     def read(self) -> DataFrame:
@@ -53,6 +54,11 @@ class KeyedTable(Table):
     def is_new(self) -> bool:
         return self._revisions.is_new()
 
+    def greatest_ever(self, value: Column, default: int) -> int:
+        """The greatest of a `value` that never falls for any row. This takes no shuffle."""
+        found = None if self.is_new() else self._all_stored().agg(F.max(value)).first()[0]
+        return default if found is None else found
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or overwrite `rows`, which hold each key at most once."""
         self._write(rows.withColumn("withdrawn", F.lit(False)), label)
@@ -87,6 +93,9 @@ class KeyedTable(Table):
         log.replace(newest.withColumn("revision", F.lit(log.batch_count())))
         log.append(log.read().limit(0), numbered_label("settled", log.batch_count() + 1))
 
+    def _all_stored(self) -> DataFrame:
+        return self._revisions.read()
+
     def _expose(self) -> None:
         """Give the current rows their name in the catalog."""
         shown = ", ".join(name for name in self.spec.columns if name not in self.spec.private)

@@ -41,7 +41,7 @@ class Lakehouse:
         self._checkpoints = checkpoints or f"{warehouse}/checkpoints/{namespace}"
         scheme = urlsplit(warehouse).scheme or urlsplit(str(Location(spark, warehouse))).scheme
         if scheme in OBJECT_STORES and not self._iceberg:
-            raise ValueError(f"{warehouse} is an object store, where tables need an Iceberg catalog")
+            raise ValueError(f"{warehouse} is an object store, where tables need Iceberg")
         storage = connectors.for_paths(warehouse, self._checkpoints)
         connectors.require(spark, [connectors.ICEBERG, *storage] if self._iceberg else storage)
         self._folder = Location(spark, warehouse) / namespace

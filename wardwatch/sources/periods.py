@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ class Periods:
             return F.lit(False)
         gaps = [(earlier[1], later[0]) for earlier, later in pairwise(self.bounds)]
         longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _STRETCHES_IN_A_FILTER - 1]
-        edges = [self.bounds[0][0], *(at for gap in sorted(longest) for at in gap), self.bounds[-1][1]]
+        edges = [self.bounds[0][0], *chain.from_iterable(sorted(longest)), self.bounds[-1][1]]
         tests = (
             f"{start} <= timestamp_micros({max(last, _YEAR_1900)})"
             + (f" AND {end} >= timestamp_micros({first})" if first >= _YEAR_1900 else "")

@@ -112,7 +112,7 @@ class Table(ABC):
         return self.read().where(on_days(self.spec.partition_by, self._days_of(rows)))
 
     def during(self, periods: Periods) -> DataFrame:
-        """At least the rows whose time overlaps the `periods`. Other files and pages are skipped."""
+        """At least the rows whose time overlaps `periods`. Other files and pages are skipped."""
         day, times = self.spec.partition_by, self.spec.timed_by
         on_day = periods.include_day(day) | F.isnull(day)
         return self.read().where(on_day & periods.may_overlap(times[0], times[-1]))

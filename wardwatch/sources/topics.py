@@ -136,7 +136,7 @@ class FolderTopic:
         again, and a crash leaves a gap at worst. There may be one publisher at a time.
         """
         folder = Location(self.spark, self.path).make_folder()
-        runs, staged = Counter(folder / "_runs"), folder / f"_{run.id}"
+        runs, staged = Counter(folder / "_runs"), folder / f"_{uuid.uuid4().hex}"
         starts = self._end_offsets(folder, runs.value())
         try:
             write_parquet(self._as_messages(rows, value, order, starts), staged)

@@ -1,6 +1,6 @@
 """Spans of a patient's messages: incidents of anomalies, and the silences between activity."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.clock import MINUTE, SECOND, elapsed, utc_date
@@ -8,6 +8,7 @@ from wardwatch.functions.vitals import HEART_RATE, SPO2
 from wardwatch.operators.decode import decode, decode_critical, has_credible_time
 from wardwatch.operators.joins import present_in
 from wardwatch.operators.spans import as_spans, merge_spans
+from wardwatch.sources.keyed import KeyedTable
 from wardwatch.sources.lakehouse import Lakehouse
 from wardwatch.sources.periods import Periods
 from wardwatch.sources.scratch import cached
@@ -45,7 +46,12 @@ _INCIDENT_TOTALS = {
 
 SILENCES = _span_table("silences", "last_seen_at", "resumed_at", "silent_us bigint")
 MONITORS = TableSpec(
-    "monitors", "patient_key string, started_at timestamp, ended_at timestamp", key=("patient_key",)
+    "monitors",
+    "patient_key string, started_at timestamp, ended_at timestamp, event_date date",
+    partition_by="event_date",
+    key=("patient_key", "ended_at", "event_date"),
+    timed_by=("ended_at",),
+    private=("event_date",),
 )
 
 
@@ -97,7 +103,7 @@ def track_incidents(subscription: Subscription, lakehouse: Lakehouse) -> DataFra
 
 def _messages_as_activity(messages: DataFrame) -> DataFrame:
     timed = decode(messages.dropna(subset=["patient_key"])).where(has_credible_time())
-    return as_spans(timed, "event_time").select(MONITORS.columns)
+    return as_spans(timed, "event_time").select("patient_key", "started_at", "ended_at")
 
 
 def _ended_silences(heard: DataFrame, silences: DataFrame) -> DataFrame:
@@ -118,13 +124,19 @@ def _ended_silences(heard: DataFrame, silences: DataFrame) -> DataFrame:
     )
 
 
-def _with_open_silences(silences: DataFrame, monitors: DataFrame, last_seen: str, clock: Column):
-    """Add the `monitors` that were `last_seen` over a minute before the newest of all messages."""
-    overdue = monitors.where(elapsed(last_seen, clock) > SILENCE)
-    opened = overdue.select("patient_key", F.col(last_seen).alias("last_seen_at"))
+def _with_open_silences(silences: DataFrame, monitors: DataFrame, clock: int) -> DataFrame:
+    """Add the `monitors` that were last heard over a minute before the newest of all messages."""
+    overdue = monitors.where(clock - F.unix_micros("ended_at") > SILENCE)
+    opened = overdue.select("patient_key", F.col("ended_at").alias("last_seen_at"))
     return _filed(silences.unionByName(opened, allowMissingColumns=True), SILENCES)
 
 
+def _concerned(monitors: KeyedTable, arrived: DataFrame, before: int, clock: int) -> DataFrame:
+    """The monitors that have `arrived` spans, or fall overdue between two clock readings."""
+    overdue = monitors.during(Periods([(before - SILENCE, clock - SILENCE)]))
+    return monitors.matching(arrived, ["patient_key"]).unionByName(overdue).distinct()
+
+
 def track_silences(subscription: Subscription, lakehouse: Lakehouse) -> DataFrame:
     """Keep the table of silences current, open ones included, while the stream runs.
 
@@ -132,28 +144,30 @@ def track_silences(subscription: Subscription, lakehouse: Lakehouse) -> DataFram
     over that, so a late message shortens, splits or withdraws just the silences that it falls in.
     """
     silences, monitors = lakehouse.keyed_table(SILENCES), lakehouse.keyed_table(MONITORS)
+    last_heard = F.unix_micros("ended_at")
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(merge_spans(batch, ["patient_key"], SILENCE)) as arrived:
-            known = monitors.read().withColumn("earlier_end", F.col("ended_at"))
-            heard = known.unionByName(arrived, allowMissingColumns=True)
-            extents = heard.groupBy("patient_key").agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.max("earlier_end").alias("earlier_end"),
-                F.bool_or(F.isnull("earlier_end")).alias("in_batch"),
-            )
-            newest = (F.unix_micros(F.max(end)) for end in ("earlier_end", "ended_at"))
-            clock_before, clock = (F.timestamp_micros(F.lit(at)) for at in heard.agg(*newest).first())
-            stored = _stored_near(silences, arrived, 0)
-            ended = _ended_silences(present_in(heard, arrived, ["patient_key"]), stored)
-            # The silences go first: what they were follows from the monitors as they were.
-            silences.revise(
-                _with_open_silences(stored, known, "ended_at", clock_before),
-                _with_open_silences(ended, extents, "ended_at", clock),
-                label,
-            )
-            monitors.upsert(extents.where("in_batch"), label)
+            newest = arrived.agg(F.max(last_heard)).first()[0]
+            if newest is None:
+                return
+            before = monitors.greatest_ever(last_heard, default=newest)
+            clock = max(before, newest)
+            with cached(_concerned(monitors, arrived, before, clock)) as known:
+                heard = known.drop("event_date").unionByName(arrived)
+                extents = heard.groupBy("patient_key").agg(
+                    F.min("started_at").alias("started_at"),
+                    F.max("ended_at").alias("ended_at"),
+                    utc_date(F.max("ended_at")).alias("event_date"),
+                )
+                stored = _stored_near(silences, arrived, 0)
+                # The silences go first: what they were follows from the monitors as they were.
+                silences.revise(
+                    _with_open_silences(stored, known, before),
+                    _with_open_silences(_ended_silences(heard, stored), extents, clock),
+                    label,
+                )
+                monitors.revise(known, extents, label)
 
     subscription.run(_messages_as_activity, write, lakehouse.checkpoint(SILENCES))
     return silences.read().drop(*SILENCES.private)

@@ -240,10 +240,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def article(lines: Column) -> Column:
         return F.array_join(F.transform("chosen", lambda number: F.get(lines, number)), "\n\n")
 
+    lines = F.arrow_udf(_block_texts, "string")(source).alias("lines")
+    text = F.coalesce(let(F.split("lines", "\n"), article), F.lit("")).alias("text")
+    # The choices grow with the pages, so they are never broadcast; hashing spares a sort of the text.
     return (
-        keyed.select("page", "page_id", "url", F.arrow_udf(_block_texts, "string")(source).alias("lines"))
-        .join(chosen, "page", "left")
-        .select(
-            "page_id", "url", F.coalesce(let(F.split("lines", "\n"), article), F.lit("")).alias("text")
-        )
+        keyed.select("page", "page_id", "url", lines)
+        .join(chosen.hint("shuffle_hash"), "page", "left")
+        .select("page_id", "url", text)
     )

@@ -72,7 +72,8 @@ def test_likelihood_estimates_the_similarity_and_rules_out_only_distant_pairs(ow
     estimates, plausible = SKETCH.estimate(first, second, np.full(300, ratio), 0.8)
     assert abs(estimates.mean() - truth) < 0.01 and estimates.std() < 0.04
     if truth >= 0.8:
-        assert plausible.all() and SKETCH.share_band(first, second).all()
+        equal_bands = (first == second).reshape(300, SKETCH.bands, -1).all(axis=2)
+        assert plausible.all() and equal_bands.any(axis=1).all()
     else:
         assert plausible.mean() < 0.01
 

@@ -4,8 +4,8 @@
 2. Documents that agree in a band of registers share a bucket.
 3. Each is compared with its bucket's most central member: by likelihood from the registers, then
    on the full sets. This takes linear work and settles most buckets, however large.
-4. Where a bucket still spans several components, their members are compared in tiles of bounded
-   size. A tile emits only the links that join two components, never all pairs.
+4. Where a bucket still spans several components, an exact bound rules most members out. The rest
+   meet in tiles of bounded size, which emit only the links that join two components.
 """
 
 import hashlib
@@ -81,23 +81,21 @@ class _Comparison:
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Verified links that join the components on a tile's two sides as far as any would."""
-        ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
-        components, waiting = tile["component"].to_numpy().copy(), tile["right"].to_numpy().copy()
-        registers = self.sketch.unpack(tile["registers"].to_pylist())
-        sets = tile["shingles"].to_numpy()
-        links = []
+        ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
+        sets = tile["shingles"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        distinct, elements = np.unique(sets.flatten(), return_inverse=True)
+        numbered = np.split(elements, np.cumsum(sizes)[:-1])
+        others = np.flatnonzero(tile["right"].to_numpy())
+        theirs = np.concatenate([elements[:0], *(numbered[other] for other in others)])
+        firsts = np.cumsum(sizes[others]) - sizes[others]
+        held, links = np.zeros(len(distinct), np.int32), []
         for one in np.flatnonzero(tile["left"].to_numpy()):
-            waiting[one] = False
-            others = np.flatnonzero(waiting & (components != components[one]))
-            others = others[self.sketch.share_band(registers[one], registers[others])]
-            estimates, plausible = self.sketch.estimate(
-                registers[one], registers[others], sizes[one] / sizes[others], self.percent / 100
-            )
-            for other in others[plausible][np.argsort(-estimates[plausible])]:
-                if components[other] == components[one]:
-                    continue
-                common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                if self.similar(common, sizes[one] + sizes[other]):
+            held[numbered[one]] = 1
+            common = np.add.reduceat(held[theirs], firsts, dtype=np.int64)
+            held[numbered[one]] = 0
+            for other in others[self.similar(common, sizes[one] + sizes[others])]:
+                if components[other] != components[one]:
                     components[components == components[other]] = components[one]
                     links.append((ids[one], ids[other]))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other_id"])
@@ -110,11 +108,9 @@ def _shared_buckets(distinct: DataFrame, sketch: SetSketch) -> DataFrame:
     """
     width = sketch.band_size * REGISTER.itemsize
     band = F.col("band")
-    members = distinct.select(
-        "doc_id", "registers", F.explode(F.lit(list(range(sketch.bands)))).alias("band")
-    ).select(
-        "doc_id", F.xxhash64(band, F.substring("registers", band * width + 1, width)).alias("bucket")
-    )
+    bucket = F.xxhash64(band, F.substring("registers", band * width + 1, width))
+    banded = distinct.withColumn("band", F.explode(F.lit(list(range(sketch.bands)))))
+    members = banded.select("doc_id", bucket.alias("bucket"))
     sizes = detached(members.groupBy("bucket").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
     shared = store(members.join(sizes, "bucket").select("bucket", "doc_id", centrality))
@@ -175,8 +171,8 @@ def _within_reach(groups: DataFrame, sets: DataFrame, comparison: _Comparison) -
     reach = _spanning_components(elements, "hub", "shingle").groupBy(*groups.columns, size).count()
     reach = store(reach.where(comparison.similar(shared, size + shared)))
     smallest = detached(reach.groupBy("hub").agg(F.min(size).alias("smallest")))
-    hopeful = reach.join(smallest, "hub").where(comparison.similar(shared, size + F.col("smallest")))
-    return hopeful.select(*groups.columns, size)
+    hopeful = comparison.similar(shared, size + F.col("smallest"))
+    return reach.join(smallest, "hub").where(hopeful).select(*groups.columns, size)
 
 
 def _tiles(groups: DataFrame, block_shingles: int) -> DataFrame:
@@ -197,9 +193,7 @@ def _tiles(groups: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _tile_links(
-    tiles: DataFrame, distinct: DataFrame, sets: DataFrame, comparison: _Comparison
-) -> DataFrame:
+def _tile_links(tiles: DataFrame, sets: DataFrame, comparison: _Comparison) -> DataFrame:
     block, partner = F.col("block"), F.col("partner")
     place = {
         "row": F.least(block, partner),
@@ -208,8 +202,7 @@ def _tile_links(
         "right": block >= partner,
     }
     return (
-        tiles.join(distinct, "doc_id")
-        .join(sets, "doc_id")
+        tiles.join(sets, "doc_id")
         .withColumn("partner", F.explode("partners"))
         .drop("partners")
         .withColumns(place)
@@ -256,15 +249,15 @@ def near_duplicate_groups(
     members = store(_shared_buckets(distinct, sketch))
     involved = members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     sets = store(
-        texts.join(involved, "doc_id", "left_semi").mapInArrow(
-            comparison.shingle_texts, "doc_id bigint, shingles array<bigint>"
-        )
+        texts.join(involved, "doc_id", "left_semi")
+        .mapInArrow(comparison.shingle_texts, "doc_id bigint, shingles array<bigint>")
+        .where("size(shingles) > 0")
     )
     count = sketches.count()
     roots = connected_components(_pivot_links(members, distinct, sets, comparison), count)
 
     groups = _within_reach(store(_unsettled_groups(members, roots)), sets, comparison)
-    further = _tile_links(_tiles(groups, block_shingles), distinct, sets, comparison)
+    further = _tile_links(_tiles(groups, block_shingles), sets, comparison)
     copies = linkable.join(firsts.select("digest", F.col("doc_id").alias("first_id")), "digest")
     copies = copies.select("doc_id", "first_id").where("doc_id != first_id")
     roots = connected_components(roots.union(further).union(copies), count)

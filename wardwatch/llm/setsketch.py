@@ -68,10 +68,6 @@ class SetSketch:
         """Rows of registers from their bytes."""
         return np.frombuffer(b"".join(packed), REGISTER).reshape(-1, self.size)
 
-    def share_band(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Whether two sketches agree in all registers of some band."""
-        return (first == second).reshape(-1, self.bands, self.band_size).all(axis=2).any(axis=1)
-
     def estimate(
         self, first: np.ndarray, second: np.ndarray, size_ratio: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from wardwatch.llm.extraction import extract_main_text
 labels = st.sampled_from("ab")
 trees = st.recursive(
     st.tuples(labels),
-    lambda inner: st.builds(lambda label, below: (label, *below), labels, st.lists(inner, max_size=4)),
+    lambda inner: st.builds(lambda top, below: (top, *below), labels, st.lists(inner, max_size=4)),
     max_leaves=12,
 )
 

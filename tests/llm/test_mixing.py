@@ -59,9 +59,8 @@ def test_mix_fills_each_quota_evenly_and_whatever_the_partitioning(spark):
         readings = Counter(row.doc_id for row in own)
         counts = [readings[key] for key, _, origin in ROWS if origin == source]
         assert max(counts) - min(counts) <= 1
-    first, second = (
-        [row.doc_id for row in mixed if row.source is None and row.epoch == epoch] for epoch in (0, 1)
-    )
+    smallest = [row for row in mixed if row.source is None]
+    first, second = ([row.doc_id for row in smallest if row.epoch == epoch] for epoch in (0, 1))
     assert first != second and sorted(first) == sorted(second)
     assert rows_of(mix_sources(docs.repartition(7), target)) == rows_of(result)
     assert rows_of(mix_sources(docs, target, seed=1)) != rows_of(result)

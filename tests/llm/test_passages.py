@@ -94,7 +94,8 @@ def test_copies_and_near_copies_are_cut_and_first_occurrences_stay(spark):
 def test_repeat_is_found_although_all_its_min_hashes_first_occur_elsewhere(spark):
     shared = prose("shared", 50)
     scraps = [prose(at, 60) + shared[at : at + 14] + prose(-at - 1, 60) for at in range(0, 50, 2)]
-    texts = [*scraps * 2, *(prose(at, 60) + shared[at : at + 30] for at in range(21)), shared, shared]
+    halves = [prose(at, 60) + shared[at : at + 30] for at in range(21)]
+    texts = [*scraps * 2, *halves, shared, shared]
     found = repeated_passages(documents(spark, texts)).where(f"doc_id >= {len(texts) - 2}")
     assert rows_of(found) == [(len(texts) - 1, 0, len(as_text(shared)), len(texts) - 2)]
 

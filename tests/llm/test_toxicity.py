@@ -24,7 +24,8 @@ def by_definition(scores: list[float], offset: int = 0) -> list[tuple[int, int]]
     first, stop = max(spans, key=lambda span: sums[span[1]] - sums[span[0]], default=(0, 0))
     if sums[stop] <= sums[first]:
         return []
-    before, after = by_definition(scores[:first], offset), by_definition(scores[stop:], offset + stop)
+    before = by_definition(scores[:first], offset)
+    after = by_definition(scores[stop:], offset + stop)
     return [*before, (offset + first, offset + stop - 1), *after]
 
 

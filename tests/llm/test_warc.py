@@ -40,7 +40,8 @@ def salvaged(spark, folder: Path, archives: dict[str, bytes], **options) -> dict
         entries[Path(entry.archive).name].append(entry)
     for name, own in entries.items():
         extents = list(dict.fromkeys((entry.offset, entry.offset + entry.length) for entry in own))
-        assert [0, *(end for _, end in extents)] == [*(at for at, _ in extents), len(archives[name])]
+        starts, ends = ([extent[side] for extent in extents] for side in (0, 1))
+        assert [0, *ends] == [*starts, len(archives[name])]
     return entries
 
 
@@ -62,10 +63,10 @@ def test_odd_pages_come_back_and_equal_payloads_are_revisits(spark, tmp_path):
     assert inflated.count(b"\r\nWARC-Type: ") == len(rows) and inflated.count(tricky.encode()) == 1
 
     entries = read_archives(spark, str(folder))
-    responses = {1: 9, None: 9, 2: 3}
+    targets = {1: 9, None: 9, 2: 3}
     payloads = [(key, (html or "").encode()) for key, _, html in rows]
     expected = [
-        (key, len(own), sha1(own), "revisit" if key in responses else "response", responses.get(key))
+        (key, len(own), sha1(own), "revisit" if key in targets else "response", targets.get(key))
         for key, own in payloads
     ]
     assert rows_of(list_captures(entries).drop("url")) == sorted(expected, key=lambda r: repr([*r]))
@@ -122,7 +123,8 @@ def test_random_damage_spares_all_untouched_records(spark, tmp_path):
         archives[name] = b"".join(units)
         untouched[name] = {block for at, block in enumerate(blocks) if at not in hit}
     for name, entries in salvaged(spark, tmp_path, archives).items():
-        assert untouched[name] <= {entry.payload for entry in entries if not entry.fault} <= {*blocks}
+        recovered = {entry.payload for entry in entries if not entry.fault}
+        assert untouched[name] <= recovered <= set(blocks)
 
 
 def test_query_lists_every_page(spark, sample_dir):

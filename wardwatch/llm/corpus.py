@@ -1,7 +1,5 @@
 """The corpus tables, and the column expressions and storage that the operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +32,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once a row, even where a lambda of `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def replace_spans(text: Column, spans: Column, filler: str) -> Column:
     """`text` with `filler` in place of the `spans`, which are sorted and do not overlap."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])

@@ -32,6 +32,9 @@ FURNITURE_WORDS = frozenset(
     """.split()
 )
 
+# Regions that markup declares, from the widest to the narrowest. The whole page is 0.
+IN_MAIN, IN_ARTICLE = 1, 2
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # A start tag ends an open element of the first set, unless one of the second lies in between.
@@ -58,6 +61,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME_PART = re.compile("[A-Za-z][a-z]+|[A-Z]{2,}")
 
 # Class names that tell what an element has or is about, rather than what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*")
@@ -90,8 +94,8 @@ class _Element:
 def _names(attributes: str) -> tuple[str, ...]:
     """The words in an element's class, id and role, and `hidden` if it is."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    named = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = {word.lower() for word in re.findall("[A-Za-z][a-z]+|[A-Z]{2,}", named)}
+    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = {word.lower() for word in _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", named))}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
         words.add("hidden")
     return tuple(sorted(words))
@@ -160,7 +164,7 @@ def _is_furniture(element: _Element, region: int) -> bool:
 
 def _prune(element: _Element, region: int, shapes: dict[tuple, int]) -> None:
     """Remove furniture and textless elements, and give equal structures the same `shape`."""
-    region = max(region, {"main": 1, "article": 2}.get(element.tag, 0))
+    region = max(region, {"main": IN_MAIN, "article": IN_ARTICLE}.get(element.tag, 0))
     kept, children = [], {}
     for part in element.content:
         if isinstance(part, Block):
@@ -195,8 +199,8 @@ def _outline(element: _Element, node: int, blocks: list[Block]) -> tuple[Skeleto
 def parse_page(source: str) -> tuple[Skeleton, list[Block]]:
     """The skeleton and the text blocks of a page, without what its markup declares as furniture.
 
-    A block's `region` is 2 within an `article`, 1 within `main`, and else 0. It is a `title` in an
-    `h1`, and `plain` if its element has no class, id or role.
+    A block's `region` is the narrowest that it lies in. It is a `title` in an `h1`, and `plain`
+    if its element has no class, id or role.
     """
     builder = _TreeBuilder()
     root, parts = builder.open[0], _MARKUP.split(source)

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardwatch.llm.corpus import let, store, whole_text
-from wardwatch.llm.dom import parse_page, slots
+from wardwatch.functions.documents import using
+from wardwatch.llm.corpus import store, whole_text
+from wardwatch.llm.dom import IN_ARTICLE, IN_MAIN, parse_page, slots
 
 _BLOCK = pa.struct(
     {
@@ -37,10 +38,7 @@ _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 @dataclass(frozen=True)
 class Evidence:
-    """A wording is constant if it fills a slot on `pages` pages and over `share` of the slot's.
-
-    A slot merely rotates a few wordings if each comes `pages` times on average.
-    """
+    """A wording is constant if it fills a slot on `pages` pages and over `share` of all."""
 
     pages: int
     share: float
@@ -50,6 +48,9 @@ class Evidence:
 TEMPLATE_EVIDENCE = Evidence(pages=2, share=0.5)
 PROSE_EVIDENCE = Evidence(pages=5, share=0.9)
 
+# A slot merely rotates a few slogans or adverts if each fills it on so many pages on average.
+_ROTATION_PAGES = 5
+
 # Outside a declared article, a slot whose text is over this share of links is a menu.
 _MENU_LINK_SHARE = 0.5
 
@@ -111,12 +112,12 @@ def _aligned_blocks(outlines: DataFrame) -> DataFrame:
 
 
 def _needed(measure: str) -> Column:
-    values = (getattr(evidence, measure) for evidence in (PROSE_EVIDENCE, TEMPLATE_EVIDENCE))
-    return F.when(F.col("prose"), next(values)).otherwise(next(values))
+    for_prose = F.when(F.col("prose"), getattr(PROSE_EVIDENCE, measure))
+    return for_prose.otherwise(getattr(TEMPLATE_EVIDENCE, measure))
 
 
 def _wrapper(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The constant (`slot`, `wording`) pairs, and the slots that hold content."""
+    """The constant (`slot`, `wording`) pairs, and what is known of the slots that vary."""
     slot_pages = store(blocks.groupBy("slot").agg(F.count_distinct("version").alias("slot_pages")))
     pages = F.col("pages")
     wordings = store(
@@ -132,8 +133,9 @@ def _wrapper(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
             (pages >= _needed("pages")) & (pages > _needed("share") * F.col("slot_pages")),
         )
     )
-    rotating = ~F.col("prose") & (pages >= PROSE_EVIDENCE.pages)
-    menu = (F.col("region") < 2) & (F.col("link_chars") > _MENU_LINK_SHARE * F.col("chars"))
+    rotating = ~F.col("prose") & (pages >= _ROTATION_PAGES)
+    linked = F.col("link_chars") > _MENU_LINK_SHARE * F.col("chars")
+    menu = linked & (F.col("region") < IN_ARTICLE)
     varying = (
         wordings.where("NOT constant")
         .groupBy("slot", "slot_pages")
@@ -151,40 +153,45 @@ def _wrapper(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     return wordings.where("constant").select("slot", "wording", "constant"), store(varying)
 
 
-def _total(entries: Column, measure: str) -> Column:
-    return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry[measure])
+def _total(blocks: Column, measure: str) -> Column:
+    return F.aggregate(blocks, F.lit(0.0), lambda total, block: total + block[measure])
 
 
-def _content_blocks(blocks: Column) -> Column:
-    """The numbers of a page's blocks that make up its article."""
+def _without_template(blocks: Column) -> Column:
+    """Where most of an article is constant, the host's pages are copies and that text stays."""
     prose = F.filter(blocks, lambda block: block.prose)
-    # Where most of an article is constant, the host's pages are copies rather than templated.
-    copied = 2 * _total(F.filter(prose, lambda block: block.constant), "chars") > _total(prose, "chars")
+    constant = F.filter(prose, lambda block: block.constant)
+    return using(
+        2 * _total(constant, "chars") > _total(prose, "chars"),
+        lambda is_copy: F.filter(blocks, lambda block: ~block.constant | (block.prose & is_copy)),
+    )
 
-    def within_article(varying: Column) -> Column:
-        weights = F.array_distinct(
-            F.transform(varying, lambda block: block.dropFields("block_no", "chars", "constant"))
-        )
 
-        def believed(region: int) -> Column:
-            inside = F.filter(weights, lambda slot: slot.region >= region)
-            return _total(inside, "usual_chars") >= _REGION_SHARE * _total(weights, "usual_chars")
+def _region(blocks: Column) -> Column:
+    """The narrowest region whose slots usually hold a fair share of the page's content."""
+    filled = F.array_distinct(
+        F.transform(blocks, lambda block: block.dropFields("block_no", "chars", "constant"))
+    )
 
-        def kept(region: Column) -> Column:
-            titled = F.exists(varying, lambda block: block.title & (block.region >= region))
-            return let(
-                titled,
-                lambda has_title: F.filter(
-                    varying, lambda block: (block.region >= region) | (block.title & ~has_title)
-                ),
-            )
+    def believed(region: int) -> Column:
+        inside = F.filter(filled, lambda slot: slot.region >= region)
+        return _total(inside, "usual_chars") >= _REGION_SHARE * _total(filled, "usual_chars")
 
-        return let(F.when(believed(2), 2).when(believed(1), 1).otherwise(0), kept)["block_no"]
+    return F.when(believed(IN_ARTICLE), IN_ARTICLE).when(believed(IN_MAIN), IN_MAIN).otherwise(0)
 
-    varying = let(
-        copied, lambda copy: F.filter(blocks, lambda block: ~block.constant | (block.prose & copy))
-    )
-    return let(varying, within_article)
+
+def _article(blocks: Column) -> Column:
+    """The numbers of the `blocks` in their region, and of a title outside if it has none."""
+
+    def within(region: Column) -> Column:
+        return using(
+            F.exists(blocks, lambda block: block.title & (block.region >= region)),
+            lambda titled: F.filter(
+                blocks, lambda block: (block.region >= region) | (block.title & ~titled)
+            ),
+        )
+
+    return using(_region(blocks), within)["block_no"]
 
 
 def _selections(outlines: DataFrame) -> DataFrame:
@@ -207,7 +214,7 @@ def _selections(outlines: DataFrame) -> DataFrame:
         .join(constants, ["slot", "wording"], "left")
         .groupBy("version")
         .agg(F.sort_array(F.collect_list(block)).alias("blocks"))
-        .select("version", _content_blocks(F.col("blocks")).alias("chosen"))
+        .select("version", using(_without_template(F.col("blocks")), _article).alias("chosen"))
     )
 
 
@@ -241,8 +248,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return F.array_join(F.transform("chosen", lambda number: F.get(lines, number)), "\n\n")
 
     lines = F.arrow_udf(_block_texts, "string")(source).alias("lines")
-    text = F.coalesce(let(F.split("lines", "\n"), article), F.lit("")).alias("text")
-    # The choices grow with the pages, so they are never broadcast; hashing spares a sort of the text.
+    text = F.coalesce(using(F.split("lines", "\n"), article), F.lit("")).alias("text")
+    # The choices grow with the pages, so they are never broadcast. Hashing spares a sort.
     return (
         keyed.select("page", "page_id", "url", lines)
         .join(chosen.hint("shuffle_hash"), "page", "left")

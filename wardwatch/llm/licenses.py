@@ -10,14 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.llm.corpus import let, store, whole_text
+from wardwatch.functions.documents import using
+from wardwatch.llm.corpus import detached, store, whole_text
 from wardwatch.llm.license_texts import PROPRIETARY, TEMPLATES
 
 # The licence of a licence file that resembles no template.
 UNKNOWN = "NOASSERTION"
 
 # LICENSE, LICENSE.md, LICENSE-MIT and COPYING.LESSER, but not license.py.
-LICENSE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:[-_][^.]*(?:\.\d+)*)?(?:\.(?:txt|md|rst|les+er))?$"
+LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 
 # Parts of words that mark a sentence as legal text.
 CUES = (
@@ -40,7 +41,7 @@ _LONGEST_STEP = 3
 
 
 def _has_cue(text: Column, cues: Sequence[str]) -> Column:
-    return let(F.lower(text), lambda lowered: F.exists(F.lit(list(cues)), lowered.contains))
+    return using(F.lower(text), lambda lowered: F.exists(F.lit(list(cues)), lowered.contains))
 
 
 def _notices(text: Column, cues: Sequence[str]) -> Column:
@@ -49,7 +50,8 @@ def _notices(text: Column, cues: Sequence[str]) -> Column:
     def collect(sentences: Column, cued: Column) -> Column:
         def edges(step: int) -> Column:
             def far_from_next(number: Column, at: Column) -> Column:
-                return F.coalesce(F.abs(F.get(cued, at + step) - number) > _LONGEST_STEP, F.lit(True))
+                distance = F.abs(F.get(cued, at + step) - number)
+                return distance.isNull() | (distance > _LONGEST_STEP)
 
             return F.filter(cued, far_from_next)
 
@@ -61,23 +63,25 @@ def _notices(text: Column, cues: Sequence[str]) -> Column:
 
     def from_sentences(sentences: Column) -> Column:
         numbers = F.transform(sentences, lambda sentence, at: F.when(_has_cue(sentence, cues), at))
-        return let(F.array_compact(numbers), lambda cued: collect(sentences, cued))
+        return using(F.array_compact(numbers), lambda cued: collect(sentences, cued))
 
     pieces = F.split(text, r"\n|(?<=\w\w\.)\s+(?=\p{Lu})")
-    return let(F.filter(pieces, lambda piece: piece.rlike(r"\p{L}")), from_sentences)
+    return using(F.filter(pieces, lambda piece: piece.rlike(r"\p{L}")), from_sentences)
 
 
 def _term_weights(texts: DataFrame, key: str) -> DataFrame:
     """`key`, `term` and its damped frequency `tf`, for the words and word pairs of each `text`."""
 
     def terms(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-        return F.concat(words, F.array_compact(pairs))
+        def pair(word: Column, at: Column) -> Column:
+            return F.concat(word, F.lit(" "), F.get(words, at + 1))
+
+        return F.concat(words, F.array_compact(F.transform(words, pair)))
 
     spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
     words = F.regexp_extract_all(spelled, F.lit(r"\p{L}++|\d++(?:\.\d++)*+"), 0)
     return (
-        texts.select(key, F.explode(let(words, terms)).alias("term"))
+        texts.select(key, F.explode(using(words, terms)).alias("term"))
         .groupBy(key, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
@@ -143,9 +147,10 @@ def _own_licenses(
         .withColumn("notice_id", F.xxhash64("text"))
     )
     granted = (F.col("license") != PROPRIETARY).alias("granted")
+    matches = _match_notices(notices.drop("file"), index, min_similarity)
     return (
         notices.drop("text")
-        .join(_match_notices(notices.drop("file"), index, min_similarity), "notice_id")
+        .join(detached(matches), "notice_id")
         .groupBy("file", "license")
         .agg(F.max("evidence").alias("evidence"), F.max("similarity").alias("similarity"))
         .groupBy("file")
@@ -209,7 +214,8 @@ def scan_licenses(
         F.concat(F.array(F.col("repository").cast("string")), folders).alias("folder"),
         F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE).alias("is_license_file"),
     )
-    own = _own_licenses(placed, _template_index(files.sparkSession, templates), cues, min_similarity)
+    index = _template_index(files.sparkSession, templates)
+    own = _own_licenses(placed, index, cues, min_similarity)
     judged = store(placed.drop("text").join(own, "file", "left"))
 
     def finding(origin: str, match: str, path: str) -> Column:

@@ -42,7 +42,7 @@ class MixTarget:
 
 
 def _profiles(sources: DataFrame, exponents: list[float]) -> list[Row]:
-    """For each exponent: the `norm` and `evenness` of the weights, and the most `weight_a_token`."""
+    """Per exponent: the `norm` and `evenness` of the weights, and the most `weight_a_token`."""
     tokens = F.col("source_tokens")
     power = F.pow(tokens, "exponent")
     entropy = F.log(F.sum(power)) - F.sum(power * F.log(power)) / F.sum(power)
@@ -92,8 +92,10 @@ def source_weights(sources: DataFrame, target: MixTarget = MixTarget()) -> DataF
         below, above = _bisect(sources, too_steep)
         chosen = above if repeats_too_often(below) else below
     weight = F.pow("source_tokens", chosen.exponent) / chosen.norm
+    # The nudge keeps rounding from costing a source the last token of a whole epoch.
     quota = F.floor(weight * budget * (1 + 1e-14))
-    return sources.withColumns({"exponent": F.lit(chosen.exponent), "weight": weight, "quota": quota})
+    added = {"exponent": F.lit(chosen.exponent), "weight": weight, "quota": quota}
+    return sources.withColumns(added)
 
 
 def _running_total(tokens: str, group: list[str], order: list[Column | str]) -> Column:

@@ -20,7 +20,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.llm.corpus import detached, let, replace_spans, store, whole_text
+from wardwatch.functions.documents import using
+from wardwatch.llm.corpus import detached, replace_spans, store, whole_text
 from wardwatch.llm.tokens import Words, odd_multipliers, scramble, shingles, text_slices
 
 # A window's passages begin from `start` up to `stop`, and the last of them finishes at `end`.
@@ -128,7 +129,7 @@ class PassageSearch:
                 )
 
     def _join_intervals(self, links: np.ndarray) -> Iterator[tuple]:
-        """Sweep one document's links, sorted by source and start, and merge the well-backed ones."""
+        """Sweep one document's links, sorted by source and start, and merge the backed ones."""
         _, start, stop, *_ = links
         edges = np.unique(links[1:3])
         agreeing = np.searchsorted(np.sort(start), edges, "right")
@@ -168,15 +169,15 @@ class PassageSearch:
 
         Hashes are salted with their text's number, so that all pairs are compared in one go.
         """
-        own, theirs = (side.hashes ^ scramble(side.owners().view("u8")) for side in (words, sources))
-        starts, repeated = self._passages(words), np.zeros(len(own), bool)
-        verbatim = _places_in(*(shingles(side, self.min_words) for side in (own, theirs)))
+        salted = [side.hashes ^ scramble(side.owners().view("u8")) for side in (words, sources)]
+        starts, repeated = self._passages(words), np.zeros(len(words.hashes), bool)
+        verbatim = _places_in(*(shingles(side, self.min_words) for side in salted))
         repeated[starts] = verbatim[starts] >= 0
 
         def suffice(common: np.ndarray) -> np.ndarray:
             return common >= self.similarity * (2 * self.width - common)
 
-        places = _places_in(*(_numbered(shingles(side, self.shingle_words)) for side in (own, theirs)))
+        places = _places_in(*(_numbered(shingles(side, self.shingle_words)) for side in salted))
         matched, before = np.flatnonzero(places >= 0), np.append(0, np.cumsum(places >= 0))
         starts = starts[~repeated[starts] & suffice(before[starts + self.width] - before[starts])]
         if len(starts):
@@ -186,7 +187,8 @@ class PassageSearch:
             room = sources.bounds[texts], sources.bounds[texts + 1] - self.min_words
             aligned = (starts + places[anchors] - anchors).clip(*room)[:, None]
             spread = sliding_window_view(places, self.width)[starts]
-            repeated[starts] = suffice(((spread >= aligned) & (spread < aligned + self.width)).sum(1))
+            inside = (spread >= aligned) & (spread < aligned + self.width)
+            repeated[starts] = suffice(inside.sum(axis=1))
         return repeated
 
     def _unanimous(self, rows: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
@@ -200,8 +202,8 @@ class PassageSearch:
     def verdicts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The verified stretches of candidates, and their unverified but unanimous passages."""
         for rows in text_slices(batches):
-            words = Words(rows["text"])
-            verified, starts = self.repeats(words, Words(rows["source_text"])), self._passages(words)
+            words, sources = Words(rows["text"]), Words(rows["source_text"])
+            verified, starts = self.repeats(words, sources), self._passages(words)
             doubtful = self._unanimous(rows, words, starts[~verified[starts]])
             spelled = words.hashes[doubtful[:, None] + np.arange(self.min_words)]
             wordings = scramble(spelled @ odd_multipliers(self.min_words)).view(np.int64)
@@ -228,7 +230,7 @@ def _with_first_holder(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _links(windows: DataFrame) -> DataFrame:
-    """Per document, its windows whose min-hash an earlier one has; their number follows its size."""
+    """Per document, its windows whose min-hash an earlier one has. Its size bounds the list."""
     shared = store(_with_first_holder(windows, "min_hash"))
     originals = (
         shared.where("doc_id = source_id")
@@ -291,7 +293,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     verdicts = store(_with_stretches(candidates, texts).mapInArrow(search.verdicts, _VERDICTS))
     verified = F.col("wording") == _VERIFIED
     verbatim = _with_first_holder(verdicts.where(~verified).drop("source_id"), "wording")
-    return _merge_overlaps(verdicts.where(verified).unionByName(verbatim.where("doc_id > source_id")))
+    spans = verdicts.where(verified).unionByName(verbatim.where("doc_id > source_id"))
+    return _merge_overlaps(spans)
 
 
 def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -306,7 +309,7 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("passages"))
     )
     passages = F.coalesce("passages", F.array())
-    cut = let(whole_text(), lambda text: replace_spans(text, passages, ""))
+    cut = using(whole_text(), lambda text: replace_spans(text, passages, ""))
     removed = F.aggregate(passages, F.lit(0), lambda total, span: total + span.end - span.start)
     return (
         docs.drop("passages")

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.corpus import WORD, let, whole_text, words_of
+from wardwatch.functions.documents import using
+from wardwatch.llm.corpus import WORD, whole_text, words_of
 from wardwatch.sources.scratch import cached
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -42,7 +43,7 @@ def _lines_over(share: float, pattern: str) -> Rule:
     def rejects(lines: Column) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern))) > share * F.size(lines)
 
-    return lambda text: let(_lines(text), rejects)
+    return lambda text: using(_lines(text), rejects)
 
 
 def _repeats_lines(text: Column) -> Column:
@@ -96,19 +97,22 @@ def _repeated_words(words: Column) -> Column:
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(let(let(ordered, repeated_starts), covered))
+        .otherwise(using(using(ordered, repeated_starts), covered))
     )
 
 
-def _measures(text: Column, words: Column) -> Column:
-    values = [
-        F.size(words),
-        F.length(F.array_join(words, "")),
-        _count(text, "[#*$%&|<>]"),
-        let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        _repeated_words(words),
-    ]
-    return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(MEASURES, values)))
+def _measures(text: Column) -> Column:
+    def with_words(words: Column) -> Column:
+        values = [
+            F.size(words),
+            F.length(F.array_join(words, "")),
+            _count(text, "[#*$%&|<>]"),
+            using(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+            _repeated_words(words),
+        ]
+        return F.struct([value.cast("bigint").alias(name) for name, value in zip(MEASURES, values)])
+
+    return using(words_of(text), with_words)
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def measure(docs: DataFrame) -> DataFrame:
     words in five-word windows that occur twice or more. A text of under ten words, or with over a
     fifth of them repeated, has `base_failed`.
     """
-    measures = let(whole_text(), lambda text: let(words_of(text), lambda own: _measures(text, own)))
+    measures = using(whole_text(), _measures)
     # A generator keeps the optimiser from copying this work into every rule and filter above.
     measured = docs.drop(*MEASURES).select("*", F.inline(F.array(measures)))
     words = F.col("n_words")
@@ -150,7 +154,7 @@ def _timed_share(sample: DataFrame, condition: Column) -> tuple[float, float]:
 def profile_rules(
     docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_size: int = 2_000
 ) -> list[RuleProfile]:
-    """Run each rule alone on those of about `sample_size` documents that would reach the cascade."""
+    """Run each rule alone on those of about `sample_size` documents that reach the cascade."""
     fraction = min(sample_size / max(docs.count(), 1), 1.0)
     sample = measure(docs.select("text").sample(fraction, seed=0)).where("NOT base_failed")
     with cached(sample.repartition(1)) as sample:

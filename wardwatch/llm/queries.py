@@ -51,8 +51,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        described = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(described, ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     return find_secrets(DOCUMENTS.read(spark, data_dir)).select(
         "doc_id",
@@ -92,12 +92,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, which, and how much of the fullest."""
     docs = DOCUMENTS.read(spark, data_dir)
+    item_ids = F.sort_array(F.collect_set("item_id")).cast("array<string>")
     leaks = (
         find_leaks(docs, BENCHMARK.read(spark, data_dir))
         .groupBy(F.col("doc_id").alias("leaking_id"))
         .agg(
             F.count("*").alias("n_items"),
-            F.concat_ws(",", F.sort_array(F.collect_set("item_id")).cast("array<string>")).alias("items"),
+            F.array_join(item_ids, ",").alias("items"),
             F.max("coverage").alias("coverage"),
             F.bool_or("reparameterised").alias("reparameterised"),
         )

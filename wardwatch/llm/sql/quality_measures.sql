@@ -8,8 +8,9 @@ WITH texts AS (
     FROM documents
 ), windows AS (
     SELECT doc_id, start,
-        list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
-            AS five
+        list(word) OVER (
+            PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+        ) AS five
     FROM (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM texts)
     QUALIFY len(five) = 5
 ), repeats AS (

@@ -148,9 +148,10 @@ class ToxicityModel:
     slope: float
 
     def _judge(self, docs: DataFrame, key: str, significance: float) -> DataFrame:
-        rated = F.transform(
-            "segments", lambda found: found.withField("p_value", self.chance.p_value(found.log_odds))
-        )
+        def with_p_value(segment: Column) -> Column:
+            return segment.withField("p_value", self.chance.p_value(segment.log_odds))
+
+        rated = F.transform("segments", with_p_value)
         score = 1 / (1 + F.exp(-self.intercept - self.slope * self.chance.evidence()))
         passages = F.filter(rated, lambda found: found.p_value <= significance)
         scanned = self.lexicon.scan(docs, key)
@@ -206,9 +207,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts of a slice each word stands."""
     for rows in text_slices(batches):
         words = _words(rows["text"])
-        owners = np.repeat(np.arange(len(rows)), np.diff(words.bounds))
         order = np.argsort(words.hashes, kind="stable")
-        hashes, owners = words.hashes[order].view(np.int64), owners[order]
+        hashes, owners = words.hashes[order].view(np.int64), words.owners()[order]
         new_word = np.diff(hashes, prepend=hashes[:1] - 1) != 0
         new_text = new_word | (np.diff(owners, prepend=-1) != 0)
         toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]

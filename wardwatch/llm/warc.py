@@ -49,6 +49,7 @@ _START_BYTES = len(b"WARC/1.1\r\n")
 
 _READ_BYTES = 16 << 10
 _HEADER_BYTES = 256 << 10
+_ENTRY_BYTES = 1 << 10
 _BATCH_BYTES = 8 << 20
 
 
@@ -160,7 +161,7 @@ def write_archives(
 
 
 class _Damage(Exception):
-    """The bytes at some offset are no valid record or member. The message names the failed check."""
+    """The bytes at some offset are no valid record or member. The message names the check."""
 
 
 def _matches_digest(block: bytes, stated: str) -> bool:
@@ -169,7 +170,8 @@ def _matches_digest(block: bytes, stated: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     actual = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(actual).decode().lower().rstrip("=")
+    return value.rstrip("=") in (actual.hex(), in_base32)
 
 
 class _Archive:
@@ -282,7 +284,7 @@ def read_archives(
     """
     if stream is None:
         stream = urlsplit(str(Location(spark, folder))).scheme == "file"
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
 
     def salvage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
@@ -290,7 +292,7 @@ def read_archives(
             with _open(path) if stream else pa.BufferReader(row["content"].as_buffer()) as file:
                 for entry in _Archive(file, max_record_bytes).entries():
                     held.append(entry | {"archive": path})
-                    size += len(entry.get("payload", b"")) + _READ_BYTES // 16
+                    size += len(entry.get("payload", b"")) + _ENTRY_BYTES
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(held, _ENTRY)
                         held, size = [], 0

@@ -1,5 +1,6 @@
 """Each report on a handful of made-up rows, against results that were worked out by hand."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -199,15 +200,26 @@ def handful_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def reports(spark, handful_dir):
+    """All reports, started together: such small jobs leave most cores idle."""
+
+    def report(name: str, condition: str, columns: str) -> list[tuple]:
+        result = catalog.queries()[name](spark, handful_dir)
+        return rows_of(result.where(condition).select(columns.split()))
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(report, name, *case[:2]) for name, case in EXPECTED.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_report_gives_what_was_worked_out(spark, handful_dir, name):
-    condition, columns, expected = EXPECTED[name]
-    result = catalog.queries()[name](spark, handful_dir).where(condition).select(columns.split())
+def test_report_gives_what_was_worked_out(reports, name):
     found = [
         tuple(round(value, 6) if isinstance(value, float) else value for value in row)
-        for row in rows_of(result)
+        for row in reports[name].result()
     ]
-    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert sorted(found, key=repr) == sorted(EXPECTED[name][2], key=repr)
 
 
 def test_steady_dip_lasts_until_recovery_or_a_pause(spark):

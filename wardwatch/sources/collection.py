@@ -112,7 +112,7 @@ class Collection:
         self._table.upsert(points, label)
 
     def delete(self, condition: Column) -> None:
-        """Remove the points whose id and payload meet `condition`."""
+        """Remove the points whose id and payload meet `condition`. `compact` frees their space."""
         self._table.withdraw(self.read_without_vectors().where(condition))
 
     def compact(self) -> None:

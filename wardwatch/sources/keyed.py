@@ -81,7 +81,7 @@ class KeyedTable(Table):
 
         Days that hold a single revision are left as they are.
         """
-        if self._is_settled():
+        if self.is_new() or self._is_settled():
             return
         log = self._revisions
         log.complete_appends()
@@ -115,7 +115,7 @@ class KeyedTable(Table):
 
     def _is_settled(self) -> bool:
         latest = self._revisions.batch_count()
-        return latest <= 1 or self._revisions.has_batch(numbered_label("settled", latest))
+        return latest == 1 or self._revisions.has_batch(numbered_label("settled", latest))
 
     def _current(self, revisions: DataFrame) -> DataFrame:
         return revisions.selectExpr("*", self._age).where("age = 1 AND NOT withdrawn").drop("age")

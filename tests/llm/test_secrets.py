@@ -48,6 +48,7 @@ def test_incremental_entropy_equals_the_formula(value, window):
         (f"sha256: {KEY} and data:image/png;base64,{KEY}", []),
         ("3F2504E0-4F89-41D3-9A0C-0305E82C3301 wJalrXUtnFEMI7MDENGbPxRfiCYEXAMPLEKEY", []),
         ("AbstractSingletonProxyFactoryBean docs/v2/User_Guide/chapter-12/README", []),
+        ("DocCGIXMLRPCRequestHandler NSUTF8StringEncoding PyCF_ALLOW_INCOMPLETE_INPUT", []),
         ("Donaudampfschifffahrtsgesellschaft ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghij", []),
     ],
 )

@@ -49,14 +49,11 @@ CHARACTER_CLASSES = (
     CharacterClass(r"(?=[^a-z]*+[^A-Z]*+[A-Z]|.*\d[A-Za-z]++\d).+", 20, 3.6),
 )
 
-# Harmless strings that look random: UUIDs, placeholders, alphabets, and names or paths that
-# consist of words and numbers.
+# Harmless strings that look random: UUIDs, placeholders, alphabets and integrity hashes.
 ALLOWED_VALUES = (
     r"(?i:.*[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     r"(?i:.*(?:example|placeholder|changeme|redacted|xxxxxx).*)",
     r"(?i:.*(?:abcdefgh|01234567|qwertyui).*)",
-    r"(?:[A-Z]?[a-z]{3,}+|(?<![A-Za-z0-9])[A-Za-z]{1,2}+\d*+(?![A-Za-z])"
-    r"|(?<![A-Za-z0-9])[A-Z]++(?![a-z0-9])|\d++(?![a-z])|[/_-])++",
     r"sha(?:256|384|512)-.*",
 )
 
@@ -86,12 +83,24 @@ def window_entropies(value: str, window: int) -> Iterator[float]:
             total -= terms[counts[leaving] + 1] - terms[counts[leaving]]
 
 
+def reads_as_words(value: str) -> bool:
+    """Whether `value` is like a name or path: long pieces with vowels, and digits hardly inside."""
+    pieces = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+", value)
+    length = sum(map(len, pieces))
+    return (
+        length >= 3.2 * len(pieces)
+        and len(re.findall("(?i)[aeiouy]", value)) >= 0.2 * length
+        and len(re.findall(r"\d[A-Za-z]", value)) <= 1
+    )
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """Finds the secrets of one text.
 
-    A candidate string is spared if it matches one of the patterns `allowed_values` as a whole, or
-    if the text before it ends in one of `allowed_contexts`. Matches of the known shapes never are.
+    A candidate string is spared if it matches one of the patterns `allowed_values` as a whole, if
+    the text before it ends in one of `allowed_contexts`, or if it `reads_as_words`. Matches of the
+    known shapes never are.
     """
 
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
@@ -109,8 +118,10 @@ class SecretScanner:
         return False
 
     def _allowed(self, value: str, before: str) -> bool:
-        return any(re.fullmatch(pattern, value) for pattern in self.allowed_values) or any(
-            re.search(rf"(?:{pattern})\Z", before) for pattern in self.allowed_contexts
+        return (
+            any(re.fullmatch(pattern, value) for pattern in self.allowed_values)
+            or any(re.search(rf"(?:{pattern})\Z", before) for pattern in self.allowed_contexts)
+            or reads_as_words(value)
         )
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:

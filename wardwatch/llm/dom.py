@@ -228,6 +228,8 @@ def _numbered(skeleton: Skeleton, nodes: list) -> list[tuple[str, list[int]]]:
 def match_trees(first: Skeleton, second: Skeleton) -> dict[int, int]:
     """A largest matching of equally labelled nodes that keeps parents and order (Yang, 1991)."""
     own, other = _numbered(first, []), _numbered(second, [])
+    if own == other:
+        return {node: node for node in range(len(own))}
 
     def match(node: int, partner: int) -> list[tuple[int, int]]:
         (label, children), (partner_label, candidates) = own[node], other[partner]

@@ -25,7 +25,7 @@ def test_every_wording_is_recognised_as_a_wrapped_header(spark):
     ]
     found = by_id(scan_licenses(frame(spark, LAYOUT, rows)))
     assert [found[key].license for key in range(len(rows))] == [name for name, _ in wordings]
-    assert all(0.6 <= row.similarity <= 1 for row in found.values())
+    assert all(0.65 <= row.similarity <= 1 for row in found.values())
 
 
 def test_own_notice_wins_and_else_the_nearest_licence_file(spark):

@@ -186,7 +186,7 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
 def scan_licenses(
     files: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
-    min_similarity: float = 0.6,
+    min_similarity: float = 0.65,
     cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """For each row of `files` (`doc_id`, `repository`, `path`, `text`), the licence that applies.

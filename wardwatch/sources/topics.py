@@ -162,8 +162,11 @@ class FolderTopic:
         first = F.expr(f"array({listed})[int(partition_no)]") + so_far - F.col("count")
         firsts = placed.groupBy(place).count().select(*place, first.alias("first_offset"))
         position = F.row_number().over(Window.partitionBy(place).orderBy(*order)) - 1
+        # Encoding makes a row ten times as large, so Spark must not merge these tasks by size.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (
-            placed.withColumn("position", position)
+            placed.repartition(tasks, *place)
+            .withColumn("position", position)
             .join(firsts, place)
             .select(
                 (F.col("first_offset") + F.col("position")).alias("log_offset"),

@@ -26,6 +26,8 @@ from wardwatch.llm.tokens import Words, shingles, text_slices
 # Every document counts as this many more shingles, so that a block also holds few documents.
 _DOCUMENT_LOAD = 1_000
 
+_PAIRS_AT_ONCE = 1_000
+
 
 @dataclass(frozen=True)
 class _Comparison:
@@ -66,7 +68,8 @@ class _Comparison:
             yield pa.record_batch({"doc_id": rows["doc_id"], "shingles": sets})
 
     def plausible_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in batches:
+        tables = (pa.table(batch) for batch in batches)
+        for pairs in (few for table in tables for few in table.to_batches(_PAIRS_AT_ONCE)):
             _, plausible = self.sketch.estimate(
                 self.sketch.unpack(pairs["registers"].to_pylist()),
                 self.sketch.unpack(pairs["pivot_registers"].to_pylist()),

@@ -53,6 +53,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, firsts, counts = np.unique(slice_no, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts):
             yield batch.slice(first, count)
+    pa.default_memory_pool().release_unused()
 
 
 class Words:

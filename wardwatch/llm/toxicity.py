@@ -74,29 +74,31 @@ class Lexicon:
     log_odds: np.ndarray
     background: float
 
-    def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            words = _words(rows["text"])
-            hashes = words.hashes.view(np.int64)
-            places = np.flatnonzero(pc.is_in(hashes, pa.array(self.words)))
-            scores = self.log_odds[np.searchsorted(self.words, hashes[places])].tolist()
-            found, offsets = [], [0]
-            for low, high in pairwise(np.searchsorted(places, words.bounds)):
-                own = places[low:high].tolist()
-                found += maximal_segments(own, scores[low:high], self.background)
-                offsets.append(len(found))
-            first, last, score = np.array(found).reshape(-1, 3).T
-            segments = pa.StructArray.from_arrays(
-                [words.start_of(first.astype(int)), words.end_of(last.astype(int)), score],
-                ["start", "end", "log_odds"],
-            )
-            columns = [rows[0], np.diff(words.bounds), pa.ListArray.from_arrays(offsets, segments)]
-            yield pa.record_batch(columns, [rows.schema.names[0], "n_words", "segments"])
+    def _segments(self, words: Words) -> pa.Array:
+        hashes = words.hashes.view(np.int64)
+        places = np.flatnonzero(pc.is_in(hashes, pa.array(self.words)))
+        scores = self.log_odds[np.searchsorted(self.words, hashes[places])].tolist()
+        found, offsets = [], [0]
+        for low, high in pairwise(np.searchsorted(places, words.bounds)):
+            found += maximal_segments(places[low:high].tolist(), scores[low:high], self.background)
+            offsets.append(len(found))
+        first, last, score = np.array(found).reshape(-1, 3).T
+        segments = pa.StructArray.from_arrays(
+            [words.start_of(first.astype(int)), words.end_of(last.astype(int)), score],
+            ["start", "end", "log_odds"],
+        )
+        by_text = pa.ListArray.from_arrays(offsets, segments)
+        return pa.StructArray.from_arrays([np.diff(words.bounds), by_text], ["n_words", "segments"])
 
     def scan(self, docs: DataFrame, key: str) -> DataFrame:
         """The column `key` with the `n_words` and all maximal `segments` of each text."""
-        layout = f"{key} {docs.select(key).dtypes[0][1]}, {_SEGMENTS}"
-        return docs.select(key, whole_text().alias("text")).mapInArrow(self._scan, layout)
+
+        @F.arrow_udf(_SEGMENTS)
+        def scan_texts(texts: pa.Array) -> pa.Array:
+            slices = text_slices([pa.record_batch({"text": texts})])
+            return pa.concat_arrays([self._segments(_words(rows["text"])) for rows in slices])
+
+        return docs.select(key, F.inline(F.array(scan_texts(whole_text()))))
 
 
 @dataclass(frozen=True)

@@ -72,6 +72,15 @@ def test_other_commands_fill_their_tables(run, storage, tmp_path, tiny_dir):
     assert set(run("show", "anomaly_vectors", *storage)) != set(before)
 
 
+def test_census_and_questions_after_a_move_to_another_encoder(run, storage, tiny_dir, caplog):
+    topic = "--topic", MESSAGES.path(tiny_dir)
+    run("stream", "ward", *topic, *storage, "--catch-up", "--start", "earliest")
+    assert any(line.startswith("8867-4") for line in run("census", *storage))
+    for command in ("apply-writes", "reembed"):
+        run(command, "--data", tiny_dir, *storage)
+    assert len(run("ask", "low oxygen", *storage)) == 11 and "unknown origin" not in caplog.text
+
+
 def test_query_is_printed_or_stored(spark, run, tmp_path, tiny_dir):
     lines = run("query", "anomaly_rollup", "--data", tiny_dir)
     run("query", "anomaly_rollup", "--data", tiny_dir, "--output", tmp_path / "result")

@@ -61,7 +61,7 @@ def test_verification_accepts_the_passages_that_brute_force_accepts():
         ]
         truth = np.array([count / (92 - count) >= 0.8 for count in common])
         hashed = (Words(pa.array([as_text(side)] * 2)) for side in (own, source))
-        found = search.repeats(*hashed)[len(own) :][: len(truth)]
+        found = search.compare(*hashed)[0][len(own) :][: len(truth)]
         assert not (found & ~truth).any()
         accepted, possible = accepted + found.sum(), possible + truth.sum()
     assert accepted >= 0.97 * possible > 0
@@ -100,6 +100,17 @@ def test_repeat_is_found_although_all_its_min_hashes_first_occur_elsewhere(spark
     assert rows_of(found) == [(len(texts) - 1, 0, len(as_text(shared)), len(texts) - 2)]
 
 
+def test_each_revision_is_found_although_only_the_one_before_is_similar(spark):
+    texts, edits = [], (8, 40, 16, 32, 24)
+    for family in range(20):
+        texts.append(prose(family, 50))
+        for place in edits:
+            texts.append([*texts[-1][:place], f"edit{family}", *texts[-1][place + 1 :]])
+    found = by_id(repeated_passages(documents(spark, texts)))
+    revisions = [key for key in range(len(texts)) if key % (len(edits) + 1)]
+    assert {key: row.source_id for key, row in found.items()} == {key: key - 1 for key in revisions}
+
+
 def test_no_verbatim_passage_of_the_sample_survives_twice(spark, sample_dir):
     texts = dict(DOCUMENTS.read(spark, sample_dir).select("doc_id", "text").collect())
     cut, keepers = by_id(queries.substring_dedup(spark, sample_dir)), {}

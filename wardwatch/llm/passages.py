@@ -5,12 +5,14 @@
 2. A window is linked to the first document that has the same min-hash, never to all of them.
 3. An interval join of a document's linked windows finds the passages on which enough hash
    functions agree, and these are verified against the text of each source that they name.
-4. A min-hash may first occur in an unrelated place. Unverified passages that all hash functions
+4. A copy of a copy may be too far from the original, but both copies depart from it at the same
+   words. So each departure is a window too, and is verified against the first document to make it.
+5. A min-hash may first occur in an unrelated place. Unverified passages that all hash functions
    call old are therefore also compared with each other, word for word.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -31,10 +33,13 @@ _CANDIDATES = (
     "doc_id bigint, source_id bigint, start bigint, end bigint, source_start bigint,"
     " source_end bigint, unanimous array<bigint>"
 )
-_VERDICTS = "doc_id bigint, source_id bigint, start bigint, end bigint, wording bigint"
+_FINDINGS = (
+    "kind bigint, doc_id bigint, source_id bigint, start bigint, stop bigint, end bigint,"
+    " wording bigint"
+)
 
-# The `wording` of a verified passage; any other value is the hash of an unverified one.
-_VERIFIED = 0
+# The kinds of findings. `wording` is the hash of a doubtful passage or of a departing shingle.
+_VERIFIED, _DOUBTFUL, _DEPARTURE = range(3)
 
 # Equal hashes are ordered by a scrambled position, which keeps trees shallow on repetitive text.
 _SCRAMBLE = 0x9E3779B1
@@ -82,6 +87,12 @@ def _places_in(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return pc.index_in(own, pa.array(other)).fill_null(-1).to_numpy()
 
 
+def _wordings(words: Words, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` words from each of the `starts` on."""
+    spelled = words.hashes[starts[:, None] + np.arange(length)]
+    return scramble(spelled @ odd_multipliers(length)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeated passage, and how hard it is looked for.
@@ -164,8 +175,8 @@ class PassageSearch:
         left = words.bounds[words.owners() + 1] - np.arange(len(words.hashes))
         return np.flatnonzero(left >= self.min_words)
 
-    def repeats(self, words: Words, sources: Words) -> np.ndarray:
-        """For each of the `words`, whether a passage begins there that its text's source has too.
+    def compare(self, words: Words, sources: Words) -> tuple[np.ndarray, np.ndarray]:
+        """At which of the `words` a passage, and a shingle, begins that the text's source has too.
 
         Hashes are salted with their text's number, so that all pairs are compared in one go.
         """
@@ -189,7 +200,7 @@ class PassageSearch:
             spread = sliding_window_view(places, self.width)[starts]
             inside = (spread >= aligned) & (spread < aligned + self.width)
             repeated[starts] = suffice(inside.sum(axis=1))
-        return repeated
+        return repeated, places >= 0
 
     def _unanimous(self, rows: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
         """Those of the `starts` that lie between a pair of their row's `unanimous` edges."""
@@ -199,24 +210,39 @@ class PassageSearch:
         places = texts << 32 | (rows["start"].to_numpy()[texts] + words.start_of(starts))
         return starts[np.searchsorted(edges, places, "right") % 2 == 1]
 
-    def verdicts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The verified stretches of candidates, and their unverified but unanimous passages."""
+    def _departures(self, words: Words, matched: np.ndarray) -> tuple[np.ndarray, ...]:
+        """First passage, last passage and hash of the shingles that leave or rejoin a source."""
+        turns = np.flatnonzero(matched[1:] != matched[:-1])
+        nodes = turns + matched[turns]
+        texts = words.text_of(nodes)
+        firsts = np.maximum(nodes - self.width + 1, words.bounds[texts])
+        lasts = np.minimum(nodes, words.bounds[texts + 1] - self.min_words)
+        whole = firsts <= lasts
+        return firsts[whole], lasts[whole], _wordings(words, nodes[whole], self.shingle_words)
+
+    def findings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The candidates' verified stretches, unverified but unanimous passages, and departures."""
         for rows in text_slices(batches):
             words, sources = Words(rows["text"]), Words(rows["source_text"])
-            verified, starts = self.repeats(words, sources), self._passages(words)
+            (verified, matched), starts = self.compare(words, sources), self._passages(words)
             doubtful = self._unanimous(rows, words, starts[~verified[starts]])
-            spelled = words.hashes[doubtful[:, None] + np.arange(self.min_words)]
-            wordings = scramble(spelled @ odd_multipliers(self.min_words)).view(np.int64)
             lows, stops = _runs(verified).T
-            firsts, lasts = np.append(lows, doubtful), np.append(stops - 1, doubtful)
+            found = {
+                _VERIFIED: (lows, stops - 1, np.zeros_like(lows)),
+                _DOUBTFUL: (doubtful, doubtful, _wordings(words, doubtful, self.min_words)),
+                _DEPARTURE: self._departures(words, matched),
+            }
+            firsts, lasts, wordings = map(np.concatenate, zip(*found.values()))
             owners = rows.select(["doc_id", "source_id", "start"]).take(words.text_of(firsts))
             yield pa.record_batch(
                 {
+                    "kind": np.repeat(list(found), [len(own[0]) for own in found.values()]),
                     "doc_id": owners["doc_id"],
                     "source_id": owners["source_id"],
                     "start": pc.add(owners["start"], words.start_of(firsts)),
+                    "stop": pc.add(owners["start"], words.start_of(lasts) + 1),
                     "end": pc.add(owners["start"], words.end_of(lasts + self.min_words - 1)),
-                    "wording": np.append(np.full(len(lows), _VERIFIED), wordings),
+                    "wording": wordings,
                 }
             )
 
@@ -258,6 +284,12 @@ def _with_stretches(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _examine(windows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """What comes of comparing the `windows` with the first documents that have their hashes."""
+    candidates = store(_links(windows).mapInArrow(search.candidates, _CANDIDATES))
+    return store(_with_stretches(candidates, texts).mapInArrow(search.findings, _FINDINGS))
+
+
 def _merge_overlaps(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -280,20 +312,22 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     A row has `doc_id`, `start` and `end` in code points (end exclusive), and `source_id`, the first
     document that it was verified against. Overlapping passages are merged. Words are separated by
     white space, and A-Z is lower-cased. Of documents that share a passage word for word, at most
-    the first goes unreported. Near copies are measured against first occurrences, so a copy that
-    resembles only another copy can be missed. Repeats within one document do not count.
+    the first goes unreported. A near copy is measured against the original and against each
+    document that first made one of its edits. Repeats within one document do not count.
 
     Null, empty and short texts and rows without an id have no passages. Rows that share an id must
     be copies of one row, and count once. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
-    links = _links(texts.mapInArrow(search.windows, _WINDOWS))
-    candidates = store(links.mapInArrow(search.candidates, _CANDIDATES))
-    verdicts = store(_with_stretches(candidates, texts).mapInArrow(search.verdicts, _VERDICTS))
-    verified = F.col("wording") == _VERIFIED
-    verbatim = _with_first_holder(verdicts.where(~verified).drop("source_id"), "wording")
-    spans = verdicts.where(verified).unionByName(verbatim.where("doc_id > source_id"))
+    kind = F.col("kind")
+    found = _examine(texts.mapInArrow(search.windows, _WINDOWS), texts, search)
+    departures = found.where(kind == _DEPARTURE).select(
+        F.col("wording").alias("min_hash"), "doc_id", "start", "stop", "end"
+    )
+    found = found.union(_examine(departures, texts, replace(search, votes=1)))
+    verbatim = _with_first_holder(found.where(kind == _DOUBTFUL).drop("source_id"), "wording")
+    spans = found.where(kind == _VERIFIED).unionByName(verbatim.where("doc_id > source_id"))
     return _merge_overlaps(spans)
 
 

@@ -4,9 +4,9 @@ Notices and licence files are compared with templates by the cosine of sparse TF
 words and word pairs. Everything runs in Spark's own functions.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +39,8 @@ CUES = (
 # Sentences with a cue belong to one notice if they are at most so many sentences or lines apart.
 _LONGEST_STEP = 3
 
+_WORDINGS = "array<struct<template: struct<license: string, number: int>, text: string>>"
+
 
 def _has_cue(text: Column, cues: Sequence[str]) -> Column:
     return using(F.lower(text), lambda lowered: F.exists(F.lit(list(cues)), lowered.contains))
@@ -94,7 +96,8 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
         for name, texts in templates.items()
         for number, text in enumerate([f"SPDX-License-Identifier: {name}", *texts])
     ]
-    counts = _term_weights(spark.createDataFrame(pa.Table.from_pylist(wordings)), "template")
+    texts = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(wordings)), _WORDINGS)))
+    counts = _term_weights(texts, "template")
     idf = 1 + F.log((1 + len(wordings)) / (1 + F.count("*").over(Window.partitionBy("term"))))
     weight = F.col("tf") * F.col("idf")
     unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))

@@ -2,11 +2,19 @@
 
 import pytest
 
-from tests.llm.support import BLANK_TEXTS, assert_native, by_id, documents, prose, with_clashes
+from tests.llm.support import (
+    BLANK_TEXTS,
+    as_text,
+    assert_native,
+    by_id,
+    documents,
+    prose,
+    with_clashes,
+)
 from tests.support import frame, rows_of
 from wardwatch.llm import decontamination, queries
 from wardwatch.llm.corpus import BENCHMARK, DOCUMENTS
-from wardwatch.llm.decontamination import drop_contaminated, find_leaks
+from wardwatch.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 
 QUESTION = (
     "{0} cycles {1} {2} to the harbour, while {3} walks only {4} {5} to the mill."
@@ -48,9 +56,9 @@ def benchmark(spark):
     return with_clashes(frame(spark, BENCHMARK.schema, list(ITEMS.items()) * 2), "key", "doc_id")
 
 
-@pytest.mark.parametrize("limit", [decontamination.BROADCAST_WINDOWS, 0], ids=["small", "large"])
-def test_copies_and_consistent_recasts_leak_and_nothing_else(spark, benchmark, monkeypatch, limit):
-    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", limit)
+@pytest.mark.parametrize("words", [decontamination.FILTER_WORDS, 1], ids=["sparse", "saturated"])
+def test_copies_and_consistent_recasts_leak_and_nothing_else(spark, benchmark, monkeypatch, words):
+    monkeypatch.setattr(decontamination, "FILTER_WORDS", words)
     texts = [
         ["Old Man River", *prose(key, 30_000 if key == 0 else 20), text, *prose(-key, 20)]
         for key, (text, *_) in enumerate(CASES)
@@ -62,6 +70,18 @@ def test_copies_and_consistent_recasts_leak_and_nothing_else(spark, benchmark, m
     assert_native(leaks)
 
 
+def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_towards_a_leak(spark):
+    phrase = prose("stock", 12)
+    items = [phrase + prose(key, 28) for key in range(50)]
+    benchmark = frame(spark, BENCHMARK.schema, list(enumerate(map(as_text, items))))
+    texts = [items[7], items[9][:13], *([*phrase, "or", *prose(-key, 9)] for key in range(1, 200))]
+    docs = documents(spark, texts, [None, *range(1, len(texts))])
+    leaks = find_leaks(docs, benchmark).select("doc_id", "item_id", "coverage")
+    assert rows_of(leaks) == [(1, 9, 13 / 40), (None, 7, 1.0)]
+    met = decontamination.matching_windows(docs, benchmark, LeakSearch())
+    assert set(rows_of(met.select("doc_id", "item_id"))) == {(1, 9), (None, 7)}
+
+
 def test_odd_rows_and_empty_tables(spark, benchmark):
     texts = [RECAST, "fine", RECAST, RECAST, "fine", "fine", *BLANK_TEXTS]
     docs = documents(spark, texts, [None, None, 1, 1, 2, 2, 3, 4, 5])

@@ -3,16 +3,19 @@
 Both sides become templates, in which such tokens are typed placeholders. Windows of the templates
 are hash-joined. Matches that line a document up with an item form an alignment, which counts if it
 fills the item's slots consistently. Everything runs in Spark's own functions.
+
+A stock phrase may stand in thousands of items and millions of documents. If it is too short to be
+a leak by itself, it is looked up only for the pairs that some other window has brought together.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.llm.corpus import store, whole_text
+from wardwatch.llm.corpus import detached, store, whole_text
 
 # Numbers that are written as words.
 NUMBER_WORDS = """
@@ -39,8 +42,9 @@ _CAPITALISED = r"\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 _PLAIN_TOKEN = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++)*+"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}+|{_PLAIN_TOKEN}"
 
-# Benchmark windows whose eight-byte keys may be broadcast.
-BROADCAST_WINDOWS = 20_000_000
+# The most 64-bit words in the broadcast Bloom filter, a power of two. With 20 million benchmark
+# windows, about one other window in a hundred passes it.
+FILTER_WORDS = 1 << 22
 
 _ROW = ["doc_id", "text_hash"]
 
@@ -66,6 +70,10 @@ class LeakSearch:
     coverage: float = 0.7
     consistency: float = 0.8
 
+    def is_leak(self, covered: Column) -> Column:
+        """Whether so many tokens are enough of an item that has `item_tokens`."""
+        return covered >= F.least(F.lit(self.tokens), self.coverage * F.col("item_tokens"))
+
 
 def _with_template(rows: DataFrame, names: bool) -> DataFrame:
     """Replace `text` by `tokens`, in upper case, and their `template`."""
@@ -126,7 +134,7 @@ def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     return _windows(templates, F.array(F.least(length, F.lit(search.window))), search).select(
         "key",
         "item_id",
-        F.xxhash64("wording", "names").alias("reading"),
+        F.xxhash64("item_id", "wording", "names").alias("reading"),
         length.alias("item_tokens"),
         F.col("place").alias("item_place"),
         F.col("values").alias("item_values"),
@@ -134,14 +142,42 @@ def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     )
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    wanted = store(_item_windows(benchmark, search))
-    count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
+def _with_stock_phrases(windows: DataFrame, search: LeakSearch) -> DataFrame:
+    """Mark as `stock` as many of an item's most widely shared windows as make no leak together."""
+    holders = detached(windows.groupBy("key").agg(F.count("*").alias("holders")))
+    commonest_first = Window.partitionBy("reading").orderBy(F.desc("holders"), "item_place")
+    own_tokens = F.sequence("item_place", F.col("item_place") + F.size("kinds") - 1)
+    so_far = F.collect_list(F.when(F.col("rank") <= search.tokens, own_tokens))
+    covered = F.size(F.array_distinct(F.flatten(so_far.over(commonest_first))))
+    return (
+        windows.join(holders, "key")
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .withColumn("stock", (F.col("holders") > 1) & ~search.is_leak(covered))
+        .drop("holders", "rank")
+    )
+
+
+def _likely_among(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `windows` that pass a Bloom filter of the `wanted` keys. This takes no shuffle."""
+    word = F.col("key").bitwiseAND(FILTER_WORDS - 1)
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(key >> {at}))" for at in (40, 46, 52, 58)))
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return windows.join(F.broadcast(bloom), passes)
+
+
+def matching_windows(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The equal windows of all documents and items that share more than a stock phrase."""
+    wanted = store(_with_stock_phrases(_item_windows(benchmark, search), search))
+    widths = wanted.agg(F.collect_set(F.size("kinds"))).first()[0]
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
+    texts = docs.select(row, whole_text().alias("text"))
     windows = _windows(_readings(texts), F.lit(widths or [search.window]), search)
-    if count <= BROADCAST_WINDOWS:
-        windows = windows.join(F.broadcast(wanted.select("key").distinct()), "key")
-    return windows.select(*_ROW, "place", "key", "values").join(wanted, "key")
+    windows = store(_likely_among(windows, wanted).select("row", "place", "key", "values"))
+    telling = store(windows.join(wanted.where("NOT stock"), "key"))
+    pairs = telling.select("row", "reading").distinct()
+    stock = pairs.join(wanted.where("stock"), "reading").join(windows, ["row", "key"])
+    return telling.unionByName(stock).select("row.*", "*").drop("row", "stock")
 
 
 def _consistency(fillings: Column) -> Column:
@@ -156,7 +192,7 @@ def _consistency(fillings: Column) -> Column:
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Every set that is gathered here is no larger than one benchmark item."""
     pair = [*_ROW, "item_id", "reading", "item_tokens"]
-    tokens = _matches(docs, benchmark, search).select(
+    tokens = matching_windows(docs, benchmark, search).select(
         *pair,
         "item_place",
         (F.col("place") - F.col("item_place")).alias("shift"),
@@ -180,7 +216,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
             F.size(F.collect_set("token_no")).alias("covered"),
             F.size(F.collect_set(copied)).alias("copied"),
         )
-        .where(covered >= F.least(F.lit(search.tokens), search.coverage * length))
+        .where(search.is_leak(covered))
         .groupBy(*_ROW, "item_id")
         .agg(
             F.max(covered / length).alias("coverage"),
@@ -197,7 +233,8 @@ def find_leaks(
     The columns are `doc_id`, `item_id`, `coverage` (the share of the item's tokens that was found)
     and `reparameterised` (whether slots were filled differently). Punctuation, spacing and case
     do not matter, except that a name can be exchanged only if it is written with a capital.
-    Unless the benchmark is huge, its window keys are broadcast and only matches are shuffled.
+    A filter of bounded size is broadcast, and only the windows that pass it are shuffled. Items
+    should come without a long common instruction, or a document that quotes it holds them all.
 
     Null and empty texts hold nothing and are held by nothing. Null ids are reported as they are,
     repeated rows count once, other columns are ignored, and an empty table gives no rows.

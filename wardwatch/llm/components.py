@@ -12,7 +12,9 @@ from wardwatch.llm.corpus import store
 
 # Arrow batches that a task contracts together; at the default size, a million links.
 _BATCHES_AT_ONCE = 100
-LINKS_PER_TASK = 500_000
+
+# A task takes about so many links at most, and as few as the second number while cores are idle.
+LINKS_PER_TASK, _LINKS_WORTH_A_TASK = 500_000, 5_000
 
 
 def _smallest_reachable(links: np.ndarray, count: int) -> np.ndarray:
@@ -58,7 +60,9 @@ def connected_components(links: DataFrame, expected_links: int) -> DataFrame:
     `links` has two bigint columns without nulls, and `expected_links` sets the number of tasks.
     The number of rounds grows with the logarithm of a component's size, and each round is stored.
     """
-    tasks = expected_links // LINKS_PER_TASK + 1
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, expected_links // _LINKS_WORTH_A_TASK)
+    tasks = max(expected_links // LINKS_PER_TASK + 1, busy_cores)
     stars = _contract(links.toDF("node", "root"), tasks)
     while not _settled(stars):
         stars = _contract(_hook_and_jump(stars), tasks)

@@ -8,7 +8,7 @@ import pytest
 from tests.support import frame, rows_of, unit_vectors
 from wardwatch.functions.vectors import DIMENSIONS
 from wardwatch.operators.clustering import cluster_vectors
-from wardwatch.operators.similarity import AtLeast, Nearest, search
+from wardwatch.operators.similarity import AtLeast, Nearest, Searcher, search
 from wardwatch.plans import index
 from wardwatch.plans.retrieval import as_answers, as_probes, diverse_retrieval
 from wardwatch.sources.datasets import POINTS, SEARCHES
@@ -55,6 +55,23 @@ def test_tiles_give_what_a_broadcast_gives(spark, ward_dir, selection):
     assert shared and tiled == shared
 
 
+@pytest.mark.parametrize("max_shared", [3, 0], ids=["broadcast", "tiles"])
+def test_a_searcher_reads_its_probes_once_for_all_searches(spark, max_shared):
+    points, reads = as_points(spark, np.eye(3, DIMENSIONS)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    probes = points.withColumnRenamed("point_id", "probe_id")
+    searcher = Searcher(probes.mapInArrow(counted, probes.schema), max_shared)
+    for key in (0, 2):
+        hits = searcher.search(points.where(points.point_id == key), AtLeast(0.5))
+        assert rows_of(hits) == [(key, 1.0, key)]
+    assert reads.value == 3
+
+
 @any_collection
 def test_diverse_picks_equal_a_plain_loop(spark, request, data):
     data_dir = request.getfixturevalue(data)

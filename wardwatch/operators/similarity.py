@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -162,10 +163,9 @@ def _compare_by_cell(
 
 
 def _compare_in_place(
-    probes: pa.Table, points: DataFrame, selection: Selection, schema: StructType
+    shared: Broadcast, points: DataFrame, selection: Selection, schema: StructType
 ) -> DataFrame:
-    """Send the few `probes` to every task; the points are not shuffled."""
-    shared = points.sparkSession.sparkContext.broadcast(probes)
+    """Let every task meet the few `shared` probes; the points are not shuffled."""
     arrow_schema = to_arrow_schema(schema)
 
     def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,11 +189,9 @@ def _compare_in_tiles(
     def district(cell: Column) -> Column:
         return F.shiftright(cell.cast("bigint"), DISTRICT_SHIFT)
 
-    visits = (
-        materialize(probes)
-        .withColumn("district", F.explode(F.array_distinct(F.transform("cells", district))))
-        .withColumn("cells", F.filter("cells", lambda cell: district(cell) == F.col("district")))
-    )
+    districts = F.explode(F.array_distinct(F.transform("cells", district)))
+    cells_there = F.filter("cells", lambda cell: district(cell) == F.col("district"))
+    visits = probes.withColumn("district", districts).withColumn("cells", cells_there)
     points = points.withColumn("district", district(F.col("cell")))
     arrow_schema = to_arrow_schema(schema)
 
@@ -219,6 +217,48 @@ def _compare_in_tiles(
     return askers.cogroup(members).applyInArrow(search_tile, schema)
 
 
+class Searcher:
+    """Probes made ready once for any number of searches: broadcast if few, and else stored."""
+
+    def __init__(self, probes: DataFrame, max_shared: int = MAX_SHARED_VECTORS):
+        if "cells" not in probes.columns:
+            probes = probes.withColumn("cells", F.lit([0]))
+        self._id_type, self._max_shared = probes.schema["probe_id"].dataType, max_shared
+        self._stored = self._shared = self._visited = None
+        few = fetch_if_few(probes, max_shared) if max_shared else None
+        if few is None:
+            self._stored = materialize(probes)
+        else:
+            self._shared = probes.sparkSession.sparkContext.broadcast(few)
+            self._visited = pc.unique(pc.list_flatten(few["cells"]))
+
+    def search(
+        self,
+        points: DataFrame,
+        selection: Selection,
+        carry: Sequence[str] = (),
+        tile_side: int = TILE_SIDE,
+    ) -> DataFrame:
+        """The selected hits: `probe_id`, `score`, `point_id` and the points' columns `carry`."""
+        schema = StructType().add("probe_id", self._id_type).add("score", DoubleType())
+        for name in ("point_id", *carry):
+            schema.add(name, points.schema[name].dataType)
+        schema = schema.toNullable()
+        if "cell" not in points.columns:
+            points = points.withColumn("cell", F.lit(0))
+        if self._shared is None:
+            hits = _compare_in_tiles(self._stored, points, selection, schema, tile_side)
+        else:
+            hits = _compare_in_place(self._shared, self._within_reach(points), selection, schema)
+        return selection.finish(hits)
+
+    def _within_reach(self, points: DataFrame) -> DataFrame:
+        if 0 < len(self._visited) <= self._max_shared:
+            return points.where(f"cell IN ({', '.join(map(str, self._visited.to_pylist()))})")
+        listed = points.sparkSession.createDataFrame(pa.table({"cell": self._visited}))
+        return points.join(listed, "cell", "left_semi")
+
+
 def search(
     probes: DataFrame,
     points: DataFrame,
@@ -227,22 +267,7 @@ def search(
     max_shared: int = MAX_SHARED_VECTORS,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """The selected hits: `probe_id`, `score`, `point_id` and the points' columns `carry`."""
-    schema = StructType().add("probe_id", probes.schema["probe_id"].dataType)
-    schema.add("score", DoubleType())
-    for name in ("point_id", *carry):
-        schema.add(name, points.schema[name].dataType)
-    schema = schema.toNullable()
+    """The selected hits of a single search; see `Searcher.search`."""
     if "cell" not in points.columns:
-        probes, points = probes.withColumn("cells", F.lit([0])), points.withColumn("cell", F.lit(0))
-
-    few = fetch_if_few(probes, max_shared) if max_shared else None
-    if few is None:
-        return selection.finish(_compare_in_tiles(probes, points, selection, schema, tile_side))
-    visited = pc.unique(pc.list_flatten(few["cells"]))
-    if 0 < len(visited) <= max_shared:
-        points = points.where(f"cell IN ({', '.join(map(str, visited.to_pylist()))})")
-    else:
-        listed = points.sparkSession.createDataFrame(pa.table({"cell": visited}))
-        points = points.join(listed, "cell", "left_semi")
-    return selection.finish(_compare_in_place(few, points, selection, schema))
+        probes = probes.drop("cells")
+    return Searcher(probes, max_shared).search(points, selection, carry, tile_side)

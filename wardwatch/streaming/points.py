@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardwatch.operators.decode import detect_anomalies
 from wardwatch.operators.encoders import Encoder, configured_encoder
 from wardwatch.operators.joins import absent_from
-from wardwatch.operators.similarity import AtLeast, search
+from wardwatch.operators.similarity import AtLeast, Searcher
 from wardwatch.plans.retrieval import as_probes
 from wardwatch.plans.vectorize import distinct_payloads, with_embeddings
 from wardwatch.sources.collection import Collection, PointSink, collection_spec
@@ -39,13 +39,13 @@ def vectorize_stream(
     subscription.run(detect_anomalies, write, checkpoint)
 
 
-def match_writes(writes: DataFrame, requests: DataFrame, score: float = MATCH_SCORE) -> DataFrame:
+def match_writes(writes: DataFrame, saved: Searcher, score: float = MATCH_SCORE) -> DataFrame:
     """Each pair of a saved search and a written point that are at least `score` alike, once."""
     # A point may be written any number of times, so each write is searched under its own number.
     points = writes.dropna(subset=["point_id"]).selectExpr(
         "upsert_no AS point_id", "point_id AS target", "embedding", "payload.context"
     )
-    hits = search(as_probes(requests), points, AtLeast(score), carry=["target", "context"])
+    hits = saved.search(points, AtLeast(score), carry=["target", "context"])
     matches = hits.selectExpr(
         "probe_id AS request_id", "point_id AS upsert_no", "target AS point_id", "score", "context"
     )
@@ -58,12 +58,12 @@ def notify_searches(
     """Append the matches of each batch of point writes; a retried write notifies nobody again.
 
     Writes are numbered as they are sent, so only the stored matches in the batch's range of
-    numbers are looked at.
+    numbers are looked at. The `requests` are read once, when the job starts.
     """
-    table = lakehouse.table(MATCHES)
+    table, saved = lakehouse.table(MATCHES), Searcher(as_probes(requests))
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(match_writes(batch, requests)) as matches:
+        with cached(match_writes(batch, saved)) as matches:
             first, last = matches.agg(F.min("upsert_no"), F.max("upsert_no")).first()
             told = table.read().where(F.col("upsert_no").between(first, last))
             table.append(absent_from(matches, told, ["request_id", "upsert_no"]), label)

@@ -28,6 +28,9 @@ _DOCUMENT_LOAD = 1_000
 
 _PAIRS_AT_ONCE = 1_000
 
+# The exact copies of one text are dealt over so many tasks.
+_COPY_SLICES = 256
+
 
 @dataclass(frozen=True)
 class _Comparison:
@@ -214,6 +217,16 @@ def _tile_links(tiles: DataFrame, sets: DataFrame, comparison: _Comparison) -> D
     )
 
 
+def _copy_links(linkable: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each document that is not the first to have its shingle set, with the one that is."""
+    slice_no = F.pmod(F.xxhash64("doc_id"), F.lit(_COPY_SLICES)).alias("slice_no")
+    sliced = linkable.select("doc_id", "digest", slice_no)
+    repeated = firsts.where("copies > 1").select("digest", F.col("doc_id").alias("first_id"))
+    slices = sliced.select("digest", "slice_no").distinct().join(repeated, "digest")
+    copies = sliced.join(detached(slices), ["digest", "slice_no"])
+    return copies.select("doc_id", "first_id").where("doc_id != first_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -244,10 +257,11 @@ def near_duplicate_groups(
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = store(
         linkable.groupBy("digest").agg(
-            *(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "registers"))
+            *(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "registers")),
+            F.count("*").alias("copies"),
         )
     )
-    distinct = firsts.drop("digest")
+    distinct = firsts.drop("digest", "copies")
 
     members = store(_shared_buckets(distinct, sketch))
     involved = members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
@@ -261,9 +275,7 @@ def near_duplicate_groups(
 
     groups = _within_reach(store(_unsettled_groups(members, roots)), sets, comparison)
     further = _tile_links(_tiles(groups, block_shingles), sets, comparison)
-    copies = linkable.join(firsts.select("digest", F.col("doc_id").alias("first_id")), "digest")
-    copies = copies.select("doc_id", "first_id").where("doc_id != first_id")
-    roots = connected_components(roots.union(further).union(copies), count)
+    roots = connected_components(roots.union(further).union(_copy_links(linkable, firsts)), count)
 
     grouped = _with_root(sketches.select("doc_id", "n_shingles"), roots, "doc_id", "component_id")
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

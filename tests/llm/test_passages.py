@@ -64,7 +64,33 @@ def test_verification_accepts_the_passages_that_brute_force_accepts():
         found = search.compare(*hashed)[0][len(own) :][: len(truth)]
         assert not (found & ~truth).any()
         accepted, possible = accepted + found.sum(), possible + truth.sum()
-    assert accepted >= 0.97 * possible > 0
+    assert accepted == possible > 0
+
+
+def similar_starts(own: list[str], sources: list[list[str]]) -> list[int]:
+    """Where a passage of `own` begins that is similar to one of any source, by brute force."""
+    theirs = [bag(words[at : at + 50]) for words in sources for at in range(len(words) - 49)]
+    bags = (bag(own[at : at + 50]) for at in range(len(own) - 49))
+    return [at for at, mine in enumerate(bags) if any((mine & b).total() >= 41 for b in theirs)]
+
+
+def of_stock_lines(seed: int, count: int) -> list[str]:
+    lines = [prose(f"line{at}", 6 + 4 * at) for at in range(4)] + [["so"] * 12, ["to", "fro"] * 7]
+    return [word for line in random.Random(seed).choices(lines, k=count) for word in line]
+
+
+def test_verification_equals_brute_force_where_lines_repeat():
+    line = prose("line", 15)
+    passage = prose(0, 5) + line + prose(1, 40)
+    pairs = [([*passage[:30], "changed", *passage[31:]], line + prose(2, 50) + passage)]
+    for seed in range(25):
+        source = of_stock_lines(seed, 14)
+        pairs.append((edited(source[30:], seed, 3), source))
+    words, sources = (Words(pa.array(map(as_text, side))) for side in zip(*pairs))
+    found = np.split(PassageSearch().compare(words, sources)[0], words.bounds[1:-1])
+    assert found[0][:11].all()
+    for flags, (own, source) in zip(found, pairs):
+        assert list(np.flatnonzero(flags)) == similar_starts(own, [source])
 
 
 def test_copies_and_near_copies_are_cut_and_first_occurrences_stay(spark):

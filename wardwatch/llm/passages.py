@@ -45,6 +45,9 @@ _VERIFIED, _DOUBTFUL, _DEPARTURE = range(3)
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 
+# Matches of a passage's shingle with a source's that are swept in one step, to bound the memory.
+_SWEEP_MATCHES = 1 << 15
+
 
 def cartesian_nodes(
     hashes: np.ndarray, lows: np.ndarray, highs: np.ndarray, width: int
@@ -74,14 +77,6 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
 
 
-def _numbered(hashes: np.ndarray) -> np.ndarray:
-    """The hashes made distinct: the n-th occurrence of a value is raised by n."""
-    order = np.argsort(hashes, kind="stable")
-    ordered, numbered = hashes[order], hashes.copy()
-    numbered[order] += (np.arange(len(order)) - np.searchsorted(ordered, ordered)).view(np.uint64)
-    return numbered
-
-
 def _places_in(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each value of `own`, a position where `other` has it, or -1."""
     return pc.index_in(own, pa.array(other)).fill_null(-1).to_numpy()
@@ -118,6 +113,12 @@ class PassageSearch:
         """Shingles in a passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def needed(self) -> int:
+        """The fewest shingles that two similar passages share."""
+        enough = (n for n in range(1, self.width) if n >= self.similarity * (2 * self.width - n))
+        return next(enough, self.width)
+
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The compact windows of texts. Under one hash function, each passage is in exactly one."""
         for rows in text_slices(batches):
@@ -175,6 +176,42 @@ class PassageSearch:
         left = words.bounds[words.owners() + 1] - np.arange(len(words.hashes))
         return np.flatnonzero(left >= self.min_words)
 
+    def _totals(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The sum of the shingles' `values` for the passage at each of the `starts`."""
+        before = np.append(0, np.cumsum(values))
+        return before[starts + self.width] - before[starts]
+
+    def _similar(self, own: np.ndarray, theirs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Those `starts` whose passage of `own` shingles is similar to any passage of `theirs`.
+
+        If the passage has a shingle n times, an occurrence in `theirs` counts at the offsets from
+        which it is within reach and among the next n. A sweep adds these ranges of offsets up.
+        """
+        places = np.argsort(theirs, kind="stable")
+        values, counts = np.unique(theirs, return_counts=True)
+        kinds, firsts = _places_in(own, values), np.cumsum(counts) - counts
+        steps = np.cumsum(self._totals(np.append(counts, 0)[kinds], starts)) // _SWEEP_MATCHES
+        found = []
+        for step in np.split(starts, np.flatnonzero(np.diff(steps)) + 1):
+            bags = sliding_window_view(kinds, self.width)[step]
+            members = (np.arange(len(step))[:, None] << 32 | bags)[bags >= 0]
+            members, times = np.unique(members, return_counts=True)
+            kind = members & 0xFFFFFFFF
+            matches = counts[kind]
+            passage, first, times, before = (
+                np.repeat(column, matches)
+                for column in (members - kind, firsts[kind], times, np.cumsum(matches) - matches)
+            )
+            nth = np.arange(len(before)) - before
+            place = places[first + nth]
+            rival = places[first + np.maximum(nth - times, 0)]
+            opens = np.where(nth < times, place, np.maximum(place, rival + self.width))
+            edges = [(passage + opens) << 1 | 1, (passage + place + self.width) << 1]
+            edges = np.sort(np.concatenate(edges))
+            common = np.cumsum(2 * (edges & 1) - 1)
+            found.append(step[edges[common >= self.needed] >> 33])
+        return np.concatenate(found)
+
     def compare(self, words: Words, sources: Words) -> tuple[np.ndarray, np.ndarray]:
         """At which of the `words` a passage, and a shingle, begins that the text's source has too.
 
@@ -184,23 +221,12 @@ class PassageSearch:
         starts, repeated = self._passages(words), np.zeros(len(words.hashes), bool)
         verbatim = _places_in(*(shingles(side, self.min_words) for side in salted))
         repeated[starts] = verbatim[starts] >= 0
-
-        def suffice(common: np.ndarray) -> np.ndarray:
-            return common >= self.similarity * (2 * self.width - common)
-
-        places = _places_in(*(_numbered(shingles(side, self.shingle_words)) for side in salted))
-        matched, before = np.flatnonzero(places >= 0), np.append(0, np.cumsum(places >= 0))
-        starts = starts[~repeated[starts] & suffice(before[starts + self.width] - before[starts])]
+        own, theirs = (shingles(side, self.shingle_words) for side in salted)
+        matched = _places_in(own, theirs) >= 0
+        starts = starts[~repeated[starts] & (self._totals(matched, starts) >= self.needed)]
         if len(starts):
-            # Each passage is laid against the source where its middle match lies.
-            anchors = matched[(before[starts] + before[starts + self.width]) // 2]
-            texts = words.text_of(starts)
-            room = sources.bounds[texts], sources.bounds[texts + 1] - self.min_words
-            aligned = (starts + places[anchors] - anchors).clip(*room)[:, None]
-            spread = sliding_window_view(places, self.width)[starts]
-            inside = (spread >= aligned) & (spread < aligned + self.width)
-            repeated[starts] = suffice(inside.sum(axis=1))
-        return repeated, places >= 0
+            repeated[self._similar(own, theirs, starts)] = True
+        return repeated, matched
 
     def _unanimous(self, rows: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
         """Those of the `starts` that lie between a pair of their row's `unanimous` edges."""

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import BLANK_TEXTS, as_text, by_id, documents, edited, prose, with_clashes
 from tests.support import rows_of
-from wardwatch.llm import queries
+from wardwatch.llm import passages, postings, queries
 from wardwatch.llm.corpus import DOCUMENTS, WORD
 from wardwatch.llm.passages import (
     PassageSearch,
@@ -61,7 +61,7 @@ def test_verification_accepts_the_passages_that_brute_force_accepts():
         ]
         truth = np.array([count / (92 - count) >= 0.8 for count in common])
         hashed = (Words(pa.array([as_text(side)] * 2)) for side in (own, source))
-        found = search.compare(*hashed)[0][len(own) :][: len(truth)]
+        found = search.compare(*hashed)[len(own) :][: len(truth)]
         assert not (found & ~truth).any()
         accepted, possible = accepted + found.sum(), possible + truth.sum()
     assert accepted == possible > 0
@@ -87,7 +87,7 @@ def test_verification_equals_brute_force_where_lines_repeat():
         source = of_stock_lines(seed, 14)
         pairs.append((edited(source[30:], seed, 3), source))
     words, sources = (Words(pa.array(map(as_text, side))) for side in zip(*pairs))
-    found = np.split(PassageSearch().compare(words, sources)[0], words.bounds[1:-1])
+    found = np.split(PassageSearch().compare(words, sources), words.bounds[1:-1])
     assert found[0][:11].all()
     for flags, (own, source) in zip(found, pairs):
         assert list(np.flatnonzero(flags)) == similar_starts(own, [source])
@@ -126,6 +126,31 @@ def test_repeat_is_found_although_all_its_min_hashes_first_occur_elsewhere(spark
     assert rows_of(found) == [(len(texts) - 1, 0, len(as_text(shared)), len(texts) - 2)]
 
 
+def assert_equals_brute_force(spark, texts: list[list[str]]) -> None:
+    cut = by_id(cut_repeated_passages(documents(spark, texts)))
+    for key, own in enumerate(texts):
+        sources = [other for other in texts[:key] if (bag(own) & bag(other)).total() >= 41]
+        expected = {start + at for start in similar_starts(own, sources) for at in range(50)}
+        assert covered_words(as_text(own), cut[key].passages) == expected
+
+
+def test_near_copy_is_found_although_all_its_phrases_first_occur_elsewhere(spark):
+    shared = prose("shared", 50)
+    scraps = [prose(at, 60) + shared[at : at + 14] + prose(-at - 1, 60) for at in range(0, 50, 2)]
+    halves = [prose(at, 60) + shared[at : at + 30] for at in range(21)]
+    copies = [[*shared[:at], "changed", *shared[at + 1 :]] for at in (25, 10, 40)]
+    assert all(similar_starts(copy, [shared]) for copy in copies)
+    assert_equals_brute_force(spark, [*scraps, *halves, shared, *copies])
+
+
+def test_stock_lines_and_a_family_of_near_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_SOURCES", 1)
+    monkeypatch.setattr(postings, "BUCKET_BYTES", 10_000)
+    stock = [edited(of_stock_lines(seed, 7), seed, seed % 2) for seed in range(40)]
+    family = [edited(prose("family", 64), seed, 1 + seed % 2) for seed in range(60)]
+    assert_equals_brute_force(spark, stock + family)
+
+
 def test_each_revision_is_found_although_only_the_one_before_is_similar(spark):
     texts, edits = [], (8, 40, 16, 32, 24)
     for family in range(20):

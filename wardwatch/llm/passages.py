@@ -5,14 +5,15 @@
 2. A window is linked to the first document that has the same min-hash, never to all of them.
 3. An interval join of a document's linked windows finds the passages on which enough hash
    functions agree, and these are verified against the text of each source that they name.
-4. A copy of a copy may be too far from the original, but both copies depart from it at the same
-   words. So each departure is a window too, and is verified against the first document to make it.
-5. A min-hash may first occur in an unrelated place. Unverified passages that all hash functions
+4. A min-hash may first occur in an unrelated place. Unverified passages that all hash functions
    call old are therefore also compared with each other, word for word.
+5. What is still open is settled exactly. If similar passages differ in at most k shingles, they
+   share one of their k + 1 rarest. An open passage meets all distinct wordings around those, a
+   block at a time, until it is verified or none is left.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -21,9 +22,11 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardwatch.functions.documents import using
 from wardwatch.llm.corpus import detached, replace_spans, store, whole_text
+from wardwatch.llm.postings import Postings, unpack
 from wardwatch.llm.tokens import Words, odd_multipliers, scramble, shingles, text_slices
 
 # A window's passages begin from `start` up to `stop`, and the last of them finishes at `end`.
@@ -33,13 +36,25 @@ _CANDIDATES = (
     "doc_id bigint, source_id bigint, start bigint, end bigint, source_start bigint,"
     " source_end bigint, unanimous array<bigint>"
 )
-_FINDINGS = (
-    "kind bigint, doc_id bigint, source_id bigint, start bigint, stop bigint, end bigint,"
-    " wording bigint"
+_FINDINGS = "kind bigint, doc_id bigint, source_id bigint, start bigint, end bigint, wording bigint"
+
+# The passages that have `shingle` among their rarest: `open` ones, or else possible sources.
+_RARE_WINDOWS = pa.schema(
+    {
+        "shingle": pa.int64(),
+        "doc_id": pa.int64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "wording": pa.int64(),
+        "open": pa.bool_(),
+    }
 )
 
-# The kinds of findings. `wording` is the hash of a doubtful passage or of a departing shingle.
-_VERIFIED, _DOUBTFUL, _DEPARTURE = range(3)
+# The kinds of findings. `wording` is the hash of a doubtful passage.
+_VERIFIED, _DOUBTFUL = range(2)
+
+# The sources in a block, and the factor by which each pass widens the range of blocks met so far.
+BLOCK_SOURCES, _WIDENING = 16, 8
 
 # Equal hashes are ordered by a scrambled position, which keeps trees shallow on repetitive text.
 _SCRAMBLE = 0x9E3779B1
@@ -94,8 +109,8 @@ class PassageSearch:
 
     A passage of `min_words` words repeats another of that length if their bags of
     `shingle_words`-word shingles have a Jaccard similarity of at least `similarity`. It is
-    verified once `votes` of its `hashes` min-hashes have occurred before. With the defaults, that
-    happens to 99.8% of the shortest passages right at the threshold.
+    compared with the first holders of its `hashes` min-hashes once `votes` of them have occurred
+    before. These two settings only decide how much is left for the exact search.
     """
 
     min_words: int = 50
@@ -212,8 +227,8 @@ class PassageSearch:
             found.append(step[edges[common >= self.needed] >> 33])
         return np.concatenate(found)
 
-    def compare(self, words: Words, sources: Words) -> tuple[np.ndarray, np.ndarray]:
-        """At which of the `words` a passage, and a shingle, begins that the text's source has too.
+    def compare(self, words: Words, sources: Words) -> np.ndarray:
+        """At which of the `words` a passage begins that repeats one of the text's source.
 
         Hashes are salted with their text's number, so that all pairs are compared in one go.
         """
@@ -226,7 +241,7 @@ class PassageSearch:
         starts = starts[~repeated[starts] & (self._totals(matched, starts) >= self.needed)]
         if len(starts):
             repeated[self._similar(own, theirs, starts)] = True
-        return repeated, matched
+        return repeated
 
     def _unanimous(self, rows: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
         """Those of the `starts` that lie between a pair of their row's `unanimous` edges."""
@@ -236,27 +251,16 @@ class PassageSearch:
         places = texts << 32 | (rows["start"].to_numpy()[texts] + words.start_of(starts))
         return starts[np.searchsorted(edges, places, "right") % 2 == 1]
 
-    def _departures(self, words: Words, matched: np.ndarray) -> tuple[np.ndarray, ...]:
-        """First passage, last passage and hash of the shingles that leave or rejoin a source."""
-        turns = np.flatnonzero(matched[1:] != matched[:-1])
-        nodes = turns + matched[turns]
-        texts = words.text_of(nodes)
-        firsts = np.maximum(nodes - self.width + 1, words.bounds[texts])
-        lasts = np.minimum(nodes, words.bounds[texts + 1] - self.min_words)
-        whole = firsts <= lasts
-        return firsts[whole], lasts[whole], _wordings(words, nodes[whole], self.shingle_words)
-
     def findings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The candidates' verified stretches, unverified but unanimous passages, and departures."""
+        """The candidates' verified stretches, and their unverified but unanimous passages."""
         for rows in text_slices(batches):
             words, sources = Words(rows["text"]), Words(rows["source_text"])
-            (verified, matched), starts = self.compare(words, sources), self._passages(words)
+            verified, starts = self.compare(words, sources), self._passages(words)
             doubtful = self._unanimous(rows, words, starts[~verified[starts]])
             lows, stops = _runs(verified).T
             found = {
                 _VERIFIED: (lows, stops - 1, np.zeros_like(lows)),
                 _DOUBTFUL: (doubtful, doubtful, _wordings(words, doubtful, self.min_words)),
-                _DEPARTURE: self._departures(words, matched),
             }
             firsts, lasts, wordings = map(np.concatenate, zip(*found.values()))
             owners = rows.select(["doc_id", "source_id", "start"]).take(words.text_of(firsts))
@@ -266,12 +270,75 @@ class PassageSearch:
                     "doc_id": owners["doc_id"],
                     "source_id": owners["source_id"],
                     "start": pc.add(owners["start"], words.start_of(firsts)),
-                    "stop": pc.add(owners["start"], words.start_of(lasts) + 1),
                     "end": pc.add(owners["start"], words.end_of(lasts + self.min_words - 1)),
                     "wording": wordings,
                 }
             )
 
+    def _rarest(self, ranks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The shared shingles among the rarest of any passage, with its first and last of these.
+
+        Shingles that no other document holds have the rank 0.
+        """
+        spare = self.width - self.needed
+        firsts, lasts = np.full(len(ranks), len(ranks)), np.full(len(ranks), -1)
+        for step in np.array_split(starts, len(starts) * self.width // _SWEEP_MATCHES + 1):
+            bags = sliding_window_view(ranks, self.width)[step]
+            limits = np.partition(bags, spare, axis=1)[:, spare, None]
+            passages, offsets = np.divmod(np.flatnonzero(bags <= limits), self.width)
+            np.minimum.at(firsts, step[passages] + offsets, step[passages])
+            np.maximum.at(lasts, step[passages] + offsets, step[passages])
+        nodes = np.flatnonzero((lasts >= 0) & (ranks > 0))
+        return nodes, firsts[nodes], lasts[nodes]
+
+    def _uncovered(self, rows: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
+        """Those of the `starts` whose passage lies within none of its row's `spans`."""
+        owners = pc.list_parent_indices(rows["spans"]).to_numpy() << 32
+        lows, highs = (owners | edge.to_numpy() for edge in rows["spans"].flatten().flatten())
+        texts = words.text_of(starts) << 32
+        begun = np.searchsorted(lows, texts | words.start_of(starts), "right")
+        ends = texts | words.end_of(starts + self.min_words - 1)
+        return starts[np.append(-1, highs)[begun] < ends]
+
+    def _rare_windows(
+        self, rows: pa.RecordBatch, words: Words, frequency: np.ndarray, old: np.ndarray
+    ) -> Iterator[list]:
+        hashes, starts = shingles(words.hashes, self.shingle_words), self._passages(words)
+        frequency = frequency[: len(hashes)]
+        ranks = (frequency << 24 | hashes.astype(np.uint32) >> 8) * (frequency > 0)
+        sources = starts[self._totals(frequency > 0, starts) >= self.needed]
+        copies = self._uncovered(rows, words, starts[self._totals(old, starts) >= self.needed])
+        passage_sums = np.append(np.uint64(0), np.cumsum(shingles(words.hashes, self.min_words)))
+        for chosen in filter(len, (sources, copies)):
+            nodes, firsts, lasts = self._rarest(ranks, chosen)
+            doc_ids = rows["doc_id"].take(words.text_of(nodes))
+            lows, highs = words.start_of(firsts), words.end_of(lasts + self.min_words - 1)
+            wordings = (passage_sums[lasts + 1] - passage_sums[firsts]).view(np.int64)
+            is_open = np.full(len(nodes), chosen is copies)
+            yield [hashes[nodes].view(np.int64), doc_ids, lows, highs, wordings, is_open]
+
+    def rare_windows(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
+        """The windows around rare shingles in one bucket of documents and `Postings.shared`."""
+        ids, distinct = np.unique(docs["doc_id"].to_numpy(), return_index=True)
+        doc_ids, places, frequencies, olds = unpack(shared)
+        places = _places_in(doc_ids, ids).astype(np.int64) << 32 | places
+        order = np.argsort(places)
+        places = places[order]
+        reach = places[self.needed - 1 :]
+        dense = np.unique(reach[reach - places[: len(reach)] < self.width] >> 32)
+        found = []
+        for rows in text_slices(docs.take(distinct[dense]).to_batches()):
+            words, numbers = Words(rows["text"]), np.searchsorted(ids, rows["doc_id"].to_numpy())
+            own = np.arange(*np.searchsorted(places, [numbers[0] << 32, (numbers[-1] + 1) << 32]))
+            texts = _places_in(places[own] >> 32, numbers)
+            own, texts = own[texts >= 0], texts[texts >= 0]
+            at = words.bounds[texts] + (places[own] & 0xFFFFFFFF)
+            frequency, old = (np.zeros(len(words.hashes), kind) for kind in (np.uint32, bool))
+            frequency[at], old[at] = frequencies[order[own]], olds[order[own]]
+            for columns in self._rare_windows(rows, words, frequency, old):
+                found.append(pa.record_batch(columns, schema=_RARE_WINDOWS))
+        return pa.Table.from_batches(found, _RARE_WINDOWS)
+
 
 def _with_first_holder(rows: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` several documents hold, with the first of those as `source_id`."""
@@ -332,14 +399,80 @@ def _merge_overlaps(spans: DataFrame) -> DataFrame:
     )
 
 
+def _listed(spans: DataFrame) -> DataFrame:
+    """Per document, its merged `spans` in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return _merge_overlaps(spans).groupBy("doc_id").agg(in_order.alias("spans"))
+
+
+def _source_blocks(windows: DataFrame) -> DataFrame:
+    """The first holder of each wording around an open window's shingle, dealt into blocks."""
+    wanted = detached(windows.where("open").select("shingle").distinct())
+    sources = store(
+        windows.where("NOT open")
+        .join(wanted, "shingle", "left_semi")
+        .groupBy("shingle", "wording")
+        .agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
+        .select("shingle", "wording", "first.*")
+    )
+    layout = sources.groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK_SOURCES).alias("blocks"))
+    return sources.join(detached(layout), "shingle").select(
+        "shingle",
+        F.pmod("wording", "blocks").alias("block"),
+        F.col("doc_id").alias("source_id"),
+        F.col("start").alias("source_start"),
+        F.col("end").alias("source_end"),
+    )
+
+
+def _completed(spans: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The `spans`, and all repeated passages that they do not cover yet."""
+    postings = Postings.sized_for(texts, search.shingle_words)
+    shared = store(postings.shared(texts))
+    windows = store(
+        texts.join(_listed(spans), "doc_id", "left")
+        .withColumn("bucket", postings.document_bucket())
+        .groupBy("bucket")
+        .cogroup(shared.groupBy("bucket"))
+        .applyInArrow(
+            lambda docs, packed: search.rare_windows(docs, packed), from_arrow_schema(_RARE_WINDOWS)
+        )
+    )
+    sources = store(_source_blocks(windows))
+    pending = windows.where("open").drop("wording")
+    covered = F.exists("spans", lambda s: (s.start <= F.col("start")) & (F.col("end") <= s.end))
+    involved = pending.select("doc_id").union(sources.select("source_id")).distinct()
+    texts = store(texts.join(involved, "doc_id", "left_semi"))
+    low, high, blocks = 0, 1, sources.agg(F.max("block") + 1).first()[0] or 0
+    while low < blocks:
+        due = sources.where(F.col("block").between(low, high - 1))
+        candidates = store(
+            pending.join(detached(due.select("shingle", "block").distinct()), "shingle")
+            .join(due, ["shingle", "block"])
+            .where("source_id < doc_id")
+            .groupBy("doc_id", "source_id")
+            .agg(
+                *(F.min(name).alias(name) for name in ("start", "source_start")),
+                *(F.max(name).alias(name) for name in ("end", "source_end")),
+            )
+        ).withColumn("unanimous", F.array().cast("array<bigint>"))
+        found = _with_stretches(candidates, texts).mapInArrow(search.findings, _FINDINGS)
+        found = store(found.select(spans.columns))
+        spans, low, high = spans.union(found), high, high * _WIDENING
+        if low < blocks:
+            pending = pending.join(_listed(spans), "doc_id", "left")
+            pending = store(pending.where(~F.coalesce(covered, F.lit(False))).drop("spans"))
+    return spans
+
+
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The stretches of `docs` (`doc_id`, `text`) that repeat a document with a smaller id.
 
     A row has `doc_id`, `start` and `end` in code points (end exclusive), and `source_id`, the first
     document that it was verified against. Overlapping passages are merged. Words are separated by
     white space, and A-Z is lower-cased. Of documents that share a passage word for word, at most
-    the first goes unreported. A near copy is measured against the original and against each
-    document that first made one of its edits. Repeats within one document do not count.
+    the first goes unreported. A near copy is found whichever earlier document it is similar to.
+    Repeats within one document do not count.
 
     Null, empty and short texts and rows without an id have no passages. Rows that share an id must
     be copies of one row, and count once. Other columns are ignored, and no rows give no rows.
@@ -348,13 +481,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     texts = texts.where("doc_id IS NOT NULL")
     kind = F.col("kind")
     found = _examine(texts.mapInArrow(search.windows, _WINDOWS), texts, search)
-    departures = found.where(kind == _DEPARTURE).select(
-        F.col("wording").alias("min_hash"), "doc_id", "start", "stop", "end"
-    )
-    found = found.union(_examine(departures, texts, replace(search, votes=1)))
     verbatim = _with_first_holder(found.where(kind == _DOUBTFUL).drop("source_id"), "wording")
     spans = found.where(kind == _VERIFIED).unionByName(verbatim.where("doc_id > source_id"))
-    return _merge_overlaps(spans)
+    return _merge_overlaps(_completed(store(_merge_overlaps(spans)), texts, search))
 
 
 def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:

@@ -70,6 +70,22 @@ def test_copies_and_consistent_recasts_leak_and_nothing_else(spark, benchmark, m
     assert_native(leaks)
 
 
+def test_slot_dense_items_leak_with_other_values_but_not_with_other_signs(spark):
+    items = [ITEMS[3], "convert 5 km to miles", "is 3 * 3 - 3 < 8 + 8", "2 4 6 8 10"]
+    cases = [
+        "What is 5 + 61 * 7 - 90 / 3 + 1.5?",
+        "Convert twelve pounds to kg",
+        "is 7*7-7 < 20+20",
+        "What is 5 - 61 - 7 - 90 - 3 - 1?",
+        "what is 5 61 7 90 3 1",
+        "is 1 * 2 - 4 < 5 + 6",
+    ]
+    texts = [[*prose(key, 20), text, *prose(-key, 20)] for key, text in enumerate(cases)]
+    benchmark = frame(spark, BENCHMARK.schema, list(enumerate(items)))
+    leaks = find_leaks(documents(spark, texts), benchmark)
+    assert rows_of(leaks) == [(key, key, 1.0, True) for key in range(3)]
+
+
 def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_towards_a_leak(spark):
     phrase = prose("stock", 12)
     items = [phrase + prose(key, 28) for key in range(50)]

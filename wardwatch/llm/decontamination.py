@@ -6,6 +6,9 @@ fills the item's slots consistently. Everything runs in Spark's own functions.
 
 A stock phrase may stand in thousands of items and millions of documents. If it is too short to be
 a leak by itself, it is looked up only for the pairs that some other window has brought together.
+
+An item that is dense in slots, such as a sum, is also looked up by its whole template, in which
+arithmetic signs count as ordinary words.
 """
 
 from dataclasses import dataclass
@@ -41,6 +44,7 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 _CAPITALISED = r"\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 _PLAIN_TOKEN = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++)*+"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}+|{_PLAIN_TOKEN}"
+_SIGNS = "-+*/^=<>%−×÷"
 
 # The most 64-bit words in the broadcast Bloom filter, a power of two. With 20 million benchmark
 # windows, about one other window in a hundred passes it.
@@ -55,7 +59,8 @@ class LeakSearch:
 
     Windows have `window` tokens. An item with fewer is one window, and one with fewer than
     `shortest_item` is too commonplace to look for. A window with fewer than `literals` ordinary
-    words says too little as a template and must match word for word. A document holds an item if
+    words says too little as a template and must match word for word, unless its item's whole
+    template matches and has an ordinary word or arithmetic sign. A document holds an item if
     its windows cover `tokens` of the item's tokens, or the share `coverage` of a shorter item.
 
     An alignment's consistency is the number of different slot values in the item over the number
@@ -75,21 +80,23 @@ class LeakSearch:
         return covered >= F.least(F.lit(self.tokens), self.coverage * F.col("item_tokens"))
 
 
-def _with_template(rows: DataFrame, names: bool) -> DataFrame:
+def _with_template(rows: DataFrame, names: bool, signs: bool) -> DataFrame:
     """Replace `text` by `tokens`, in upper case, and their `template`."""
     units = [f"{unit}{ending}".upper() for unit in UNITS for ending in ("", "s")]
     numbers = [word.upper() for word in NUMBER_WORDS]
 
     def placeholder(written: Column, token: Column) -> Column:
         capitalised = token.startswith(F.left(written, F.lit(1))) & (written != token)
-        return (
+        kind = (
             F.when((token < "A") | token.isin(numbers), NUMBER)
             .when(token.isin(units), UNIT)
             .when(capitalised & F.lit(names), NAME)
             .otherwise(token)
         )
+        return F.when(token.isin(*_SIGNS), token).otherwise(kind) if signs else kind
 
-    written = F.regexp_extract_all("text", F.lit(_TOKEN if names else _PLAIN_TOKEN), 0)
+    pattern = (_TOKEN if names else _PLAIN_TOKEN) + (f"|[{_SIGNS}]" if signs else "")
+    written = F.regexp_extract_all("text", F.lit(pattern), 0)
     # A generator keeps the optimiser from repeating the tokenisation in the filters it derives.
     return (
         rows.withColumn("written", F.explode(F.array(written)))
@@ -115,21 +122,27 @@ def _windows(templates: DataFrame, widths: Column, search: LeakSearch) -> DataFr
         templates.withColumn("width", F.explode(widths))
         .withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
         .withColumns({"key": key, "values": F.slice("tokens", place + 1, width)})
+        .withColumn("dense", literals < search.literals)
     )
 
 
-def _readings(texts: DataFrame) -> DataFrame:
+def _readings(texts: DataFrame, signs: bool = False) -> DataFrame:
     """Each text twice: with `names`, and without, which no change of capitals can upset."""
     with_names, without = (
-        _with_template(texts.withColumn("names", F.lit(names)), names) for names in (True, False)
+        _with_template(texts.withColumn("names", F.lit(names)), names, signs)
+        for names in (True, False)
     )
     return with_names.union(without)
 
 
-def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+def _items(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    return items.withColumn("wording", F.xxhash64("text"))
+
+
+def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     length = F.size("template")
-    templates = _readings(items.withColumn("wording", F.xxhash64("text")))
+    templates = _readings(_items(benchmark))
     templates = templates.where(length >= search.shortest_item)
     return _windows(templates, F.array(F.least(length, F.lit(search.window))), search).select(
         "key",
@@ -139,6 +152,7 @@ def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
         F.col("place").alias("item_place"),
         F.col("values").alias("item_values"),
         F.slice("template", F.col("place") + 1, "width").alias("kinds"),
+        F.when(F.col("dense"), F.col("wording")).alias("dense_wording"),
     )
 
 
@@ -166,10 +180,45 @@ def _likely_among(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(bloom), passes)
 
 
+def _whole_matches(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Where the `texts` have the whole template of one of the `items`, each as a single window."""
+
+    def key(place: Column, width: Column) -> Column:
+        return F.xxhash64("names", F.slice("template", place + 1, width))
+
+    place, length, head = F.col("place"), F.col("item_tokens"), F.lit(search.shortest_item)
+    wanted = store(
+        _readings(items, signs=True)
+        .where(F.exists("template", lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
+        .select(
+            key(F.lit(0), F.size("template")).alias("key"),
+            key(F.lit(0), head).bitwiseAND(FILTER_WORDS - 1).alias("head"),
+            "item_id",
+            F.xxhash64("item_id", "wording", "names", F.lit("whole")).alias("reading"),
+            F.size("template").alias("item_tokens"),
+            F.lit(0).alias("item_place"),
+            F.col("tokens").alias("item_values"),
+            F.col("template").alias("kinds"),
+        )
+        .where(length >= head)
+    )
+    return (
+        _readings(texts, signs=True)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("template") - 1)))
+        .withColumn("head", key(place, head).bitwiseAND(FILTER_WORDS - 1))
+        .join(F.broadcast(wanted.select("head", length).distinct()), "head")
+        .withColumn("key", key(place, length))
+        .transform(_likely_among, wanted)
+        .select("row", "place", "key", F.slice("tokens", place + 1, length).alias("values"))
+        .join(wanted.drop("head"), "key")
+    )
+
+
 def matching_windows(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The equal windows of all documents and items that share more than a stock phrase."""
     wanted = store(_with_stock_phrases(_item_windows(benchmark, search), search))
-    widths = wanted.agg(F.collect_set(F.size("kinds"))).first()[0]
+    widths, n_dense = wanted.agg(F.collect_set(F.size("kinds")), F.count("dense_wording")).first()
+    dense, wanted = wanted.select("dense_wording").toDF("wording"), wanted.drop("dense_wording")
     row = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
     texts = docs.select(row, whole_text().alias("text"))
     windows = _windows(_readings(texts), F.lit(widths or [search.window]), search)
@@ -177,7 +226,11 @@ def matching_windows(docs: DataFrame, benchmark: DataFrame, search: LeakSearch)
     telling = store(windows.join(wanted.where("NOT stock"), "key"))
     pairs = telling.select("row", "reading").distinct()
     stock = pairs.join(wanted.where("stock"), "reading").join(windows, ["row", "key"])
-    return telling.unionByName(stock).select("row.*", "*").drop("row", "stock")
+    matches = telling.unionByName(stock).drop("stock")
+    if n_dense:
+        items = _items(benchmark).join(dense.dropna(), "wording", "left_semi")
+        matches = matches.unionByName(store(_whole_matches(texts, items, search)))
+    return matches.select("row.*", "*").drop("row")
 
 
 def _consistency(fillings: Column) -> Column:
@@ -199,7 +252,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
         (F.col("values") == F.col("item_values")).alias("verbatim"),
         F.posexplode(F.arrays_zip("kinds", "item_values", "values")).alias("at", "filling"),
     )
-    token_no, slot = F.col("item_place") + F.col("at"), F.col("filling.kinds").startswith("<")
+    token_no = F.col("item_place") + F.col("at")
+    slot = F.col("filling.kinds").isin(NUMBER, NAME, UNIT)
     alignments = tokens.groupBy(*pair, "shift").agg(
         F.collect_set(token_no).alias("matched"),
         F.collect_set(F.when(F.col("verbatim"), token_no)).alias("copied"),
@@ -232,7 +286,8 @@ def find_leaks(
 
     The columns are `doc_id`, `item_id`, `coverage` (the share of the item's tokens that was found)
     and `reparameterised` (whether slots were filled differently). Punctuation, spacing and case
-    do not matter, except that a name can be exchanged only if it is written with a capital.
+    do not matter, except that a name can be exchanged only if it is written with a capital,
+    and the numbers of a sum only if its arithmetic signs stay.
     A filter of bounded size is broadcast, and only the windows that pass it are shuffled. Items
     should come without a long common instruction, or a document that quotes it holds them all.
 

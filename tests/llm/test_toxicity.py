@@ -86,6 +86,15 @@ def test_model_without_toxic_examples_keeps_everything(spark, labels):
     assert fit_toxicity(docs, labelled(spark, labels)).drop_toxic(docs).count() == 2
 
 
+def test_every_telling_word_of_a_large_vocabulary_is_kept(spark):
+    # Numbered words stand for insults and for clean words; they are made up for the test.
+    size, chance = 100_100, np.random.default_rng(0)
+    sides = [np.array([f"{letter}{number:x}" for number in range(size)]) for letter in "ct"]
+    texts = [as_text(chance.permutation(sides[key % 2]).tolist()) for key in range(48)]
+    labels = labelled(spark, [(key, key % 2) for key in range(48)])
+    assert len(fit_toxicity(documents(spark, texts), labels).lexicon.words) == size
+
+
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).join(LABELS.read(spark, large_dir), "doc_id")
     predicted, toxic = np.array(scored.where("held_out").select("predicted", "toxic").collect()).T

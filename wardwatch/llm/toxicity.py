@@ -219,7 +219,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([hashes[firsts], *counts], ["word", "toxic", "clean"])
 
 
-def _fit_lexicons(examples: DataFrame, prior: float, max_words: int) -> list[Lexicon]:
+def _fit_lexicons(examples: DataFrame, prior: float) -> list[Lexicon]:
     """The lexicon of all examples, and those as a toxic and a clean one see it without itself."""
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     counts = examples.mapInArrow(_count_words, "word bigint, toxic bigint, clean bigint")
@@ -235,14 +235,8 @@ def _fit_lexicons(examples: DataFrame, prior: float, max_words: int) -> list[Lex
         return F.when(odds - _STANDARD_ERRORS * error > _LEAST_LOG_ODDS, odds)
 
     views = {"full": log_odds(0, 0), "as_toxic": log_odds(1, 0), "as_clean": log_odds(0, 1)}
-    telling = (
-        counts.withColumns(views)
-        .where(F.coalesce(*views).isNotNull())
-        .orderBy(F.desc("toxic"), "word")
-        .limit(max_words)
-        .toArrow()
-        .sort_by("word")
-    )
+    telling = counts.withColumns(views).where(F.coalesce(*views).isNotNull())
+    telling = telling.toArrow().sort_by("word")
     chosen = [telling.filter(telling[view].is_valid()) for view in views]
     rest_toxic = 1 - chosen[0]["toxic"].to_numpy().sum() / all_toxic
     rest_clean = 1 - chosen[0]["clean"].to_numpy().sum() / all_clean
@@ -274,13 +268,12 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
-    max_words: int = 100_000,
     prior: float = 2.0,
 ) -> ToxicityModel:
     """Learn from the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
-    At most `max_examples` labels are used, chosen by a hash of the id, and at most `max_words`
-    telling words are kept; these bound all that is broadcast or collected. `prior` is the number of
+    At most `max_examples` labels are used, chosen by a hash of the id. That sample bounds all that
+    is broadcast or collected, and all its telling words are kept. `prior` is the number of
     imagined documents that hold a word without favouring either class. Calibration scores each
     example without its own counts, so that it looks like an unseen text.
 
@@ -288,7 +281,7 @@ def fit_toxicity(
     once. Without toxic examples, the model calls every text clean.
     """
     examples = store(_examples(docs, labels, max_examples))
-    lexicon, as_toxic, as_clean = _fit_lexicons(examples, prior, max_words)
+    lexicon, as_toxic, as_clean = _fit_lexicons(examples, prior)
     scanned = store(
         as_toxic.scan(examples.where("toxic"), "toxic").union(
             as_clean.scan(examples.where("NOT toxic"), "toxic")

@@ -96,7 +96,7 @@ def test_query_reports_what_the_plain_patterns_find(spark, sample_dir):
     found = by_id(queries.secret_scan(spark, sample_dir))
     for key, text in DOCUMENTS.read(spark, sample_dir).select("doc_id", "text").collect():
         kinds = {
-            "assign": [m.span(2) for m in re.finditer(ASSIGNMENT, text, re.I) if len(m[2]) >= 12],
+            "assign": [m.span() for m in re.finditer(ASSIGNMENT, text, re.I) if len(m[2]) >= 12],
             "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
             "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
         }
@@ -105,3 +105,13 @@ def test_query_reports_what_the_plain_patterns_find(spark, sample_dir):
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert found[key][1:5] == (*map(len, kinds.values()), digest)
         assert set(filter(None, listed.split(","))) <= set(found[key].spans.split(","))
+
+
+def test_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ["😀 My_Token' = 'AKIA00000000000000' secret=short", "apikey:00112233445566aa", None]
+    documents(spark, texts).write.parquet(DOCUMENTS.path(tmp_path))
+    expected = [(1, 1, 0, "assign:5:33,access:15:33"), (1, 0, 1, "assign:0:23,hex:7:23")]
+    assert rows_of(queries.secret_scan(spark, str(tmp_path))) == [
+        (key, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for key, (*counts, spans) in enumerate([*expected, (0, 0, 0, "")])
+    ]

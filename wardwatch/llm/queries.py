@@ -10,7 +10,7 @@ from wardwatch.llm.mixing import mix_sources
 from wardwatch.llm.near_duplicates import near_duplicate_groups
 from wardwatch.llm.passages import cut_repeated_passages
 from wardwatch.llm.quality import MEASURES, apply_rules
-from wardwatch.llm.secrets import PATTERN_KINDS, find_secrets
+from wardwatch.llm.secrets import PATTERN_KINDS, SecretScanner, find_secrets
 from wardwatch.llm.toxicity import ToxicityModel, fit_toxicity
 from wardwatch.llm.warc import list_captures, read_archives, write_archives
 from wardwatch.sources.scratch import scratch_folder
@@ -45,7 +45,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document holds secrets, with counts and a digest of those of known shape."""
+    """Where every document holds secrets, with counts and a digest of those of known shape.
+
+    The span of a known shape is its whole match, so that of an assignment begins at the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -54,7 +57,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(texts, ",")
 
-    return find_secrets(DOCUMENTS.read(spark, data_dir)).select(
+    return find_secrets(DOCUMENTS.read(spark, data_dir), SecretScanner(with_names=True)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -101,11 +101,15 @@ class SecretScanner:
     A candidate string is spared if it matches one of the patterns `allowed_values` as a whole, if
     the text before it ends in one of `allowed_contexts`, or if it `reads_as_words`. Matches of the
     known shapes never are.
+
+    The span of an assignment is its value. `with_names` makes it the whole assignment, from the
+    name (such as `password`) on.
     """
 
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allowed_values: tuple[str, ...] = ALLOWED_VALUES
     allowed_contexts: tuple[str, ...] = ALLOWED_CONTEXTS
+    with_names: bool = False
 
     @property
     def _candidate(self) -> str:
@@ -131,7 +135,7 @@ class SecretScanner:
             for match in re.finditer(pattern, text, re.ASCII):
                 start, end = match.span(1)
                 if end - start >= least:
-                    found.append((kind, start, end))
+                    found.append((kind, match.start() if self.with_names else start, end))
                     known[start:end] = b"\1" * (end - start)
         for match in re.finditer(f"({self._candidate})={{0,2}}", text):
             start, end = match.span(1)

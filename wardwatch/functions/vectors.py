@@ -1,5 +1,7 @@
 """Embeddings as Spark columns, and as NumPy matrices inside tasks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,9 @@ DIMENSIONS = 384
 # Cosine scores are compared and reported at six decimals, that is in whole millionths.
 SCORE_UNIT = 1_000_000
 
+# Vectors handled in one step. The working copies of a whole Arrow batch take ten times its size.
+VECTORS_PER_SLICE = 2048
+
 
 def vector_defect(embedding: Column) -> Column:
     """Why `embedding` has no cosine with other vectors; null if it is usable."""
@@ -32,6 +37,13 @@ def sum_vectors(column: str) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
 
 
+def vector_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of bounded length, however large the session makes its batches."""
+    for batch in batches:
+        for start in range(0, len(batch), VECTORS_PER_SLICE):
+            yield batch.slice(start, VECTORS_PER_SLICE)
+
+
 def to_unit_length(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; a row that is zero or not finite becomes zero."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]

@@ -15,6 +15,7 @@ from wardwatch.functions.vectors import (
     to_unit_length,
     unit_matrix,
     usable_rows,
+    vector_slices,
 )
 
 SEED_SAMPLE = 8192
@@ -67,7 +68,7 @@ def _regroup(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tup
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((clusters, DIMENSIONS + 2))
-        for batch in batches:
+        for batch in vector_slices(batches):
             _, vectors = usable_rows(batch)
             labels = _nearest(vectors, anchors)
             moved = labels != _nearest(vectors, earlier)
@@ -85,7 +86,7 @@ def _regroup(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tup
 
 def _members(points: DataFrame, grouping: _Grouping, keep: str) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in vector_slices(batches):
             rows, vectors = usable_rows(batch)
             labels = _nearest(vectors, grouping.anchors)
             members = {

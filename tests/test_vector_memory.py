@@ -10,6 +10,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 
 from wardwatch.functions.vectors import DIMENSIONS, to_lists
 from wardwatch.operators.clustering import cluster_vectors
+from wardwatch.plans.retrieval import find_diverse
 
 POINT_COUNT = 20_000
 BYTES_AS_DOUBLES = POINT_COUNT * DIMENSIONS * 8
@@ -54,3 +55,10 @@ def test_clustering_never_holds_a_whole_batch_as_doubles(points, peaks):
     sizes = cluster_vectors(points, 16).toArrow()["cluster_size"].to_pylist()
     assert sizes == [POINT_COUNT // 16] * POINT_COUNT
     assert max(peaks.value) < BYTES_AS_DOUBLES
+
+
+def test_diverse_search_never_holds_a_whole_batch_as_doubles(points, peaks):
+    requests = points.where("point_id = 3").withColumnRenamed("point_id", "request_id")
+    picks = find_diverse(requests, points).toArrow().sort_by("pick_no")
+    assert picks["point_id"].to_pylist() == [3, 19, 35, 51, 67]
+    assert max(peaks.value) < BYTES_AS_DOUBLES

@@ -10,7 +10,7 @@ above `DISTRICT_SHIFT` bits form a district and share their tiles, so a probe is
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
-from wardwatch.functions.vectors import DIMENSIONS, SCORE_UNIT, scores_between, usable_rows
+from wardwatch.functions.vectors import (
+    DIMENSIONS,
+    SCORE_UNIT,
+    scores_between,
+    usable_rows,
+    vector_slices,
+)
 from wardwatch.sources.scratch import materialize
 
 MAX_SHARED_VECTORS = 4096
@@ -162,6 +168,20 @@ def _compare_by_cell(
     return pa.concat_tables(parts)
 
 
+def _hits_among(
+    probes: pa.Table, points: Iterable[pa.RecordBatch], selection: Selection, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The hits of a few `probes` among any number of `points`, which they meet slice by slice."""
+    askers = usable_rows(probes)
+    visitors = _visitors(askers)
+    parts = (
+        _compare_by_cell(askers, visitors, usable_rows(some), selection, schema)
+        for some in vector_slices(points)
+    )
+    for hits in selection.condense(parts):
+        yield from hits.to_batches()
+
+
 def _compare_in_place(
     shared: Broadcast, points: DataFrame, selection: Selection, schema: StructType
 ) -> DataFrame:
@@ -169,14 +189,7 @@ def _compare_in_place(
     arrow_schema = to_arrow_schema(schema)
 
     def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        askers = usable_rows(shared.value)
-        visitors = _visitors(askers)
-        parts = (
-            _compare_by_cell(askers, visitors, usable_rows(batch), selection, arrow_schema)
-            for batch in batches
-        )
-        for hits in selection.condense(parts):
-            yield from hits.to_batches()
+        return _hits_among(shared.value, batches, selection, arrow_schema)
 
     return points.mapInArrow(search_task, schema)
 

@@ -10,6 +10,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 
 from wardwatch.functions.vectors import DIMENSIONS, to_lists
 from wardwatch.operators.clustering import cluster_vectors
+from wardwatch.plans.hybrid import find_by_words_and_meaning
 from wardwatch.plans.retrieval import find_diverse
 
 POINT_COUNT = 20_000
@@ -62,3 +63,10 @@ def test_diverse_search_never_holds_a_whole_batch_as_doubles(points, peaks):
     picks = find_diverse(requests, points).toArrow().sort_by("pick_no")
     assert picks["point_id"].to_pylist() == [3, 19, 35, 51, 67]
     assert max(peaks.value) < BYTES_AS_DOUBLES
+
+
+def test_hybrid_search_never_holds_a_whole_batch_as_doubles(points, peaks):
+    requests = points.where("point_id = 3").select("point_id", "embedding", "payload.context")
+    hits = find_by_words_and_meaning(requests.toDF("request_id", "embedding", "question"), points)
+    assert hits.toArrow().sort_by("hit_no")["point_id"].to_pylist() == list(range(3, 160, 16))
+    assert max(peaks.value) < BYTES_AS_DOUBLES

@@ -2,6 +2,8 @@
 
 import json
 import math
+import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -135,3 +137,18 @@ def scanned_rows(collected: DataFrame) -> int:
         return sum(below(node.children().apply(at)) for at in range(node.children().size()))
 
     return below(collected._jdf.queryExecution().executedPlan())
+
+
+def task_metrics(spark, work: Callable[[], object]) -> list:
+    """Spark's metrics of every task that `work` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    listed = (context._jsc.sc().statusStore().taskList(stage, 0, 10_000) for stage in stages)
+    return [tasks.apply(at).taskMetrics().get() for tasks in listed for at in range(tasks.size())]

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import BLANK_TEXTS, as_text, by_id, documents, edited, prose, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, task_metrics
 from wardwatch.llm import passages, postings, queries
 from wardwatch.llm.corpus import DOCUMENTS, WORD
 from wardwatch.llm.passages import (
@@ -176,6 +176,14 @@ def test_no_verbatim_passage_of_the_sample_survives_twice(spark, sample_dir):
             assert (bag(texts[key][start:end].split()) & bag(texts[source].split())).total() >= 41
 
 
+def test_windows_are_not_shuffled_one_by_one(spark):
+    texts, found = [prose(key, 20_000) for key in range(3)], []
+    docs = documents(spark, [*texts, texts[1][500:560]])
+    tasks = task_metrics(spark, lambda: found.extend(rows_of(repeated_passages(docs))))
+    assert found == [(3, 0, len(as_text(texts[1][500:560])), 1)]
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1000
+
+
 def test_odd_rows_and_no_rows(spark):
     same = as_text(prose(0, 60))
     docs = documents(spark, [*[same] * 5, *BLANK_TEXTS], [1, 1, None, 2, 2, 3, 4, 5])

@@ -4,7 +4,7 @@ A row for each word would be slow to shuffle, so occurrences travel as packed ar
 bucket by their shingle, where they are counted, and then to a bucket by their document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,11 +25,11 @@ _SHARED = {"doc_id": np.int64, "place": np.int32, "frequency": np.uint8, "old":
 _PRIME, _FACTOR = 1_000_000_007, 618_033_993
 
 
-def _schema(layout: dict) -> str:
+def packed_schema(layout: dict) -> str:
     return ", ".join(["bucket bigint", *(f"{name} binary" for name in layout)])
 
 
-def _pack(layout: dict, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def pack(layout: dict, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One row for each of the `buckets`, with its part of each column as bytes."""
     keys = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
     buckets, order = keys >> 32, keys & 0xFFFFFFFF
@@ -41,6 +41,19 @@ def _pack(layout: dict, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordB
     return pa.record_batch(packed)
 
 
+def pack_all(layout: dict, parts: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """`pack` for many small `parts`, each of buckets and columns, a bounded amount at a time."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part[0])
+        if count >= _PACKED_AT_ONCE:
+            yield pack(layout, *map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if held:
+        yield pack(layout, *map(np.concatenate, zip(*held)))
+
+
 def unpack(rows: pa.Table, layout: dict = _SHARED) -> list[np.ndarray]:
     """The arrays that the packed `rows` hold."""
     return [np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in layout.items()]
@@ -62,8 +75,11 @@ class Postings:
         """The bucket in which `shared` puts the occurrences of a `doc_id`."""
         return F.pmod("doc_id", F.lit(_PRIME)) * _FACTOR % _PRIME % self.buckets
 
-    def _occurrences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+    def buckets_of(self, doc_ids: np.ndarray) -> np.ndarray:
+        """The `document_bucket` of each of the `doc_ids`."""
+        return doc_ids % _PRIME * _FACTOR % _PRIME % self.buckets
+
+    def _occurrences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows in text_slices(batches):
             words = Words(rows["text"])
             hashes = shingles(words.hashes, self.shingle_words)
@@ -72,12 +88,7 @@ class Postings:
             hashes, at, owners = hashes[whole], at[whole], owners[whole]
             buckets = (hashes >> np.uint64(32)).astype(np.uint32) % np.uint32(self.buckets)
             doc_ids, places = rows["doc_id"].to_numpy()[owners], at - words.bounds[owners]
-            held.append((buckets, hashes.astype(np.uint32), doc_ids, places.astype(np.int32)))
-            if sum(len(part[0]) for part in held) >= _PACKED_AT_ONCE:
-                yield _pack(_OCCURRENCES, *map(np.concatenate, zip(*held)))
-                held = []
-        if held:
-            yield _pack(_OCCURRENCES, *map(np.concatenate, zip(*held)))
+            yield buckets, hashes.astype(np.uint32), doc_ids, places.astype(np.int32)
 
     def _count(self, bucket: pa.Table) -> pa.Table:
         hashes, doc_ids, places = unpack(bucket, _OCCURRENCES)
@@ -90,8 +101,8 @@ class Postings:
         kept = np.repeat(shared, counts)
         frequency = np.repeat((4 * np.log2(counts[shared])).astype(np.uint8), counts[shared])
         doc_ids, places = doc_ids[kept], places[order[kept]]
-        buckets = doc_ids % _PRIME * _FACTOR % _PRIME % self.buckets
-        return pa.table(_pack(_SHARED, buckets, doc_ids, places, frequency, old[kept]))
+        buckets = self.buckets_of(doc_ids)
+        return pa.table(pack(_SHARED, buckets, doc_ids, places, frequency, old[kept]))
 
     def shared(self, texts: DataFrame) -> DataFrame:
         """The occurrences of shingles that several `texts` hold, packed by `document_bucket`.
@@ -100,8 +111,12 @@ class Postings:
         scale above 0, and whether it is `old`, that is, held by a smaller id. Shingles whose
         shortened hashes collide count as one, which can add an occurrence but never lose one.
         """
+
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return pack_all(_OCCURRENCES, self._occurrences(batches))
+
         return (
-            texts.mapInArrow(self._occurrences, _schema(_OCCURRENCES))
+            texts.mapInArrow(packed, packed_schema(_OCCURRENCES))
             .groupBy("bucket")
-            .applyInArrow(lambda bucket: self._count(bucket), _schema(_SHARED))
+            .applyInArrow(lambda bucket: self._count(bucket), packed_schema(_SHARED))
         )

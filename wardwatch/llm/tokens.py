@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +36,21 @@ def odd_multipliers(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64) * _GOLDEN) | np.uint64(1)
 
 
+def _golden_power(exponent: int) -> np.uint64:
+    return np.uint64(pow(int(_GOLDEN), exponent, 2**64))
+
+
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash for each run of `width` consecutive hashes."""
-    count = max(len(hashes) - width + 1, 0)
-    combined = np.zeros(count, np.uint64)
-    for shift in range(width):
-        combined *= _GOLDEN
-        combined += hashes[shift : shift + count]
+    """A hash for each run of `width` consecutive hashes, built from runs of doubling length."""
+    if not width:
+        return np.zeros(len(hashes) + 1, np.uint64)
+    combined, length = hashes, 1
+    for bit in f"{width:b}"[1:]:
+        combined = combined[:-length] * _golden_power(length) + combined[length:]
+        length *= 2
+        if bit == "1":
+            combined = combined[:-1] * _GOLDEN + hashes[length:]
+            length += 1
     return scramble(combined)
 
 
@@ -96,8 +105,12 @@ class Words:
         """Where each of the `words` ends in its text, in code points and exclusive."""
         return self._code_points(self._ends[words], words)
 
+    @cached_property
+    def _continuations(self) -> np.ndarray:
+        return np.flatnonzero((self._bytes & 0xC0) == 0x80)
+
     def _code_points(self, places: np.ndarray, words: np.ndarray) -> np.ndarray:
         origins = self._origins[self.text_of(words)]
-        continuations = np.flatnonzero((self._bytes & 0xC0) == 0x80)
+        continuations = self._continuations
         skipped = np.searchsorted(continuations, places) - np.searchsorted(continuations, origins)
         return (places - origins - skipped).astype(np.int32)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import frame, rows_of, unit_vectors
+from tests.support import frame, rows_of, task_metrics, unit_vectors
 from wardwatch.functions.vectors import DIMENSIONS
 from wardwatch.operators.clustering import cluster_vectors
 from wardwatch.operators.similarity import AtLeast, Nearest, Searcher, search
@@ -137,6 +137,17 @@ def test_index_looks_further_when_the_points_have_no_structure(spark, lakehouse)
     assert recall(as_answers(found), points, points, 5, own_id_excluded=True) >= 0.85
 
 
+def test_neighbours_shuffle_a_vector_once_as_a_point_and_once_as_a_probe(spark, lakehouse):
+    vectors = np.random.default_rng(0).normal(size=(500, DIMENSIONS)).astype(np.float32)
+    vectors[:9] = vectors[0]
+    built, hits = index.VectorIndex(lakehouse).build(as_points(spark, vectors), cells=1), []
+    tasks = task_metrics(spark, lambda: hits.extend(built.neighbours(5).collect()))
+    assert len(hits) == 5 * len(vectors)
+    for key, expected in ((0, {1, 2, 3, 4, 5}), (8, {0, 1, 2, 3, 4})):
+        assert {hit.point_id for hit in hits if hit.probe_id == key} == expected
+    assert sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks) < 2.5 * vectors.nbytes
+
+
 @pytest.mark.parametrize("signs", [[1], [1, -1], [1, 1, 1]], ids=str)
 def test_tiny_collection_gives_all_other_points(spark, lakehouse, signs):
     points = as_points(spark, [sign * np.ones(DIMENSIONS) for sign in signs])

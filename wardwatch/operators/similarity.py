@@ -194,10 +194,30 @@ def _compare_in_place(
     return points.mapInArrow(search_task, schema)
 
 
+def _grid(visits: DataFrame, points: DataFrame, side: int, probes: int) -> tuple[DataFrame, int]:
+    """Each district's strips `across` and `down` and its `first_tile`, and the number of tiles."""
+
+    def strips(rows: DataFrame, length: int, name: str) -> DataFrame:
+        return rows.groupBy("district").agg(F.ceil(F.count("*") / length).alias(name))
+
+    grid = strips(visits, probes, "across").join(strips(points, side, "down"), "district").toArrow()
+    tiles = grid["across"].to_numpy() * grid["down"].to_numpy()
+    grid = grid.append_column("first_tile", pa.array(np.cumsum(tiles) - tiles))
+    return points.sparkSession.createDataFrame(grid), int(tiles.sum())
+
+
 def _compare_in_tiles(
-    probes: DataFrame, points: DataFrame, selection: Selection, schema: StructType, side: int
+    probes: DataFrame,
+    points: DataFrame,
+    selection: Selection,
+    schema: StructType,
+    side: int,
+    tile_probes: int,
 ) -> DataFrame:
-    """Cut each district's probes and points into strips of about `side`; two strips make a tile."""
+    """Cut each district into strips of about `side` points and strips of about `tile_probes`.
+
+    Two strips make a tile. Its task keeps the points, which come first, and lets the probes pass.
+    """
 
     def district(cell: Column) -> Column:
         return F.shiftright(cell.cast("bigint"), DISTRICT_SHIFT)
@@ -207,27 +227,33 @@ def _compare_in_tiles(
     visits = probes.withColumn("district", districts).withColumn("cells", cells_there)
     points = points.withColumn("district", district(F.col("cell")))
     arrow_schema = to_arrow_schema(schema)
+    grid, tiles = _grid(visits, points, side, tile_probes)
 
-    def strips(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("district").agg(F.ceil(F.count("*") / side).alias(name))
-
-    grid = materialize(strips(visits, "across").join(strips(points, "down"), "district"))
-
-    def tiled(rows: DataFrame, row_id: str, own: str, other: str):
+    def tiled(rows: DataFrame, kind: str, own: str, other: str) -> DataFrame:
         strip_numbers = {
-            own: F.pmod(F.xxhash64(row_id), F.col(own)) + 1,
-            other: F.explode(F.sequence(F.lit(1), F.col(other))),
+            f"{own}_no": F.pmod(F.xxhash64(f"{kind}_id"), F.col(own)),
+            f"{other}_no": F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
         }
-        return rows.join(grid, "district").withColumns(strip_numbers).groupBy(grid.columns)
-
-    def search_tile(visiting: pa.Table, housed: pa.Table) -> pa.Table:
-        askers, members = usable_rows(visiting), usable_rows(housed)
-        hits = _compare_by_cell(askers, _visitors(askers), members, selection, arrow_schema)
-        return next(selection.condense(iter([hits])))
-
-    askers = tiled(visits, "probe_id", "across", "down")
-    members = tiled(points, "point_id", "down", "across")
-    return askers.cogroup(members).applyInArrow(search_tile, schema)
+        tile = F.col("first_tile") + F.col("across_no") * F.col("down") + F.col("down_no")
+        placed = rows.join(F.broadcast(grid), "district").withColumns(strip_numbers)
+        return placed.select(tile.cast("int").alias("tile"), F.struct(rows.columns).alias(kind))
+
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        housed = []
+        for batch in vector_slices(batches):
+            if len(arriving := batch["point"].drop_null()):
+                housed.append(pa.RecordBatch.from_struct_array(arriving))
+            if len(visiting := batch["probe"].drop_null()):
+                askers = pa.Table.from_struct_array(visiting)
+                yield from _hits_among(askers, housed, selection, arrow_schema)
+
+    return (
+        tiled(points, "point", "down", "across")
+        .unionByName(tiled(visits, "probe", "across", "down"), allowMissingColumns=True)
+        .repartitionById(max(tiles, 1), "tile")
+        .sortWithinPartitions(F.asc_nulls_last("point.cell"))
+        .mapInArrow(search_tile, schema)
+    )
 
 
 class Searcher:
@@ -251,8 +277,12 @@ class Searcher:
         selection: Selection,
         carry: Sequence[str] = (),
         tile_side: int = TILE_SIDE,
+        tile_probes: int | None = None,
     ) -> DataFrame:
-        """The selected hits: `probe_id`, `score`, `point_id` and the points' columns `carry`."""
+        """The selected hits: `probe_id`, `score`, `point_id` and the points' columns `carry`.
+
+        A tile has about `tile_side` points at most, and as many probes unless `tile_probes` is set.
+        """
         schema = StructType().add("probe_id", self._id_type).add("score", DoubleType())
         for name in ("point_id", *carry):
             schema.add(name, points.schema[name].dataType)
@@ -260,7 +290,8 @@ class Searcher:
         if "cell" not in points.columns:
             points = points.withColumn("cell", F.lit(0))
         if self._shared is None:
-            hits = _compare_in_tiles(self._stored, points, selection, schema, tile_side)
+            shape = tile_side, tile_probes or tile_side
+            hits = _compare_in_tiles(self._stored, points, selection, schema, *shape)
         else:
             hits = _compare_in_place(self._shared, self._within_reach(points), selection, schema)
         return selection.finish(hits)
@@ -279,8 +310,9 @@ def search(
     carry: Sequence[str] = (),
     max_shared: int = MAX_SHARED_VECTORS,
     tile_side: int = TILE_SIDE,
+    tile_probes: int | None = None,
 ) -> DataFrame:
     """The selected hits of a single search; see `Searcher.search`."""
     if "cell" not in points.columns:
         probes = probes.drop("cells")
-    return Searcher(probes, max_shared).search(points, selection, carry, tile_side)
+    return Searcher(probes, max_shared).search(points, selection, carry, tile_side, tile_probes)

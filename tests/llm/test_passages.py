@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -184,6 +185,57 @@ def test_windows_are_not_shuffled_one_by_one(spark):
     assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1000
 
 
+def test_windows_around_rare_shingles_are_stored_only_where_a_passage_is_open(spark):
+    text, found = prose(0, 20_000), []
+    docs = documents(spark, [text, text])
+    tasks = task_metrics(spark, lambda: found.extend(rows_of(repeated_passages(docs))))
+    assert found == [(1, 0, len(as_text(text)), 0)]
+    assert sum(task.outputMetrics().recordsWritten() for task in tasks) < 100
+
+
+def test_verification_sweeps_neither_plain_near_copies_nor_each_turn_of_a_loop(monkeypatch):
+    line, swept, sort = prose("line", 20), [], np.sort
+    near = [*prose(0, 100), "changed", *prose(1, 100)], [*prose(0, 100), "was", *prose(1, 100)]
+    loop = [*line * 3, "changed"] * 50, line * 150
+    monkeypatch.setattr(np, "sort", lambda edges: swept.append(len(edges)) or sort(edges))
+    for (own, source), most in ((near, 0), (loop, 50_000)):
+        found = PassageSearch().compare(*(Words(pa.array([as_text(t)])) for t in (own, source)))
+        assert found.sum() == len(own) - 49
+        assert sum(swept) <= most
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9), max_size=60), st.integers(1, 12), st.integers(0, 11))
+def test_sliding_least_equals_sorting_each_run(values, width, nth):
+    runs = (values[at : at + width] for at in range(len(values) - width + 1))
+    expected = [sorted(run)[nth % width] for run in runs]
+    found = passages._sliding_least(np.array(values, np.uint32), width, nth % width)
+    assert list(found[: len(expected)]) == expected
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(*[st.text("abc", min_size=8, max_size=30)] * 2), min_size=1, max_size=4))
+def test_verification_equals_brute_force_on_few_different_words(pairs):
+    def bags(text: str) -> list[Counter]:
+        return [Counter(pairwise(text[at : at + 8])) for at in range(len(text) - 7)]
+
+    search = PassageSearch(min_words=8, shingle_words=2, similarity=0.5)
+    words, sources = (Words(pa.array(map(" ".join, side))) for side in zip(*pairs))
+    found = np.split(search.compare(words, sources), words.bounds[1:-1])
+    for flags, (own, source) in zip(found, pairs):
+        expected = [any((mine & b).total() >= 5 for b in bags(source)) for mine in bags(own)]
+        assert list(flags) == expected + [False] * 7
+
+
+def test_places_count_code_points_where_characters_take_several_bytes(spark):
+    def wide(seed, count: int) -> list[str]:
+        return [f"{word}{'é語😀'[at % 3]}" for at, word in enumerate(prose(seed, count))]
+
+    shared = wide("shared", 120)
+    texts = [wide(key, 30 * key) + edited(shared, key, key) + wide(-key, 20) for key in range(1, 5)]
+    assert_equals_brute_force(spark, texts)
+
+
 def test_odd_rows_and_no_rows(spark):
     same = as_text(prose(0, 60))
     docs = documents(spark, [*[same] * 5, *BLANK_TEXTS], [1, 1, None, 2, 2, 3, 4, 5])

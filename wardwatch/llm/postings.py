@@ -31,13 +31,15 @@ def packed_schema(layout: dict) -> str:
 
 def pack(layout: dict, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One row for each of the `buckets`, with its part of each column as bytes."""
-    keys = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
-    buckets, order = keys >> 32, keys & 0xFFFFFFFF
-    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    packed = {"bucket": buckets[firsts]}
+    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order, counts = np.argsort(narrow, kind="stable"), np.bincount(narrow)
+    filled = np.flatnonzero(counts)
+    packed, bounds = {"bucket": filled}, np.append(0, np.cumsum(counts[filled]))
     for (name, kind), column in zip(layout.items(), columns):
-        parts = np.split(column.astype(kind, copy=False)[order], firsts)[1:]
-        packed[name] = pa.array([part.tobytes() for part in parts], pa.binary())
+        values = column.astype(kind, copy=False).take(order)
+        buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(filled), buffers)
+        packed[name] = parts.cast(pa.binary())
     return pa.record_batch(packed)
 
 

@@ -13,6 +13,9 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Text handled in one step: little enough for the working arrays to stay in the CPU's cache.
 _SLICE_BYTES = 512 << 10
 
+# By the bytes that are left of a word, the bits of an eight-byte piece that lie beyond it.
+_UNUSED_BITS = np.arange(64, -1, -8).astype(np.uint64)
+
 
 def _folding(separators: str) -> bytes:
     """A byte table that lower-cases A-Z and turns the `separators` into spaces."""
@@ -26,9 +29,12 @@ AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map of 64-bit numbers that looks random."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def odd_multipliers(count: int) -> np.ndarray:
@@ -79,23 +85,31 @@ class Words:
         self.bounds = np.searchsorted(self._starts, self._origins)
         self.hashes = self._hash_words()
 
+    def _hash_pieces(self, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        eights = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=1)
+        values = eights[at]
+        values <<= _UNUSED_BITS.take(left, mode="clip")
+        values += left.view(np.uint64) * _GOLDEN
+        return scramble(values)
+
     def _hash_words(self) -> np.ndarray:
         """Sum the hashes of each word's eight-byte pieces, salted with their place in it."""
-        pieces = (self._ends - self._starts + 7) >> 3
+        lengths = self._ends - self._starts
+        hashes, long = self._hash_pieces(self._starts, lengths), np.flatnonzero(lengths > 8)
+        pieces = (lengths[long] - 1) >> 3
         firsts = np.cumsum(pieces) - pieces
-        at = np.repeat(self._starts - 8 * firsts, pieces) + 8 * np.arange(pieces.sum())
-        left = np.repeat(self._ends, pieces) - at
-        eights = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=1)
-        values = eights[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
-        return np.add.reduceat(scramble(values + left.view(np.uint64) * _GOLDEN), firsts)
+        at = np.repeat(self._starts[long] - 8 * firsts, pieces) + 8 * np.arange(1, pieces.sum() + 1)
+        further = self._hash_pieces(at, np.repeat(self._ends[long], pieces) - at)
+        hashes[long] += np.add.reduceat(further, firsts)
+        return hashes
 
     def owners(self) -> np.ndarray:
         """The number of the text that holds each word."""
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+        return self._owners
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that holds each of the `words`."""
-        return np.searchsorted(self.bounds, words, side="right") - 1
+        return self._owners[words]
 
     def start_of(self, words: np.ndarray) -> np.ndarray:
         """Where each of the `words` starts in its text, in code points."""
@@ -105,12 +119,24 @@ class Words:
         """Where each of the `words` ends in its text, in code points and exclusive."""
         return self._code_points(self._ends[words], words)
 
+    def byte_start_of(self, words: np.ndarray) -> np.ndarray:
+        """Where each of the `words` starts in its text, in bytes."""
+        return (self._starts[words] - self._origins[self._owners[words]]).astype(np.int32)
+
+    def byte_end_of(self, words: np.ndarray) -> np.ndarray:
+        """Where each of the `words` ends in its text, in bytes and exclusive."""
+        return (self._ends[words] - self._origins[self._owners[words]]).astype(np.int32)
+
+    @cached_property
+    def _owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
     @cached_property
     def _continuations(self) -> np.ndarray:
         return np.flatnonzero((self._bytes & 0xC0) == 0x80)
 
     def _code_points(self, places: np.ndarray, words: np.ndarray) -> np.ndarray:
-        origins = self._origins[self.text_of(words)]
-        continuations = self._continuations
-        skipped = np.searchsorted(continuations, places) - np.searchsorted(continuations, origins)
-        return (places - origins - skipped).astype(np.int32)
+        places, origins = (
+            at - np.searchsorted(self._continuations, at) for at in (places, self._origins)
+        )
+        return (places - origins[self._owners[words]]).astype(np.int32)

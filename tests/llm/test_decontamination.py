@@ -98,6 +98,49 @@ def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_towards_a_leak(spark)
     assert set(rows_of(met.select("doc_id", "item_id"))) == {(1, 9), (None, 7)}
 
 
+def test_a_text_is_tokenised_once_and_has_windows_only_near_an_item(spark, benchmark, monkeypatch):
+    formed, form = [], decontamination._windows
+
+    def recorded(*arguments):
+        formed.append(form(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(decontamination, "_windows", recorded)
+    docs = documents(spark, [[*prose("before", 2500), ITEMS[5], *prose("after", 2500)]])
+    assert rows_of(find_leaks(docs, benchmark)) == [(0, 5, 1.0, False)]
+    (windows,) = (rows for rows in formed if "row" in rows.columns)
+    assert windows.count() < 200
+    assert windows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize("window", [1, 2, 7, 8])
+def test_a_lone_window_is_found_at_every_place_of_text_and_item(spark, window):
+    long_item = [f"long{letter}" for letter in "abcdefghijkl"]
+    items = [long_item, *([f"{word}x" for word in prose(size, size)] for size in range(1, window))]
+    quotes = [(0, long_item[at : at + window]) for at in range(len(long_item) - window + 1)]
+    cases = [
+        (item, [*prose("before", before), *quote, *prose("after", after)])
+        for item, quote in [*quotes, *enumerate(items[1:], 1)]
+        for before in range(5)
+        for after in (0, 3)
+    ]
+    benchmark = frame(spark, BENCHMARK.schema, list(enumerate(map(as_text, items))))
+    search = LeakSearch(window=window, shortest_item=1, literals=1, tokens=window)
+    leaks = find_leaks(documents(spark, [text for _, text in cases]), benchmark, search)
+    assert sorted(rows_of(leaks.select("doc_id", "item_id"))) == [
+        (key, item) for key, (item, _) in enumerate(cases)
+    ]
+
+
+def test_a_window_of_names_matches_the_same_words_without_capitals(spark):
+    wares = "oak, ash, elm, fir, yew, box, bay"
+    sale = "{} sells timber from her yard near town: {}"
+    benchmark = frame(spark, BENCHMARK.schema, [(0, sale.format("Anna", wares))])
+    copy = sale.format("Mary Ann", wares.title())
+    docs = documents(spark, [[*prose("before", before), copy] for before in range(4)])
+    assert rows_of(find_leaks(docs, benchmark)) == [(key, 0, 1.0, True) for key in range(4)]
+
+
 def test_odd_rows_and_empty_tables(spark, benchmark):
     texts = [RECAST, "fine", RECAST, RECAST, "fine", "fine", *BLANK_TEXTS]
     docs = documents(spark, texts, [None, None, 1, 1, 2, 2, 3, 4, 5])

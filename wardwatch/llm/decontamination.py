@@ -4,6 +4,9 @@ Both sides become templates, in which such tokens are typed placeholders. Window
 are hash-joined. Matches that line a document up with an item form an alignment, which counts if it
 fills the item's slots consistently. Everything runs in Spark's own functions.
 
+Neighbouring windows have a core of tokens in common. A document's cores are looked up first, and
+its windows are formed only around those that an item may have. No matching window is lost by that.
+
 A stock phrase may stand in thousands of items and millions of documents. If it is too short to be
 a leak by itself, it is looked up only for the pairs that some other window has brought together.
 
@@ -11,9 +14,10 @@ An item that is dense in slots, such as a sum, is also looked up by its whole te
 arithmetic signs count as ordinary words.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +50,7 @@ _PLAIN_TOKEN = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++)*+"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}+|{_PLAIN_TOKEN}"
 _SIGNS = "-+*/^=<>%−×÷"
 
-# The most 64-bit words in the broadcast Bloom filter, a power of two. With 20 million benchmark
+# The most 64-bit words in a broadcast Bloom filter, a power of two. With 20 million benchmark
 # windows, about one other window in a hundred passes it.
 FILTER_WORDS = 1 << 22
 
@@ -80,35 +84,60 @@ class LeakSearch:
         return covered >= F.least(F.lit(self.tokens), self.coverage * F.col("item_tokens"))
 
 
-def _with_template(rows: DataFrame, names: bool, signs: bool) -> DataFrame:
-    """Replace `text` by `tokens`, in upper case, and their `template`."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _readings(texts: DataFrame, signs: bool = False) -> DataFrame:
+    """Each text twice: with `names`, and without, which no change of capitals can upset.
+
+    `text` is replaced by `tokens`, in upper case, and their `template`. It is tokenised only once,
+    since taking the names apart at their spaces gives the tokens of the other reading.
+    """
     units = [f"{unit}{ending}".upper() for unit in UNITS for ending in ("", "s")]
     numbers = [word.upper() for word in NUMBER_WORDS]
 
-    def placeholder(written: Column, token: Column) -> Column:
-        capitalised = token.startswith(F.left(written, F.lit(1))) & (written != token)
+    def placeholder(token: Column, otherwise: Column) -> Column:
         kind = (
-            F.when((token < "A") | token.isin(numbers), NUMBER)
-            .when(token.isin(units), UNIT)
-            .when(capitalised & F.lit(names), NAME)
-            .otherwise(token)
+            F.when(token < "A", NUMBER)
+            .when(token.isin(numbers + units), F.when(token.isin(numbers), NUMBER).otherwise(UNIT))
+            .otherwise(otherwise)
         )
         return F.when(token.isin(*_SIGNS), token).otherwise(kind) if signs else kind
 
-    pattern = (_TOKEN if names else _PLAIN_TOKEN) + (f"|[{_SIGNS}]" if signs else "")
-    written = F.regexp_extract_all("text", F.lit(pattern), 0)
+    def placeholder_or_name(written: Column, token: Column) -> Column:
+        capitalised = token.startswith(F.left(written, F.lit(1))) & (written != token)
+        return placeholder(token, F.when(capitalised, NAME).otherwise(token))
+
+    def reading(names: bool, tokens: Column, template: Column) -> Column:
+        return F.struct(
+            F.lit(names).alias("names"), tokens.alias("tokens"), template.alias("template")
+        )
+
+    def both(written: Column) -> Column:
+        def with_names(tokens: Column) -> Column:
+            return reading(True, tokens, F.zip_with(written, tokens, placeholder_or_name))
+
+        def without(tokens: Column) -> Column:
+            return reading(False, tokens, F.transform(tokens, lambda word: placeholder(word, word)))
+
+        return _once(
+            F.upper(F.array_join(written, "\n")),
+            lambda upper: F.array(
+                _once(F.split(upper, "\n"), with_names),
+                _once(F.split(F.replace(upper, F.lit(" "), F.lit("\n")), "\n"), without),
+            ),
+        )
+
+    written = F.regexp_extract_all("text", F.lit(_TOKEN + (f"|[{_SIGNS}]" if signs else "")), 0)
     # A generator keeps the optimiser from repeating the tokenisation in the filters it derives.
-    return (
-        rows.withColumn("written", F.explode(F.array(written)))
-        .where(F.size("written") > 0)
-        .withColumn("tokens", F.split(F.upper(F.array_join("written", "\n")), "\n"))
-        .withColumn("template", F.explode(F.array(F.zip_with("written", "tokens", placeholder))))
-        .drop("text", "written")
-    )
+    readings = texts.select("*", F.inline(_once(written, both)))
+    return readings.where(F.get("tokens", 0) != "").drop("text")
 
 
-def _windows(templates: DataFrame, widths: Column, search: LeakSearch) -> DataFrame:
-    """One row for each window of any of the `widths`: its `place`, `width`, `key` and `values`."""
+def _windows(templates: DataFrame, first: Column, last: Column, search: LeakSearch) -> DataFrame:
+    """The `key` and `values` of each window of `width` tokens at a `place` from first to last."""
     place, width = F.col("place"), F.col("width")
 
     def members(column: str) -> list[Column]:
@@ -117,24 +146,14 @@ def _windows(templates: DataFrame, widths: Column, search: LeakSearch) -> DataFr
     literals = reduce(add, (F.when(token >= "A", 1).otherwise(0) for token in members("template")))
     by_template = F.when(literals >= search.literals, F.xxhash64("names", *members("template")))
     key = by_template.otherwise(F.xxhash64("names", *members("tokens")))
-    last = F.size("template") - width
+    first, last = F.greatest(first, F.lit(0)), F.least(last, F.size("template") - width)
     return (
-        templates.withColumn("width", F.explode(widths))
-        .withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        templates.withColumn("place", F.explode(F.when(last >= first, F.sequence(first, last))))
         .withColumns({"key": key, "values": F.slice("tokens", place + 1, width)})
         .withColumn("dense", literals < search.literals)
     )
 
 
-def _readings(texts: DataFrame, signs: bool = False) -> DataFrame:
-    """Each text twice: with `names`, and without, which no change of capitals can upset."""
-    with_names, without = (
-        _with_template(texts.withColumn("names", F.lit(names)), names, signs)
-        for names in (True, False)
-    )
-    return with_names.union(without)
-
-
 def _items(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     return items.withColumn("wording", F.xxhash64("text"))
@@ -144,7 +163,8 @@ def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     length = F.size("template")
     templates = _readings(_items(benchmark))
     templates = templates.where(length >= search.shortest_item)
-    return _windows(templates, F.array(F.least(length, F.lit(search.window))), search).select(
+    templates = templates.withColumn("width", F.least(length, F.lit(search.window)))
+    return _windows(templates, F.lit(0), length, search).select(
         "key",
         "item_id",
         F.xxhash64("item_id", "wording", "names").alias("reading"),
@@ -171,13 +191,50 @@ def _with_stock_phrases(windows: DataFrame, search: LeakSearch) -> DataFrame:
     )
 
 
-def _likely_among(windows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `windows` that pass a Bloom filter of the `wanted` keys. This takes no shuffle."""
-    word = F.col("key").bitwiseAND(FILTER_WORDS - 1)
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(key >> {at}))" for at in (40, 46, 52, 58)))
-    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
-    return windows.join(F.broadcast(bloom), passes)
+def _likely_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("key",)) -> DataFrame:
+    """The `rows` with any of their `keys` in a Bloom filter of the `wanted`, without a shuffle."""
+
+    def word(key: str) -> Column:
+        return F.col(key).bitwiseAND(FILTER_WORDS - 1)
+
+    def mask(key: str) -> Column:
+        return F.expr(" | ".join(f"shiftleft(1L, int({key} >> {at}))" for at in (40, 46, 52, 58)))
+
+    bloom = wanted.groupBy(word("key").alias("word")).agg(F.bit_or(mask("key")).alias("bits"))
+    for key in keys:
+        words = F.broadcast(bloom.withColumnRenamed("bits", f"{key}_bits"))
+        rows = rows.join(words, word(key) == F.col("word"), "left").drop("word")
+    passes = (F.col(f"{key}_bits").bitwiseAND(mask(key)) == mask(key) for key in keys)
+    return rows.where(reduce(or_, passes))
+
+
+def _candidate_windows(
+    templates: DataFrame, wanted: DataFrame, widths: list[int], search: LeakSearch
+) -> DataFrame:
+    """The windows of any of the `widths` whose core is likely to be part of a `wanted` window.
+
+    Each `stride` successive windows share one core, from the start of the last to the end of the
+    first. Windows can match by template or word for word, so a core is looked up both ways. Without
+    names the template is enough, since equal tokens then have equal templates.
+    """
+    start, width = F.col("start"), F.col("width")
+    stride = F.shiftright(width + 1, 1)
+
+    def core(column: str) -> Column:
+        return F.xxhash64(width, F.slice(column, start + 1, width - stride + 1))
+
+    item_cores = (
+        wanted.withColumn("width", F.size("kinds"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), stride - 1)))
+        .select(F.explode(F.array(core("kinds"), core("item_values"))).alias("key"))
+    )
+    return (
+        templates.withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("template") - 1, stride)))
+        .withColumns({"core": core("template"), "words": F.when(F.col("names"), core("tokens"))})
+        .transform(_likely_among, item_cores, ["core", "words"])
+        .transform(_windows, start - stride + 1, start, search)
+    )
 
 
 def _whole_matches(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -221,7 +278,7 @@ def matching_windows(docs: DataFrame, benchmark: DataFrame, search: LeakSearch)
     dense, wanted = wanted.select("dense_wording").toDF("wording"), wanted.drop("dense_wording")
     row = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
     texts = docs.select(row, whole_text().alias("text"))
-    windows = _windows(_readings(texts), F.lit(widths or [search.window]), search)
+    windows = _candidate_windows(_readings(texts), wanted, widths or [search.window], search)
     windows = store(_likely_among(windows, wanted).select("row", "place", "key", "values"))
     telling = store(windows.join(wanted.where("NOT stock"), "key"))
     pairs = telling.select("row", "reading").distinct()
